@@ -1 +1,5 @@
-"""Column expressions. Everything here is built from Spark's own functions."""
+"""Column expressions, all made of Spark's own functions.
+
+Those that many queries share are written as SQL text: that is one call into the JVM, where every
+operator on a `Column` takes about twenty.
+"""

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staymart.functions.literals import array_of
 from staymart.settings import Period
 
 # German month names, January first.
@@ -30,18 +31,18 @@ DAYS_PER_YEAR = 365.25
 
 def month_label(day: str = "snapshot_date", month_names: Sequence[str] = MONTH_NAMES) -> Column:
     """Month name and year, such as 'März 2026'."""
-    name = F.element_at(F.lit(list(month_names)), F.month(day))
-    return F.concat(name, F.lit(" "), F.year(day).cast("string"))
+    name = F.element_at(array_of(month_names), F.month(day))
+    return F.concat(name, F.expr(f"' ' || year({day})"))
 
 
 def month_key(day: str = "snapshot_date") -> Column:
     """The month as sortable text, such as '2026-03'."""
-    return F.substring_index(F.col(day).cast("string"), "-", 2)
+    return F.expr(f"substring_index(string({day}), '-', 2)")
 
 
 def quarter_key(day: str = "snapshot_date") -> Column:
     """The quarter as sortable text, such as '2026-Q1'."""
-    return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
+    return F.expr(f"year({day}) || '-Q' || quarter({day})")
 
 
 def calendar_columns(
@@ -71,4 +72,4 @@ def utc_literal(moment: datetime) -> Column:
     """A zone-free timestamp that reads the same in any session time zone. Naive means UTC."""
     if moment.tzinfo is not None:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz'{moment.isoformat()}'")

@@ -17,24 +17,21 @@ KEY_SEPARATOR = "|"
 UNKNOWN_DISTRICT = "unbekannt"
 
 
-def _joined(first: Column, *rest: Column) -> Column:
-    """Unlike `concat_ws`, a null part makes the whole key null."""
-    pieces = [first]
-    for part in rest:
-        pieces += [F.lit(KEY_SEPARATOR), part.cast("string")]
-    return F.concat(*pieces)
+def _joined(*parts: str) -> Column:
+    """Unlike with `concat_ws`, a null part makes the whole key null."""
+    return F.expr(f" || '{KEY_SEPARATOR}' || ".join(f"string({part})" for part in parts))
 
 
 def district_key(district: str = "district") -> Column:
     """City and district; never null."""
-    return _joined(F.col("city"), F.coalesce(district, F.lit(UNKNOWN_DISTRICT)))
+    return _joined("city", f"coalesce({district}, '{UNKNOWN_DISTRICT}')")
 
 
 def listing_key(listing_id: str = "listing_id") -> Column:
     """City and listing id; null without an id."""
-    return _joined(F.col("city"), F.col(listing_id))
+    return _joined("city", listing_id)
 
 
 def listing_snapshot_key() -> Column:
     """City, ISO date and listing id; null without an id."""
-    return _joined(F.col("city"), F.col("snapshot_date"), F.col("listing_id"))
+    return _joined("city", "snapshot_date", "listing_id")

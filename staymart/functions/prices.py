@@ -9,22 +9,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_VALID = "has_price and not is_price_outlier"
+_COMPARABLE = f"{_VALID} and is_entire_home"
+
 
 def has_valid_price() -> Column:
     """True for rows with a price up to the cap."""
-    return F.col("has_price") & ~F.col("is_price_outlier")
+    return F.expr(_VALID)
 
 
 def is_comparable() -> Column:
     """True for entire homes with a valid price."""
-    return has_valid_price() & F.col("is_entire_home")
+    return F.expr(_COMPARABLE)
 
 
 def valid_price() -> Column:
     """The price where it is valid, else null."""
-    return F.when(has_valid_price(), F.col("price_eur"))
+    return F.expr(f"if({_VALID}, price_eur, null)")
 
 
 def comparable_price() -> Column:
     """The price where it is comparable, else null."""
-    return F.when(is_comparable(), F.col("price_eur"))
+    return F.expr(f"if({_COMPARABLE}, price_eur, null)")

@@ -17,6 +17,12 @@ from staymart.operators.frames import union_all
 from staymart.operators.observations import identified, latest_rows
 from staymart.sources.scratch import materialize
 
+# A city's state: the factor on its longitudes, its number of zones, and their centres.
+CENTRES_SCHEMA = """
+    city string, scale double, wanted int,
+    centres array<struct<latitude: double, longitude: double>>
+"""
+
 _POINT = ["latitude", "longitude"]
 _MAX_STEPS = 300
 
@@ -53,7 +59,7 @@ def _local_centres(points: np.ndarray, weights: np.ndarray, zones: int, scale: f
 
 
 def _starting_centres(positions: DataFrame, zones: int, start_points: int) -> DataFrame:
-    """Each city's longitude `scale`, `wanted` number of zones and first `centres`.
+    """Each city's first state.
 
     A city with more than `start_points` distinct points starts from about that many, picked by
     hash. That affects only the start: every listing takes part in the steps that follow.
@@ -72,11 +78,8 @@ def _starting_centres(positions: DataFrame, zones: int, start_points: int) -> Da
             {"city": city.city.iloc[0], "scale": scale, "wanted": len(found), "centres": [found]}
         )
 
-    schema = """
-        city string, scale double, wanted int,
-        centres array<struct<latitude: double, longitude: double>>
-    """
-    return distinct.join(cities, "city").where(is_picked).groupBy("city").applyInPandas(start, schema)
+    picked = distinct.join(cities, "city").where(is_picked)
+    return picked.groupBy("city").applyInPandas(start, CENTRES_SCHEMA)
 
 
 def _distances(centres: str) -> Column:

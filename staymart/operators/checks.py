@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.dates import utc_literal
 from staymart.functions.keys import DISTRICT_SNAPSHOT, SNAPSHOT, district_key
+from staymart.functions.literals import quoted
 from staymart.functions.numbers import SHARE_DECIMALS, relative_change
 from staymart.operators.frames import union_tagged
 from staymart.settings import DEFAULTS
@@ -19,22 +18,22 @@ from staymart.settings import DEFAULTS
 
 def check_not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a null in any of the columns. Parquet skips row groups that have none."""
-    return rows.where(reduce(or_, (F.col(name).isNull() for name in columns)))
+    return rows.where(" or ".join(f"{quoted(name)} is null" for name in columns))
 
 
 def check_grain(rows: DataFrame, keys: Sequence[str] = (*SNAPSHOT, "listing_id")) -> DataFrame:
     """The keys that have more than one row, with their `row_count`. Null equals null."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, with their `row_count`."""
-    return check_grain(rows.where(F.col(column).isNotNull()), [column])
+    return check_grain(rows.where(F.isnotnull(column)), [column])
 
 
 def check_references(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key the parent lacks."""
-    keyed = rows.where(F.col(key).isNotNull())
+    keyed = rows.where(F.isnotnull(key))
     return keyed.join(parent.select(key), key, "left_anti")
 
 

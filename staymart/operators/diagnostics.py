@@ -88,14 +88,14 @@ def median_uncertainty(fact: DataFrame, by: Sequence[str], confidence: float = 0
     bounds are read off the ranked prices at that distribution's quantiles.
     """
     z = NormalDist().inv_cdf((1 + confidence) / 2)
-    size = F.col(medians.SIZE)
-    low_rank = F.greatest(F.ceil(size / 2 * (1 - z / F.sqrt(size + 2))), F.lit(1))
+    size = medians.SIZE
+    low_rank = f"greatest(ceil({size} / 2 * (1 - {z} / sqrt({size} + 2))), 1)"
     ranked = medians.ranked_values(fact.where(is_comparable()), by, "price_eur")
     return ranked.groupBy(*by).agg(
         F.max(size).alias("price_count"),
         medians.middle_value().alias("median_price"),
         medians.value_at(low_rank).alias("low"),
-        medians.value_at(size + 1 - low_rank).alias("high"),
+        medians.value_at(f"{size} + 1 - {low_rank}").alias("high"),
     )
 
 

@@ -64,8 +64,8 @@ def fact_rows(listings: DataFrame, price_cap: float = DEFAULTS.price_cap) -> Dat
     the columns it uses.
     """
     staged = listing_flags(resolve_area(listings))
-    by_analysis_district = staged.withColumn("district", F.col("analysis_district"))
-    return composite_keys(flag_outliers(by_analysis_district, price_cap))
+    placed = staged.drop("district").withColumnRenamed("analysis_district", "district")
+    return composite_keys(flag_outliers(placed, price_cap))
 
 
 def listing_fact(

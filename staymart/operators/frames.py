@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.literals import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -24,7 +26,7 @@ def join_null_safe(
 ) -> DataFrame:
     """An inner or left join in which null matches null. The keys appear once."""
     twins = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    equal = F.expr(" and ".join(f"{quoted(key)} <=> {quoted(twins[key])}" for key in keys))
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 

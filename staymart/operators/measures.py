@@ -24,8 +24,8 @@ AREA = ("level", "city", "district")
 
 def at_both_levels(fact: DataFrame) -> DataFrame:
     """Each row once for its city (`level` 'city', no district) and once for its district."""
-    levelled = fact.withColumn("level", F.explode(F.lit(["city", "district"])))
-    return levelled.withColumn("district", F.when(F.col("level") == "district", F.col("district")))
+    levelled = fact.selectExpr("*", "explode(array('city', 'district')) as level")
+    return levelled.withColumn("district", F.expr("if(level = 'district', district, null)"))
 
 
 def median_price(fact: DataFrame, by: Sequence[str], name: str = "median_price") -> DataFrame:

@@ -11,28 +11,31 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.functions.literals import quoted
 from staymart.operators.frames import join_null_safe
 
 # The columns of a ranked histogram: a value, its rows, the rows up to and including it, all rows.
 VALUE, FREQUENCY, THROUGH, SIZE = "_value", "_frequency", "_through", "_size"
 
 _MEASURE = "_measure"
+_COUNTED = f"if({VALUE} is null, null, {FREQUENCY})"
 _BANDS_PER_E_FOLD = 4096
 
 
 class Total(NamedTuple):
     """An aggregate that also merges its own partial results, so it can share a median's pass."""
 
-    merge: Callable[[Column], Column]
+    merge: Callable[[Column | str], Column]
     value: Column
 
 
 def count_of(condition: Column | None = None) -> Total:
     """The number of rows, or of those for which the condition is true."""
-    return Total(F.sum, F.lit(1) if condition is None else F.when(condition, 1).otherwise(0))
+    one = F.lit(1)
+    return Total(F.sum, one if condition is None else F.coalesce(F.when(condition, one), F.lit(0)))
 
 
 def sum_of(value: Column) -> Total:
@@ -40,10 +43,6 @@ def sum_of(value: Column) -> Total:
     return Total(F.sum, value)
 
 
-def _counted() -> Column:
-    return F.when(F.col(VALUE).isNotNull(), F.col(FREQUENCY))
-
-
 def _running(counts: Column, keys: Sequence[str], order: str) -> tuple[Column, Column]:
     """The running sum of counts within a group, and the group's total."""
     ordered = Window.partitionBy(*keys).orderBy(order)
@@ -53,7 +52,7 @@ def _running(counts: Column, keys: Sequence[str], order: str) -> tuple[Column, C
 
 
 def _ranked(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    through, size = _running(_counted(), keys, VALUE)
+    through, size = _running(F.expr(_COUNTED), keys, VALUE)
     return histogram.withColumns({THROUGH: through, SIZE: size})
 
 
@@ -64,10 +63,10 @@ def _ranked_in_bands(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     through, size = _running(F.col("_rows"), keys, "_band")
     offsets = (
         banded.groupBy(band_keys)
-        .agg(F.sum(_counted()).alias("_rows"))
+        .agg(F.sum(F.expr(_COUNTED)).alias("_rows"))
         .select(*band_keys, (through - F.col("_rows")).alias("_below"), size.alias(SIZE))
     )
-    within_band, _ = _running(_counted(), band_keys, VALUE)
+    within_band, _ = _running(F.expr(_COUNTED), band_keys, VALUE)
     placed = join_null_safe(banded, offsets, band_keys)
     return placed.withColumn(THROUGH, F.col("_below") + within_band)
 
@@ -78,17 +77,20 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return _ranked(histogram, keys)
 
 
-def value_at(rank: Column, value: Column | None = None) -> Column:
-    """Aggregates a ranked histogram to the smallest value whose rank reaches `rank`."""
-    return F.min(F.when(F.col(THROUGH) >= rank, F.col(VALUE) if value is None else value))
+def _smallest_reaching(rank: str, where: str = "true") -> str:
+    return f"min(if({where} and {THROUGH} >= {rank}, {VALUE}, null))"
+
+
+def value_at(rank: str) -> Column:
+    """Aggregates a ranked histogram to the value at a rank, which is given as SQL text."""
+    return F.expr(_smallest_reaching(rank))
 
 
-def middle_value(value: Column | None = None, over: WindowSpec | None = None) -> Column:
-    """Aggregates a ranked histogram to its median, the mean of the two middle values."""
-    lower, upper = (value_at((F.col(SIZE) + step) / 2, value) for step in (0, 1))
-    if over is not None:
-        lower, upper = lower.over(over), upper.over(over)
-    return lower / 2 + upper / 2
+def middle_value(where: str = "true", over: Sequence[str] = ()) -> Column:
+    """Aggregates a ranked histogram to its median; as a window function if `over` names keys."""
+    window = f" over (partition by {', '.join(map(quoted, over))})" if over else ""
+    lower, upper = (_smallest_reaching(f"({SIZE} + {step}) / 2", where) for step in (0, 1))
+    return F.expr(f"{lower}{window} / 2 + {upper}{window} / 2")
 
 
 def group_medians(
@@ -119,7 +121,7 @@ def group_medians(
     else:
         measured = [F.posexplode(F.array(values)).alias(_MEASURE, VALUE)]
     frequency = F.col(weight) if weight else F.lit(1)
-    carries_totals = F.col(_MEASURE) == 0
+    carries_totals = f"{_MEASURE} = 0"
 
     histogram = (
         rows.select(
@@ -128,11 +130,11 @@ def group_medians(
             frequency.alias(FREQUENCY),
             *(total.value.alias(name) for name, total in totals.items()),
         )
-        .where(carries_totals | F.col(VALUE).isNotNull())
+        .where(f"{carries_totals} or {VALUE} is not null")
         .groupBy(*keys, _MEASURE, VALUE)
         .agg(
             F.sum(FREQUENCY).alias(FREQUENCY),
-            *(total.merge(F.col(name)).alias(name) for name, total in totals.items()),
+            *(total.merge(name).alias(name) for name, total in totals.items()),
         )
     )
     if open_ended:
@@ -142,11 +144,11 @@ def group_medians(
         ranked = _ranked(spread, [*keys, _MEASURE])
     return ranked.groupBy(*keys).agg(
         *(
-            middle_value(F.when(F.col(_MEASURE) == number, F.col(VALUE))).alias(name)
+            middle_value(f"{_MEASURE} = {number}").alias(name)
             for number, name in enumerate(medians)
         ),
         *(
-            total.merge(F.when(carries_totals, F.col(name))).alias(name)
+            total.merge(F.expr(f"if({carries_totals}, {quoted(name)}, null)")).alias(name)
             for name, total in totals.items()
         ),
     )

@@ -12,7 +12,7 @@ from staymart.functions.keys import LISTING, OBSERVATION
 
 def identified(listings: DataFrame) -> DataFrame:
     """The rows that have a listing id."""
-    return listings.where(F.col("listing_id").isNotNull())
+    return listings.where("listing_id is not null")
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -23,7 +23,7 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     numbered = rows.withColumn("_age", F.row_number().over(newest_first))
-    return numbered.where(F.col("_age") == 1).drop("_age")
+    return numbered.where("_age = 1").drop("_age")
 
 
 def observations(listings: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def price_positions(observed: DataFrame) -> DataFrame:
         *peers,
         F.col(medians.VALUE).alias("price_eur"),
         F.col(medians.SIZE).alias("peer_count"),
-        medians.middle_value(over=Window.partitionBy(peers)).alias("peer_median"),
+        medians.middle_value(over=peers).alias("peer_median"),
         (cheaper / F.col(medians.SIZE)).alias("cheaper_share"),
     )
     listings = priced.select(*SNAPSHOT, "listing_id", "district", "room_type", "price_eur")

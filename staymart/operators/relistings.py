@@ -8,6 +8,8 @@ crowded the block is. Proposals are then scored, and those best for both sides b
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ from staymart.sources.scratch import materialize
 MAX_DISTANCE_M = 250.0
 
 _METRES_PER_DEGREE = 111_195.0
-# Two points within a third of a cell's width share a cell in one of three diagonally shifted grids.
-_GRID_SHIFTS = (0, 1 / 3, 2 / 3)
 _EVIDENCE = ("host_id", "title", "permit", "latitude", "longitude")
 
 
@@ -62,40 +62,37 @@ def _ends(listings: DataFrame) -> DataFrame:
     )
 
 
-def _cells(reach_m: float) -> list[list[Column]]:
-    """A point's row and column in each shifted grid."""
-    height = 3 * reach_m / _METRES_PER_DEGREE
+def _with_prospects(ends: DataFrame) -> DataFrame:
+    """Each end once per `clue`, its title or permit, under which something closes and then opens."""
+    clues = F.posexplode(F.array("title", "permit")).alias("by_permit", "clue")
+    clued = ends.select("*", clues).where("clue is not null")
+    clued = clued.withColumn("clue", F.xxhash64("city", "by_permit", "clue"))
+    reopens = F.expr("min(if(is_closing, day, null)) < max(if(is_closing, null, day))")
+    promising = clued.groupBy("clue").agg(reopens.alias("reopens")).where("reopens")
+    return clued.join(promising, "clue", "left_semi")
+
+
+def _cells(reach_m: float) -> list[str]:
+    """A point's cell in four grids, shifted so that two points within reach share one of them."""
+    height = 2 * reach_m / _METRES_PER_DEGREE
     cells = []
-    for shift in _GRID_SHIFTS:
-        row = F.floor(F.col("latitude") / height + shift)
-        # One width per degree of latitude keeps the grids aligned with each other.
-        width = height / F.greatest(F.cos(F.radians(F.ceil(F.abs("latitude")))), F.lit(0.01))
-        cells.append([F.lit(shift), row, F.floor(F.col("longitude") / width + shift)])
+    for north, east in product((0.0, 0.5), repeat=2):
+        row = f"floor(latitude / {height} + {north})"
+        width = f"{height} / greatest(cos(radians((abs({row}) + 1d) * {height})), 0.01)"
+        cells.append(f"{north}, {east}, {row}, floor(longitude / ({width}) + {east})")
     return cells
 
 
-def _in_blocks(ends: DataFrame, reach_m: float) -> DataFrame:
-    """Each end once per `block` of evidence that it has all parts of."""
-    host, title = F.col("host_id"), F.col("title")
-    blocks = [[host, title], [F.col("permit")]]
+def _in_blocks(clued: DataFrame, reach_m: float) -> DataFrame:
+    """Each end once per `block`: a permit is one, and a title is split by host, place and both."""
+    splits = {"host_id": "host_id is not null"}
     for cell in _cells(reach_m):
-        blocks += [[host, title, *cell], [title, *cell]]
-    keys = [
-        F.when(
-            F.least(F.lit(True), *(part.isNotNull() for part in parts)),
-            F.xxhash64("city", F.lit(number), *parts),
-        )
-        for number, parts in enumerate(blocks)
-    ]
-    return ends.withColumn("block", F.explode(F.array(keys))).where(F.col("block").isNotNull())
-
-
-def _with_prospects(members: DataFrame) -> DataFrame:
-    """The members of the blocks in which something opens after something has closed."""
-    is_closing, day = F.col("is_closing"), F.col("day")
-    reopens = F.min(F.when(is_closing, day)) < F.max(F.when(~is_closing, day))
-    blocks = members.groupBy("block").agg(reopens.alias("reopens")).where("reopens")
-    return members.join(materialize(blocks, "relistings"), "block", "left_semi")
+        splits[cell] = "latitude + longitude is not null"
+        splits[f"host_id, {cell}"] = "latitude + longitude + host_id is not null"
+    keys = [f"if({is_known}, xxhash64(clue, {parts}), null)" for parts, is_known in splits.items()]
+    blocks = F.expr(f"if(by_permit = 1, array(clue), array({', '.join(keys)}))")
+    members = clued.withColumn("block", F.explode(blocks)).where("block is not null")
+    return members.drop("by_permit", "clue")
 
 
 def _proposals(members: DataFrame) -> DataFrame:
@@ -160,10 +157,9 @@ def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M
     """
     closed, reopened = "closed_listing_id", "reopened_listing_id"
     order = ["block", "day", "is_closing", "latitude", "longitude", "listing_id"]
-    members = _in_blocks(materialize(_ends(listings), "relistings"), max_distance_m)
-    found = []
+    ends, found = materialize(_ends(listings), "relistings"), []
     while True:
-        members = number_rows(_with_prospects(members), order, "place")
+        members = number_rows(_in_blocks(_with_prospects(ends), max_distance_m), order, "place")
         credible = _scored(_proposals(members), max_distance_m).distinct()
         is_link = _is_best_for(closed, reopened) & _is_best_for(reopened, closed)
         judged = materialize(credible.withColumn("is_link", is_link), "relistings")
@@ -172,7 +168,7 @@ def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M
             return union_all(found)
         sides = F.create_map(F.lit(True), closed, F.lit(False), reopened)
         taken = found[-1].select("city", F.explode(sides).alias("is_closing", "listing_id"))
-        members = members.drop("place").join(taken, taken.columns, "left_anti")
+        ends = ends.join(taken, taken.columns, "left_anti")
 
 
 def home_ids(links: DataFrame) -> DataFrame:

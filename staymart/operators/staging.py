@@ -20,8 +20,7 @@ _ADDED_BY_STAGING = (
 
 def resolve_area(rows: DataFrame) -> DataFrame:
     """Add the area to analyse by: the district, or the subdistrict where a city has one level."""
-    has_district = F.col("district").isNotNull()
-    level = F.when(has_district, "neighbourhood_group").otherwise("neighbourhood")
+    level = F.expr("if(district is null, 'neighbourhood', 'neighbourhood_group')")
     return rows.withColumns(
         {"analysis_district": F.coalesce("district", "subdistrict"), "analysis_level": level}
     )
@@ -31,9 +30,9 @@ def listing_flags(listings: DataFrame) -> DataFrame:
     """Add whether a row has a price, is an entire home, and has a host with several listings."""
     return listings.withColumns(
         {
-            "has_price": F.col("price_eur").isNotNull(),
-            "is_entire_home": F.col("room_type") == ENTIRE_HOME,
-            "is_commercial_host": F.coalesce(F.col("host_listings_count") > 1, F.lit(False)),
+            "has_price": F.isnotnull("price_eur"),
+            "is_entire_home": F.expr(f"room_type = '{ENTIRE_HOME}'"),
+            "is_commercial_host": F.expr("(host_listings_count > 1) is true"),
         }
     )
 

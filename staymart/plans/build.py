@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ class BuildResult:
     skipped: list[str]
 
 
-def _steps_for(selection: Iterable[str], warehouse: Warehouse) -> list[str]:
+def _steps_for(selection: Iterable[str], warehouse: Warehouse, is_checked: bool) -> list[str]:
     """The selected tables, those that share their ids, and whatever they need that is missing."""
     needed = set(selection)
     if unknown := needed - set(TABLES):
@@ -89,7 +90,8 @@ def _steps_for(selection: Iterable[str], warehouse: Warehouse) -> list[str]:
         needed |= SHARING_IDS
     for name in reversed(DEPENDENCIES):
         if name in needed:
-            parents = {check.parent for check in quality.checks_of(name)} & set(TABLES)
+            suite = quality.checks_of(name) if is_checked else []
+            parents = {check.parent for check in suite} & set(TABLES)
             inputs = {*DEPENDENCIES[name], *parents} - needed
             needed |= {step for step in inputs if not warehouse.table(step).exists()}
     return [name for name in DEPENDENCIES if name in needed]
@@ -185,7 +187,7 @@ def build_warehouse(
         run_checks: Store the built tables' check results as `SOURCE_REPORT` and `MART_REPORT`.
         skip_after_error: Do not build on a table that fails a check of severity 'error'.
     """
-    steps = _steps_for(select, warehouse)
+    steps = _steps_for(select, warehouse, run_checks or skip_after_error)
     build = _Build(raw, warehouse, settings, full_refresh)
     is_built: dict[str, Future[bool]] = {}
     is_sound: dict[str, Future[bool]] = {}
@@ -198,7 +200,7 @@ def build_warehouse(
         return True
 
     def judge(name: str) -> bool:
-        suite = _checks_for([name], quality.SOURCE_CHECKS + quality.MART_CHECKS)
+        suite = _checks_for([name], quality.ALL_CHECKS)
         if not (skip_after_error and suite):
             return is_built[name].result()
         involved = {name, *(check.parent for check in suite)} & set(steps)
@@ -228,15 +230,18 @@ def build_warehouse(
 
 def describe_tables(warehouse: Warehouse, names: Iterable[str] = TABLES) -> DataFrame:
     """Each table's number of rows and columns and its newest snapshot date, as read back."""
+    even_if_empty = warehouse.spark.range(1, numPartitions=1)
 
-    def describe(name: str) -> DataFrame:
+    def tallies(name: str) -> Iterator[DataFrame]:
         rows = warehouse.read(name)
-        dates = F.col("snapshot_date") if "snapshot_date" in rows.columns else F.lit(None)
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-            F.max(dates.cast("date")).alias("last_snapshot_date"),
-        )
-
-    return union_all(map(describe, names))
+        table = (f"'{name}' as table_name", f"{len(rows.columns)} as column_count")
+        day = "snapshot_date" if "snapshot_date" in rows.columns else "date(null)"
+        yield rows.selectExpr(*table, "1 as row_count", f"{day} as day")
+        yield even_if_empty.selectExpr(*table, "0 as row_count", "date(null) as day")
+
+    stacked = union_all(chain.from_iterable(map(tallies, names)))
+    return stacked.groupBy("table_name").agg(
+        F.sum("row_count").alias("row_count"),
+        F.max("column_count").alias("column_count"),
+        F.max("day").alias("last_snapshot_date"),
+    )

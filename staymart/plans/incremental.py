@@ -94,9 +94,10 @@ def refresh_district_kpis(
     """
     rows.append(listings.select(*KPI_INPUTS), batch_id)
     touched = Scope(listings, SNAPSHOT)
-
-    def recompute(_outdated: DataFrame | None) -> DataFrame:
-        metrics = district_kpis(fact_rows(touched.inside(rows.read()), price_cap))
-        return metrics.withColumn("refreshed_in", F.lit(batch_id).cast("int"))
-
-    kpis.rewrite(touched, recompute, batch_id)
+    metrics = district_kpis(fact_rows(touched.inside(rows.read()), price_cap))
+    stamped = metrics.withColumn("refreshed_in", F.lit(batch_id))
+    kpis.rewrite(
+        touched,
+        lambda stored: stamped if stored is None else stamped.unionByName(touched.outside(stored)),
+        batch_id,
+    )

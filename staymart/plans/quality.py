@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.keys import SNAPSHOT
+from staymart.functions.literals import array_of
 from staymart.operators import checks
 from staymart.operators.frames import union_all
 from staymart.settings import DEFAULTS, ROOM_CATEGORIES, ROOM_TYPES, Settings
@@ -81,9 +82,10 @@ MART_CHECKS = (
         for table in ("availability_dimension", "report_fact")
     ),
 )
+ALL_CHECKS = SOURCE_CHECKS + MART_CHECKS
 
 
-def checks_of(*tables: str, among: Sequence[Check] = SOURCE_CHECKS + MART_CHECKS) -> list[Check]:
+def checks_of(*tables: str, among: Sequence[Check] = ALL_CHECKS) -> list[Check]:
     """The checks that are declared on the given tables."""
     return [check for check in among if check.table in tables]
 
@@ -112,7 +114,7 @@ def violations(check: Check, read: TableReader, settings: Settings = DEFAULTS) -
 
 def _null_tallies(rows: DataFrame, columns: dict[int, str]) -> DataFrame:
     """One scan serves all of a table's not-null checks."""
-    failed = [F.when(F.col(column).isNull(), number) for number, column in columns.items()]
+    failed = [F.when(F.isnull(column), number) for number, column in columns.items()]
     tallies = checks.check_not_null(rows, *columns.values()).select(
         F.explode(F.array(failed)).alias("number"), F.lit(1).alias("failures")
     )
@@ -124,9 +126,8 @@ def _tallies(number: int, check: Check, read: TableReader, settings: Settings) -
         # Counting per key first keeps the child's rows out of the join.
         keys = read(check.table).groupBy(check.column).agg(F.count("*").alias("failures"))
         found = checks.check_references(keys, read(check.parent), check.column)
-        return found.select(F.lit(number).alias("number"), "failures")
-    found = violations(check, read, settings)
-    return found.select(F.lit(number).alias("number"), F.lit(1).alias("failures"))
+        return found.selectExpr(f"{number} as number", "failures")
+    return violations(check, read, settings).selectExpr(f"{number} as number", "1 as failures")
 
 
 def quality_report(
@@ -143,13 +144,14 @@ def quality_report(
         else:
             tallies.append(_tallies(number, check, read, settings))
     tallies += [_null_tallies(read(table), columns) for table, columns in filled.items()]
-    passes = tallies[0].sparkSession.range(len(suite)).selectExpr("id as number", "0 as failures")
+    numbers = tallies[0].sparkSession.range(len(suite), numPartitions=1)
+    passes = numbers.selectExpr("int(id) as number", "0 as failures")
 
     def declared(attribute: str) -> Column:
-        return F.get(F.lit([getattr(check, attribute) for check in suite]), "number")
+        return F.get(array_of(getattr(check, attribute) for check in suite), "number")
 
-    totals = union_all([passes, *tallies]).groupBy(F.col("number").cast("int").alias("number"))
-    return totals.agg(F.sum("failures").alias("failures")).select(
+    totals = union_all([passes, *tallies]).groupBy("number").agg(F.sum("failures").alias("failures"))
+    return totals.select(
         declared("table").alias("table_name"),
         declared("column").alias("column_name"),
         declared("kind").alias("check_kind"),

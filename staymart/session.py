@@ -13,6 +13,10 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     # One city, district or host can hold a large part of the rows; always split such join inputs.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording each expression's Python call site costs more than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build generates several hundred classes; the default cache of 100 would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with scheme and absolute path, as Spark's file listings spell it."""
     filesystem, path = _locate(spark, location)

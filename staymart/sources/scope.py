@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.functions.literals import is_among, quoted
 from staymart.sources.scratch import materialize
 
 
@@ -30,16 +31,20 @@ class Scope:
         few = self._distinct.limit(self._max_listed + 1).toArrow()
         if few.num_rows > self._max_listed:
             return materialize(self._distinct, "scope"), listed
-        for name in self._columns:
-            listed &= F.col(name).isin(few[name].unique().to_pylist())
+        for name, data_type in self._distinct.dtypes:
+            listed &= is_among(name, few[name].unique().to_pylist(), data_type)
         return self._distinct.sparkSession.createDataFrame(few, self._distinct.schema), listed
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the scope."""
-        keys, listed = self._resolved
-        return rows.where(listed).join(keys, self._columns, "left_semi").select(rows.columns)
+        _, listed = self._resolved
+        return self._join(rows.where(listed), "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys, _ = self._resolved
-        return rows.join(keys, self._columns, "left_anti").select(rows.columns)
+        equal = " and ".join(f"own.{name} = scope.{name}" for name in map(quoted, self._columns))
+        return rows.alias("own").join(keys.alias("scope"), F.expr(equal), how)

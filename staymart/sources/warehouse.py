@@ -13,15 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymart.sources.folders import Versions
+from staymart.sources.folders import Versions, size_in_bytes
 from staymart.sources.scope import Scope
 
+# A table below the size of one well-filled file is rewritten whole, which also compacts it.
+SMALL_TABLE_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class _State:
@@ -55,9 +59,10 @@ class StoredTable:
     that is replayed after a stop is recognised and counts once.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, small_bytes: int = SMALL_TABLE_BYTES):
         self.spark = spark
         self.location = str(location)
+        self._small_bytes = small_bytes
         self._versions = Versions(spark, f"{location}/versions")
 
     def exists(self) -> bool:
@@ -92,10 +97,10 @@ class StoredTable:
         merge: Callable[[DataFrame | None], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Replace the rows within `scope` by what `merge` makes of them.
+        """Replace stored rows by what `merge` makes of them.
 
-        `merge` gets None if no stored row is within the scope. Only files that hold such rows
-        are rewritten, and their other rows are copied as they are.
+        `merge` gets at least the rows within `scope`, or None if there are none, and must keep any
+        others as they are. Only the files that hold rows within the scope are rewritten.
         """
         state = self._state()
         if state.has_applied(batch_id):
@@ -105,6 +110,10 @@ class StoredTable:
             return
 
         stored = self._scan(state, state.paths)
+        if self._is_small(state):
+            self._extend(state, [], merge(stored), batch_id)
+            return
+
         hits = scope.inside(stored.withColumn("_file", _relative("_metadata.file_path")))
         touched = {row["_file"] for row in hits.select("_file").distinct().collect()}
         if not touched:
@@ -159,6 +168,10 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(state.schema))
         return reader.parquet(*(f"{self.location}/data/{path}" for path in paths))
 
+    def _is_small(self, state: _State) -> bool:
+        sizes = (size_in_bytes(self.spark, f"{self.location}/data/{path}") for path in state.paths)
+        return all(so_far < self._small_bytes for so_far in accumulate(sizes))
+
     @staticmethod
     def _files(rows: DataFrame) -> set[str]:
         return {"/".join(path.split("/")[-2:]) for path in rows.inputFiles()}

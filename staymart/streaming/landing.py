@@ -15,7 +15,7 @@ from staymart.functions.keys import SNAPSHOT
 from staymart.operators.audits import load_audit
 from staymart.plans.load import LOAD_LOG, RAW_LISTINGS
 from staymart.sources import feeds
-from staymart.sources.csv_files import watch_files
+from staymart.sources.csv_files import no_files, watch_files
 from staymart.sources.scope import Scope
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.runner import start_job
@@ -39,5 +39,8 @@ def load_landed_files(
         entries = files.select(file_key).join(counts, file_key, "left").fillna({"row_count": 0})
         log.append(entries.withColumn("loaded_at", F.coalesce("loaded_at", now)), batch_id)
 
+    if not raw.exists():
+        nothing = feeds.read_listings(feeds.summary_files(no_files(warehouse.spark), cities), landing)
+        raw.replace(nothing.withColumn("loaded_at", utc_literal(clock())))
     paths = watch_files(warehouse.spark, landing, feeds.SUMMARY_FOLDER)
     return start_job(feeds.summary_files(paths, cities), raw, load, every)
