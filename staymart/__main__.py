@@ -44,7 +44,8 @@ def _verdict(report: DataFrame) -> int:
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace the raw tables by the landed summary files, archives and area lists."""
-    cities, manifest = (_configured(warehouse, args, name) for name in ("cities", "archive_manifest"))
+    cities = _configured(warehouse, args, "cities")
+    manifest = _configured(warehouse, args, "archive_manifest")
     log = load.load_raw_layer(args.landing, warehouse, cities, manifest, datetime.now(UTC))
     log.orderBy("city", "snapshot_date").show(_SHOWN_ROWS, truncate=False)
 
@@ -120,7 +121,7 @@ _OPTIONS = {
     "target": {"required": True, "help": "folder to export to"},
     "room-types": {"help": "CSV file to take the room type lookup from instead"},
     "price-cap": {"type": float, "default": DEFAULTS.price_cap, "help": "highest valid price"},
-    "drift-limit": {"type": float, "default": DEFAULTS.drift_limit, "help": "size change to warn at"},
+    "drift-limit": {"type": float, "default": DEFAULTS.drift_limit, "help": "change to warn at"},
     "load-mode": {"choices": ("missing", "high_water"), "default": DEFAULTS.load_mode},
     "select": {"nargs": "+", "metavar": "TABLE", "help": "only these tables"},
     "full-refresh": {"action": "store_true", "help": "rebuild fact and history from scratch"},

@@ -15,6 +15,7 @@ from staymart.functions.keys import DISTRICT_SNAPSHOT, SNAPSHOT
 from staymart.functions.prices import has_valid_price, is_comparable
 from staymart.operators.medians import count_of, group_medians
 from staymart.operators.observations import listing_timeline, observations
+from staymart.sources.scratch import materialize
 
 
 def _price_steps(fact: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def _price_steps(fact: DataFrame) -> DataFrame:
 
 def same_listing_price_change(fact: DataFrame) -> DataFrame:
     """The median price ratio of the homes priced in two successive snapshots, and the plain one."""
-    steps = _price_steps(fact)
+    steps = materialize(_price_steps(fact), "price-steps")
     by_date = Window.partitionBy("city").orderBy("snapshot_date")
     plain = group_medians(steps, SNAPSHOT, {"level": F.col("price_eur")}, colocate=["city"]).select(
         *SNAPSHOT,

@@ -29,8 +29,8 @@ _MAX_STEPS = 300
 
 def _mean(degrees: str) -> Column:
     """Decimals add up the same in any order, so reruns find the same zones."""
-    exact = F.col(degrees).try_cast("decimal(24,18)")
-    return F.when(F.max(F.abs(degrees)) < 1e5, F.avg(exact).cast("double")).otherwise(F.avg(degrees))
+    exact = F.avg(F.col(degrees).try_cast("decimal(24,18)")).cast("double")
+    return F.when(F.max(F.abs(degrees)) < 1e5, exact).otherwise(F.avg(degrees))
 
 
 def _local_centres(points: np.ndarray, weights: np.ndarray, zones: int, scale: float) -> np.ndarray:
@@ -65,8 +65,10 @@ def _starting_centres(positions: DataFrame, zones: int, start_points: int) -> Da
     hash. That affects only the start: every listing takes part in the steps that follow.
     """
     distinct = positions.groupBy("city", *_POINT).count()
-    scales = positions.groupBy("city").agg(F.cos(F.radians(_mean("latitude"))).alias("scale"))
-    cities = distinct.groupBy("city").agg(F.count("*").alias("points")).join(scales, "city")
+    cities = positions.groupBy("city").agg(
+        F.cos(F.radians(_mean("latitude"))).alias("scale"),
+        F.approx_count_distinct(F.xxhash64(*_POINT), 0.1).alias("points"),
+    )
     is_picked = F.pmod(F.xxhash64(*_POINT), F.col("points")) < max(start_points, 10 * zones)
 
     def start(city: pd.DataFrame) -> pd.DataFrame:
@@ -78,7 +80,7 @@ def _starting_centres(positions: DataFrame, zones: int, start_points: int) -> Da
             {"city": city.city.iloc[0], "scale": scale, "wanted": len(found), "centres": [found]}
         )
 
-    picked = distinct.join(cities, "city").where(is_picked)
+    picked = distinct.join(materialize(cities, "zones"), "city").where(is_picked)
     return picked.groupBy("city").applyInPandas(start, CENTRES_SCHEMA)
 
 
@@ -140,7 +142,7 @@ def location_zones(
     A city has settled once at most `tolerance` of its listings lie nearer to another zone's mean
     than to their own. One with fewer distinct points than `zones` gets a zone per point.
     """
-    located = identified(listings).dropna(subset=_POINT)
+    located = identified(listings).where("latitude is not null and longitude is not null")
     latest = latest_rows(located, LISTING, "snapshot_date", "loaded_at")
     positions = materialize(latest.select("city", "listing_id", *_POINT), "zones")
 

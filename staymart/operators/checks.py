@@ -73,7 +73,7 @@ def volume_change(sizes: DataFrame) -> DataFrame:
 
 
 def volume_drift(sizes: DataFrame, limit: float = DEFAULTS.drift_limit) -> DataFrame:
-    """Every snapshot's change in size, with a warning where it exceeds the limit before rounding."""
+    """Every snapshot's change in size, with a warning if it exceeds the limit before rounding."""
     return volume_change(sizes).withColumns(
         {
             "change_share": F.round("change_share", SHARE_DECIMALS),

@@ -21,7 +21,8 @@ FINISH_EDGES = 100_000
 
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """The `component` that each `node` joins in this step, and the edges left between those."""
-    lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in "ab"))
+    priorities = (F.expr(f"struct(xxhash64({end}, {step}), {end} as id)") for end in "ab")
+    lowest = F.least(*priorities)
     joined = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
         .groupBy("node")

@@ -10,48 +10,45 @@ from pyspark.sql import functions as F
 from staymart.functions.dates import quarter_key
 from staymart.functions.keys import LISTING, SNAPSHOT
 from staymart.functions.prices import valid_price
-from staymart.operators.components import FINISH_EDGES, connected_components
-from staymart.operators.medians import group_medians
+from staymart.operators.components import connected_components
+from staymart.operators.medians import count_of, group_medians, sum_of
 from staymart.operators.observations import identified, latest_rows, observations
+from staymart.sources.scratch import materialize
 
 
 def _hosted(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("host_id").isNotNull())
+    return rows.where("host_id is not null")
 
 
 def host_portfolios(fact: DataFrame) -> DataFrame:
     """Each host's listings across all cities by quarter, as last seen in that quarter."""
-    portfolio = ["host_id", "snapshot_quarter"]
-    by_quarter = identified(fact).withColumn("snapshot_quarter", F.trunc("snapshot_date", "quarter"))
-    held = latest_rows(by_quarter, [*LISTING, "snapshot_quarter"], "snapshot_date", "loaded_at")
-    cells = (
-        _hosted(held)
-        .groupBy(*portfolio, "city", "is_entire_home", valid_price().alias("price"))
-        .count()
+    portfolio = ["host_id", "quarter"]
+    by_quarter = identified(fact).withColumns(
+        {"quarter": F.trunc("snapshot_date", "quarter"), "price": valid_price()}
     )
-    prices = group_medians(
-        cells, portfolio, {"median_price": F.col("price")}, weight="count", colocate=["host_id"]
+    held = _hosted(latest_rows(by_quarter, [*LISTING, "quarter"], "snapshot_date", "loaded_at"))
+
+    # Counted per price and, apart from that, per city, even the largest host leaves few rows.
+    counts = held.groupingSets(
+        [[*portfolio, "price"], [*portfolio, "city"]], *portfolio, "price", "city"
+    ).agg(F.count("*").alias("listings"), F.count_if("is_entire_home").alias("homes"))
+    per_city = F.isnotnull("city")
+    totals = {
+        "listing_count": sum_of(F.when(per_city, F.col("listings"))),
+        "city_count": count_of(per_city),
+        "entire_home_count": sum_of(F.when(per_city, F.col("homes"))),
+    }
+    median = {"median_price": F.col("price")}
+    holdings = group_medians(
+        counts, portfolio, median, totals, weight="listings", colocate=["host_id"]
     )
-    per_city = cells.groupBy(*portfolio, "city").agg(
-        F.sum("count").alias("listings"),
-        F.sum(F.when(F.col("is_entire_home"), F.col("count")).otherwise(0)).alias("homes"),
-    )
-    holdings = (
-        prices.unionByName(per_city, allowMissingColumns=True)
-        .groupBy(portfolio)
-        .agg(
-            F.sum("listings").alias("listing_count"),
-            F.count("city").alias("city_count"),
-            F.sum("homes").alias("entire_home_count"),
-            F.max("median_price").alias("median_price"),
-        )
-    )
-    before = F.lag("listing_count").over(Window.partitionBy("host_id").orderBy("snapshot_quarter"))
-    return holdings.withColumns(
-        {
-            "snapshot_quarter": quarter_key("snapshot_quarter"),
-            "listing_change": F.col("listing_count") - before,
-        }
+    before = F.lag("listing_count").over(Window.partitionBy("host_id").orderBy("quarter"))
+    return holdings.select(
+        "host_id",
+        quarter_key("quarter").alias("snapshot_quarter"),
+        *totals,
+        *median,
+        (F.col("listing_count") - before).alias("listing_change"),
     )
 
 
@@ -96,27 +93,26 @@ def host_links(listings: DataFrame) -> DataFrame:
 
     Each host is tied to the lowest one of its listing or permit, not to every other.
     """
-    holdings = _hosted(listings).select("city", "listing_id", "license", "host_id").distinct()
-    ties = F.array(F.col("listing_id").cast("string"), permit_number())
-    claims = holdings.select("city", F.posexplode(ties).alias("kind", "tie"), "host_id").dropna()
+    ties = F.posexplode(F.array(F.col("listing_id").cast("string"), permit_number()))
+    claims = _hosted(listings).select("city", ties.alias("kind", "tie"), "host_id").dropna()
     tie = ["city", "kind", "tie"]
     shared = (
         claims.groupBy(tie)
         .agg(F.min("host_id").alias("a"), F.max("host_id").alias("highest"))
         .where(F.col("a") < F.col("highest"))
     )
-    return claims.join(shared, tie).select("a", F.col("host_id").alias("b"))
+    return claims.join(materialize(shared, "ties"), tie).select("a", F.col("host_id").alias("b"))
 
 
-def operator_groups(listings: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def operator_groups(listings: DataFrame) -> DataFrame:
     """Group the accounts that chains of `host_links` connect, under their lowest host id."""
-    linked = connected_components(host_links(listings), finish_edges)
+    linked = connected_components(host_links(listings))
     operators = linked.groupBy("component").agg(
         F.min("node").alias("operator_id"), F.count("*").alias("host_count")
     )
-    members = linked.join(operators, "component").withColumnRenamed("node", "host_id")
+    members = linked.join(materialize(operators, "operators"), "component")
     hosts = _hosted(listings).select("host_id").distinct()
-    return hosts.join(members, "host_id", "left").select(
+    return hosts.join(members.withColumnRenamed("node", "host_id"), "host_id", "left").select(
         "host_id",
         F.coalesce("operator_id", "host_id").alias("operator_id"),
         F.coalesce("host_count", F.lit(1)).alias("host_count"),

@@ -69,11 +69,12 @@ def price_measures_by_slice(fact: DataFrame) -> DataFrame:
     """Counts and medians per city for every way of splitting by month, district and room type.
 
     The rows are counted per price once, and only those counts are copied to the eight slices.
+    They are spread by price first, so the copies merge where they arise.
     """
     splits = {"by_month": "snapshot_month", "by_district": "district", "by_room_type": "room_type"}
     counts = ("listing_count", "priced_count", "outlier_count")
     rows = fact.withColumns({"snapshot_month": month_key(), "price": valid_price()})
-    finest = price_coverage(rows, ["city", *splits.values(), "price"])
+    finest = price_coverage(rows, ["city", *splits.values(), "price"]).repartition("city", "price")
 
     slices = [
         F.struct(*(F.lit(is_split).alias(flag) for flag, is_split in zip(splits, choice)))

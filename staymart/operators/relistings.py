@@ -27,49 +27,41 @@ _METRES_PER_DEGREE = 111_195.0
 _EVIDENCE = ("host_id", "title", "permit", "latitude", "longitude")
 
 
-def _fingerprint(value: Column) -> Column:
-    return F.when(value.isNotNull(), F.xxhash64(value))
-
-
-def _title_words() -> Column:
-    """The whole title regardless of case, punctuation and word order; null without a word."""
-    words = F.regexp_extract_all(F.lower("listing_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.when(F.size(words) > 0, F.sort_array(words))
-
-
 def _ends(listings: DataFrame) -> DataFrame:
-    """Two rows per listing: how it looked on its first `day` and, `is_closing`, on its last."""
+    """Two rows per listing: how it looked on its first `day` and, `is_closing`, on its last.
+
+    The whole title counts, regardless of case, punctuation and word order. Like the permit, it is
+    reduced to a fingerprint.
+    """
     look = F.struct(
         F.col("snapshot_date").alias("day"),
-        "loaded_at",
-        "host_id",
-        "listing_name",
-        "license",
-        "latitude",
-        "longitude",
+        *("loaded_at", "host_id", "listing_name", "license", "latitude", "longitude"),
     )
-    spans = identified(listings).groupBy(*LISTING).agg(F.array(F.min(look), F.max(look)).alias("ends"))
+    first_and_last = F.array(F.min(look), F.max(look)).alias("ends")
+    spans = identified(listings).groupBy(*LISTING).agg(first_and_last)
     ends = spans.select(*LISTING, F.posexplode("ends").alias("side", "end"))
-    return ends.select(*LISTING, "side", "end.*").select(
+    words = F.regexp_extract_all(F.lower("end.listing_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    spelled_out = ends.select(*LISTING, "side", "end.*", words.alias("words"))
+    return spelled_out.withColumn("permit", permit_number()).selectExpr(
         *LISTING,
-        (F.col("side") == 1).alias("is_closing"),
+        "side = 1 as is_closing",
         "day",
         "host_id",
-        _fingerprint(_title_words()).alias("title"),
-        _fingerprint(permit_number()).alias("permit"),
+        "if(size(words) > 0, xxhash64(sort_array(words)), null) as title",
+        "if(permit is null, null, xxhash64(permit)) as permit",
         "latitude",
         "longitude",
     )
 
 
 def _with_prospects(ends: DataFrame) -> DataFrame:
-    """Each end once per `clue`, its title or permit, under which something closes and then opens."""
+    """Each end once per `clue`: its title or permit, if something closes and then opens with it."""
     clues = F.posexplode(F.array("title", "permit")).alias("by_permit", "clue")
     clued = ends.select("*", clues).where("clue is not null")
     clued = clued.withColumn("clue", F.xxhash64("city", "by_permit", "clue"))
     reopens = F.expr("min(if(is_closing, day, null)) < max(if(is_closing, null, day))")
     promising = clued.groupBy("clue").agg(reopens.alias("reopens")).where("reopens")
-    return clued.join(promising, "clue", "left_semi")
+    return clued.join(materialize(promising, "relistings"), "clue", "left_semi")
 
 
 def _cells(reach_m: float) -> list[str]:
@@ -91,8 +83,7 @@ def _in_blocks(clued: DataFrame, reach_m: float) -> DataFrame:
         splits[f"host_id, {cell}"] = "latitude + longitude + host_id is not null"
     keys = [f"if({is_known}, xxhash64(clue, {parts}), null)" for parts, is_known in splits.items()]
     blocks = F.expr(f"if(by_permit = 1, array(clue), array({', '.join(keys)}))")
-    members = clued.withColumn("block", F.explode(blocks)).where("block is not null")
-    return members.drop("by_permit", "clue")
+    return clued.withColumn("block", F.explode(blocks)).where("block is not null")
 
 
 def _proposals(members: DataFrame) -> DataFrame:
@@ -110,8 +101,12 @@ def _proposals(members: DataFrame) -> DataFrame:
     levelled = members.join(floors, lot).withColumn("level", F.col("floor") + F.col("place"))
     end = F.struct("listing_id", "day", *_EVIDENCE)
     below = F.lag(end).over(Window.partitionBy("block", "level", "city").orderBy(*lot[1:]))
-    pairs = levelled.select("city", "is_closing", below.alias("old"), end.alias("new"))
-    return pairs.where(~F.col("is_closing") & F.col("old").isNotNull())
+    return (
+        levelled.withColumns({"old": below, "new": end})
+        .where("not is_closing and old is not null")
+        .groupBy("city", "old", "new")
+        .agg(F.array(F.min("clue"), F.max("clue")).alias("clues"))
+    )
 
 
 def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
@@ -140,6 +135,7 @@ def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
         title.alias("same_title"),
         permit.alias("same_permit"),
         score.alias("score"),
+        "clues",
     )
 
 
@@ -157,30 +153,33 @@ def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M
     """
     closed, reopened = "closed_listing_id", "reopened_listing_id"
     order = ["block", "day", "is_closing", "latitude", "longitude", "listing_id"]
-    ends, found = materialize(_ends(listings), "relistings"), []
+    free, found = _with_prospects(materialize(_ends(listings), "relistings")), []
     while True:
-        members = number_rows(_in_blocks(_with_prospects(ends), max_distance_m), order, "place")
-        credible = _scored(_proposals(members), max_distance_m).distinct()
+        members = number_rows(_in_blocks(free, max_distance_m), order, "place")
         is_link = _is_best_for(closed, reopened) & _is_best_for(reopened, closed)
-        judged = materialize(credible.withColumn("is_link", is_link), "relistings")
-        found.append(judged.where("is_link").drop("is_link"))
-        if judged.where(~F.col("is_link")).isEmpty():
+        judged = _scored(_proposals(members), max_distance_m).withColumn("is_link", is_link)
+        judged = materialize(judged, "relistings")
+        links, contested = judged.where("is_link"), judged.where("not is_link")
+        found.append(links.drop("is_link", "clues"))
+        if contested.isEmpty():
             return union_all(found)
+
         sides = F.create_map(F.lit(True), closed, F.lit(False), reopened)
-        taken = found[-1].select("city", F.explode(sides).alias("is_closing", "listing_id"))
-        ends = ends.join(taken, taken.columns, "left_anti")
+        taken = links.select("city", F.explode(sides).alias("is_closing", "listing_id"))
+        unresolved = free.join(contested.select(F.explode("clues").alias("clue")), "clue", "semi")
+        free = materialize(unresolved.join(taken, taken.columns, "left_anti"), "relistings")
 
 
 def home_ids(links: DataFrame) -> DataFrame:
     """For each linked listing the `home_id`: the id under which its home was first listed."""
-    ends = {
-        side: links.select(
-            "city", F.col(side).alias("listing_id"), F.col(day).alias("day")
-        ).withColumn("node", listing_key())
-        for side, day in (("closed_listing_id", "last_seen"), ("reopened_listing_id", "first_seen"))
-    }
-    edges = links.select(*(listing_key(side).alias(end) for side, end in zip(ends, "ab")))
-    chains = union_all(ends.values()).join(connected_components(edges), "node")
+    sides = {"closed_listing_id": "last_seen", "reopened_listing_id": "first_seen"}
+    edges = links.select([listing_key(side) for side in sides]).toDF("a", "b")
+    linked = union_all(
+        links.select(listing_key(side), side, "city", day).toDF("node", *LISTING, "day")
+        for side, day in sides.items()
+    )
+    # A chain moves forward in time, so the calendar bounds its length.
+    chains = linked.join(connected_components(edges), "node")
     first_id = F.min_by("listing_id", "day").over(Window.partitionBy("component"))
     return chains.select(*LISTING, first_id.alias("home_id")).distinct()
 

@@ -58,7 +58,7 @@ def _start() -> list[Column]:
 
 
 def change_vs_previous(fact: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The median over all room types against the date just before, whether that is priced or not."""
+    """The median over all room types against the date just before, priced or not."""
     compared = price_series(fact, by, valid_price()).withColumns(
         {
             "previous_date": F.lag("snapshot_date").over(_timeline(by)),

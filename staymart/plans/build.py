@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from staymart.operators import dimensions, districts, report_tables, staging
 from staymart.operators.fact import listing_fact
 from staymart.operators.frames import union_all
-from staymart.operators.history import scd2_history
-from staymart.operators.increments import clustered, new_snapshots
+from staymart.operators.history import merge_history
+from staymart.operators.increments import new_snapshots
 from staymart.plans import quality
 from staymart.plans.incremental import append_new_snapshots, merge_into_history
 from staymart.session import submit
 from staymart.settings import DEFAULTS, Settings
+from staymart.sources.scratch import releasing_scratch
 from staymart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -137,7 +138,7 @@ class _Build:
     def _extend_history(self) -> None:
         table, listings = self._warehouse.table("listing_history"), self._raw.listings
         if self._full:
-            table.replace(clustered(scd2_history(listings), "city"))
+            table.replace(merge_history(None, listings))
         else:
             fresh = new_snapshots(listings, table.read_if_any(), self._settings.load_mode)
             merge_into_history(table, fresh)
@@ -214,7 +215,7 @@ def build_warehouse(
             warehouse.table(report).replace(build.report(_checks_for(checked, suite)))
 
     suites = {SOURCE_REPORT: quality.SOURCE_CHECKS, MART_REPORT: quality.MART_CHECKS}
-    with ThreadPoolExecutor(2 * len(steps) + len(suites)) as pool:
+    with releasing_scratch(), ThreadPoolExecutor(2 * len(steps) + len(suites)) as pool:
         start = partial(submit, pool, warehouse.spark)
         for name in steps:
             is_built[name] = start(partial(make, name))

@@ -15,10 +15,11 @@ from staymart.functions.keys import OBSERVATION, SNAPSHOT
 from staymart.operators.districts import district_kpis
 from staymart.operators.fact import LOADED_AT, fact_rows
 from staymart.operators.history import merge_history
-from staymart.operators.increments import clustered, new_snapshots, upsert_by_key
+from staymart.operators.increments import new_snapshots, upsert_by_key
 from staymart.operators.observations import identified, latest_rows
 from staymart.settings import DEFAULTS, LoadMode
 from staymart.sources.scope import Scope
+from staymart.sources.scratch import releasing_scratch
 from staymart.sources.warehouse import SchemaChange, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -38,6 +39,7 @@ KPI_INPUTS = (
 )
 
 
+@releasing_scratch()
 def append_new_snapshots(
     table: StoredTable, source: DataFrame, mode: LoadMode = DEFAULTS.load_mode
 ) -> SchemaChange:
@@ -47,6 +49,7 @@ def append_new_snapshots(
     return change
 
 
+@releasing_scratch()
 def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     """Replace the stored fact rows whose key the batch holds by the batch's rows.
 
@@ -61,25 +64,27 @@ def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     return keyless
 
 
+@releasing_scratch()
 def merge_latest_into_fact(table: StoredTable, batch: DataFrame) -> None:
     """Keep one fact row per listing and snapshot: the one loaded last, whenever it arrives."""
     keyed = identified(batch)
 
     def merge(stored: DataFrame | None) -> DataFrame:
         rivals = keyed if stored is None else keyed.unionByName(stored)
-        return clustered(latest_rows(rivals, OBSERVATION, LOADED_AT), *SNAPSHOT)
+        # Keeping a snapshot in few files keeps its next correction cheap; a huge one is split.
+        return latest_rows(rivals, OBSERVATION, LOADED_AT).hint("rebalance", *SNAPSHOT)
 
     table.rewrite(Scope(keyed, SNAPSHOT), merge)
 
 
+@releasing_scratch()
 def merge_into_history(table: StoredTable, listings: DataFrame, batch: int | None = None) -> None:
     """Merge new, late and corrected rows into the history of the cities they belong to."""
-    table.rewrite(
-        Scope(identified(listings), ["city"]),
-        lambda stored: clustered(merge_history(stored, listings, batch), "city"),
-    )
+    cities = Scope(identified(listings), ["city"])
+    table.rewrite(cities, lambda stored: merge_history(stored, listings, batch))
 
 
+@releasing_scratch()
 def refresh_district_kpis(
     rows: StoredTable,
     kpis: StoredTable,

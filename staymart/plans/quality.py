@@ -150,8 +150,8 @@ def quality_report(
     def declared(attribute: str) -> Column:
         return F.get(array_of(getattr(check, attribute) for check in suite), "number")
 
-    totals = union_all([passes, *tallies]).groupBy("number").agg(F.sum("failures").alias("failures"))
-    return totals.select(
+    per_check = union_all([passes, *tallies]).groupBy("number")
+    return per_check.agg(F.sum("failures").alias("failures")).select(
         declared("table").alias("table_name"),
         declared("column").alias("column_name"),
         declared("kind").alias("check_kind"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,8 +31,8 @@ def get_session(master: str | None = None, config: Mapping[str, str] | None = No
 
 
 def submit[T](pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
-    """Start an action in the pool under the caller's job group, so it can be cancelled with it."""
-    return pool.submit(inheritable_thread_target(spark)(action))
+    """Start an action in the pool with the caller's context and job group."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
 
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

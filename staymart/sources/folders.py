@@ -32,12 +32,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name under `parent`. It alone is removed when Spark exits."""
-    filesystem, path = _locate(spark, f"{parent}/{prefix}-{uuid4().hex}")
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return filesystem.makeQualified(path).toString()
+class TemporaryFolder:
+    """A folder with a new, random name under `parent`. It is all that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._filesystem, self._path = _locate(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
+        self.location = self._filesystem.makeQualified(self._path).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when Spark exits."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 class ConcurrentWriteError(RuntimeError):

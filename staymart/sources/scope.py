@@ -28,8 +28,8 @@ class Scope:
     @cached_property
     def _resolved(self) -> tuple[DataFrame, Column]:
         listed = F.lit(True)
-        few = self._distinct.limit(self._max_listed + 1).toArrow()
-        if few.num_rows > self._max_listed:
+        few = self._distinct.limit(self._max_listed + 1).toArrow() if self._max_listed else None
+        if few is None or few.num_rows > self._max_listed:
             return materialize(self._distinct, "scope"), listed
         for name, data_type in self._distinct.dtypes:
             listed &= is_among(name, few[name].unique().to_pylist(), data_type)

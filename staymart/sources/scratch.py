@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.sources import folders
+from staymart.sources.folders import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,15 +28,30 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    return folders.make_temporary(spark, _shared_root(spark), f"staymart-{purpose}")
+    """A new, empty folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `releasing_scratch` block ends, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), f"staymart-{purpose}")
+    if releases := _releases.get():
+        releases.callback(folder.remove)
+    return folder.location
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Free the working space taken inside the block, for work whose results are stored by its end."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
-    This cuts the lineage and survives lost executors. Unlike a checkpoint, the copy is columnar
-    and has a known size, so later steps prune columns and choose their joins well.
+    This cuts the lineage and survives lost executors. It is also how an aggregate is prepared for
+    a join with a large table: with its true size known, Spark broadcasts it if it is small, and
+    otherwise can split the large side's hot keys, which it cannot do next to a live aggregate.
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, purpose)}/rows"

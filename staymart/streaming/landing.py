@@ -32,15 +32,18 @@ def load_landed_files(
     raw, log = warehouse.table(RAW_LISTINGS), warehouse.table(LOAD_LOG)
     file_key = ["source_file", *SNAPSHOT]
 
+    def rows_of(files: DataFrame, now: datetime) -> DataFrame:
+        return feeds.read_listings(files, landing).withColumn("loaded_at", utc_literal(now))
+
     def load(files: DataFrame, batch_id: int) -> None:
-        now = utc_literal(clock())
-        raw.append(feeds.read_listings(files, landing).withColumn("loaded_at", now), batch_id)
+        now = clock()
+        raw.append(rows_of(files, now), batch_id)
         counts = load_audit(Scope(files, file_key).inside(raw.read()))
         entries = files.select(file_key).join(counts, file_key, "left").fillna({"row_count": 0})
-        log.append(entries.withColumn("loaded_at", F.coalesce("loaded_at", now)), batch_id)
+        loaded_at = F.coalesce("loaded_at", utc_literal(now))
+        log.append(entries.withColumn("loaded_at", loaded_at), batch_id)
 
     if not raw.exists():
-        nothing = feeds.read_listings(feeds.summary_files(no_files(warehouse.spark), cities), landing)
-        raw.replace(nothing.withColumn("loaded_at", utc_literal(clock())))
+        raw.replace(rows_of(feeds.summary_files(no_files(warehouse.spark), cities), clock()))
     paths = watch_files(warehouse.spark, landing, feeds.SUMMARY_FOLDER)
     return start_job(feeds.summary_files(paths, cities), raw, load, every)

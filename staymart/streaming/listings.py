@@ -10,7 +10,6 @@ from staymart.functions.keys import LISTING, OBSERVATION, SNAPSHOT
 from staymart.operators.fact import listing_fact
 from staymart.operators.frames import union_tagged
 from staymart.operators.history import TRACKED
-from staymart.operators.increments import clustered
 from staymart.operators.observations import identified
 from staymart.plans.incremental import merge_into_history, merge_latest_into_fact
 from staymart.settings import DEFAULTS
@@ -65,7 +64,7 @@ def _merge_current(stored: DataFrame | None, listings: DataFrame) -> DataFrame:
         F.max("_last").alias("_last"),
         F.max("_priced").alias("_priced"),
     )
-    return merged.select(
+    return merged.repartitionByRange("city", "listing_id").select(
         "city",
         "listing_id",
         "first_date",
@@ -84,11 +83,7 @@ def maintain_current_listings(
     """Keep every listing's newest state and last known price. Vanished listings stay."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.rewrite(
-            Scope(batch, ["city"]),
-            lambda stored: clustered(_merge_current(stored, batch), "city"),
-            batch_id,
-        )
+        table.rewrite(Scope(batch, ["city"]), lambda old: _merge_current(old, batch), batch_id)
 
     return start_job(identified(listings).select(*CURRENT_INPUTS), table, publish, every)
 

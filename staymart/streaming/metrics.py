@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from staymart.functions.keys import SNAPSHOT
 from staymart.operators.audits import load_activity
 from staymart.operators.checks import snapshot_sizes, volume_drift
-from staymart.operators.increments import upsert_by_key
 from staymart.plans.incremental import KPI_INPUTS, refresh_district_kpis
 from staymart.settings import DEFAULTS
 from staymart.sources.scope import Scope
@@ -44,8 +43,10 @@ def _publish_counts(
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
         def merge(stored: DataFrame | None) -> DataFrame:
-            known = None if stored is None else stored.select(changed.columns)
-            return derive(upsert_by_key(known, changed, key))
+            if stored is None:
+                return derive(changed)
+            unchanged = stored.select(changed.columns).join(changed, list(key), "left_anti")
+            return derive(changed.unionByName(unchanged))
 
         # The state is saved as the batch is read, so it is read once, and again on every replay.
         changed.persist()

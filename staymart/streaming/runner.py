@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staymart.sources.scratch import releasing_scratch
 from staymart.sources.warehouse import StoredTable
 
 
@@ -28,7 +29,7 @@ def start_job(
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{table.location}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(apply_batch)
+        .foreachBatch(releasing_scratch()(apply_batch))
         .start()
     )
 
@@ -44,5 +45,8 @@ def replay(rows: DataFrame, folder: str, delivery: Sequence[str], batches: int =
 
     spark = rows.sparkSession
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max(math.ceil(files / batches), 1)}
-    return spark.readStream.schema(rows.schema).options(**options).parquet(folder)
+    if files == 0:
+        # No rows still make one batch, so that the job's tables come into being.
+        rows.write.parquet(f"{folder}/lane=0")
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(folder)
