@@ -18,9 +18,7 @@ from staymart.operators.medians import count_of, group_medians, sum_of
 from staymart.settings import Period
 
 
-def _mean_and_median(
-    rows: DataFrame, by: Sequence[str], values: dict[str, Column]
-) -> DataFrame:
+def _mean_and_median(rows: DataFrame, by: Sequence[str], values: dict[str, Column]) -> DataFrame:
     """`mean_<name>` and `median_<name>` of each named value."""
     totals = {}
     for name, value in values.items():

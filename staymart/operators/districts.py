@@ -18,7 +18,7 @@ from staymart.operators.frames import combine
 from staymart.operators.medians import count_of, group_medians
 from staymart.operators.numbering import number_rows
 
-KPI_METRICS = (
+_SUPPLY_AND_PRICE = (
     "listing_count",
     "entire_home_count",
     "entire_home_share",
@@ -28,13 +28,15 @@ KPI_METRICS = (
     "avg_price_eur",
     "price_outlier_count",
     "avg_availability_365",
+)
+_REVIEWS_AND_HOSTS = (
     "avg_reviews_ltm",
     "host_count",
     "commercial_host_count",
     "commercial_host_share",
     "listings_from_commercial_hosts_share",
 )
-KPI_COLUMNS = ("district_key", *DISTRICT_SNAPSHOT, *KPI_METRICS)
+KPI_COLUMNS = ("district_key", *DISTRICT_SNAPSHOT, *_SUPPLY_AND_PRICE, *_REVIEWS_AND_HOSTS)
 
 # Buckets of free days in the coming year, bounds included. Listings pile up at both ends.
 AVAILABILITY_BUCKETS = {
@@ -194,12 +196,12 @@ def _dimension(numbered: DataFrame, metrics: Sequence[Column | str]) -> DataFram
 def district_snapshot_dimension(numbered_profile: DataFrame) -> DataFrame:
     """The report's district dimension. A prefix keeps its metrics apart from the fact's columns."""
     metrics = [
-        *KPI_METRICS[: KPI_METRICS.index("avg_reviews_ltm")],
+        *_SUPPLY_AND_PRICE,
         "median_availability_365",
         "share_availability_zero",
         "share_availability_300plus",
         "avg_availability_active",
-        *KPI_METRICS[KPI_METRICS.index("avg_reviews_ltm") :],
+        *_REVIEWS_AND_HOSTS,
         "previous_median_price_eur",
         "previous_snapshot_date",
         "price_change_eur",

@@ -3,7 +3,7 @@
 Positions are blurred anew for every listing and titles recur, so no single column identifies a
 home. Closings and openings are sorted into blocks that share evidence. Within a block they are
 paired off in order of time, like brackets, which proposes one partner per listing however
-crowded the block is. Proposals are then scored, and those best for both sides become links.
+crowded the block is. Proposals are then verified, and those best for both sides become links.
 """
 
 from __future__ import annotations
@@ -55,13 +55,17 @@ def _ends(listings: DataFrame) -> DataFrame:
 
 
 def _with_prospects(ends: DataFrame) -> DataFrame:
-    """Each end once per `clue`: its title or permit, if something closes and then opens with it."""
+    """Each end once per `clue`, its title or permit, under which it could find a partner."""
     clues = F.posexplode(F.array("title", "permit")).alias("by_permit", "clue")
     clued = ends.select("*", clues).where("clue is not null")
     clued = clued.withColumn("clue", F.xxhash64("city", "by_permit", "clue"))
-    reopens = F.expr("min(if(is_closing, day, null)) < max(if(is_closing, null, day))")
-    promising = clued.groupBy("clue").agg(reopens.alias("reopens")).where("reopens")
-    return clued.join(materialize(promising, "relistings"), "clue", "left_semi")
+    spans = clued.groupBy("clue").agg(
+        F.expr("min(if(is_closing, day, null)) as first_closing"),
+        F.expr("max(if(is_closing, null, day)) as last_opening"),
+    )
+    promising = materialize(spans.where("first_closing < last_opening"), "relistings")
+    in_time = "if(is_closing, day < last_opening, day > first_closing)"
+    return clued.join(promising, "clue").where(in_time).select(clued.columns)
 
 
 def _cells(reach_m: float) -> list[str]:
@@ -76,14 +80,20 @@ def _cells(reach_m: float) -> list[str]:
 
 
 def _in_blocks(clued: DataFrame, reach_m: float) -> DataFrame:
-    """Each end once per `block`: a permit is one, and a title is split by host, place and both."""
-    splits = {"host_id": "host_id is not null"}
-    for cell in _cells(reach_m):
-        splits[cell] = "latitude + longitude is not null"
-        splits[f"host_id, {cell}"] = "latitude + longitude + host_id is not null"
-    keys = [f"if({is_known}, xxhash64(clue, {parts}), null)" for parts, is_known in splits.items()]
-    blocks = F.expr(f"if(by_permit = 1, array(clue), array({', '.join(keys)}))")
-    return clued.withColumn("block", F.explode(blocks)).where("block is not null")
+    """Each end once per `block`, with the block's `kind`, strictest first.
+
+    A title is split by host and place, by host, and by place. A permit is a block as it is.
+    """
+    cells = _cells(reach_m)
+    hosted, located = "host_id is not null", "latitude + longitude is not null"
+    splits = [
+        *((f"{hosted} and {located}", f"host_id, {cell}") for cell in cells),
+        (hosted, "host_id"),
+        *((located, cell) for cell in cells),
+    ]
+    keys = [f"if(by_permit = 0 and {known}, xxhash64(clue, {by}), null)" for known, by in splits]
+    blocks = F.expr(f"array({', '.join(keys)}, if(by_permit = 1, clue, null))")
+    return clued.select("*", F.posexplode(blocks).alias("kind", "block")).where("block is not null")
 
 
 def _proposals(members: DataFrame) -> DataFrame:
@@ -105,7 +115,7 @@ def _proposals(members: DataFrame) -> DataFrame:
         levelled.withColumns({"old": below, "new": end})
         .where("not is_closing and old is not null")
         .groupBy("city", "old", "new")
-        .agg(F.array(F.min("clue"), F.max("clue")).alias("clues"))
+        .agg(F.min("kind").alias("kind"), F.array(F.min("clue"), F.max("clue")).alias("clues"))
     )
 
 
@@ -123,7 +133,7 @@ def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
         (distance <= max_distance_m) & (corroborated | (title & ~other_permit))
     )
     closeness = F.coalesce(1 - distance / max_distance_m, F.lit(0.0))
-    score = (host.cast("int") + title.cast("int") + permit.cast("int") + closeness) / 4
+    agreements = host.cast("int") + title.cast("int") + permit.cast("int")
     return proposals.where(is_credible).select(
         "city",
         old["listing_id"].alias("closed_listing_id"),
@@ -134,14 +144,15 @@ def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
         host.alias("same_host"),
         title.alias("same_title"),
         permit.alias("same_permit"),
-        score.alias("score"),
+        ((agreements + closeness) / 4).alias("score"),
+        F.struct(-agreements, "kind", F.datediff(new["day"], old["day"])).alias("preference"),
         "clues",
     )
 
 
 def _is_best_for(side: str, other: str) -> Column:
-    order = [F.desc("score"), F.datediff("first_seen", "last_seen"), other]
-    return F.row_number().over(Window.partitionBy(side, "city").orderBy(order)) == 1
+    """Proposals from one kind of block never compete, so preferring a kind settles whole crowds."""
+    return F.row_number().over(Window.partitionBy(side, "city").orderBy("preference", other)) == 1
 
 
 def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M) -> DataFrame:
@@ -160,7 +171,7 @@ def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M
         judged = _scored(_proposals(members), max_distance_m).withColumn("is_link", is_link)
         judged = materialize(judged, "relistings")
         links, contested = judged.where("is_link"), judged.where("not is_link")
-        found.append(links.drop("is_link", "clues"))
+        found.append(links.drop("is_link", "preference", "clues"))
         if contested.isEmpty():
             return union_all(found)
 

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +105,10 @@ class _Build:
     def __init__(self, raw: RawTables, warehouse: Warehouse, settings: Settings, full: bool):
         self._raw, self._warehouse, self._settings, self._full = raw, warehouse, settings, full
         self._unstored = raw.for_checks()
+        self._id = uuid4().hex
+
+    def has(self, name: str) -> bool:
+        return name in self._unstored or self._warehouse.has(name)
 
     def read(self, name: str) -> DataFrame:
         if name in self._unstored:
@@ -120,12 +125,13 @@ class _Build:
         else:
             rows = _DEFINITIONS[name](*map(self.read, DEPENDENCIES[name]))
             if name in TABLES:
-                self._warehouse.table(name).replace(rows)
+                self._warehouse.table(name).replace(rows, origin=self._id)
             else:
                 self._unstored[name] = rows
 
     def report(self, suite: Sequence[quality.Check]) -> DataFrame:
-        return quality.quality_report(suite, self.read, self._settings)
+        runnable = [check for check in suite if not check.parent or self.has(check.parent)]
+        return quality.quality_report(runnable, self.read, self._settings)
 
     def _extend_fact(self) -> None:
         table = self._warehouse.table("listing_fact")

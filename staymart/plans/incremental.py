@@ -58,7 +58,7 @@ def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     """
     keyless = batch.where(F.col("listing_id").isNull()).count()
     if keyless:
-        logger.info("%d rows without a listing id were left out of %s", keyless, table.location)
+        logger.warning("%d rows without a listing id were left out of %s", keyless, table.location)
     keyed = identified(batch)
     table.rewrite(Scope(keyed, SNAPSHOT), lambda stored: upsert_by_key(stored, keyed, OBSERVATION))
     return keyless

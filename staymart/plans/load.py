@@ -11,7 +11,7 @@ from staymart.operators.audits import detail_audit, load_audit
 from staymart.operators.increments import new_snapshots
 from staymart.operators.staging import raw_areas
 from staymart.session import side_by_side
-from staymart.sources import feeds
+from staymart.sources import feeds, folders
 from staymart.sources.csv_files import read_headers
 from staymart.sources.warehouse import Warehouse
 
@@ -39,7 +39,7 @@ def load_raw_layer(
     """Load the summary feed, the listed archives and the area lists, and return the load log.
 
     The raw tables are replaced. If `incremental`, stored listings stay instead, and only the
-    files of city snapshots that they lack are opened.
+    files of city snapshots that they lack are opened; stored areas stay if none have landed.
 
     Raises:
         FileNotFoundError: The folder is missing, or a full load finds no snapshot file in it.
@@ -57,7 +57,12 @@ def load_raw_layer(
         store(rows)
         warehouse.table(LOAD_LOG).replace(load_audit(raw.read()))
 
-    side_by_side(warehouse.spark, load_listings, lambda: load_areas(landing, warehouse))
+    def load_landed_areas() -> None:
+        may_stay = incremental and warehouse.has(RAW_AREAS)
+        if not may_stay or folders.exists(warehouse.spark, f"{landing}/{feeds.AREA_FOLDER}"):
+            load_areas(landing, warehouse)
+
+    side_by_side(warehouse.spark, load_listings, load_landed_areas)
     return warehouse.read(LOAD_LOG)
 
 

@@ -77,12 +77,14 @@ def _cells(files: str) -> str:
     return f"""
         files as ({files}),
         texts as (
-            select file_path, rtrim(ltrim(content, chr(65279)), chr(13) || chr(10)) || chr(10) as body
+            select file_path,
+                rtrim(ltrim(content, chr(65279)), chr(13) || chr(10)) || chr(10) as body
             from files
         ),
         split as (
             select file_path, regexp_extract_all(body, {_TOKEN}, 1) as fields,
-                list_position([e = ',' for e in regexp_extract_all(body, {_TOKEN}, 2)], false) as width
+                list_position([e = ',' for e in regexp_extract_all(body, {_TOKEN}, 2)], false)
+                    as width
             from texts
         ),
         tokens as (

@@ -66,8 +66,9 @@ HOST_CONCENTRATION = f"""
         from {OBSERVED_FACT} where host_id is not null
     ),
     ranked as (
-        select *,
-            dense_rank() over (partition by city, snapshot_date order by size desc, host_id) as place
+        select *, dense_rank() over (
+            partition by city, snapshot_date order by size desc, host_id
+        ) as place
         from sized
     )
     select city, snapshot_date, count(*) as listing_count, count(distinct host_id) as host_count,

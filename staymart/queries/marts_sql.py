@@ -53,6 +53,8 @@ SNAPSHOT_DIMENSION = f"""
     from listings_all
 """
 
+_HOSTS = "count(distinct host_id)"
+_COMMERCIAL_HOSTS = "count(distinct if(is_commercial_host, host_id, null))"
 _METRICS = {
     "listing_count": "count(*)",
     "entire_home_count": "count(*) filter (is_entire_home)",
@@ -64,12 +66,9 @@ _METRICS = {
     "price_outlier_count": "count(price_eur) - count(valid)",
     "avg_availability_365": rounded("avg(availability_365)", 1),
     "avg_reviews_ltm": rounded("avg(reviews_ltm)", 1),
-    "host_count": "count(distinct host_id)",
-    "commercial_host_count": "count(distinct if(is_commercial_host, host_id, null))",
-    "commercial_host_share": rounded(
-        "count(distinct if(is_commercial_host, host_id, null)) / nullif(count(distinct host_id), 0)",
-        4,
-    ),
+    "host_count": _HOSTS,
+    "commercial_host_count": _COMMERCIAL_HOSTS,
+    "commercial_host_share": rounded(f"{_COMMERCIAL_HOSTS} / nullif({_HOSTS}, 0)", 4),
     "listings_from_commercial_hosts_share": share("is_commercial_host"),
 }
 _AVAILABILITY = {
@@ -110,7 +109,8 @@ _PREFIXED = ", ".join(
 DISTRICT_SNAPSHOT_DIMENSION = f"""
     with profile as {_PROFILE},
     priced as (
-        select district_key as old_key, snapshot_date as old_date, max(median_price_eur) as old_price
+        select district_key as old_key, snapshot_date as old_date,
+            max(median_price_eur) as old_price
         from profile where median_price_eur is not null group by all
     )
     select {_IDENTITY}, {_PREFIXED},

@@ -139,7 +139,9 @@ PRICE_MEASURES_BY_SLICE = f"""
 DISTRICT_VS_CITY_MEDIAN = f"""
     select city, district, snapshot_date, median(valid) as district_median, city_median,
         district_median / nullif(city_median, 0) as price_ratio
-    from (select *, median(valid) over (partition by city, snapshot_date) as city_median from {FACT})
+    from (
+        select *, median(valid) over (partition by city, snapshot_date) as city_median from {FACT}
+    )
     group by city, district, snapshot_date, city_median
 """
 
@@ -150,7 +152,8 @@ JUNE_ROWS = f"""
 
 LATEST_SNAPSHOT_CARDS = f"""
     select {_AREA}, snapshot_date as latest_date, count(valid) as valid_price_count,
-        count(*) filter (is_entire_home) as entire_home_count, count(comparable) as comparable_count,
+        count(*) filter (is_entire_home) as entire_home_count,
+        count(comparable) as comparable_count,
         comparable_count / nullif(entire_home_count, 0) as coverage_share,
         'Stand ' || {month_label()} as caption
     from {_AREAS} group by {_AREA}, snapshot_date
@@ -171,7 +174,8 @@ EXTREME_DISTRICTS = f"""
             = min(direction * median_price) over (partition by city, snapshot_month, side)
     )
     select city, snapshot_month, side, string_agg(district, ' / ' order by district) as districts,
-        median_price, string_agg(district || ' – ' || euros || ' €', ' / ' order by district) as label
+        median_price,
+        string_agg(district || ' – ' || euros || ' €', ' / ' order by district) as label
     from winners group by city, snapshot_month, side, median_price
 """
 

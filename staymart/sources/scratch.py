@@ -40,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def releasing_scratch() -> Iterator[None]:
-    """Free the working space taken inside the block, for work whose results are stored by its end."""
+    """Free the working space taken inside the block, whose results must be stored by its end."""
     with ExitStack() as releases:
         releases.callback(_releases.reset, _releases.set(releases))
         yield

@@ -34,6 +34,7 @@ class _State:
     paths: list[str] = field(default_factory=list)
     dropped_columns: list[str] = field(default_factory=list)
     batch_id: int | None = None
+    origin: str | None = None
 
     def has_applied(self, batch_id: int | None) -> bool:
         return None not in (batch_id, self.batch_id) and batch_id <= self.batch_id
@@ -79,15 +80,19 @@ class StoredTable:
         state = self._state()
         return self._scan(state, state.paths) if state.version else None
 
-    def replace(self, rows: DataFrame) -> None:
+    def origin(self) -> str | None:
+        """The label that the table was last replaced under, such as the id of a build."""
+        return self._state().origin
+
+    def replace(self, rows: DataFrame, origin: str | None = None) -> None:
         """Make `rows` the whole table, whatever it held."""
-        self._restart(self._state(), rows, None)
+        self._restart(self._state(), rows, origin=origin)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without touching the stored ones."""
         state = self._state()
         if state.version == 0:
-            self._restart(state, rows, batch_id)
+            self._restart(state, rows, batch_id=batch_id)
         elif not state.has_applied(batch_id):
             self._extend(state, state.paths, rows, batch_id)
 
@@ -106,7 +111,7 @@ class StoredTable:
         if state.has_applied(batch_id):
             return
         if state.version == 0:
-            self._restart(state, merge(None), batch_id)
+            self._restart(state, merge(None), batch_id=batch_id)
             return
 
         stored = self._scan(state, state.paths)
@@ -145,7 +150,7 @@ class StoredTable:
                 (F.col(name) if name in old else F.lit(None)).cast(kind).alias(name)
                 for name, kind in new.items()
             ]
-            self._restart(state, self.read().select(columns), state.batch_id)
+            self._restart(state, self.read().select(columns), batch_id=state.batch_id)
         elif list(old) != list(new):
             dropped = state.dropped_columns + change.removed
             self._publish(replace(state, schema=definition.jsonValue(), dropped_columns=dropped))
@@ -181,9 +186,8 @@ class StoredTable:
         rows.write.parquet(f"{self.location}/data/{folder}")
         return folder
 
-    def _restart(self, state: _State, rows: DataFrame, batch_id: int | None) -> None:
-        paths = [self._write(rows)]
-        self._publish(_State(state.version, rows.schema.jsonValue(), paths, batch_id=batch_id))
+    def _restart(self, state: _State, rows: DataFrame, **marks) -> None:
+        self._publish(_State(state.version, rows.schema.jsonValue(), [self._write(rows)], **marks))
 
     def _extend(
         self, state: _State, kept: list[str], rows: DataFrame, batch_id: int | None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from staymart.operators.observations import identified
 from staymart.plans.incremental import merge_into_history, merge_latest_into_fact
 from staymart.settings import DEFAULTS
 from staymart.sources.scope import Scope
-from staymart.sources.warehouse import StoredTable
+from staymart.sources.warehouse import StoredTable, without_bookkeeping
 from staymart.streaming.runner import start_job
 
 _STATE = ("host_id", "room_type", "price_eur", "availability_365")
@@ -45,35 +47,38 @@ def maintain_history(
 ) -> StreamingQuery:
     """Keep the versioned history; after every batch each listing has one open version."""
     rows = listings.select(*HISTORY_INPUTS)
-    return start_job(rows, table, lambda *batch: merge_into_history(table, *batch), every)
+    return start_job(rows, table, partial(merge_into_history, table), every)
+
 
+def _merge_current(stored: DataFrame | None, listings: DataFrame, batch_id: int) -> DataFrame:
+    """Each listing's first, last and last priced row: extremes, which arrival order cannot change.
 
-def _merge_current(stored: DataFrame | None, listings: DataFrame) -> DataFrame:
-    """Each listing's state as minima and maxima, which repeats and order cannot change."""
-    when = ("snapshot_date", "loaded_at")
-    states = listings.select(
+    Each remembers the batch that brought it. Among repeats the earliest batch wins.
+    """
+    order = f"snapshot_date, loaded_at, {-batch_id}L as seniority"
+    states = listings.selectExpr(
         *LISTING,
-        F.col("snapshot_date").alias("first_date"),
-        F.struct(*when, *_STATE).alias("_last"),
-        F.when(F.col("price_eur").isNotNull(), F.struct(*when, "price_eur")).alias("_priced"),
+        f"struct(snapshot_date, {batch_id}L as batch_id) as _first",
+        f"struct({order}, {', '.join(_STATE)}) as _last",
+        f"if(price_eur is null, null, struct({order}, price_eur)) as _priced",
     )
     if stored is not None:
         states = states.unionByName(stored.select(states.columns))
     merged = states.groupBy(*LISTING).agg(
-        F.min("first_date").alias("first_date"),
+        F.min("_first").alias("_first"),
         F.max("_last").alias("_last"),
         F.max("_priced").alias("_priced"),
     )
-    return merged.repartitionByRange("city", "listing_id").select(
+    return merged.repartitionByRange("city", "listing_id").selectExpr(
         "city",
         "listing_id",
-        "first_date",
-        F.col("_last.snapshot_date").alias("last_date"),
+        "_first.snapshot_date as first_date",
+        "_last.snapshot_date as last_date",
         *(f"_last.{name}" for name in _STATE),
-        F.col("_priced.price_eur").alias("last_known_price"),
-        F.col("_priced.snapshot_date").alias("last_priced_date"),
-        "_last",
-        "_priced",
+        "_priced.price_eur as last_known_price",
+        "_priced.snapshot_date as last_priced_date",
+        "greatest(_first.batch_id, -_last.seniority, -_priced.seniority) as _changed_in",
+        *("_first", "_last", "_priced"),
     )
 
 
@@ -83,11 +88,17 @@ def maintain_current_listings(
     """Keep every listing's newest state and last known price. Vanished listings stay."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.rewrite(Scope(batch, ["city"]), lambda old: _merge_current(old, batch), batch_id)
+        cities = Scope(batch, ["city"])
+        table.rewrite(cities, lambda stored: _merge_current(stored, batch, batch_id), batch_id)
 
     return start_job(identified(listings).select(*CURRENT_INPUTS), table, publish, every)
 
 
+def changed_listings(table: StoredTable, after_batch: int) -> DataFrame:
+    """The current listings that have changed since a batch, for consumers that follow the table."""
+    return without_bookkeeping(table.read().where(F.col("_changed_in") > after_batch))
+
+
 def _new_pairs(seen: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The pairs of which at least one row is in the batch and was never seen before."""
     rows = batch.withColumn("is_new", F.lit(True))

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # The inputs are tiny, so start-up costs matter more than peak speed.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
         },
     )

@@ -60,7 +60,9 @@ _FILES = {
     "vis/alby-2026-06-02-listings.csv": "id,price\n1,500\n",
     "vis/alby-2026-12-02-listings.csv": "id, price",
     "vis/alby-2026-02-30-listings.csv": "id\n1\n",
-    "detail/ALBY/2026-12-01/listings.csv.gz": "id,host_is_superhost,neighbourhood\n1,T,x\n2, t,y\n3,,\n",
+    "detail/ALBY/2026-12-01/listings.csv.gz": (
+        "id,host_is_superhost,neighbourhood\n1,T,x\n2, t,y\n3,,\n"
+    ),
     "hist/_a [1] 100%.csv": "ID,price,rate,neighbourhood\n1,10,20,North\n,11,21,\n",
     "hist/plain.csv": "id,price\n1,10\n",
 }
@@ -103,7 +105,12 @@ ODD_ROWS = {
         ]
     ],
     "cities": [
-        {"city": "Alby", "slug": "alby", "base_date": day("2025-03-01"), "end_date": day("2026-06-30")},
+        {
+            "city": "Alby",
+            "slug": "alby",
+            "base_date": day("2025-03-01"),
+            "end_date": day("2026-06-30"),
+        },
         {"city": "Nowhere", "slug": "nowhere", "span_years": 0.0},
     ],
     "room_types": [],

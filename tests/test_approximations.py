@@ -65,7 +65,11 @@ def test_median_intervals_agree_with_actual_resampling(spark):
     random = np.random.default_rng(7)
     groups = {str(size): random.lognormal(4.5, 0.5, size).round(2) for size in [*range(1, 41), 150]}
     groups["tied"] = random.choice([50.0, 60.0, 70.0], 20)
-    rows = [row for name, prices in groups.items() for row in priced("2026-06-26", prices, district=name)]
+    rows = [
+        row
+        for name, prices in groups.items()
+        for row in priced("2026-06-26", prices, district=name)
+    ]
 
     results = diagnostics.median_uncertainty(fact(spark, rows), ["district"]).collect()
     assert len(results) == len(groups)

@@ -10,7 +10,9 @@ from tests.rows import cities, day, frame, listing, listings, room_types, values
 
 
 def raw_tables(spark, rows):
-    areas = frame(spark, [("Alby", "North", "Dock")], "city string, district string, subdistrict string")
+    areas = frame(
+        spark, [("Alby", "North", "Dock")], "city string, district string, subdistrict string"
+    )
     return build.RawTables(listings(spark, rows), areas, room_types(spark), cities(spark))
 
 
@@ -18,7 +20,9 @@ def test_a_selection_builds_what_it_needs_and_a_full_refresh_applies_a_new_cap(s
     raw = raw_tables(spark, [listing(1, price=500.0)])
 
     def built(table, *settings, **options):
-        result = build.build_warehouse(raw, warehouse, *settings, select=[table], run_checks=False, **options)
+        result = build.build_warehouse(
+            raw, warehouse, *settings, select=[table], run_checks=False, **options
+        )
         return result.built
 
     assert built("snapshot_dimension") == ["stage_listings", "listing_fact", "snapshot_dimension"]
@@ -46,7 +50,9 @@ def test_a_failed_check_can_hold_back_the_tables_that_depend_on_it(spark, wareho
     assert set(values(warehouse.read(build.SOURCE_REPORT), "status")) == {"pass"}
 
 
-def test_a_stopped_refresh_is_completed_by_the_next(spark, warehouse, tmp_path, monkeypatch, capsys):
+def test_a_stopped_refresh_is_completed_by_the_next(
+    spark, warehouse, tmp_path, monkeypatch, capsys
+):
     landing, config, target = (tmp_path / name for name in ("landing", "config", "export"))
     for path, text in {
         "vis/alby-2026-06-26-listings.csv": "id,price,neighbourhood\n1,$150.00,North\n",
@@ -77,7 +83,9 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, warehouse, tmp_path,
         main(refresh)
     assert main(refresh) == 0
 
-    trend = values(warehouse.read("price_trend"), "snapshot_date", "listing_count", "price_change_eur")
+    trend = values(
+        warehouse.read("price_trend"), "snapshot_date", "listing_count", "price_change_eur"
+    )
     assert trend == [(day("2015-09-01"), 1, None), (day("2026-06-26"), 1, 50.0)]
     assert warehouse.read("listing_history").count() == 2
     assert values(warehouse.read(build.MART_REPORT), "status") == ["pass"] * 33

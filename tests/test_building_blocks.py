@@ -23,7 +23,8 @@ def test_medians_are_exact(spark, open_ended):
     generator = random.Random(3)
 
     def value():
-        return generator.choice([None, 0.0, -0.0, 1.0, 1 + generator.random() / 1e6, generator.gauss(0, 9)])
+        near_one, anywhere = 1 + generator.random() / 1e6, generator.gauss(0, 9)
+        return generator.choice([None, 0.0, -0.0, 1.0, near_one, anywhere])
 
     rows = [(generator.choice([None, *[0] * 40, *range(80)]), value(), value()) for _ in range(600)]
     rows += [(100, None, None), (101, None, 2.0), (102, 1.0, None), (102, 2.0, None)]
@@ -58,7 +59,8 @@ def test_row_numbers_follow_the_order_without_gaps(spark):
 def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = number_rows(session.range(4000, numPartitions=8).selectExpr("id * 0 as key"), ["key"], "n")
+    copies = session.range(4000, numPartitions=8).selectExpr("id * 0 as key")
+    numbered = number_rows(copies, ["key"], "n")
     assert values(numbered, "n") == list(range(1, 4001))
     assert len(numbered.inputFiles()) >= 4
 
@@ -74,7 +76,8 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark, finish_edges):
     edges = [*zip(chain, chain[1:]), *((node, hub[0]) for node in hub), (alone, alone)]
     edges += [*zip(ring, ring[1:] + ring[:1])] * 2
 
-    labels = values(connected_components(frame(spark, edges, "a long, b long"), finish_edges), "node", "component")
+    found = connected_components(frame(spark, edges, "a long, b long"), finish_edges)
+    labels = values(found, "node", "component")
     members = defaultdict(set)
     for node, component in labels:
         members[component].add(node)

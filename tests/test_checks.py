@@ -23,7 +23,9 @@ def test_freshness_limits_are_exclusive(spark):
     second = timedelta(seconds=1)
     ages = [-1.5 * second, week + 0.9 * second, week + second, month, month + second]
     loads = [(city, now - age) for city, age in zip("abcde", ages)]
-    report = checks.check_freshness(frame(spark, loads, "city string, loaded_at timestamp_ntz"), now)
+    report = checks.check_freshness(
+        frame(spark, loads, "city string, loaded_at timestamp_ntz"), now
+    )
     assert values(report, "city", "age_seconds", "status") == [
         (None, -1, "pass"),
         ("a", -1, "pass"),
@@ -40,14 +42,17 @@ def test_no_load_at_all_is_an_error(spark):
 
 
 def test_each_check_of_a_table_finds_its_planted_defect(spark):
-    rows = [listing(1, price=-5.0), listing(1), listing(None), listing(2, price=2e3, district="Lost")]
+    stray_outlier = listing(2, price=2000.0, district="Lost")
+    rows = [listing(1, price=-5.0), listing(1), listing(None), stray_outlier]
     tables = {
         "listing_fact": fact(spark, rows),
         "area_dimension": frame(spark, [("Alby|North",)], "district_key string"),
     }
     suite = quality.checks_of("listing_fact")
     report = quality.quality_report(suite, tables.get)
-    found = {(row.column_name, row.check_kind): (row.failures, row.status) for row in report.collect()}
+    found = {
+        (row.column_name, row.check_kind): (row.failures, row.status) for row in report.collect()
+    }
     assert found == {
         ("listing_snapshot_key", "not_null"): (1, "error"),
         ("listing_snapshot_key", "unique"): (1, "error"),

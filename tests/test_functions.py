@@ -21,7 +21,7 @@ def evaluate(spark, column, inputs, data_type="string"):
     [
         (
             parsing.parse_integer,
-            {"26.0": 26, " 2.5 ": 3, "-2.5": -3, "+.4": 0, "9100000000000000001": 9100000000000000001},
+            {"26.0": 26, " 2.5 ": 3, "-2.5": -3, "+.4": 0, str(2**63 - 1): 2**63 - 1},
             ["abc", "", "9223372036854775808", "9" * 50, "1\n", "\t1", "3 nights", "1,5", "٣"],
         ),
         (
@@ -58,7 +58,9 @@ def test_plain_decimal_is_the_shortest_text_without_an_exponent(spark):
 
 
 def test_plain_decimal_reads_back_as_the_same_double(spark):
-    doubles = [x for x in struct.unpack("2000d", random.Random(2).randbytes(16000)) if np.isfinite(x)]
+    doubles = [
+        x for x in struct.unpack("2000d", random.Random(2).randbytes(16000)) if np.isfinite(x)
+    ]
     texts = evaluate(spark, notation.plain_decimal("x"), doubles, "double")
     assert [float(text) for text in texts] == doubles
 
@@ -74,7 +76,9 @@ def test_whole_euros_round_halves_away_from_zero(spark):
 
 
 def test_shares_round_as_exact_fractions_do(spark):
-    exact = [(Decimal(part) / 800).quantize(Decimal("0.0001"), ROUND_HALF_UP) for part in range(801)]
+    exact = [
+        (Decimal(part) / 800).quantize(Decimal("0.0001"), ROUND_HALF_UP) for part in range(801)
+    ]
     shares = evaluate(spark, numbers.rounded_share("x", F.lit(800)), range(801), "long")
     assert shares == [float(share) for share in exact]
 

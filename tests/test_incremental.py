@@ -34,7 +34,9 @@ def test_an_unknown_load_mode_is_refused(spark):
 
 def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, table):
     def upsert(rows):
-        return incremental.upsert_fact(table, listing_fact(listings(spark, rows), room_types(spark)))
+        return incremental.upsert_fact(
+            table, listing_fact(listings(spark, rows), room_types(spark))
+        )
 
     assert upsert([*priced("2026-06-26", [10.0, 20.0]), listing(1, price=30.0, city="Birk")]) == 0
     for _ in range(2):
@@ -55,11 +57,13 @@ def test_an_older_load_does_not_replace_a_correction(spark, table):
 
 
 def test_late_and_corrected_snapshots_are_slotted_into_the_history(spark, table):
-    first = [listing(1, "2025-01-01", 10.0), listing(1, "2026-01-01", 30.0), listing(2, city="Birk")]
+    bystander = listing(2, city="Birk")
+    first = [listing(1, "2025-01-01", 10.0), listing(1, "2026-01-01", 30.0), bystander]
     second = [listing(1, "2025-06-01", 20.0), listing(1, "2026-01-01", None, "2026-02-01")]
     for number, rows in [(1, first), (2, second), (1, first)]:
         incremental.merge_into_history(table, listings(spark, rows), number)
-    assert values(table.read(), "listing_id", "valid_from", "valid_to", "price_eur", FIRST_BATCH) == [
+    shown = ("listing_id", "valid_from", "valid_to", "price_eur", FIRST_BATCH)
+    assert values(table.read(), *shown) == [
         (1, datetime(2025, 1, 1), datetime(2025, 6, 1), 10.0, 1),
         (1, datetime(2025, 6, 1), datetime(2026, 1, 1), 20.0, 2),
         (1, datetime(2026, 1, 1), None, None, 1),

@@ -26,7 +26,9 @@ def test_fields_survive_a_round_trip_across_block_boundaries(spark, landing, mon
     titles = ['"', "a,b", "two\nlines", "back\\", " padded ", "🌿", "#1", "x" * 6000] * 25
     text = io.StringIO()
     csv.writer(text).writerows([("name", "id"), *zip(titles, range(len(titles)))])
-    (landing / "vis/gross-birk-2026-12-01-listings.csv").write_bytes(text.getvalue().encode("utf-8-sig"))
+    (landing / "vis/gross-birk-2026-12-01-listings.csv").write_bytes(
+        text.getvalue().encode("utf-8-sig")
+    )
 
     rows = feeds.scan_snapshots(landing, cities(spark))
     assert values(rows, "listing_id", "listing_name") == list(enumerate(titles))
@@ -57,7 +59,9 @@ def test_loads_fail_without_files(spark, landing, warehouse):
 def test_a_second_load_replaces_the_first(spark, landing, warehouse):
     (landing / "old.csv").write_text("id,neighbourhood\n1,North\n2,North\n")
     (landing / "areas/Groß Birk").mkdir(parents=True)
-    (landing / "areas/Groß Birk/list.csv").write_text("neighbourhood_group,neighbourhood\n,Quay\n,\n")
+    (landing / "areas/Groß Birk/list.csv").write_text(
+        "neighbourhood_group,neighbourhood\n,Quay\n,\n"
+    )
     manifest = frame(spark, [("old.csv", "Alby", day("2014-01-01"))], "archive_manifest")
 
     for _ in range(2):

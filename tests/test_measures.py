@@ -83,7 +83,9 @@ def test_outliers_count_as_priced_but_not_towards_the_price(spark):
 
 def test_availability_buckets_include_their_bounds(spark):
     days = [0, 1, 89, 90, 299, 300, 365, None]
-    profile = districts.availability_profile(fact(spark, [listing(1, availability_365=n) for n in days]))
+    profile = districts.availability_profile(
+        fact(spark, [listing(1, availability_365=n) for n in days])
+    )
     assert values(profile, *districts.AVAILABILITY_BUCKETS) == [(0.125, 0.25, 0.25, 0.25)]
 
 

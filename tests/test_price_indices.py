@@ -57,9 +57,12 @@ def test_repeat_index(spark):
 def test_hedonic_index(spark):
     rows = random_panel()
     rows += rows[:20]
-    classes = sorted({(name, row[name]) for row in rows for name in ("district", "room_type")}, key=str)
+    classes = sorted(
+        {(name, row[name]) for row in rows for name in ("district", "room_type")}, key=str
+    )
     design = [
-        [*date_dummies(row), *(row[name] == value for name, value in classes)] for row in usable(rows)
+        [*date_dummies(row), *(row[name] == value for name, value in classes)]
+        for row in usable(rows)
     ]
     logs = [math.log(row["price_eur"]) for row in usable(rows)]
     confounded = [
@@ -67,7 +70,9 @@ def test_hedonic_index(spark):
         listing(101, "2026-06-01", 50.0, room_type="Only then"),
     ]
 
-    found = hedonic_price_index(fact(spark, [*rows, *confounded, listing(1, price=9.0, city="Birk")]))
+    found = hedonic_price_index(
+        fact(spark, [*rows, *confounded, listing(1, price=9.0, city="Birk")])
+    )
     index = [row[-1] for row in values(found, "city", "snapshot_date", "hedonic_index")]
     assert index[:4] == pytest.approx(index_by_least_squares(design, logs), rel=1e-10)
     assert index[4:] == [None, None, 100]

@@ -23,7 +23,8 @@ def shuffles(plan):
 def test_the_price_trend_reads_five_columns_and_shuffles_only_counts(plan_of):
     plan = plan_of(marts.price_trend)
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", schema) == ["city", "snapshot_date", "district", "subdistrict", "price_eur"]
+    columns = re.findall(r"(\w+):", schema)
+    assert columns == ["city", "snapshot_date", "district", "subdistrict", "price_eur"]
     assert shuffles(plan) == 2
     assert plan.index("partial_sum") < plan.index("hashpartitioning")
     assert "ObjectHashAggregate" not in plan

@@ -11,9 +11,8 @@ LINK = ("closed_listing_id", "reopened_listing_id")
 
 def home(listing_id, snapshot, title, host=1, north_m=0.0, **others):
     latitude = None if north_m is None else 50 + north_m / 111_195
-    return listing(
-        listing_id, snapshot, listing_name=title, host_id=host, latitude=latitude, longitude=8.0, **others
-    )
+    place = {"latitude": latitude, "longitude": 8.0}
+    return listing(listing_id, snapshot, listing_name=title, host_id=host, **place, **others)
 
 
 def test_which_listings_count_as_the_same_home(spark):
@@ -77,4 +76,5 @@ def test_no_clear_relisting_in_the_sample_is_missed(spark, samples):
     clear = {tuple(row.values()) for row in run_sql(by_brute_force, data_dir).to_pylist()}
     links = relistings.match_relistings(read_input(spark, data_dir, "listings_all"))
     assert len(clear) > 30 and clear <= set(values(links, "city", *LINK))
-    assert links.where("last_seen >= first_seen or distance_m > 250 or score not between 0 and 1").isEmpty()
+    invalid = "last_seen >= first_seen or distance_m > 250 or score not between 0 and 1"
+    assert links.where(invalid).isEmpty()

@@ -139,7 +139,9 @@ def outcomes(request, spark, data_dir):
         result = job(spark, data_dir)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    jobs = [item.callspec.params["job"] for item in request.session.items if item.path == request.path]
+    jobs = [
+        item.callspec.params["job"] for item in request.session.items if item.path == request.path
+    ]
     with ThreadPoolExecutor(3) as pool:
         yield {job: pool.submit(run, job) for job in jobs}
         pool.shutdown(cancel_futures=True)

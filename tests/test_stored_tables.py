@@ -72,14 +72,16 @@ def test_the_slower_of_two_writers_fails(table, pairs):
 
 def test_columns_follow_a_new_definition(spark, table, pairs):
     table.replace(pairs(("7", 1)))
-    files, redefined = table.read().inputFiles(), frame(spark, [("8", 2.5)], "city string, x double")
+    files = table.read().inputFiles()
+    redefined = frame(spark, [("8", 2.5)], "city string, x double")
     with pytest.raises(ValueError, match="sync_columns"):
         table.append(redefined)
 
     assert table.sync_columns(redefined.schema) == SchemaChange(["x"], ["n"], [])
     assert table.read().inputFiles() == files
     table.append(redefined)
-    assert values(StoredTable(spark, table.location).read(), "city", "x") == [("7", None), ("8", 2.5)]
+    reopened = StoredTable(spark, table.location)
+    assert values(reopened.read(), "city", "x") == [("7", None), ("8", 2.5)]
 
     table.sync_columns(pairs().schema)
     assert values(table.read(), "n") == [None, None]

@@ -83,7 +83,8 @@ def test_a_late_snapshot_withdraws_a_warning(feed, warehouse, stop_and_resume):
 
     feed.deliver([*priced("2026-02-01", [None] * 13), listing(99, "2026-03-01")])
     stop_and_resume(lambda: metrics.maintain_volume_drift(feed.stream, table))
-    assert values(table.read(), "listing_count", "is_warning") == [(10, False), (13, False), (16, False)]
+    warnings = values(table.read(), "listing_count", "is_warning")
+    assert warnings == [(10, False), (13, False), (16, False)]
 
 
 def test_metrics_count_a_replayed_batch_once(feed, warehouse, stop_and_resume):
@@ -104,7 +105,20 @@ def test_the_history_has_one_open_version_after_every_batch(feed, warehouse, sto
     assert values(table.read(), "valid_to") == [None, datetime(2026, 1, 1)]
 
 
-def test_feeds_are_paired_once_whichever_comes_first(spark, feed, warehouse, tmp_path, stop_and_resume):
+def test_only_listings_whose_state_changed_are_published_again(feed, warehouse):
+    table = warehouse.table("current")
+    first = [listing(i, f"{year}-01-01") for i in (1, 2, 3) for year in (2025, 2026)]
+    second = [listing(1, "2026-01-01"), listing(2, "2025-06-01"), listing(3, "2025-06-01", 80.0)]
+    for rows in (first, second):
+        feed.deliver(rows)
+        listings.maintain_current_listings(feed.stream, table).awaitTermination()
+    changed = listings.changed_listings(table, after_batch=0)
+    assert values(changed, "listing_id", "price_eur", "last_known_price") == [(3, None, 80.0)]
+
+
+def test_feeds_are_paired_once_whichever_comes_first(
+    spark, feed, warehouse, tmp_path, stop_and_resume
+):
     detail, pairs = Feed(spark, tmp_path / "detail", "listings_detail"), warehouse.table("pairs")
 
     def start():
@@ -116,4 +130,5 @@ def test_feeds_are_paired_once_whichever_comes_first(spark, feed, warehouse, tmp
     feed.deliver([listing(2), listing(3), listing(3, price=5.0, loaded="2026-08-01"), listing(4)])
     detail.deliver([listing(1), listing(1), listing(3)])
     stop_and_resume(start)
-    assert values(pairs.read(), "listing_id", "price_eur") == [(1, None), (2, None), (3, None), (3, 5.0)]
+    paired = values(pairs.read(), "listing_id", "price_eur")
+    assert paired == [(1, None), (2, None), (3, None), (3, 5.0)]
