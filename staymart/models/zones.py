@@ -84,54 +84,49 @@ def _starting_centres(positions: DataFrame, zones: int, start_points: int) -> Da
     return picked.groupBy("city").applyInPandas(start, CENTRES_SCHEMA)
 
 
-def _distances(centres: str) -> Column:
-    """The squared distances from a row's point to each of an array of centres."""
+class _Lloyd:
+    """The parts of one k-means step, each over the positions of the cities that it is given."""
 
-    def distance(centre: Column) -> Column:
-        north = F.col("latitude") - centre["latitude"]
-        east = (F.col("longitude") - centre["longitude"]) * F.col("scale")
-        return north * north + east * east
+    def __init__(self, positions: DataFrame, zones: int):
+        self._positions, self._zones = positions, zones
 
-    return F.transform(centres, distance)
-
-
-def _assigned(positions: DataFrame, cities: DataFrame) -> DataFrame:
-    """The given cities' positions, each with the `zone` of its nearest centre and the `gap`."""
-    measured = positions.join(cities, "city").withColumn("gaps", _distances("centres"))
-    gap = F.array_min("gaps")
-    return measured.withColumns({"gap": gap, "zone": F.array_position("gaps", gap).cast("int")})
-
-
-def _with_means(positions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add the `means` of each city's non-empty zones, in order."""
-    zones = (
-        _assigned(positions, cities)
-        .groupBy("city", "zone")
-        .agg(F.struct(*(_mean(name).alias(name) for name in _POINT)).alias("mean"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("zone", "mean")))["mean"]
-    return cities.join(zones.groupBy("city").agg(in_order.alias("means")), "city")
-
-
-def _unsettled(positions: DataFrame, cities: DataFrame, tolerance: float) -> DataFrame:
-    """The cities with an empty zone or too many listings nearer to another zone's mean."""
-    remeasured = _assigned(positions, cities).withColumn("gaps", _distances("means"))
-    is_astray = F.array_min("gaps") < F.try_element_at("gaps", "zone")
-    lacks_zone = F.size("means") < F.col("wanted")
-    is_open = F.bool_or(lacks_zone) | (F.count_if(is_astray) > tolerance * F.count("*"))
-    return remeasured.groupBy("city").agg(is_open.alias("is_open")).where("is_open").select("city")
-
-
-def _moved_to_means(positions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Make the means the centres; a city that lost a zone gets one at its most remote point."""
-    moved = cities.withColumn("centres", F.col("means")).drop("means")
-    remote = (
-        _assigned(positions, moved.where(F.size("centres") < F.col("wanted")))
-        .groupBy("city")
-        .agg(F.max(F.struct("gap", F.struct(*_POINT).alias("point")))["point"].alias("remote"))
-    )
-    extended = F.array_compact(F.array_append("centres", F.col("remote")))
-    return moved.join(remote, "city", "left").withColumn("centres", extended).drop("remote")
+    def _gaps(self, centres: str) -> Column:
+        """The squared distances to an array of centres, unrolled so that Spark compiles them."""
+        north, east = (
+            [f"({axis} - get({centres}, {zone}).{axis})" for zone in range(self._zones)]
+            for axis in _POINT
+        )
+        gaps = (f"pow({up}, 2) + pow({across} * scale, 2)" for up, across in zip(north, east))
+        return F.expr(f"array({', '.join(gaps)})")
+
+    def assign(self, cities: DataFrame) -> DataFrame:
+        """Each position with the `zone` of its nearest centre and the `gap` to it."""
+        measured = self._positions.join(cities, "city").withColumn("gaps", self._gaps("centres"))
+        nearest = measured.withColumn("gap", F.array_min("gaps"))
+        return nearest.withColumn("zone", F.expr("int(array_position(gaps, gap))"))
+
+    def with_means(self, cities: DataFrame) -> DataFrame:
+        """Add the `means` of each city's non-empty zones, in order."""
+        mean = F.struct(*(_mean(axis).alias(axis) for axis in _POINT)).alias("mean")
+        zones = self.assign(cities).groupBy("city", "zone").agg(mean)
+        in_order = F.sort_array(F.collect_list(F.struct("zone", "mean")))["mean"]
+        return cities.join(zones.groupBy("city").agg(in_order.alias("means")), "city")
+
+    def unsettled(self, cities: DataFrame, tolerance: float) -> DataFrame:
+        """The cities with an empty zone or too many listings nearer to another zone's mean."""
+        remeasured = self.assign(cities).withColumn("gaps", self._gaps("means"))
+        astray = F.expr("count_if(array_min(gaps) < try_element_at(gaps, zone)) / count(*)")
+        is_open = F.expr("any(size(means) < wanted)") | (astray > tolerance)
+        verdicts = remeasured.groupBy("city").agg(is_open.alias("is_open"))
+        return verdicts.where("is_open").select("city")
+
+    def move_to_means(self, cities: DataFrame) -> DataFrame:
+        """Make the means the centres; a city that lost a zone gets one at its remotest point."""
+        moved = cities.drop("centres").withColumnRenamed("means", "centres")
+        remotest = F.max(F.struct("gap", F.struct(*_POINT).alias("point")))["point"].alias("extra")
+        extras = self.assign(moved.where("size(centres) < wanted")).groupBy("city").agg(remotest)
+        extended = F.expr("array_compact(array_append(centres, extra))")
+        return moved.join(extras, "city", "left").withColumn("centres", extended).drop("extra")
 
 
 def location_zones(
@@ -146,18 +141,19 @@ def location_zones(
     latest = latest_rows(located, LISTING, "snapshot_date", "loaded_at")
     positions = materialize(latest.select("city", "listing_id", *_POINT), "zones")
 
+    lloyd = _Lloyd(positions, zones)
     cities, settled = _starting_centres(positions, zones, start_points), []
     for _ in range(_MAX_STEPS):
-        cities = materialize(_with_means(positions, materialize(cities, "zones")), "zones")
-        unsettled = materialize(_unsettled(positions, cities, tolerance), "zones")
+        cities = materialize(lloyd.with_means(materialize(cities, "zones")), "zones")
+        unsettled = materialize(lloyd.unsettled(cities, tolerance), "zones")
         if unsettled.isEmpty():
             break
         settled.append(cities.join(unsettled, "city", "left_anti"))
-        cities = _moved_to_means(positions, cities.join(unsettled, "city"))
+        cities = lloyd.move_to_means(cities.join(unsettled, "city"))
     else:
         raise RuntimeError(f"The zones did not settle within {_MAX_STEPS} steps")
 
     mean = F.element_at("means", F.col("zone"))
-    return _assigned(positions, union_all([cities, *settled])).select(
+    return lloyd.assign(union_all([cities, *settled])).select(
         *positions.columns, "zone", *(mean[name].alias(f"zone_{name}") for name in _POINT)
     )

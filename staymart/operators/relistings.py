@@ -4,6 +4,9 @@ Positions are blurred anew for every listing and titles recur, so no single colu
 home. Closings and openings are sorted into blocks that share evidence. Within a block they are
 paired off in order of time, like brackets, which proposes one partner per listing however
 crowded the block is. Proposals are then verified, and those best for both sides become links.
+
+Every link meets the rules of `match_relistings`, but the search is a heuristic: among several
+namesakes in one neighbourhood it may link the wrong two, or miss a pair.
 """
 
 from __future__ import annotations
@@ -31,12 +34,10 @@ def _ends(listings: DataFrame) -> DataFrame:
     """Two rows per listing: how it looked on its first `day` and, `is_closing`, on its last.
 
     The whole title counts, regardless of case, punctuation and word order. Like the permit, it is
-    reduced to a fingerprint.
+    reduced to a fingerprint that is particular to the city.
     """
-    look = F.struct(
-        F.col("snapshot_date").alias("day"),
-        *("loaded_at", "host_id", "listing_name", "license", "latitude", "longitude"),
-    )
+    shown = ("host_id", "listing_name", "license", "latitude", "longitude")
+    look = F.struct(F.col("snapshot_date").alias("day"), "loaded_at", *shown)
     first_and_last = F.array(F.min(look), F.max(look)).alias("ends")
     spans = identified(listings).groupBy(*LISTING).agg(first_and_last)
     ends = spans.select(*LISTING, F.posexplode("ends").alias("side", "end"))
@@ -47,8 +48,8 @@ def _ends(listings: DataFrame) -> DataFrame:
         "side = 1 as is_closing",
         "day",
         "host_id",
-        "if(size(words) > 0, xxhash64(sort_array(words)), null) as title",
-        "if(permit is null, null, xxhash64(permit)) as permit",
+        "if(size(words) > 0, xxhash64(city, sort_array(words)), null) as title",
+        "if(permit is null, null, xxhash64(city, 'permit', permit)) as permit",
         "latitude",
         "longitude",
     )
@@ -56,9 +57,7 @@ def _ends(listings: DataFrame) -> DataFrame:
 
 def _with_prospects(ends: DataFrame) -> DataFrame:
     """Each end once per `clue`, its title or permit, under which it could find a partner."""
-    clues = F.posexplode(F.array("title", "permit")).alias("by_permit", "clue")
-    clued = ends.select("*", clues).where("clue is not null")
-    clued = clued.withColumn("clue", F.xxhash64("city", "by_permit", "clue"))
+    clued = ends.withColumn("clue", F.explode(F.array("title", "permit"))).where("clue is not null")
     spans = clued.groupBy("clue").agg(
         F.expr("min(if(is_closing, day, null)) as first_closing"),
         F.expr("max(if(is_closing, null, day)) as last_opening"),
@@ -74,7 +73,7 @@ def _cells(reach_m: float) -> list[str]:
     cells = []
     for north, east in product((0.0, 0.5), repeat=2):
         row = f"floor(latitude / {height} + {north})"
-        width = f"{height} / greatest(cos(radians((abs({row}) + 1d) * {height})), 0.01)"
+        width = f"{height} / greatest(cos(radians((abs(double({row})) + 1) * {height})), 0.01)"
         cells.append(f"{north}, {east}, {row}, floor(longitude / ({width}) + {east})")
     return cells
 
@@ -82,7 +81,7 @@ def _cells(reach_m: float) -> list[str]:
 def _in_blocks(clued: DataFrame, reach_m: float) -> DataFrame:
     """Each end once per `block`, with the block's `kind`, strictest first.
 
-    A title is split by host and place, by host, and by place. A permit is a block as it is.
+    The ends that share a clue are split by host and place, by host alone, and by place alone.
     """
     cells = _cells(reach_m)
     hosted, located = "host_id is not null", "latitude + longitude is not null"
@@ -91,8 +90,7 @@ def _in_blocks(clued: DataFrame, reach_m: float) -> DataFrame:
         (hosted, "host_id"),
         *((located, cell) for cell in cells),
     ]
-    keys = [f"if(by_permit = 0 and {known}, xxhash64(clue, {by}), null)" for known, by in splits]
-    blocks = F.expr(f"array({', '.join(keys)}, if(by_permit = 1, clue, null))")
+    blocks = F.array([F.expr(f"if({known}, xxhash64(clue, {by}), null)") for known, by in splits])
     return clued.select("*", F.posexplode(blocks).alias("kind", "block")).where("block is not null")
 
 

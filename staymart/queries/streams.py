@@ -18,15 +18,11 @@ from staymart.sources.landing import land_files
 from staymart.sources.scratch import scratch_folder
 from staymart.sources.warehouse import without_bookkeeping
 from staymart.streaming import landing, listings, metrics
-from staymart.streaming.runner import replay
+from staymart.streaming.replay import replay_input
 
 
-def _replayed(rows: DataFrame, delivery: Sequence[str] = ("loaded_at",)) -> DataFrame:
-    return replay(rows, f"{scratch_folder(rows.sparkSession, 'feed')}/rows", delivery)
-
-
-def _load_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _replayed(loaded_listings(spark, data_dir).select(*SNAPSHOT, "loaded_at"))
+def _summary_stream(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    return replay_input(spark, data_dir, "listings_all", columns)
 
 
 def _waves(files: DataFrame) -> list[DataFrame]:
@@ -51,7 +47,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with one row per listing and snapshot, kept current through all corrections."""
     table = fresh_warehouse(spark).table("listing_fact")
     unused = ("source_file", "listing_name", "host_name", "license")
-    stream = _replayed(loaded_listings(spark, data_dir).drop(*unused))
+    used = loaded_listings(spark, data_dir).drop(*unused).columns
+    stream = _summary_stream(spark, data_dir, used)
     room_types = read_input(spark, data_dir, "room_types")
     listings.maintain_fact(stream, room_types, table).awaitTermination()
     return without_bookkeeping(table.read())
@@ -60,7 +57,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing history, built from snapshots that arrive in any order."""
     table = fresh_warehouse(spark).table("listing_history")
-    stream = _replayed(loaded_listings(spark, data_dir).select(*listings.HISTORY_INPUTS))
+    stream = _summary_stream(spark, data_dir, listings.HISTORY_INPUTS)
     listings.maintain_history(stream, table).awaitTermination()
     return without_bookkeeping(table.read())
 
@@ -68,7 +65,7 @@ def stream_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's newest state and last known price."""
     table = fresh_warehouse(spark).table("current_listings")
-    stream = _replayed(loaded_listings(spark, data_dir).select(*listings.CURRENT_INPUTS))
+    stream = _summary_stream(spark, data_dir, listings.CURRENT_INPUTS)
     listings.maintain_current_listings(stream, table).awaitTermination()
     return without_bookkeeping(table.read())
 
@@ -76,9 +73,11 @@ def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary rows with the size, occupancy and revenue of their detail rows."""
     warehouse = fresh_warehouse(spark)
-    summary = loaded_listings(spark, data_dir).select(*listings.SUMMARY_INPUTS)
-    detail = read_input(spark, data_dir, "listings_detail").select(*listings.DETAIL_INPUTS)
-    streams = side_by_side(spark, lambda: _replayed(summary), lambda: _replayed(detail, SNAPSHOT))
+    streams = side_by_side(
+        spark,
+        lambda: _summary_stream(spark, data_dir, listings.SUMMARY_INPUTS),
+        lambda: replay_input(spark, data_dir, "listings_detail", listings.DETAIL_INPUTS),
+    )
     pairs = warehouse.table("feed_pairs")
     listings.match_feeds(*streams, pairs, warehouse.table("feed_rows")).awaitTermination()
     return pairs.read()
@@ -88,7 +87,7 @@ def stream_district_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact district metrics, updated after every batch."""
     warehouse = fresh_warehouse(spark)
     kpis = warehouse.table("district_kpis")
-    stream = _replayed(loaded_listings(spark, data_dir).select(*KPI_INPUTS, "loaded_at"))
+    stream = _summary_stream(spark, data_dir, KPI_INPUTS)
     metrics.maintain_district_kpis(stream, kpis, warehouse.table("kpi_rows")).awaitTermination()
     return kpis.read().drop("refreshed_in")
 
@@ -96,12 +95,14 @@ def stream_district_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's size and warning, once all late rows are in."""
     table = fresh_warehouse(spark).table("volume_drift")
-    metrics.maintain_volume_drift(_load_events(spark, data_dir), table).awaitTermination()
+    stream = _summary_stream(spark, data_dir, SNAPSHOT)
+    metrics.maintain_volume_drift(stream, table).awaitTermination()
     return table.read()
 
 
 def stream_load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows loaded per city and day, and how far they lagged behind their snapshot."""
     table = fresh_warehouse(spark).table("load_activity")
-    metrics.maintain_load_activity(_load_events(spark, data_dir), table).awaitTermination()
+    stream = _summary_stream(spark, data_dir, [*SNAPSHOT, "loaded_at"])
+    metrics.maintain_load_activity(stream, table).awaitTermination()
     return table.read()

@@ -31,6 +31,11 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, without inferring its schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table without inferring its schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))

@@ -156,6 +156,12 @@ class StoredTable:
             self._publish(replace(state, schema=definition.jsonValue(), dropped_columns=dropped))
         return change
 
+    def compact(self, *cluster_by: str) -> None:
+        """Rewrite the small files of many appends as well-filled ones, keeping keys together."""
+        state = self._state()
+        rows = self._scan(state, state.paths).hint("rebalance", *cluster_by)
+        self._restart(state, rows, batch_id=state.batch_id, origin=state.origin)
+
     def superseded_files(self) -> DataFrame:
         """Data files that the current version does not use, with their size and age."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)

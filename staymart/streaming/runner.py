@@ -1,12 +1,10 @@
-"""Starting a streaming job, and replaying a table as a stream."""
+"""Starting a streaming job that writes to stored tables."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staymart.sources.scratch import releasing_scratch
@@ -32,21 +30,3 @@ def start_job(
         .foreachBatch(releasing_scratch()(apply_batch))
         .start()
     )
-
-
-def replay(rows: DataFrame, folder: str, delivery: Sequence[str], batches: int = 3) -> DataFrame:
-    """Write rows to a new folder and read them as a stream of about `batches` batches.
-
-    Rows that agree in the `delivery` columns are written together. Deliveries are dealt out by
-    hash, so they arrive out of order.
-    """
-    lane = F.pmod(F.xxhash64(*delivery), F.lit(batches))
-    rows.withColumn("lane", lane).write.partitionBy("lane").parquet(folder)
-
-    spark = rows.sparkSession
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    if files == 0:
-        # No rows still make one batch, so that the job's tables come into being.
-        rows.write.parquet(f"{folder}/lane=0")
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(folder)

@@ -113,6 +113,7 @@ def test_an_aware_moment_is_stored_as_utc(spark):
 
 
 def test_value_lists_take_any_text(spark):
+    # The second value is a made-up attempt at SQL injection.
     awkward = ["", "') or true --", "Groß\\", "${x}"]
     rows = frame(spark, zip([*awkward, "other"]), "x string")
     assert values(rows.where(is_among("x", awkward, "string")), "x") == sorted(awkward)

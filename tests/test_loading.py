@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from staymart.plans import load
 from staymart.sources import csv_files, feeds
@@ -35,6 +36,7 @@ def test_fields_survive_a_round_trip_across_block_boundaries(spark, landing, mon
 
 
 def test_a_file_that_is_not_accepted_is_never_opened(spark, landing):
+    # The unknown city's file is corrupt on purpose.
     for slug, content in {"alby": gzip.compress(b"id\n1\n\n"), "other": b"not gzip"}.items():
         (landing / f"detail/{slug}/2026-12-01").mkdir(parents=True)
         (landing / f"detail/{slug}/2026-12-01/listings.csv.gz").write_bytes(content)
@@ -42,6 +44,13 @@ def test_a_file_that_is_not_accepted_is_never_opened(spark, landing):
     assert values(rows, "listing_id", "source_file") == [(None, "2026-12-01"), (1, "2026-12-01")]
 
 
+def test_a_broken_file_fails_the_load_by_name(spark, landing):
+    # Cut off in the middle of a record, on purpose.
+    (landing / "vis/alby-2026-12-01-listings.csv").write_text("id,name,price\n1,Loft,80\n2,Lo")
+    with pytest.raises(PythonException, match="Cannot read vis/alby-2026-12-01-listings.csv"):
+        feeds.scan_snapshots(landing, cities(spark)).collect()
+
+
 def test_loads_fail_without_files(spark, landing, warehouse):
     (landing / "vis/unknown-2026-12-01-listings.csv").write_text("id\n1\n")
     lost = frame(spark, [("hist/lost.csv", "Alby", day("2014-01-01"))], "archive_manifest")
@@ -71,6 +80,22 @@ def test_a_second_load_replaces_the_first(spark, landing, warehouse):
     assert values(areas, *areas.columns) == [("Groß Birk", None, "Quay")]
 
 
+def test_an_incremental_load_opens_only_new_snapshots_and_keeps_the_areas(
+    spark, landing, warehouse
+):
+    warehouse.table(load.RAW_AREAS).replace(frame(spark, [("Alby",)], "city string"))
+    inputs = (landing, warehouse, cities(spark), frame(spark, [], "archive_manifest"), NOW)
+    (landing / "vis/alby-2026-12-01-listings.csv").write_text("id\n1\n")
+    load.load_raw_layer(*inputs, incremental=True)
+
+    # The loaded file is corrupted on purpose: opening it again would fail.
+    (landing / "vis/alby-2026-12-01-listings.csv").write_bytes(b"\xff")
+    (landing / "vis/alby-2014-01-01-listings.csv").write_text("id\n2\n")
+    load.load_raw_layer(*inputs, incremental=True)
+    assert values(warehouse.read(load.RAW_LISTINGS), "listing_id") == [1, 2]
+    assert values(warehouse.read(load.RAW_AREAS), "city") == ["Alby"]
+
+
 def test_paths_cannot_lead_out_of_the_landing_folder(spark, landing):
     paths = ["../escaped.csv", str(landing.parent / "absolute.csv"), "vis/kept.csv"]
     land_files(frame(spark, [(path, NOW, "id\n") for path in paths], "landed_files"), landing)

@@ -42,6 +42,15 @@ def test_a_replayed_batch_counts_once(table, pairs):
     assert values(table.read(), "n") == [0, 1]
 
 
+def test_compacting_keeps_the_rows_and_the_last_batch(table, pairs):
+    for batch_id in range(3):
+        table.append(pairs(("a", batch_id)), batch_id)
+    table.compact("city")
+    table.append(pairs(("a", 2)), 2)
+    assert values(table.read(), "n") == [0, 1, 2]
+    assert len(table.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("max_listed", [0, 1000])
 def test_a_rewrite_touches_only_the_files_in_its_scope(table, pairs, max_listed):
     table.append(pairs(("a", 1), ("b", 2)))

@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from staymart.plans.load import LOAD_LOG, RAW_LISTINGS
 from staymart.sources.folders import Versions
-from staymart.sources.inputs import SCHEMAS
+from staymart.sources.inputs import SCHEMAS, input_path
 from staymart.streaming import landing, listings, metrics
+from staymart.streaming.replay import replay_input
+from staymart.streaming.runner import start_job
 from tests.rows import cities, day, frame, listing, priced, values
 
 
@@ -48,6 +50,21 @@ def stop_and_resume(monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, warehouse, tmp_path, files):
+    rows = [listing(number, f"2026-06-{number:02d}") for number in range(1, 31)]
+    frame(spark, rows, "listings_all").repartition(files).write.parquet(
+        input_path(tmp_path, "listings_all")
+    )
+    table = warehouse.table("copy")
+    stream = replay_input(spark, tmp_path, "listings_all", ["listing_id"])
+    job = start_job(stream, table, table.append)
+    job.awaitTermination()
+    assert job.lastProgress["batchId"] == 2
+    assert table.read().columns == ["listing_id"]
+    assert values(table.read(), "listing_id") == list(range(1, 31))
+
+
 def test_each_landed_file_is_loaded_and_logged_once(spark, warehouse, tmp_path, stop_and_resume):
     folder = tmp_path / "landing"
     folder.mkdir()
