@@ -93,6 +93,13 @@ def _freshness(warehouse: Warehouse, _args: argparse.Namespace) -> int:
     return _verdict(check_freshness(warehouse.read(load.LOAD_LOG), datetime.now(UTC)))
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the built tables and the check results."""
+    for name in filter(warehouse.has, (*build.TABLES, build.SOURCE_REPORT, build.MART_REPORT)):
+        warehouse.expose(name, warehouse.read(name))
+    warehouse.spark.sql(args.query).show(_SHOWN_ROWS, truncate=False)
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Export the report tables, or all marts, as CSV in German notation."""
     tables = export.ALL_MARTS if args.all else export.REPORT_TABLES
@@ -128,6 +135,7 @@ _OPTIONS = {
     "skip-after-error": {"action": "store_true", "help": "do not build on a table with an error"},
     "all": {"action": "store_true", "help": "all eight marts instead of the four report tables"},
     "cutoff": {"metavar": "yyyy-MM-dd", "help": "leave out the snapshots from this day on"},
+    "query": {"required": True, "help": "the SQL text"},
     "every": {"metavar": "INTERVAL", "help": "keep running, e.g. every '5 minutes'"},
 }
 _COMMANDS = {
@@ -140,6 +148,7 @@ _COMMANDS = {
     ),
     "check": (_check, "config room-types drift-limit select"),
     "freshness": (_freshness, ""),
+    "sql": (_sql, "query"),
     "export": (_export, "target all cutoff"),
     "refresh": (_refresh, "config landing target room-types price-cap drift-limit"),
 }

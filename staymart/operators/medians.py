@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staymart.functions.literals import quoted
-from staymart.operators.frames import join_null_safe
+from staymart.operators.frames import union_all
 
 # The columns of a ranked histogram: a value, its rows, the rows up to and including it, all rows.
 VALUE, FREQUENCY, THROUGH, SIZE = "_value", "_frequency", "_through", "_size"
@@ -43,32 +43,41 @@ def sum_of(value: Column) -> Total:
     return Total(F.sum, value)
 
 
-def _running(counts: Column, keys: Sequence[str], order: str) -> tuple[Column, Column]:
-    """The running sum of counts within a group, and the group's total."""
+def _frames(keys: Sequence[str], order: str) -> tuple[WindowSpec, WindowSpec]:
+    """A group up to the current row, and the whole group. One sort serves both."""
     ordered = Window.partitionBy(*keys).orderBy(order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.sum(counts).over(so_far), F.sum(counts).over(whole)
+    return (
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    )
 
 
 def _ranked(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    through, size = _running(F.expr(_COUNTED), keys, VALUE)
-    return histogram.withColumns({THROUGH: through, SIZE: size})
+    so_far, whole = _frames(keys, VALUE)
+    rows = F.sum(F.expr(_COUNTED))
+    return histogram.withColumns({THROUGH: rows.over(so_far), SIZE: rows.over(whole)})
 
 
 def _ranked_in_bands(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rank within narrow logarithmic bands, each offset by the rows in the bands below it."""
-    band = F.floor(F.signum(VALUE) * F.log1p(F.abs(VALUE)) * _BANDS_PER_E_FOLD)
+    """Rank within narrow logarithmic bands.
+
+    One extra row without a value tells each band how many rows lie below it and in its group.
+    """
+    band = F.expr(f"floor(signum({VALUE}) * log1p(abs({VALUE})) * {_BANDS_PER_E_FOLD})")
     banded, band_keys = histogram.withColumn("_band", band), [*keys, "_band"]
-    through, size = _running(F.col("_rows"), keys, "_band")
-    offsets = (
-        banded.groupBy(band_keys)
-        .agg(F.sum(F.expr(_COUNTED)).alias("_rows"))
-        .select(*band_keys, (through - F.col("_rows")).alias("_below"), size.alias(SIZE))
+    rows = F.sum(F.expr(_COUNTED))
+
+    bands_so_far, all_bands = _frames(keys, "_band")
+    band_sizes = banded.groupBy(band_keys).agg(rows.alias("_rows"))
+    offsets = band_sizes.select(
+        *band_keys,
+        (F.sum("_rows").over(bands_so_far) - F.col("_rows")).alias("_below"),
+        F.sum("_rows").over(all_bands).alias(SIZE),
+    )
+    so_far, whole = _frames(band_keys, VALUE)
+    return union_all([banded, offsets]).withColumns(
+        {THROUGH: F.max("_below").over(whole) + rows.over(so_far), SIZE: F.max(SIZE).over(whole)}
     )
-    within_band, _ = _running(F.expr(_COUNTED), band_keys, VALUE)
-    placed = join_null_safe(banded, offsets, band_keys)
-    return placed.withColumn(THROUGH, F.col("_below") + within_band)
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

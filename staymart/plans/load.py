@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from staymart.operators.audits import detail_audit, load_audit
 from staymart.operators.increments import new_snapshots
 from staymart.operators.staging import raw_areas
 from staymart.session import side_by_side
-from staymart.sources import feeds, folders
+from staymart.sources import feeds
 from staymart.sources.csv_files import read_headers
 from staymart.sources.warehouse import Warehouse
 
@@ -22,9 +23,14 @@ LOAD_LOG = "load_log"
 DETAIL_LOAD_LOG = "detail_load_log"
 
 
-def load_areas(landing: str, warehouse: Warehouse) -> None:
-    """Replace the raw area table by the landed area lists."""
-    warehouse.table(RAW_AREAS).replace(raw_areas(feeds.scan_areas(warehouse.spark, landing)))
+def load_areas(
+    landing: str, warehouse: Warehouse, cities: DataFrame | None = None, *, if_any: bool = False
+) -> None:
+    """Replace the raw area table by the landed lists; with `if_any`, only if there are some."""
+    table = warehouse.table(RAW_AREAS)
+    areas = raw_areas(feeds.scan_areas(warehouse.spark, landing, cities))
+    if not (if_any and table.exists() and areas.isEmpty()):
+        table.replace(areas)
 
 
 def load_raw_layer(
@@ -57,12 +63,8 @@ def load_raw_layer(
         store(rows)
         warehouse.table(LOAD_LOG).replace(load_audit(raw.read()))
 
-    def load_landed_areas() -> None:
-        may_stay = incremental and warehouse.has(RAW_AREAS)
-        if not may_stay or folders.exists(warehouse.spark, f"{landing}/{feeds.AREA_FOLDER}"):
-            load_areas(landing, warehouse)
-
-    side_by_side(warehouse.spark, load_listings, load_landed_areas)
+    load_area_lists = partial(load_areas, landing, warehouse, cities, if_any=incremental)
+    side_by_side(warehouse.spark, load_listings, load_area_lists)
     return warehouse.read(LOAD_LOG)
 
 

@@ -28,20 +28,28 @@ def load_landed_files(
     every: str | None = None,
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
 ) -> StreamingQuery:
-    """Append each new summary file to the raw listings once, with a row in the load log."""
+    """Append each new summary file to the raw listings once, with a row in the load log.
+
+    Both tables are asked what they already hold. That covers a replayed batch as well as the files
+    that a batch load has taken before.
+    """
     raw, log = warehouse.table(RAW_LISTINGS), warehouse.table(LOAD_LOG)
     file_key = ["source_file", *SNAPSHOT]
 
     def rows_of(files: DataFrame, now: datetime) -> DataFrame:
         return feeds.read_listings(files, landing).withColumn("loaded_at", utc_literal(now))
 
-    def load(files: DataFrame, batch_id: int) -> None:
-        now = clock()
-        raw.append(rows_of(files, now), batch_id)
-        counts = load_audit(Scope(files, file_key).inside(raw.read()))
-        entries = files.select(file_key).join(counts, file_key, "left").fillna({"row_count": 0})
+    def load(files: DataFrame, _batch_id: int) -> None:
+        now, landed = clock(), Scope(files, file_key)
+        loaded_before = load_audit(landed.inside(raw.read()))
+        raw.append(rows_of(files.join(loaded_before, file_key, "left_anti"), now))
+
+        entries = files.select(file_key)
+        if log.exists():
+            entries = entries.join(log.read(), file_key, "left_anti")
+        counted = entries.join(load_audit(landed.inside(raw.read())), file_key, "left")
         loaded_at = F.coalesce("loaded_at", utc_literal(now))
-        log.append(entries.withColumn("loaded_at", loaded_at), batch_id)
+        log.append(counted.fillna({"row_count": 0}).withColumn("loaded_at", loaded_at))
 
     if not raw.exists():
         raw.replace(rows_of(feeds.summary_files(no_files(warehouse.spark), cities), clock()))

@@ -56,7 +56,7 @@ def test_a_stopped_refresh_is_completed_by_the_next(
     landing, config, target = (tmp_path / name for name in ("landing", "config", "export"))
     for path, text in {
         "vis/alby-2026-06-26-listings.csv": "id,price,neighbourhood\n1,$150.00,North\n",
-        "areas/Alby/list.csv": "neighbourhood_group,neighbourhood\n,North\n",
+        "alby/neighbourhoods.csv": "neighbourhood_group,neighbourhood\n,North\n",
         "rooms.csv": "room_type,room_type_de,room_category\nHotel room,Hotelzimmer,Zimmer\n",
     }.items():
         (landing / path).parent.mkdir(parents=True, exist_ok=True)
@@ -95,3 +95,5 @@ def test_a_stopped_refresh_is_completed_by_the_next(
     assert main(["freshness", places[0]]) == 0
     assert main(["check", *places, rooms, "--select", "price_trend"]) == 0
     assert "median_price_eur" in capsys.readouterr().out
+    assert main(["sql", places[0], "--query=select district_key from area_dimension"]) == 0
+    assert "Alby|North" in capsys.readouterr().out

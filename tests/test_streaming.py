@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from staymart.plans.load import LOAD_LOG, RAW_LISTINGS
+from staymart.plans.load import LOAD_LOG, RAW_LISTINGS, load_raw_layer
 from staymart.sources.folders import Versions
 from staymart.sources.inputs import SCHEMAS, input_path
 from staymart.streaming import landing, listings, metrics
@@ -92,6 +92,19 @@ def test_each_landed_file_is_loaded_and_logged_once(spark, warehouse, tmp_path,
     ]
 
 
+def test_a_watcher_takes_over_from_a_batch_load(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing"
+    (folder / "vis").mkdir(parents=True)
+    (folder / "vis/alby-2026-12-01-listings.csv").write_text("id\n1\n")
+    no_archives = frame(spark, [], "archive_manifest")
+    load_raw_layer(folder, warehouse, cities(spark), no_archives, datetime(2027, 1, 5))
+
+    (folder / "vis/alby-2026-12-02-listings.csv").write_text("id\n2\n")
+    landing.load_landed_files(folder, warehouse, cities(spark)).awaitTermination()
+    assert values(warehouse.read(RAW_LISTINGS), "listing_id") == [1, 2]
+    assert values(warehouse.read(LOAD_LOG), "row_count") == [1, 1]
+
+
 def test_a_late_snapshot_withdraws_a_warning(feed, warehouse, stop_and_resume):
     table = warehouse.table("drift")
     feed.deliver([*priced("2026-01-01", [None] * 10), *priced("2026-03-01", [None] * 15)])
