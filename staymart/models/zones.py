@@ -91,12 +91,12 @@ class _Lloyd:
         self._positions, self._zones = positions, zones
 
     def _gaps(self, centres: str) -> Column:
-        """The squared distances to an array of centres, unrolled so that Spark compiles them."""
+        """The distances to an array of centres, unrolled so that Spark compiles them."""
         north, east = (
             [f"({axis} - get({centres}, {zone}).{axis})" for zone in range(self._zones)]
             for axis in _POINT
         )
-        gaps = (f"pow({up}, 2) + pow({across} * scale, 2)" for up, across in zip(north, east))
+        gaps = (f"hypot({up}, {across} * scale)" for up, across in zip(north, east))
         return F.expr(f"array({', '.join(gaps)})")
 
     def assign(self, cities: DataFrame) -> DataFrame:
