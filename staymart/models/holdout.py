@@ -1,4 +1,4 @@
-"""The listings that models are judged on, and where the verdict is kept."""
+"""The listings that models are evaluated on, and where the figures are kept."""
 
 from __future__ import annotations
 

@@ -31,7 +31,8 @@ def _mean_and_median(rows: DataFrame, by: Sequence[str], values: dict[str, Colum
 def mean_median_diagnostics(fact: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
     """One price level six ways: mean and median of all prices, of valid ones and of districts."""
     of_rows = _mean_and_median(fact, by, {"all": F.col("price_eur"), "capped": valid_price()})
-    districts = median_price(fact.where(has_valid_price()), [*by, "district"])
+    by_district = by if "district" in by else [*by, "district"]
+    districts = median_price(fact.where(has_valid_price()), by_district)
     of_districts = _mean_and_median(districts, by, {"of_district_medians": F.col("median_price")})
     return combine(by, of_rows, of_districts).select(
         *by,

@@ -166,9 +166,9 @@ def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M
     while True:
         members = number_rows(_in_blocks(free, max_distance_m), order, "place")
         is_link = _is_best_for(closed, reopened) & _is_best_for(reopened, closed)
-        judged = _scored(_proposals(members), max_distance_m).withColumn("is_link", is_link)
-        judged = materialize(judged, "relistings")
-        links, contested = judged.where("is_link"), judged.where("not is_link")
+        decided = _scored(_proposals(members), max_distance_m).withColumn("is_link", is_link)
+        decided = materialize(decided, "relistings")
+        links, contested = decided.where("is_link"), decided.where("not is_link")
         found.append(links.drop("is_link", "preference", "clues"))
         if contested.isEmpty():
             return union_all(found)

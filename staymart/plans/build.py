@@ -206,7 +206,7 @@ def build_warehouse(
         build.make(name)
         return True
 
-    def judge(name: str) -> bool:
+    def vet(name: str) -> bool:
         suite = _checks_for([name], quality.ALL_CHECKS)
         if not (skip_after_error and suite):
             return is_built[name].result()
@@ -225,7 +225,7 @@ def build_warehouse(
         start = partial(submit, pool, warehouse.spark)
         for name in steps:
             is_built[name] = start(partial(make, name))
-            is_sound[name] = start(partial(judge, name))
+            is_sound[name] = start(partial(vet, name))
         reports = [start(partial(store_report, *pair)) for pair in suites.items() if run_checks]
     for future in (*is_sound.values(), *reports):
         future.result()

@@ -60,7 +60,8 @@ def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     if keyless:
         logger.warning("%d rows without a listing id were left out of %s", keyless, table.location)
     keyed = identified(batch)
-    table.rewrite(Scope(keyed, SNAPSHOT), lambda stored: upsert_by_key(stored, keyed, OBSERVATION))
+    touched = Scope(keyed, SNAPSHOT, narrow_by="listing_id")
+    table.rewrite(touched, lambda stored: upsert_by_key(stored, keyed, OBSERVATION))
     return keyless
 
 
@@ -74,14 +75,14 @@ def merge_latest_into_fact(table: StoredTable, batch: DataFrame) -> None:
         # Keeping a snapshot in few files keeps its next correction cheap; a huge one is split.
         return latest_rows(rivals, OBSERVATION, LOADED_AT).hint("rebalance", *SNAPSHOT)
 
-    table.rewrite(Scope(keyed, SNAPSHOT), merge)
+    table.rewrite(Scope(keyed, SNAPSHOT, narrow_by="listing_id"), merge)
 
 
 @releasing_scratch()
 def merge_into_history(table: StoredTable, listings: DataFrame, batch: int | None = None) -> None:
-    """Merge new, late and corrected rows into the history of the cities they belong to."""
-    cities = Scope(identified(listings), ["city"])
-    table.rewrite(cities, lambda stored: merge_history(stored, listings, batch))
+    """Merge new, late and corrected rows into the stored history of their listings."""
+    touched = Scope(identified(listings), ["city"], narrow_by="listing_id")
+    table.rewrite(touched, lambda stored: merge_history(stored, listings, batch))
 
 
 @releasing_scratch()

@@ -5,46 +5,75 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.literals import is_among, quoted
 from staymart.sources.scratch import materialize
 
+# A batch of more rows than this would touch most files of its cities or snapshots anyway.
+MAX_NARROWED_ROWS = 100_000
+
 
 class Scope:
     """The distinct values of some never-null columns, such as the city snapshots of a batch.
 
-    The keys are worked out once, so their size is known and Spark broadcasts them only if they
-    are small. Up to `max_listed` keys also go into the scan as lists of values, which lets
-    Parquet skip row groups.
+    The keys are worked out once, on first use. Their size is then known, so Spark broadcasts them
+    only if they are small.
+
+    Args:
+        rows: The batch.
+        columns: The columns that make up a key.
+        max_listed: A column with up to this many values also goes into the scan as a list, which
+            lets Parquet skip row groups.
+        narrow_by: A further key column for small batches, so that a few corrections concern their
+            own listings and not all of a huge city.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], max_listed: int = 1000):
-        self._columns = list(columns)
-        self._distinct = rows.select(self._columns).distinct()
-        self._max_listed = max_listed
-
-    @cached_property
-    def _resolved(self) -> tuple[DataFrame, Column]:
-        listed = F.lit(True)
-        few = self._distinct.limit(self._max_listed + 1).toArrow() if self._max_listed else None
-        if few is None or few.num_rows > self._max_listed:
-            return materialize(self._distinct, "scope"), listed
-        for name, data_type in self._distinct.dtypes:
-            listed &= is_among(name, few[name].unique().to_pylist(), data_type)
-        return self._distinct.sparkSession.createDataFrame(few, self._distinct.schema), listed
+    def __init__(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        max_listed: int = 1000,
+        narrow_by: str | None = None,
+    ):
+        self._rows, self._columns = rows, list(columns)
+        self._max_listed, self._narrow_by = max_listed, narrow_by
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the scope."""
-        _, listed = self._resolved
-        return self._join(rows.where(listed), "left_semi")
+        return self._join(rows.where(self._listed), "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys, _ = self._resolved
-        equal = " and ".join(f"own.{name} = scope.{name}" for name in map(quoted, self._columns))
+        keys, _ = self._keys
+        equal = " and ".join(f"own.{name} = scope.{name}" for name in map(quoted, keys.columns))
         return rows.alias("own").join(keys.alias("scope"), F.expr(equal), how)
+
+    def _if_few(self, rows: DataFrame) -> pa.Table | None:
+        head = rows.limit(self._max_listed + 1).toArrow() if self._max_listed else None
+        return head if head is not None and head.num_rows <= self._max_listed else None
+
+    @cached_property
+    def _keys(self) -> tuple[DataFrame, pa.Table | None]:
+        """The keys, and a local copy of them if they are few."""
+        columns = self._columns
+        if self._narrow_by and self._rows.count() <= MAX_NARROWED_ROWS:
+            columns = [*columns, self._narrow_by]
+        keys = self._rows.select(columns).distinct()
+        if (few := self._if_few(keys)) is None:
+            return materialize(keys, "scope"), None
+        return keys.sparkSession.createDataFrame(few, keys.schema), few
+
+    @cached_property
+    def _listed(self) -> Column:
+        (keys, few), listed = self._keys, F.lit(True)
+        for name, data_type in keys.dtypes:
+            values = self._if_few(keys.select(name).distinct()) if few is None else few
+            if values is not None:
+                listed &= is_among(name, values[name].unique().to_pylist(), data_type)
+        return listed

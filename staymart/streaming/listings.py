@@ -88,8 +88,8 @@ def maintain_current_listings(
     """Keep every listing's newest state and last known price. Vanished listings stay."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        cities = Scope(batch, ["city"])
-        table.rewrite(cities, lambda stored: _merge_current(stored, batch, batch_id), batch_id)
+        touched = Scope(batch, ["city"], narrow_by="listing_id")
+        table.rewrite(touched, lambda stored: _merge_current(stored, batch, batch_id), batch_id)
 
     return start_job(identified(listings).select(*CURRENT_INPUTS), table, publish, every)
 

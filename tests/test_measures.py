@@ -3,7 +3,7 @@
 import pytest
 
 from staymart.functions.keys import DISTRICT
-from staymart.operators import districts, measures, rankings, trends
+from staymart.operators import diagnostics, districts, measures, rankings, trends
 from staymart.settings import Period
 from tests.rows import day, fact, frame, listing, priced, values
 
@@ -104,3 +104,9 @@ def test_a_card_needs_thirty_priced_listings(spark):
     ]
     cards = rankings.extreme_districts(fact(spark, rows), ["city"])
     assert values(cards, "label") == ["Harbour – 337 € / Old Town – 337 €"] * 2
+
+
+def test_dear_listings_pull_a_districts_mean_above_its_median(spark):
+    rows = fact(spark, priced("2026-06-26", [50.0, 60.0, 400.0, 5000.0]))
+    levels = diagnostics.mean_median_diagnostics(rows, DISTRICT)
+    assert values(levels, "median_all", "median_capped", "mean_minus_median") == [(230, 60, 110)]

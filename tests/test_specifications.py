@@ -26,6 +26,7 @@ from staymart.queries import (
     streams,
     streams_sql,
 )
+from staymart.queries.common_sql import FACT, OBSERVATIONS, OBSERVED_FACT
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import ODD_ROWS
 
@@ -120,6 +121,35 @@ SPECIFICATIONS = {
     streams.stream_load_activity: streams_sql.LOAD_ACTIVITY,
 }
 
+# Jobs whose values other tests check, with SQL for the keys that they must return.
+_OBSERVATIONS = f"select city, snapshot_date, listing_id from {OBSERVATIONS}"
+_ROLLUP = """
+    select city, snapshot_date from listings_all where {} is not null
+    group by rollup (city, snapshot_date)
+"""
+KEYS = {
+    report.median_price_uncertainty: f"""
+        select distinct city, district, snapshot_date from {FACT} where comparable is not null
+    """,
+    market.home_churn: "select distinct city, snapshot_date from listings_all",
+    market.approx_price_quantiles: _ROLLUP.format("price_eur"),
+    market.approx_host_counts: _ROLLUP.format("host_id"),
+    estimates.repeat_listing_price_index: f"""
+        select distinct city, snapshot_date from {OBSERVED_FACT} where comparable > 0
+        qualify count(*) over (partition by city, listing_id) > 1
+    """,
+    estimates.hedonic_price_index: f"""
+        select distinct city, snapshot_date from {FACT} where valid > 0
+    """,
+    estimates.location_zones: """
+        select distinct city, listing_id from listings_all
+        where listing_id is not null and latitude + longitude is not null
+    """,
+    estimates.impute_missing_prices: _OBSERVATIONS,
+    estimates.occupancy_model: _OBSERVATIONS,
+    estimates.delisting_risk: _OBSERVATIONS,
+}
+
 
 @pytest.fixture(scope="module")
 def data_dir(samples, tmp_path_factory):
@@ -147,11 +177,23 @@ def outcomes(request, spark, data_dir):
         pool.shutdown(cancel_futures=True)
 
 
+def assert_scalable(plan):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 @pytest.mark.parametrize("job", SPECIFICATIONS)
 def test_job_meets_its_specification(job, outcomes, data_dir):
     rows, plan = outcomes[job].result()
     expected = run_sql(SPECIFICATIONS[job], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(rows, expected)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    assert_scalable(plan)
+
+
+@pytest.mark.parametrize("job", KEYS)
+def test_job_returns_every_key_once(job, outcomes, data_dir):
+    rows, plan = outcomes[job].result()
+    expected = run_sql(KEYS[job], data_dir)
+    assert_same_rows(rows.select(expected.column_names), expected)
+    assert_scalable(plan)

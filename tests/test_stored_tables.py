@@ -67,6 +67,23 @@ def test_a_rewrite_touches_only_the_files_in_its_scope(table, pairs, max_listed)
     assert superseded.rsplit("/", 1)[1] == rewritten.rsplit("/", 1)[1]
 
 
+@pytest.mark.parametrize(("limit", "concerned"), [(0, [1, 2]), (10, [1])])
+def test_a_small_batch_concerns_only_its_own_rows_of_a_city(pairs, monkeypatch, limit, concerned):
+    monkeypatch.setattr("staymart.sources.scope.MAX_NARROWED_ROWS", limit)
+    stored = pairs(("a", 1), ("a", 2), ("b", 3))
+    scope = Scope(pairs(("a", 1)), ["city"], narrow_by="n")
+    assert values(scope.inside(stored), "n") == concerned
+    assert values(scope.outside(stored), "n") == [n for n in (1, 2, 3) if n not in concerned]
+
+
+def test_a_large_scope_still_prunes_by_its_columns_with_few_values(table, pairs, capsys):
+    batch = pairs(("a", 1), ("a", 2), ("b", 3))
+    table.replace(batch)
+    Scope(batch, ["city", "n"], max_listed=2).inside(table.read()).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "In(city, " in plan and "In(n, " not in plan
+
+
 def test_the_slower_of_two_writers_fails(table, pairs):
     table.replace(pairs(("a", 1)))
 
