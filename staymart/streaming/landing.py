@@ -15,7 +15,7 @@ from staymart.functions.keys import SNAPSHOT
 from staymart.operators.audits import load_audit
 from staymart.plans.load import LOAD_LOG, RAW_LISTINGS
 from staymart.sources import feeds
-from staymart.sources.csv_files import no_files, watch_files
+from staymart.sources.file_tasks import no_files, watch_files
 from staymart.sources.scope import Scope
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.runner import start_job

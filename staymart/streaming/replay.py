@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.keys import SNAPSHOT
-from staymart.sources.csv_files import ANY_AGE
+from staymart.sources.file_tasks import ANY_AGE
 from staymart.sources.inputs import input_path, read_input
 from staymart.sources.scratch import scratch_folder
 

@@ -22,9 +22,14 @@ def landing(tmp_path):
     return folder
 
 
-def test_fields_survive_a_round_trip_across_block_boundaries(spark, landing, monkeypatch):
+@pytest.mark.parametrize("piece_bytes", [37, 20_000, 10**9])
+def test_fields_survive_a_round_trip_wherever_a_file_is_cut(
+    spark, landing, monkeypatch, piece_bytes
+):
+    monkeypatch.setattr(csv_files, "_PIECE_BYTES", piece_bytes)
     monkeypatch.setattr(csv_files, "_BLOCK_BYTES", 16_000)
-    titles = ['"', "a,b", "two\nlines", "back\\", " padded ", "🌿", "#1", "x" * 6000] * 25
+    titles = ['"', "a,b", "two\nlines", "back\\", " padded ", "🌿", "#1", "x" * 6000] * 5
+    titles += ['like a record,1\n"",2\n' * lines for lines in range(1, 60)]
     text = io.StringIO()
     csv.writer(text).writerows([("name", "id"), *zip(titles, range(len(titles)))])
     (landing / "vis/gross-birk-2026-12-01-listings.csv").write_bytes(
@@ -33,6 +38,8 @@ def test_fields_survive_a_round_trip_across_block_boundaries(spark, landing, mon
 
     rows = feeds.scan_snapshots(landing, cities(spark))
     assert values(rows, "listing_id", "listing_name") == list(enumerate(titles))
+    tasks = set(values(rows.selectExpr("spark_partition_id() as task"), "task"))
+    assert (len(tasks) > 1) == (piece_bytes < 10**9 and spark.sparkContext.defaultParallelism > 1)
 
 
 def test_a_file_that_is_not_accepted_is_never_opened(spark, landing):
