@@ -21,6 +21,7 @@ from staymart.operators.observations import observations
 from staymart.sources.scratch import materialize
 from staymart.sources.warehouse import StoredTable
 
+_CELL = (*DISTRICT_SNAPSHOT, "room_type")
 _LOCAL_TERMS = {"city": ("city",), "snapshot": SNAPSHOT, "district": DISTRICT}
 _TERMS = {"room_type": ("room_type",), **_LOCAL_TERMS}
 # An effect is weighed against this many imagined rows that show none.
@@ -31,7 +32,7 @@ _LOWEST_PRICE = 0.01
 
 def _fit(training: DataFrame) -> DataFrame:
     """Fit each `term` to what the earlier ones leave unexplained, on sums per cell."""
-    sums = training.groupBy(*DISTRICT_SNAPSHOT, "room_type").agg(
+    sums = training.groupBy(*_CELL).agg(
         F.count("*").alias("rows"), F.sum(F.ln("known_price")).alias("rest")
     )
     cells = materialize(sums, "prices")
@@ -53,26 +54,28 @@ def _fit(training: DataFrame) -> DataFrame:
 
 
 def predict_prices(fact: DataFrame, model_location: str) -> DataFrame:
-    """Add `predicted_price` and `filled_price` to `fact_rows`, from a stored model."""
+    """Add `predicted_price` and `filled_price` to `fact_rows`, from a stored model.
+
+    The effects are added up per cell, so the rows take part in a single join.
+    """
     model = StoredTable(fact.sparkSession, f"{model_location}/model").read()
     overall = model.where(F.col("term") == "overall").first()["effect"]
-    rows = fact.withColumn("log_price", F.lit(overall))
+    cells = fact.select(*_CELL).distinct().withColumn("log_price", F.lit(overall))
     for term, keys in _TERMS.items():
         effects = model.where(F.col("term") == term).select(*keys, "effect")
-        total = F.col("log_price") + F.coalesce("effect", F.lit(0.0))
-        rows = join_null_safe(rows, effects, keys, "left")
-        rows = rows.withColumn("log_price", total).drop("effect")
-    predicted = F.greatest(F.exp("log_price"), F.lit(_LOWEST_PRICE))
-    return rows.withColumns(
-        {"predicted_price": predicted, "filled_price": F.coalesce("price_eur", predicted)}
-    ).drop("log_price")
+        total = "log_price + coalesce(effect, 0) as log_price"
+        cells = join_null_safe(cells, effects, keys, "left").selectExpr(*_CELL, total)
+    price = F.greatest(F.exp("log_price"), F.lit(_LOWEST_PRICE)).alias("predicted_price")
+    priced = join_null_safe(fact, materialize(cells.select(*_CELL, price), "prices"), _CELL, "left")
+    return priced.withColumn("filled_price", F.coalesce("price_eur", "predicted_price"))
 
 
 def _holdout_errors(holdout: DataFrame, training: DataFrame) -> DataFrame:
     """The mean absolute log error of the model and of guessing the city's median price."""
     median = {"median": F.col("known_price")}
     guess = F.coalesce("median", group_medians(training, [], median).scalar())
-    compared = holdout.join(group_medians(training, ["city"], median), "city", "left")
+    city_medians = materialize(group_medians(training, ["city"], median), "prices")
+    compared = holdout.join(city_medians, "city", "left")
     truth = F.ln("known_price")
     return compared.agg(
         F.count("*").alias("holdout_count"),

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.functions.keys import SNAPSHOT
+from staymart.functions.keys import LISTING, SNAPSHOT
 from staymart.functions.notation import whole_euros
 from staymart.functions.prices import has_valid_price, is_comparable, valid_price
 from staymart.operators import medians
 from staymart.operators.frames import join_null_safe
-from staymart.operators.measures import median_price_entire
+from staymart.operators.measures import median_price, median_price_entire
 from staymart.operators.medians import count_of, group_medians
 
 
@@ -64,6 +64,26 @@ def extreme_districts(fact: DataFrame, by: Sequence[str], min_priced: int = 30)
     )
 
 
+def price_spread(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each city's range of median comparable prices, by `division`: over districts and over zones.
+
+    Large districts average more away than small ones, so only the range over `location_zones` can
+    be compared between cities.
+    """
+    homes = fact.where(is_comparable()).join(zones.select(*LISTING, "zone"), list(LISTING), "left")
+    divided = homes.selectExpr(
+        "*", "explode(map('district', district, 'zone', string(zone))) as (division, area)"
+    )
+    areas = median_price(divided.where("area is not null"), ["city", "division", "area"])
+    cheapest, dearest = F.min("median_price"), F.max("median_price")
+    return areas.groupBy("city", "division").agg(
+        F.count("*").alias("area_count"),
+        cheapest.alias("cheapest_median"),
+        dearest.alias("dearest_median"),
+        (dearest - cheapest).alias("spread_eur"),
+    )
+
+
 def price_positions(observed: DataFrame) -> DataFrame:
     """Place each validly priced observation among those of its snapshot, district and room type.
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.functions.dates import in_period
 from staymart.models import delisting, missing_prices, occupancy, price_indices, zones
-from staymart.queries.common import loaded_fact, loaded_listings
+from staymart.operators.rankings import price_spread
+from staymart.queries.common import REPORTING_MONTH, loaded_fact, loaded_listings
+from staymart.settings import Period
 from staymart.sources.inputs import read_input
 from staymart.sources.scratch import scratch_folder
 
@@ -30,6 +33,14 @@ def location_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.location_zones(loaded_listings(spark, data_dir))
 
 
+def area_price_spread(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_MONTH
+) -> DataFrame:
+    """Each city's price range in the reporting month, over its districts and over its zones."""
+    rows = loaded_fact(spark, data_dir).where(in_period(period))
+    return price_spread(rows, location_zones(spark, data_dir))
+
+
 def impute_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted price for every observation, filling in where there is none."""
     location = scratch_folder(spark, "price-model")

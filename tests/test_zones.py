@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from staymart.models import zones
-from tests.rows import frame, listing, listings, values
+from staymart.operators.rankings import price_spread
+from tests.rows import fact, frame, listing, listings, values
 
 
 def placed(city, points):
@@ -60,3 +62,27 @@ def test_a_zone_that_runs_empty_is_refilled(spark, monkeypatch):
     monkeypatch.setattr(zones, "_starting_centres", lambda *_: hopeless)
     rows = listings(spark, placed("Alby", [(0.0, 0.0), (0.0, 0.1), (0.0, 5.0)]))
     assert_settled(zones.location_zones(rows, zones=2).toPandas(), 2)
+
+
+def test_price_spreads_match_brute_force_and_zones_reveal_what_districts_hide(spark, cloud):
+    rows = [
+        row | {"price_eur": 100 + 400 * (row["longitude"] - 9.8), "district": "AB"[number % 2]}
+        for number, row in enumerate(placed("Alby", cloud))
+    ]
+    rows += [
+        rows[0],
+        listing(None, price=5.0, district="A"),
+        listing(900, price=7.0, district=None, latitude=60.0, longitude=10.0),
+        listing(901, price=5000.0, district="C"),
+        listing(902, price=9.0, district="C", room_type=None),
+    ]
+    zoned = zones.location_zones(listings(spark, rows))
+    zone_of = dict(values(zoned, "listing_id", "zone"))
+    homes = pd.DataFrame(rows[:-2]).assign(zone=lambda table: table.listing_id.map(zone_of))
+
+    found = {row.division: row for row in price_spread(fact(spark, rows), zoned).collect()}
+    for division in ("district", "zone"):
+        medians = homes.groupby(division).price_eur.median()
+        expected = (len(medians), medians.min(), medians.max(), medians.max() - medians.min())
+        assert found[division][2:] == pytest.approx(expected)
+    assert found["zone"].spread_eur > 10 * found["district"].spread_eur
