@@ -1,28 +1,33 @@
 """Connected components by repeated contraction.
 
-Every node joins its neighbour of lowest random priority, which shrinks even a long chain by a
-constant factor per step (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via
-Local Contractions", 2018). A hub's edges are aggregated before each shuffle.
+In each step every node joins its neighbour of lowest priority, until no edge is left (Łącki,
+Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). Priorities
+alternate between the ids, which collapse a star around its smallest node at once, and random
+numbers, which shrink even a sorted chain by a constant factor. A hub's edges are aggregated before
+each shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import materialize, materialize_result, release
+
+
+def _priority(end: str, step: int) -> Column:
+    rank = F.xxhash64(end, F.lit(step)) if step % 2 else F.lit(0)
+    return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
 
-# A graph that has shrunk to this many edges is finished in one task.
-FINISH_EDGES = 100_000
+def _simple(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "components")
 
 
 def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """The `component` that each `node` joins in this step, and the edges left between those."""
-    priorities = (F.expr(f"struct(xxhash64({end}, {step}), {end} as id)") for end in "ab")
-    lowest = F.least(*priorities)
+    lowest = F.least(_priority("a", step), _priority("b", step))
     joined = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
         .groupBy("node")
@@ -35,46 +40,25 @@ def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     return joined, _simple(edges)
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "components")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent, node_type = {}, None
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        columns = [pa.array(values, node_type) for values in (list(parent), [*map(root, parent)])]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "component"])
-
-
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """Label each `node` that an edge (`a`, `b`) joins to another with its `component`.
-
-    The label is the id of some node of the component.
-    """
+def _labels(edges: DataFrame) -> DataFrame:
     edges, steps = _simple(edges), []
-    while edges.count() > finish_edges:
-        joined, edges = _contract(edges, len(steps))
+    while not edges.isEmpty():
+        joined, left = _contract(edges, len(steps))
+        release(edges)
+        edges = left
         steps.append(joined)
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
-    labels = materialize(labels, "components")
+    labels = steps.pop() if steps else edges.toDF("node", "component")
     for joined in reversed(steps):
         later = labels.toDF("component", "merged_into")
         label = F.coalesce("merged_into", "component").alias("component")
-        labels = materialize(
-            joined.join(later, "component", "left").select("node", label), "components"
-        )
+        labels = joined.join(later, "component", "left").select("node", label)
     return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` that an edge (`a`, `b`) joins to another with its `component`.
+
+    The label is the id of some node of the component.
+    """
+    return materialize_result(edges.sparkSession, lambda: _labels(edges), "components")

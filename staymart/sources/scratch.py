@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from staymart.sources.folders import TemporaryFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -27,15 +29,27 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark), f"staymart-{purpose}")
+    if releases := _releases.get():
+        releases.callback(folder.remove)
+    return folder
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    location = f"{folder.location}/rows"
+    rows.write.parquet(location)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+    _folders[stored] = folder
+    return stored
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under `spark.checkpoint.dir`.
 
     It lasts until the enclosing `releasing_scratch` block ends, or else as long as the application.
     """
-    folder = TemporaryFolder(spark, _shared_root(spark), f"staymart-{purpose}")
-    if releases := _releases.get():
-        releases.callback(folder.remove)
-    return folder.location
+    return _new_folder(spark, purpose).location
 
 
 @contextmanager
@@ -53,7 +67,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     a join with a large table: with its true size known, Spark broadcasts it if it is small, and
     otherwise can split the large side's hot keys, which it cannot do next to a live aggregate.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, _new_folder(rows.sparkSession, purpose))
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Like `materialize`, and free all working space that `compute` took on its way."""
+    folder = _new_folder(spark, purpose)
+    with releasing_scratch():
+        return _store(compute(), folder)
+
+
+def release(*materialized: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing reads any more."""
+    for rows in materialized:
+        _folders.pop(rows).remove()

@@ -69,14 +69,13 @@ def test_numbering_no_rows(spark):
     assert number_rows(spark.range(0), ["id"], "n").collect() == []
 
 
-@pytest.mark.parametrize("finish_edges", [0, 40, 1000])
-def test_components_of_a_chain_a_hub_and_a_ring(spark, finish_edges):
+def test_components_of_a_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(4).sample(range(-(2**61), 2**61), 150)
     chain, hub, ring, alone = nodes[:80], nodes[80:140], nodes[140:149], nodes[149]
     edges = [*zip(chain, chain[1:]), *((node, hub[0]) for node in hub), (alone, alone)]
     edges += [*zip(ring, ring[1:] + ring[:1])] * 2
 
-    found = connected_components(frame(spark, edges, "a long, b long"), finish_edges)
+    found = connected_components(frame(spark, edges, "a long, b long"))
     labels = values(found, "node", "component")
     members = defaultdict(set)
     for node, component in labels:
