@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,11 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once per row even where a lambda refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def key_columns() -> dict[str, Column]:
     """The expressions for `KEY`. They are never null, and sort a null id last."""
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.literals import array_of
-from staymart.llm.corpus import whole_text
+from staymart.llm.corpus import bound, whole_text
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 _TERM_VALUES = 2**62
@@ -89,9 +89,7 @@ def fingerprint(
         by_text = F.concat(F.hex(F.xxhash64(text)), F.lit("-" * (subsets - 1)))
         return F.when(F.size(terms) > 0, by_subset).otherwise(by_text)
 
-    # Passing the terms through a lambda computes them once instead of once per subset.
-    listed = F.sort_array(F.filter(_terms(text), is_listed))
-    return F.transform(F.array(listed), signatures)[0]
+    return bound(F.sort_array(F.filter(_terms(text), is_listed)), signatures)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staymart.functions.literals import array_of
-from staymart.llm.corpus import KEY, keyed, spare_name, stored, whole_text
+from staymart.llm.corpus import KEY, bound, keyed, spare_name, stored, whole_text
 from staymart.operators.frames import join_null_safe
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
@@ -149,11 +149,11 @@ def _targets(packed: DataFrame, settings: MixSettings) -> DataFrame:
     driest_first = Window.orderBy(F.asc_nulls_last(F.try_divide(capacity, weight)), "source")
     budget = F.sum("source_size").over(everything) * float(settings.budget)
     weight_left = F.sum(weight).over(everything) - _sum_before(weight, driest_first)
-    bound = F.try_divide(budget - _sum_before(capacity, driest_first), weight_left)
-    level = F.coalesce(F.max("bound").over(everything), F.lit(0.0))
+    at_least = F.try_divide(budget - _sum_before(capacity, driest_first), weight_left)
+    level = F.coalesce(F.max("at_least").over(everything), F.lit(0.0))
     return (
         sources.withColumn("weight", settings.weight())
-        .withColumn("bound", F.when(weight > 0, bound))
+        .withColumn("at_least", F.when(weight > 0, at_least))
         .select("source", "source_size", F.least(capacity, weight * level).alias("target"))
     )
 
@@ -264,7 +264,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     def excerpts(tokens: Column) -> Column:
         return F.array_join(F.transform(parts, lambda part: _excerpt(tokens, part)), "")
 
-    cut = F.transform(F.array(_spaced_tokens()), excerpts)[0]
+    cut = bound(_spaced_tokens(), excerpts)
     text = F.when(F.col(parts).isNull(), F.col("text")).otherwise(cut)
     return rows.join(takings, key).withColumn("text", text).drop(key, parts)
 
@@ -281,7 +281,7 @@ def mixed_blocks(docs: DataFrame, mix: Mix, separator: str = "\n") -> DataFrame:
     def with_texts(tokens: Column) -> Column:
         return F.transform("pieces", lambda part: part.withField("text", _excerpt(tokens, part)))
 
-    filled = F.transform(F.array(_spaced_tokens()), with_texts)[0]
+    filled = bound(_spaced_tokens(), with_texts)
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
     return (
         texts.join(wanted, KEY)

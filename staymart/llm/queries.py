@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymart.llm import bpe, mixing, top_k
+from staymart.llm import bpe, mixing, spans, top_k, toxicity
+from staymart.llm.corpus import text_bytes
+from staymart.llm.jaccard_join import similarity_join
+from staymart.llm.licenses import scan_licenses
+from staymart.llm.repeated_units import remove_repeated_units
+from staymart.llm.suffix_dedup import remove_repeated_strings
 from staymart.llm.token_counts import COUNTS, count_tokens
 from staymart.llm.vocabularies import read_word_pieces, tokenizer_file
 from staymart.sources.inputs import input_path
@@ -39,13 +44,65 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def is_held_out() -> Column:
+    """True for the third of the documents whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, greedy word pieces and words that the vocabulary cannot spell."""
     pieces = read_word_pieces(tokenizer_file(WORD_PIECE_FILE))
     return count_tokens(read_table(spark, data_dir, "documents"), pieces).select("doc_id", *COUNTS)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes go, and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"), 400).select(
+        "doc_id",
+        F.length(text_bytes()).cast("bigint").alias("n_bytes"),
+        spans.total_length("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it is directly similar to."""
+    joined = similarity_join(read_table(spark, data_dir, "documents"))
+    return joined.select("doc_id", "class_id", "class_size", "n_links")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's target."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.tokens_taken(mixing.plan_mix(docs, TRAINING_MIX))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, with the place and wording of each notice."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "notices")
+
+
+def repeated_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages seen before it, and where in the original those were."""
+    return remove_repeated_units(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "text",
+        spans.total_length("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        "removed",
+    )
