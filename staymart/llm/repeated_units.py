@@ -82,15 +82,15 @@ def _distinct_in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _units(batches: Iterator[pa.RecordBatch], settings: UnitSettings) -> Iterator[pa.RecordBatch]:
-    splitter, digest_of, check_of = WordSplitter(), RangeHasher(), RangeHasher(_SECOND_BASE)
+    splitter, hashers = WordSplitter(), (RangeHasher(), RangeHasher(_SECOND_BASE))
     for batch in batches:
         batch, found = _distinct_in_order(batch), []
         for part in portions(batch["text"]):
             words = splitter.split(batch["text"][part])
             borders = _unit_borders(words, settings)
-            texts, in_units = words.text_of(borders[:-1]), (words.hashes, borders[:-1], borders[1:])
+            texts = words.text_of(borders[:-1])
             ranges = _unit_ranges(words, borders, texts)
-            digests = digest_of(*in_units), check_of(*in_units)
+            digests = [hasher.over(words.hashes)(borders[:-1], borders[1:]) for hasher in hashers]
             found.append([texts + part.start, *ranges, np.diff(borders), *digests])
         rows, start, stop, sizes, digest, check = map(np.concatenate, zip(*found))
 

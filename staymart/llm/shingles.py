@@ -25,7 +25,7 @@ class Shingler:
     """
 
     def __init__(self, size: int):
-        self._size, self._hash = size, RangeHasher()
+        self._size, self._hasher = size, RangeHasher()
         self._splitter = WordSplitter(keep_punctuation=True)
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
@@ -38,7 +38,7 @@ class Shingler:
         offsets = offsets_of(counts)
         starts = np.arange(offsets[-1]) + np.repeat((words.first_words - offsets)[:-1], counts)
         stops = np.minimum(starts + self._size, np.repeat(words.first_words[1:], counts))
-        shingles = self._hash(words.hashes, starts, stops)
+        shingles = self._hasher.over(words.hashes)(starts, stops)
         return [_distinct(found) for found in np.split(shingles, offsets[1:-1])]
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +26,19 @@ from pyspark.sql import functions as F
 from staymart.llm.batches import per_text, portions
 from staymart.llm.corpus import stored, text_bytes, whole_text
 from staymart.llm.label_model import LabelModel, fit_label_model, fit_logistic, sigmoid
-from staymart.llm.toxicity_voters import PRIOR_LOG_ODDS, VOTERS, Panel, terms_of
+from staymart.llm.toxicity_voters import PRIOR_LOG_ODDS, STEM_MARK, VOTERS, Panel, terms_of
 from staymart.llm.words import WordSplitter
 from staymart.sources.scratch import releasing_scratch
 
 _PORTION_BYTES = 1 << 19
 _BITS = 1 << np.arange(len(VOTERS))
 _PRIOR_WEIGHTS = np.array(list(VOTERS.values()))
-# A term is a candidate if it is in this many toxic examples, and this many times likelier there.
-_MIN_EXAMPLES, _MIN_RATIO = 3, 20
+# A term is a candidate if it is in this many toxic examples, and this many times commoner there.
+_MIN_EXAMPLES, _MIN_RATIO = 3, 7
 # The learned lexicon grows until it has this many hits in every toxic example that it can reach.
-_WANTED_HITS = 3
+_WANTED_HITS = 6
+# A stray hit seldom makes a clean text look toxic, so it costs less than a hit gains.
+_STRAY_COST, _MIN_GAIN = 0.5, 4
 
 
 @dataclass(frozen=True)
@@ -101,26 +104,31 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     splitter = WordSplitter()
     for batch in batches:
         for part in portions(batch["text"], 1 << 22):
-            words, counts = splitter.split(batch["text"][part]), (Counter(), Counter())
-            for text, label in enumerate(batch["toxic"][part].to_pylist()):
-                counts[label].update(terms_of(set(words.strings(text))))
-            for label, count in enumerate(counts):
-                texts = np.fromiter(count.values(), np.int64)
-                terms = pa.array(list(count), pa.string())
-                yield pa.record_batch({"term": terms, "texts": texts, "toxic": texts * label})
+            words, uses, support = splitter.split(batch["text"][part]), Counter(), Counter()
+            toxic_uses = Counter()
+            for text, is_toxic in enumerate(batch["toxic"][part].to_pylist()):
+                terms = terms_of(set(words.strings(text)))
+                uses.update(terms)
+                if is_toxic:
+                    toxic_uses.update(terms)
+                    support.update(set(terms))
+            counts = {"uses": uses, "toxic_uses": toxic_uses, "support": support}
+            columns = {n: np.fromiter(map(c.get, uses, repeat(0)), np.int64) for n, c in counts.items()}
+            yield pa.record_batch({"term": pa.array(list(uses), pa.string()), **columns})
 
 
 def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
     totals = Counter(dict(examples.groupBy("toxic").count().collect()))
-    toxic, clean = F.sum("toxic"), F.sum("texts") - F.sum("toxic")
+    toxic, clean = F.sum("toxic_uses"), F.sum("uses") - F.sum("toxic_uses")
     ratio = (toxic / (totals[1] + 1)) / ((clean + 0.5) / (totals[0] + 1))
     candidates = (
-        examples.mapInArrow(_count_terms, "term string, texts bigint, toxic bigint")
+        examples.mapInArrow(_count_terms, "term string, uses long, toxic_uses long, support long")
         .groupBy("term")
-        .agg(toxic.alias("support"), ratio.alias("ratio"))
+        .agg(F.sum("support").alias("support"), ratio.alias("ratio"))
         .where((F.col("support") >= _MIN_EXAMPLES) & (F.col("ratio") >= _MIN_RATIO))
     )
-    best = candidates.orderBy(F.desc("support"), F.desc("ratio"), "term").limit(limit)
+    narrowest_first = F.length(F.rtrim("term", F.lit(STEM_MARK))).desc(), "term"
+    best = candidates.orderBy(F.desc("support"), F.desc("ratio"), *narrowest_first).limit(limit)
     return [row.term for row in best.collect()]
 
 
@@ -129,27 +137,26 @@ def _flattened(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 
 
-def _covering_terms(examples: DataFrame, candidates: list[str]) -> list[str]:
+def _covering_terms(table: pa.Table, candidates: list[str]) -> list[str]:
     """Choose terms greedily by the hits that they add in toxic examples, less those in clean ones.
 
     Words that merely recur in near copies of a toxic text add nothing once that text is explained.
     """
-    table = examples.select("toxic", _evidence(candidates)).select("toxic", "evidence.*").toArrow()
     (text, term), (_, hits) = _flattened(table, "terms"), _flattened(table, "hits")
     toxic, size = table["toxic"].to_numpy(), len(candidates)
     missing = toxic * _WANTED_HITS
-    cost = np.bincount(term, (1 - toxic[text]) * hits, size).astype(float)
+    cost = _STRAY_COST * np.bincount(term, (1 - toxic[text]) * np.minimum(hits, _WANTED_HITS), size)
 
     chosen = []
     while size:
         gain = np.bincount(term, np.minimum(hits, missing[text]), size) - cost
-        if gain[best := gain.argmax()] <= _WANTED_HITS:
+        if gain[best := gain.argmax()] <= _MIN_GAIN:
             break
         chosen.append(candidates[best])
         missing[text[term == best]] -= np.minimum(hits, missing[text])[term == best]
         # Longer and shorter forms of the term would count the same words again.
-        stem = candidates[best].rstrip("*")
-        cost[[t.startswith(stem) or stem.startswith(t.rstrip("*")) for t in candidates]] = np.inf
+        stem = candidates[best].rstrip(STEM_MARK)
+        cost[[t.startswith(stem) or stem.startswith(t.rstrip(STEM_MARK)) for t in candidates]] = np.inf
     return chosen
 
 
@@ -195,7 +202,8 @@ def fit_toxicity(
         labels = stored(usable.groupBy("doc_id").agg(F.max(label).alias("toxic")), "toxicity")
         examples = _examples(docs, labels, settings.examples_per_class)
         vocabulary = _candidate_terms(examples, settings.vocabulary)
-        lexicon = _covering_terms(examples, vocabulary)
+        found = examples.select("toxic", _evidence(vocabulary)).select("toxic", "evidence.*")
+        lexicon = _covering_terms(found.toArrow(), vocabulary)
 
         lot = F.xxhash64("doc_id", whole_text()).alias("lot")
         evidence = docs.select("doc_id", lot, _evidence(vocabulary, lexicon))

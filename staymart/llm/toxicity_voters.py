@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staymart.llm.words import WordSplitter
+from staymart.llm.words import Words, WordSplitter
 
 # Common English abuse by kind, and words of courtesy.
 LEXICONS = {
@@ -38,7 +38,8 @@ VOTERS = {
     "several_learned_terms": 1.0,
     "repeated_abuse": 2.0,
     "persistent_abuse": 1.0,
-    "dense_abuse": 1.5,
+    "frequent_abuse": 1.0,
+    "abusive_tone": 1.5,
     "name_calling": 3.0,
     "threat": 3.0,
     "dismissal": 2.0,
@@ -51,14 +52,13 @@ VOTERS = {
 PRIOR_LOG_ODDS = -2.0
 
 STEM_MARK = "*"
-_STEM_LENGTHS = (3, 4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 _FILTER_BITS = 18
 
 
-def terms_of(words: set[str]) -> set[str]:
-    """The words themselves and their stems, which stand for all words that begin with them."""
-    stems = {word[:n] for n in _STEM_LENGTHS for word in words if len(word) >= n}
-    return words.union(stem + STEM_MARK for stem in stems)
+def terms_of(words: set[str]) -> list[str]:
+    """Each word and its stems, which stand for all words that begin with them."""
+    return [*words, *(w[:n] + STEM_MARK for n in _STEM_LENGTHS for w in words if len(w) >= n)]
 
 
 class _Lookup:
@@ -98,16 +98,26 @@ class Panel:
     def __init__(self, vocabulary: Sequence[str], learned: Sequence[str] = ()):
         self._splitter = WordSplitter()
         self._is_learned = np.isin(vocabulary, learned)
-        self._words, self._stems = (
-            self._lookup({t: n for n, t in enumerate(vocabulary) if t.endswith(STEM_MARK) == stems})
-            for stems in (False, True)
-        )
+        numbers = {term: number for number, term in enumerate(vocabulary)}
+        stems = {t[:-1]: numbers.pop(t) for t in vocabulary if t.endswith(STEM_MARK)}
+        on_the_way = {stem[:n]: -1 for stem in stems for n in _STEM_LENGTHS}
+        self._words, self._stems = self._lookup(numbers), self._lookup(on_the_way | stems)
         kinds = enumerate(LEXICONS.values())
         self._listed = self._lookup({word: n for n, words in kinds for word in words.split()})
 
     def _lookup(self, values: dict[str, int]) -> _Lookup:
         return _Lookup(self._splitter.hashes_of(list(values)), list(values.values()))
 
+    def _find_stems(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Words and the stems that they begin with. A word is followed while it can lead to one."""
+        places = np.arange(len(words.starts))
+        for length in _STEM_LENGTHS:
+            places = places[words.stops[places] - words.starts[places] >= length]
+            starts = words.starts[places]
+            known, stems = self._stems.find(words.range_hash(starts, starts + length))
+            places = places[known]
+            yield places[stems >= 0], stems[stems >= 0]
+
     @staticmethod
     def _pattern_votes(texts: pa.Array) -> dict[str, np.ndarray]:
         def matches(pattern: str) -> np.ndarray:
@@ -124,8 +134,7 @@ class Panel:
         def per_text(places: np.ndarray) -> np.ndarray:
             return np.bincount(words.text_of(np.unique(places)), minlength=len(texts))
 
-        prefixes = self._splitter.prefix_hashes(words, _STEM_LENGTHS)
-        found = [self._words.find(words.hashes), *map(self._stems.find, prefixes)]
+        found = [self._words.find(words.hashes), *self._find_stems(words)]
         place, term = np.divmod(np.unique(np.concatenate([p * size + t for p, t in found])), size)
         pairs, hits = np.unique(words.text_of(place) * size + term, return_counts=True)
 
@@ -142,7 +151,8 @@ class Panel:
             "several_learned_terms": per_text(learned) >= 2,
             "repeated_abuse": abuse >= 2,
             "persistent_abuse": abuse >= 4,
-            "dense_abuse": abuse * 200 > length,
+            "frequent_abuse": abuse * 200 > length,
+            "abusive_tone": (abuse >= 2) & (abuse * 100 > length),
             "shouting": per_text(np.flatnonzero(ends_in_capital)) * 2 > length + 4,
             "no_abuse": (abuse == 0) & ~np.any(list(patterns.values()), axis=0),
             "passing_mention": (abuse > 0) & (abuse * 500 < length),

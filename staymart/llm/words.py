@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +12,8 @@ import pyarrow as pa
 
 from staymart.llm.batches import offsets_of
 
+RangeHash = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -29,13 +31,16 @@ class RangeHasher:
         self._factors = np.array([[base], [pow(base, -1, 2**64)]], np.uint64)
         self._powers = self._factors
 
-    def __call__(self, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    def over(self, values: np.ndarray) -> RangeHash:
+        """The function from starts and stops to the hashes of those ranges of `values`."""
         if self._powers.shape[1] <= len(values):
             self._powers = self._factors.repeat(len(values) * 9 // 8 + 1, axis=1).cumprod(axis=1)
         powers, inverse_powers = self._powers
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * powers[: len(values)], out=sums[1:])
-        return scrambled((sums.take(stops) - sums.take(starts)) * inverse_powers.take(starts))
+        return lambda starts, stops: scrambled(
+            (sums.take(stops) - sums.take(starts)) * inverse_powers.take(starts)
+        )
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,7 @@ class Words:
     starts: np.ndarray
     stops: np.ndarray
     hashes: np.ndarray
+    range_hash: RangeHash
     # Where each text starts, in characters and in words, and where the last one stops.
     text_starts: np.ndarray
     first_words: np.ndarray
@@ -76,7 +82,7 @@ class WordSplitter:
         capitals = np.flatnonzero(np.strings.isupper(characters))
         self._folding[capitals] = [ord(chr(capital).lower()[0]) for capital in capitals.tolist()]
         self._folding[separates] = 0
-        self._hash = RangeHasher()
+        self._hasher = RangeHasher()
 
     def split(self, texts: pa.Array) -> Words:
         """The words of texts that are given as UTF-8 bytes."""
@@ -86,13 +92,9 @@ class WordSplitter:
         edges = np.flatnonzero(np.diff(folded != 0, prepend=False))
         starts, stops = edges[::2].copy(), edges[1::2].copy()
         text_starts = offsets_of([len(string) + 1 for string in strings])
-        hashes, first_words = self._hash(folded, starts, stops), np.searchsorted(starts, text_starts)
-        return Words(characters, folded, starts, stops, hashes, text_starts, first_words)
-
-    def prefix_hashes(self, words: Words, lengths: Sequence[int]) -> np.ndarray:
-        """For each length, the hashes that the words have when cut to it."""
-        stops = np.minimum(words.starts + np.array(lengths)[:, None], words.stops)
-        return self._hash(words.folded, words.starts, stops)
+        range_hash, first_words = self._hasher.over(folded), np.searchsorted(starts, text_starts)
+        hashed = range_hash(starts, stops), range_hash
+        return Words(characters, folded, starts, stops, *hashed, text_starts, first_words)
 
     def hashes_of(self, words: list[str]) -> np.ndarray:
         """The hash of each of these single words."""
