@@ -2,8 +2,8 @@
 
 A quoted field may hold line feeds, so a line feed ends a record only after an even number of
 quotes. Tasks count the quotes of equal stretches, and a running sum tells each stretch which of
-its line feeds is the first such one. This needs quotes to occur only around and within fields
-that are quoted, as RFC 4180 has it.
+its line feeds is the first such one. A stray quote misplaces only the cuts after it, so the task
+that reads its piece refuses the file.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.sources.csv_records import line_feeds
 from staymart.sources.file_tasks import open_folder, opened, spread
 from staymart.sources.scratch import materialize
 
@@ -31,8 +32,8 @@ _STRETCH = pa.schema(
 
 def _landmarks(data: bytes, offset: int) -> dict[str, int]:
     """A stretch's quotes, and where a line first starts after an even and an odd number of them."""
-    quotes, feeds = (np.flatnonzero(np.frombuffer(data, np.uint8) == byte) for byte in b'"\n')
-    parities, firsts = np.unique(np.searchsorted(quotes, feeds) % 2, return_index=True)
+    quotes, feeds, is_odd = line_feeds(data)
+    parities, firsts = np.unique(is_odd.astype(int), return_index=True)
     names = [("after_even", "after_odd")[parity] for parity in parities]
     return {"quotes": len(quotes), **dict(zip(names, offset + feeds[firsts] + 1))}
 

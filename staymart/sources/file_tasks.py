@@ -72,6 +72,17 @@ def open_folder(location: str) -> arrow_fs.FileSystem:
     return arrow_fs.SubTreeFileSystem(base, filesystem)
 
 
+def with_lengths(files: DataFrame, root: str) -> DataFrame:
+    """Add the `length` of each `file_path` under `root`, as tasks find it; null if it is absent."""
+    root = folders.qualified(files.sparkSession, root)
+
+    def lengths(paths: pa.Array) -> pa.Array:
+        found = open_folder(root).get_file_info(paths.to_pylist())
+        return pa.array([file.size for file in found], pa.int64())
+
+    return files.withColumn("length", F.arrow_udf(lengths, "bigint")("file_path"))
+
+
 @contextmanager
 def opened(
     folder: arrow_fs.FileSystem, path: str, piece: list[int] | None = None

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
 from staymart.plans import load
-from staymart.sources import csv_files, feeds
+from staymart.sources import csv_files, csv_records, feeds
 from staymart.sources.landing import land_files
 from tests.rows import cities, day, frame, values
 
@@ -27,7 +27,7 @@ def test_fields_survive_a_round_trip_wherever_a_file_is_cut(
     spark, landing, monkeypatch, piece_bytes
 ):
     monkeypatch.setattr(csv_files, "_PIECE_BYTES", piece_bytes)
-    monkeypatch.setattr(csv_files, "_BLOCK_BYTES", 16_000)
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", 1000)
     titles = ['"', "a,b", "two\nlines", "back\\", " padded ", "🌿", "#1", "x" * 6000] * 5
     titles += ['like a record,1\n"",2\n' * lines for lines in range(1, 60)]
     text = io.StringIO()
@@ -58,6 +58,27 @@ def test_a_broken_file_fails_the_load_by_name(spark, landing):
         feeds.scan_snapshots(landing, cities(spark)).collect()
 
 
+@pytest.mark.parametrize("piece_bytes", [200, 10**9])
+@pytest.mark.parametrize("title", ['27" TV', '"never closed'])
+def test_a_stray_quote_fails_the_load_at_any_size(spark, landing, monkeypatch, piece_bytes, title):
+    monkeypatch.setattr(csv_files, "_PIECE_BYTES", piece_bytes)
+    # One record is malformed on purpose.
+    records = [f'{n},"two\nlines"' if n != 40 else f"{n},{title}" for n in range(100)]
+    (landing / "vis/alby-2026-12-01-listings.csv").write_text("\n".join(["id,name", *records]))
+    with pytest.raises(PythonException, match="Cannot read vis/alby-2026-12-01-listings.csv"):
+        feeds.scan_snapshots(landing, cities(spark)).collect()
+
+
+def test_a_large_archive_is_shared_among_tasks(spark, landing, monkeypatch):
+    monkeypatch.setattr(csv_files, "_PIECE_BYTES", 200)
+    (landing / "old.csv").write_text("id,name\n" + "".join(f"{n},Loft\n" for n in range(500)))
+    manifest = frame(spark, [("old.csv", "Alby", day("2014-01-01"))], "archive_manifest")
+    rows = feeds.scan_manifest(landing, manifest).selectExpr("*", "spark_partition_id() as task")
+    ids, tasks = zip(*values(rows, "listing_id", "task"))
+    assert ids == tuple(range(500))
+    assert len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_loads_fail_without_files(spark, landing, warehouse):
     (landing / "vis/unknown-2026-12-01-listings.csv").write_text("id\n1\n")
     lost = frame(spark, [("hist/lost.csv", "Alby", day("2014-01-01"))], "archive_manifest")
