@@ -1,30 +1,23 @@
 """Compact zones of equal number in every city, by k-means.
 
 Official districts differ so much in size that their price ranges cannot be compared between
-cities. All cities are clustered at once: a task works out starting centres for each, and Lloyd's
-steps then run in Spark over every listing until each city has settled.
+cities. All cities are clustered at once. Each of Lloyd's steps is one pass over the listings, which
+both judges the previous split and proposes the next, until every city has settled.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.keys import LISTING
-from staymart.operators.frames import union_all
 from staymart.operators.observations import identified, latest_rows
-from staymart.sources.scratch import materialize
-
-# A city's state: the factor on its longitudes, its number of zones, and their centres.
-CENTRES_SCHEMA = """
-    city string, scale double, wanted int,
-    centres array<struct<latitude: double, longitude: double>>
-"""
+from staymart.sources.scratch import materialize, release
 
 _POINT = ["latitude", "longitude"]
 _MAX_STEPS = 300
+# A city's listings meet its centres in this many groups, so a large city spans as many tasks.
+_SALTS = 128
 
 
 def _mean(degrees: str) -> Column:
@@ -33,105 +26,69 @@ def _mean(degrees: str) -> Column:
     return F.when(F.max(F.abs(degrees)) < 1e5, exact).otherwise(F.avg(degrees))
 
 
-def _local_centres(points: np.ndarray, weights: np.ndarray, zones: int, scale: float) -> np.ndarray:
-    """Weighted k-means on distinct points, from a k-means++ start."""
+def _starting_centres(positions: DataFrame, zones: int) -> DataFrame:
+    """Each city's `scale` for longitudes, and as `centres` a random draw of its distinct points."""
+    lottery = Window.partitionBy("city").orderBy(F.xxhash64(*_POINT), *_POINT)
+    points = positions.select("city", *_POINT).distinct()
+    drawn = points.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= zones)
+    centres = F.sort_array(F.collect_list(F.struct(*_POINT))).alias("centres")
+    scales = positions.groupBy("city").agg(F.cos(F.radians(_mean("latitude"))).alias("scale"))
+    return scales.join(drawn.groupBy("city").agg(centres), "city")
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        north, east = (points[:, None, axis] - centres[:, axis] for axis in (0, 1))
-        return north**2 + (east * scale) ** 2
 
-    random = np.random.default_rng(0)
-    centres = points[[weights.argmax()]]
-    while len(centres) < zones and (odds := weights * distances(centres).min(axis=1)).any():
-        chosen = np.searchsorted(odds.cumsum(), random.random() * odds.sum())
-        centres = np.vstack([centres, points[min(chosen, len(points) - 1)]])
+def _gaps(centres: str, zones: int) -> Column:
+    """The distances to an array of centres, unrolled so that Spark compiles them."""
+    north, east = (
+        [f"({axis} - get({centres}, {zone}).{axis})" for zone in range(zones)] for axis in _POINT
+    )
+    gaps = (f"hypot({up}, {across} * scale)" for up, across in zip(north, east))
+    return F.expr(f"array({', '.join(gaps)})")
+
+
+def _nearest(gaps: str) -> Column:
+    return F.expr(f"int(array_position({gaps}, array_min({gaps})))")
 
-    zone = None
-    for _ in range(_MAX_STEPS):
-        before, zone = zone, distances(centres).argmin(axis=1)
-        if np.array_equal(before, zone):
-            break
-        sizes = np.bincount(zone, weights, len(centres))
-        for axis in (0, 1):
-            sums = np.bincount(zone, weights * points[:, axis], len(centres))
-            np.divide(sums, sizes, out=centres[:, axis], where=sizes > 0)
-    return centres
 
+def _assigned(positions: DataFrame, cities: DataFrame, zones: int) -> DataFrame:
+    """Each position beside its city's state, with the `zone` of its nearest centre."""
+    salted = positions.withColumn("salt", F.pmod(F.hash("listing_id"), F.lit(_SALTS)))
+    copies = cities.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    joined = salted.join(copies.hint("shuffle_hash"), ["city", "salt"])
+    return joined.withColumn("gaps", _gaps("centres", zones)).withColumn("zone", _nearest("gaps"))
 
-def _starting_centres(positions: DataFrame, zones: int, start_points: int) -> DataFrame:
-    """Each city's first state.
 
-    A city with more than `start_points` distinct points starts from about that many, picked by
-    hash. That affects only the start: every listing takes part in the steps that follow.
+def _step(positions: DataFrame, cities: DataFrame, zones: int, tolerance: float) -> DataFrame:
+    """Settle the cities whose zones fit their `means`, and move the others' centres there.
+
+    A city that has lost a zone gets a new one at its remotest point. Its `means` are then not
+    those of its zones, as at the start, and it cannot settle before they are (`is_exact`).
     """
-    distinct = positions.groupBy("city", *_POINT).count()
-    cities = positions.groupBy("city").agg(
-        F.cos(F.radians(_mean("latitude"))).alias("scale"),
-        F.approx_count_distinct(F.xxhash64(*_POINT), 0.1).alias("points"),
+    moving = cities.where("not is_settled")
+    measured = _assigned(positions, moving, zones).withColumn("gaps", _gaps("means", zones))
+    next_zones = measured.groupBy("city", _nearest("gaps").alias("next_zone")).agg(
+        F.struct(*(_mean(axis).alias(axis) for axis in _POINT)).alias("mean"),
+        F.count("*").alias("listings"),
+        F.expr("count_if(array_min(gaps) < try_element_at(gaps, zone)) as astray"),
+        F.expr("max(struct(array_min(gaps), struct(latitude, longitude) as point)) as remotest"),
+    )
+    verdicts = next_zones.groupBy("city").agg(
+        F.expr("sort_array(collect_list(struct(next_zone, mean))).mean as next_means"),
+        (F.sum("astray") <= tolerance * F.sum("listings")).alias("fits"),
+        F.max("remotest")["point"].alias("remotest"),
+    )
+    settles, is_whole = "is_exact and fits", "size(next_means) = wanted"
+    refilled = f"if({is_whole}, next_means, array_append(next_means, remotest))"
+    moved = moving.join(verdicts, "city").selectExpr(
+        *("city", "scale", "wanted"),
+        f"if({settles}, centres, means) as centres",
+        f"if({settles}, means, {refilled}) as means",
+        f"{is_whole} as is_exact",
+        f"{settles} as is_settled",
     )
-    is_picked = F.pmod(F.xxhash64(*_POINT), F.col("points")) < max(start_points, 10 * zones)
-
-    def start(city: pd.DataFrame) -> pd.DataFrame:
-        city = city.sort_values(_POINT)
-        scale = city.scale.iloc[0]
-        centres = _local_centres(city[_POINT].to_numpy(), city["count"].to_numpy(), zones, scale)
-        found = [dict(zip(_POINT, centre)) for centre in sorted(centres.tolist())]
-        return pd.DataFrame(
-            {"city": city.city.iloc[0], "scale": scale, "wanted": len(found), "centres": [found]}
-        )
-
-    picked = distinct.join(materialize(cities, "zones"), "city").where(is_picked)
-    return picked.groupBy("city").applyInPandas(start, CENTRES_SCHEMA)
-
-
-class _Lloyd:
-    """The parts of one k-means step, each over the positions of the cities that it is given."""
-
-    def __init__(self, positions: DataFrame, zones: int):
-        self._positions, self._zones = positions, zones
-
-    def _gaps(self, centres: str) -> Column:
-        """The distances to an array of centres, unrolled so that Spark compiles them."""
-        north, east = (
-            [f"({axis} - get({centres}, {zone}).{axis})" for zone in range(self._zones)]
-            for axis in _POINT
-        )
-        gaps = (f"hypot({up}, {across} * scale)" for up, across in zip(north, east))
-        return F.expr(f"array({', '.join(gaps)})")
-
-    def assign(self, cities: DataFrame) -> DataFrame:
-        """Each position with the `zone` of its nearest centre and the `gap` to it."""
-        measured = self._positions.join(cities, "city").withColumn("gaps", self._gaps("centres"))
-        nearest = measured.withColumn("gap", F.array_min("gaps"))
-        return nearest.withColumn("zone", F.expr("int(array_position(gaps, gap))"))
-
-    def with_means(self, cities: DataFrame) -> DataFrame:
-        """Add the `means` of each city's non-empty zones, in order."""
-        mean = F.struct(*(_mean(axis).alias(axis) for axis in _POINT)).alias("mean")
-        zones = self.assign(cities).groupBy("city", "zone").agg(mean)
-        in_order = F.sort_array(F.collect_list(F.struct("zone", "mean")))["mean"]
-        return cities.join(zones.groupBy("city").agg(in_order.alias("means")), "city")
-
-    def unsettled(self, cities: DataFrame, tolerance: float) -> DataFrame:
-        """The cities with an empty zone or too many listings nearer to another zone's mean."""
-        remeasured = self.assign(cities).withColumn("gaps", self._gaps("means"))
-        astray = F.expr("count_if(array_min(gaps) < try_element_at(gaps, zone)) / count(*)")
-        is_open = F.expr("any(size(means) < wanted)") | (astray > tolerance)
-        verdicts = remeasured.groupBy("city").agg(is_open.alias("is_open"))
-        return verdicts.where("is_open").select("city")
-
-    def move_to_means(self, cities: DataFrame) -> DataFrame:
-        """Make the means the centres; a city that lost a zone gets one at its remotest point."""
-        moved = cities.drop("centres").withColumnRenamed("means", "centres")
-        remotest = F.max(F.struct("gap", F.struct(*_POINT).alias("point")))["point"].alias("extra")
-        extras = self.assign(moved.where("size(centres) < wanted")).groupBy("city").agg(remotest)
-        extended = F.expr("array_compact(array_append(centres, extra))")
-        return moved.join(extras, "city", "left").withColumn("centres", extended).drop("extra")
-
-
-def location_zones(
-    listings: DataFrame, zones: int = 12, tolerance: float = 0.01, start_points: int = 50_000
-) -> DataFrame:
+    return moved.unionByName(cities.where("is_settled")).hint("rebalance")
+
+
+def location_zones(listings: DataFrame, zones: int = 12, tolerance: float = 0.01) -> DataFrame:
     """Each located listing at its last known position, with its zone and that zone's mean.
 
     A city has settled once at most `tolerance` of its listings lie nearer to another zone's mean
@@ -141,19 +98,19 @@ def location_zones(
     latest = latest_rows(located, LISTING, "snapshot_date", "loaded_at")
     positions = materialize(latest.select("city", "listing_id", *_POINT), "zones")
 
-    lloyd = _Lloyd(positions, zones)
-    cities, settled = _starting_centres(positions, zones, start_points), []
+    start = _starting_centres(positions, zones).selectExpr(
+        "*", "size(centres) as wanted", "centres as means", "false is_exact", "false is_settled"
+    )
+    cities = materialize(start, "zones")
     for _ in range(_MAX_STEPS):
-        cities = materialize(lloyd.with_means(materialize(cities, "zones")), "zones")
-        unsettled = materialize(lloyd.unsettled(cities, tolerance), "zones")
-        if unsettled.isEmpty():
+        if cities.where("not is_settled").isEmpty():
             break
-        settled.append(cities.join(unsettled, "city", "left_anti"))
-        cities = lloyd.move_to_means(cities.join(unsettled, "city"))
+        before, cities = cities, materialize(_step(positions, cities, zones, tolerance), "zones")
+        release(before)
     else:
         raise RuntimeError(f"The zones did not settle within {_MAX_STEPS} steps")
 
     mean = F.element_at("means", F.col("zone"))
-    return lloyd.assign(union_all([cities, *settled])).select(
+    return _assigned(positions, cities, zones).select(
         *positions.columns, "zone", *(mean[name].alias(f"zone_{name}") for name in _POINT)
     )

@@ -51,14 +51,20 @@ def test_every_city_settles_the_same_way_however_its_rows_are_split(spark, cloud
         assert_settled(city, 12)
 
 
-def test_a_large_city_settles_from_a_rough_start(spark, cloud):
-    rows = listings(spark, [*placed("Alby", cloud), *placed("Birk", cloud[:5])])
-    for _, city in zones.location_zones(rows, zones=3, start_points=150).toPandas().groupby("city"):
+def test_a_large_city_spans_tasks_without_adaptive_execution(spark, cloud):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = listings(session, [*placed("Alby", cloud), *placed("Birk", cloud[:5])])
+    zoned = zones.location_zones(rows, zones=3).selectExpr("*", "spark_partition_id() as task")
+    cities = dict(list(zoned.toPandas().groupby("city")))
+    assert cities["Alby"].task.value_counts().max() < len(cloud) / 3
+    for city in cities.values():
         assert_settled(city, 3)
 
 
 def test_a_zone_that_runs_empty_is_refilled(spark, monkeypatch):
-    hopeless = frame(spark, [("Alby", 1.0, 2, [(0.0, 0.0), (80.0, 80.0)])], zones.CENTRES_SCHEMA)
+    state = "city string, scale double, centres array<struct<latitude: double, longitude: double>>"
+    hopeless = frame(spark, [("Alby", 1.0, [(0.0, 0.0), (80.0, 80.0)])], state)
     monkeypatch.setattr(zones, "_starting_centres", lambda *_: hopeless)
     rows = listings(spark, placed("Alby", [(0.0, 0.0), (0.0, 0.1), (0.0, 5.0)]))
     assert_settled(zones.location_zones(rows, zones=2).toPandas(), 2)
