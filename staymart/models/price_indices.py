@@ -1,7 +1,7 @@
 """Price indices that a changing mix of listings cannot move.
 
-Spark reduces the rows to sums per pair of dates or per cell. Those sums are all that least squares
-needs, so each city is left with a small system whose size does not depend on its listings.
+Spark reduces the rows to sums per pair of dates or room types. Those sums are all that least
+squares needs, so each city is left with a small system, however many listings and districts it has.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.functions.keys import DISTRICT_SNAPSHOT, SNAPSHOT
+from staymart.functions.keys import DISTRICT, DISTRICT_SNAPSHOT, SNAPSHOT
 from staymart.functions.prices import has_valid_price, is_comparable
+from staymart.operators.frames import join_null_safe, union_all
 from staymart.operators.medians import count_of, group_medians
 from staymart.operators.observations import listing_timeline, observations
 from staymart.sources.scratch import materialize
@@ -99,28 +100,47 @@ def repeat_price_index(fact: DataFrame) -> DataFrame:
     return pairs.groupBy("city").applyInPandas(_fit_repeat_index, schema)
 
 
-def _fit_hedonic_index(cells: pd.DataFrame) -> pd.DataFrame:
-    day, dates = pd.factorize(cells.snapshot_date, sort=True)
-    room, rooms = pd.factorize(cells.room_type, use_na_sentinel=False)
-    district, districts = pd.factorize(cells.district, use_na_sentinel=False)
-    design = np.hstack([np.eye(len(dates))[day], np.eye(len(rooms))[room]])
+def _hedonic_equations(cells: DataFrame) -> DataFrame:
+    """The entries of each city's normal equations, whose unknowns are date and room effects.
+
+    Subtracting each district's means absorbs the district effects, however many there are. Sums
+    come `weighted` by prices and `plain`, and the diagonal carries the right side, `moment`.
+    """
+    effects = "array(struct(snapshot_date day, null room), struct(null day, room_type room))"
+    rows = cells.withColumn("row", F.explode(F.expr(effects)))
+    direct = rows.withColumn("column", F.explode(F.expr(effects))).selectExpr(
+        "city", "row", "column", "prices as weighted", "1D as plain", "logs as moment", "prices"
+    )
+
+    sums = (F.sum("prices").alias("prices"), F.count("*").alias("cells"), F.sum("logs").alias("logs"))
+    margins = rows.groupBy(*DISTRICT, "row").agg(*sums)
+    others = margins.selectExpr(*DISTRICT, "row as column", "prices as of_prices", "cells of_cells")
+    totals = cells.groupBy(*DISTRICT).agg(*sums).toDF(*DISTRICT, "all_prices", "all_cells", "all_logs")
+    absorbed = join_null_safe(join_null_safe(margins, totals, DISTRICT), others, DISTRICT).selectExpr(
+        *("city", "row", "column"),
+        "-prices * (of_prices / all_prices) as weighted",
+        "-cells * (of_cells / all_cells) as plain",
+        "-prices * (all_logs / all_prices) as moment",
+    )
+    entries = union_all([direct, absorbed]).groupBy("city", "row", "column").sum()
+    return entries.select("city", "row.*", "column.*", *entries.columns[3:]).toDF(
+        *("city", "day", "room", "other_day", "other_room", "weighted", "plain", "moment", "prices")
+    )
 
-    def within_districts(weights: np.ndarray) -> np.ndarray:
-        """Subtracting district means absorbs the district effects, however many there are."""
-        sums = np.zeros((len(districts), design.shape[1]))
-        np.add.at(sums, district, design * weights[:, None])
-        return design - (sums / np.bincount(district, weights)[:, None])[district]
 
-    counts = cells.price_count.to_numpy()
-    centred, plain = within_districts(counts), within_districts(np.ones(len(cells)))
-    moments = centred.T @ cells.log_price_sum.to_numpy()
-    index = _solve_index(centred.T * counts @ centred, plain.T @ plain, moments, len(dates))
+def _fit_hedonic_index(entries: pd.DataFrame) -> pd.DataFrame:
+    days, dates = pd.factorize(pd.concat([entries.day, entries.other_day]), sort=True)
+    rooms = pd.concat([entries.room, entries.other_room])[days < 0]
+    days[days < 0] = len(dates) + pd.factorize(rooms, use_na_sentinel=False)[0]
+    sums = np.zeros((4, days.max() + 1, days.max() + 1))
+    sums[:, *days.reshape(2, -1)] = entries[["weighted", "plain", "moment", "prices"]].T
+    weighted, plain, moments, prices = sums
     return pd.DataFrame(
         {
-            "city": cells.city.iloc[0],
+            "city": entries.city.iloc[0],
             "snapshot_date": dates,
-            "price_count": np.bincount(day, counts).astype(np.int64),
-            "hedonic_index": index,
+            "price_count": prices.diagonal()[: len(dates)].astype(np.int64),
+            "hedonic_index": _solve_index(weighted, plain, moments.diagonal(), len(dates)),
         }
     )
 
@@ -133,7 +153,8 @@ def hedonic_price_index(fact: DataFrame) -> DataFrame:
     cells = (
         fact.where(has_valid_price() & (F.col("price_eur") > 0))
         .groupBy(*DISTRICT_SNAPSHOT, "room_type")
-        .agg(F.count("*").alias("price_count"), F.sum(F.ln("price_eur")).alias("log_price_sum"))
+        .agg(F.count("*").alias("prices"), F.sum(F.ln("price_eur")).alias("logs"))
     )
     schema = "city string, snapshot_date date, price_count bigint, hedonic_index double"
-    return cells.groupBy("city").applyInPandas(_fit_hedonic_index, schema)
+    equations = _hedonic_equations(materialize(cells, "cells"))
+    return equations.groupBy("city").applyInPandas(_fit_hedonic_index, schema)

@@ -23,7 +23,8 @@ def _mean_and_median(rows: DataFrame, by: Sequence[str], values: dict[str, Colum
     totals = {}
     for name, value in values.items():
         totals |= {f"sum_{name}": sum_of(value), f"count_{name}": count_of(value.isNotNull())}
-    centres = group_medians(rows, by, {f"median_{name}": values[name] for name in values}, totals)
+    medians = {f"median_{name}": value for name, value in values.items()}
+    centres = group_medians(rows, by, medians, totals, open_ended=True)
     means = {f"mean_{name}": F.try_divide(f"sum_{name}", f"count_{name}") for name in values}
     return centres.withColumns(means).drop(*totals)
 
