@@ -14,8 +14,14 @@ from staymart.functions.dates import month_label
 from staymart.functions.keys import DISTRICT, DISTRICT_SNAPSHOT, SNAPSHOT, district_key
 from staymart.functions.numbers import MONEY_DECIMALS, SHARE_DECIMALS, rounded, rounded_share
 from staymart.functions.prices import valid_price
-from staymart.operators.frames import combine
-from staymart.operators.medians import count_of, group_medians
+from staymart.operators.medians import (
+    FREQUENCY,
+    VALUE,
+    count_of,
+    group_medians,
+    middle_value,
+    ranked_histogram,
+)
 from staymart.operators.numbering import number_rows
 
 _SUPPLY_AND_PRICE = (
@@ -46,6 +52,42 @@ AVAILABILITY_BUCKETS = {
     "share_availability_300plus": (300, float("inf")),
 }
 
+# Shorter names that some metrics have in the district dimension.
+_SHORTENED = {
+    "listings_from_commercial_hosts_share": "commercial_listings_share",
+    "previous_median_price_eur": "prev_median_price_eur",
+    "previous_snapshot_date": "prev_snapshot_date",
+}
+# The dimension's columns with the metric in each. A prefix keeps them apart from the fact's.
+DIMENSION_METRICS = {
+    f"district_{_SHORTENED.get(metric, metric)}": metric
+    for metric in (
+        *_SUPPLY_AND_PRICE,
+        "median_availability_365",
+        "share_availability_zero",
+        "share_availability_300plus",
+        "avg_availability_active",
+        *_REVIEWS_AND_HOSTS,
+        "previous_median_price_eur",
+        "previous_snapshot_date",
+        "price_change_eur",
+        "price_change_share",
+    )
+}
+
+# Sums over a district snapshot's rows. They are gathered along with the counts per price.
+_TOTALS = {
+    "entire_home_count": "count_if(is_entire_home)",
+    "listings_with_price": "count_if(has_price)",
+    "price_outlier_count": "count_if(is_price_outlier)",
+    "commercial_rows": "count_if(is_commercial_host)",
+    "days_sum": "sum(double(availability_365))",
+    "days_count": "count(availability_365)",
+    "reviews_sum": "sum(double(reviews_ltm))",
+    "reviews_count": "count(reviews_ltm)",
+}
+_BY_PRICE, _BY_HOST, _BY_DAYS = (f"grouping = {number}" for number in range(3))
+
 
 def district_snapshots(fact: DataFrame) -> DataFrame:
     """The district snapshots that have rows, with their key and no metrics."""
@@ -64,72 +106,96 @@ def district_prices(fact: DataFrame) -> DataFrame:
     return prices.withColumn("median_price_eur", rounded("median_price_eur", MONEY_DECIMALS))
 
 
-def _share_of_rows(condition: Column | str) -> Column:
-    return rounded_share(F.count_if(condition), F.count("*"))
-
-
-def _supply_metrics() -> list[Column]:
-    return [
-        F.count_if("is_entire_home").alias("entire_home_count"),
-        _share_of_rows("is_entire_home").alias("entire_home_share"),
-        _share_of_rows("has_price").alias("price_coverage_share"),
-        rounded(F.avg(valid_price()), MONEY_DECIMALS).alias("avg_price_eur"),
-        F.count_if("is_price_outlier").alias("price_outlier_count"),
-        F.round(F.avg("availability_365"), 1).alias("avg_availability_365"),
-        F.round(F.avg("reviews_ltm"), 1).alias("avg_reviews_ltm"),
-        _share_of_rows("is_commercial_host").alias("listings_from_commercial_hosts_share"),
-    ]
+def _availability_metrics(days: Column, rows: Column, all_rows: Column) -> list[Column]:
+    """Aggregates of numbers of free `days`, each of which stands for some `rows`."""
 
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, rows).otherwise(0))
 
-def _availability_metrics() -> list[Column]:
-    days = F.col("availability_365")
+    active_mean = F.try_divide(F.sum(F.when(days > 0, days * rows)), rows_with(days > 0))
     return [
-        F.count_if(days > 0).alias("active_count"),
-        F.round(F.avg(F.when(days > 0, days)), 1).alias("avg_availability_active"),
+        rows_with(days > 0).alias("active_count"),
+        F.round(active_mean, 1).alias("avg_availability_active"),
         *(
-            _share_of_rows(days.between(low, high)).alias(name)
+            rounded_share(rows_with(days.between(low, high)), all_rows).alias(name)
             for name, (low, high) in AVAILABILITY_BUCKETS.items()
         ),
     ]
 
 
-def _host_counts(fact: DataFrame) -> DataFrame:
-    """Grouping by host first gives both distinct counts at once and splits a hot district."""
-    hosts = fact.groupBy(*DISTRICT_SNAPSHOT, "host_id").agg(
-        F.max("is_commercial_host").alias("is_commercial")
+def _histograms(fact: DataFrame, with_days: bool) -> DataFrame:
+    """In one scan, count each district snapshot's rows by price, by host and perhaps by free days.
+
+    Hosts are then counted where they lie, so a hot district brings only its distinct capped prices
+    and day counts to the task that ranks them.
+    """
+    values = [valid_price(), F.lit(None), F.col("availability_365")][: 3 if with_days else 2]
+    copies = fact.select("*", F.posexplode(F.array(values)).alias("grouping", VALUE))
+    keys = [*DISTRICT_SNAPSHOT, "grouping", VALUE]
+    counted = copies.groupBy(*keys, F.expr(f"if({_BY_HOST}, host_id, null) as host")).agg(
+        F.count("*").alias(FREQUENCY), *(F.expr(f"{sql} as {n}") for n, sql in _TOTALS.items())
     )
-    everyone = F.count("host_id")
-    commercial = F.count(F.when(F.col("is_commercial"), F.col("host_id")))
-    return hosts.groupBy(*DISTRICT_SNAPSHOT).agg(
-        everyone.alias("host_count"),
-        commercial.alias("commercial_host_count"),
-        rounded_share(commercial, everyone).alias("commercial_host_share"),
+    merged = counted.groupBy(keys).agg(
+        *(F.expr(f"sum({name}) as {name}") for name in (FREQUENCY, *_TOTALS)),
+        F.expr("count(host) as hosts"),
+        F.expr("count(if(commercial_rows > 0, host, null)) as commercial_hosts"),
     )
-
-
-def _metrics(fact: DataFrame, aggregates: list[Column], *further: DataFrame) -> DataFrame:
-    plain = fact.groupBy(*DISTRICT_SNAPSHOT).agg(*aggregates)
-    metrics = combine(DISTRICT_SNAPSHOT, plain, district_prices(fact), _host_counts(fact), *further)
-    return metrics.withColumn("district_key", district_key())
+    return ranked_histogram(merged.repartition(*DISTRICT_SNAPSHOT), keys[:-1])
+
+
+def _metrics(fact: DataFrame, with_days: bool) -> DataFrame:
+    def total(value: str) -> Column:
+        return F.expr(f"sum(if({_BY_PRICE}, {value}, null))")
+
+    priced = total(f"if({VALUE} is null, 0, {FREQUENCY})")
+    days = F.expr(f"if({_BY_DAYS}, {VALUE}, null)")
+    sums = (
+        _histograms(fact, with_days)
+        .groupBy(*DISTRICT_SNAPSHOT)
+        .agg(
+            total(FREQUENCY).alias("listing_count"),
+            *(total(name).alias(name) for name in _TOTALS),
+            middle_value(_BY_PRICE).alias("median_price_eur"),
+            F.try_divide(total(f"{VALUE} * {FREQUENCY}"), priced).alias("avg_price_eur"),
+            F.sum("hosts").alias("host_count"),
+            F.sum("commercial_hosts").alias("commercial_host_count"),
+            middle_value(_BY_DAYS).alias("median_availability_365"),
+            *_availability_metrics(days, F.col(FREQUENCY), total(FREQUENCY)),
+        )
+    )
+    shares = {
+        "entire_home_share": ("entire_home_count", "listing_count"),
+        "price_coverage_share": ("listings_with_price", "listing_count"),
+        "commercial_host_share": ("commercial_host_count", "host_count"),
+        "listings_from_commercial_hosts_share": ("commercial_rows", "listing_count"),
+    }
+    derived = {
+        "district_key": district_key(),
+        "median_price_eur": rounded("median_price_eur", MONEY_DECIMALS),
+        "avg_price_eur": rounded("avg_price_eur", MONEY_DECIMALS),
+        "avg_availability_365": F.round(F.try_divide("days_sum", "days_count"), 1),
+        "avg_reviews_ltm": F.round(F.try_divide("reviews_sum", "reviews_count"), 1),
+        **{name: rounded_share(*operands) for name, operands in shares.items()},
+    }
+    return sums.withColumns(derived).drop(*(set(_TOTALS) - set(KPI_COLUMNS)))
 
 
 def district_kpis(fact: DataFrame) -> DataFrame:
     """Supply, price, availability and host metrics per district and snapshot."""
-    return _metrics(fact, _supply_metrics()).select(*KPI_COLUMNS)
+    return _metrics(fact, with_days=False).select(*KPI_COLUMNS)
 
 
 def availability_profile(fact: DataFrame) -> DataFrame:
     """How each district snapshot's listings divide into the availability buckets."""
+    days, size = F.col("availability_365").cast("double"), F.count("*")
     return fact.groupBy(*DISTRICT_SNAPSHOT).agg(
-        F.count("*").alias("listing_count"), *_availability_metrics()
+        size.alias("listing_count"), *_availability_metrics(days, F.lit(1), size)
     )
 
 
 def district_profile(fact: DataFrame) -> DataFrame:
     """The KPIs and the availability profile together, computed once for all district tables."""
-    name = "median_availability_365"
-    days = group_medians(fact, DISTRICT_SNAPSHOT, {name: F.col("availability_365")})
-    return _metrics(fact, _supply_metrics() + _availability_metrics(), days)
+    return _metrics(fact, with_days=True)
 
 
 def district_snapshot_ids(profile: DataFrame) -> DataFrame:
@@ -194,27 +260,10 @@ def _dimension(numbered: DataFrame, metrics: Sequence[Column | str]) -> DataFram
 
 
 def district_snapshot_dimension(numbered_profile: DataFrame) -> DataFrame:
-    """The report's district dimension. A prefix keeps its metrics apart from the fact's columns."""
-    metrics = [
-        *_SUPPLY_AND_PRICE,
-        "median_availability_365",
-        "share_availability_zero",
-        "share_availability_300plus",
-        "avg_availability_active",
-        *_REVIEWS_AND_HOSTS,
-        "previous_median_price_eur",
-        "previous_snapshot_date",
-        "price_change_eur",
-        "price_change_share",
-    ]
-    shortened = {
-        "listings_from_commercial_hosts_share": "commercial_listings_share",
-        "previous_median_price_eur": "prev_median_price_eur",
-        "previous_snapshot_date": "prev_snapshot_date",
-    }
+    """The report's district dimension, with all metrics and the change in price."""
     return _dimension(
         previous_priced_snapshot(numbered_profile, ["district_key"]),
-        [F.col(name).alias(f"district_{shortened.get(name, name)}") for name in metrics],
+        [F.col(metric).alias(name) for name, metric in DIMENSION_METRICS.items()],
     )
 
 

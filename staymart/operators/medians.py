@@ -52,7 +52,8 @@ def _frames(keys: Sequence[str], order: str) -> tuple[WindowSpec, WindowSpec]:
     )
 
 
-def _ranked(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+def ranked_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `THROUGH` and `SIZE` to the `FREQUENCY` of each group's values; null is not counted."""
     so_far, whole = _frames(keys, VALUE)
     rows = F.sum(F.expr(_COUNTED))
     return histogram.withColumns({THROUGH: rows.over(so_far), SIZE: rows.over(whole)})
@@ -83,7 +84,7 @@ def _ranked_in_bands(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with `FREQUENCY`, `THROUGH` and `SIZE`."""
     histogram = rows.groupBy(*keys, F.col(value).alias(VALUE)).agg(F.count("*").alias(FREQUENCY))
-    return _ranked(histogram, keys)
+    return ranked_histogram(histogram, keys)
 
 
 def _smallest_reaching(rank: str, where: str = "true") -> str:
@@ -150,7 +151,7 @@ def group_medians(
         ranked = _ranked_in_bands(histogram, [*keys, _MEASURE])
     else:
         spread = histogram.repartition(*(colocate or keys or [_MEASURE]))
-        ranked = _ranked(spread, [*keys, _MEASURE])
+        ranked = ranked_histogram(spread, [*keys, _MEASURE])
     return ranked.groupBy(*keys).agg(
         *(
             middle_value(f"{_MEASURE} = {number}").alias(name)

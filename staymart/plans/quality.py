@@ -10,8 +10,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.keys import SNAPSHOT
-from staymart.functions.literals import array_of
+from staymart.functions.keys import DISTRICT_SNAPSHOT, SNAPSHOT
+from staymart.functions.literals import array_of, quoted
 from staymart.operators import checks
 from staymart.operators.frames import union_all
 from staymart.settings import DEFAULTS, ROOM_CATEGORIES, ROOM_TYPES, Settings
@@ -20,6 +20,7 @@ TableReader = Callable[[str], DataFrame]
 Kind = Literal[
     "not_null", "unique", "accepted_values", "relationships", "grain", "volume_drift", "prices"
 ]
+_SHARING_A_PASS = ("not_null", "accepted_values", "relationships", "prices")
 
 
 @dataclass(frozen=True)
@@ -112,22 +113,50 @@ def violations(check: Check, read: TableReader, settings: Settings = DEFAULTS) -
     raise ValueError(f"Unknown kind of check {check.kind!r}")
 
 
-def _null_tallies(rows: DataFrame, columns: dict[int, str]) -> DataFrame:
-    """One scan serves all of a table's not-null checks."""
-    failed = [F.when(F.isnull(column), number) for number, column in columns.items()]
-    tallies = checks.check_not_null(rows, *columns.values()).select(
-        F.explode(F.array(failed)).alias("number"), F.lit(1).alias("failures")
-    )
-    return tallies.dropna()
-
+def _shared_tallies(suite: dict[int, Check], rows: DataFrame, read: TableReader) -> DataFrame:
+    """The failures of a table's checks, by their number, from one pass.
 
-def _tallies(number: int, check: Check, read: TableReader, settings: Settings) -> DataFrame:
-    if check.kind == "relationships":
-        # Counting per key first keeps the child's rows out of the join.
-        keys = read(check.table).groupBy(check.column).agg(F.count("*").alias("failures"))
-        found = checks.check_references(keys, read(check.parent), check.column)
-        return found.selectExpr(f"{number} as number", "failures")
-    return violations(check, read, settings).selectExpr(f"{number} as number", "1 as failures")
+    The rows are counted per combination of the few-valued columns that the checks look at, so only
+    those counts meet a parent table.
+    """
+    keys, counts = {}, [F.count("*").alias("_rows")]
+    for number, check in suite.items():
+        if check.kind == "not_null":
+            counts.append(F.expr(f"count_if({quoted(check.column)} is null) as _{number}"))
+        elif check.kind == "prices":
+            keys |= dict.fromkeys(DISTRICT_SNAPSHOT)
+            counts.append(F.expr(f"count_if(price_eur < 0) as _{number}"))
+            counts.append(F.expr("every(if(has_price, is_price_outlier, null)) as _only_outliers"))
+        else:
+            keys[check.column] = None
+
+    groups, failures = rows.groupBy(*keys).agg(*counts), []
+    for number, check in suite.items():
+        value = F.col(check.column)
+        if check.parent:
+            known = read(check.parent).select(value.alias(f"_{number}")).distinct()
+            groups = groups.join(known, value == F.col(f"_{number}"), "left")
+        failures += [F.lit(number), _failures(check, F.col(f"_{number}"))]
+    totals = groups.agg(F.create_map(failures).alias("totals"))
+    return totals.select(F.explode("totals").alias("number", "failures"))
+
+
+def _failures(check: Check, own: Column) -> Column:
+    """A check's failures in grouped rows; `own` is its count there, or its match in the parent."""
+    value = F.col(check.column)
+    is_foreign = value.isNotNull() & (own.isNull() if check.parent else ~value.isin(*check.values))
+    match check.kind:
+        case "not_null":
+            return F.zeroifnull(F.sum(own))
+        case "accepted_values":
+            return F.count_distinct(F.when(is_foreign, value))
+        case "relationships":
+            return F.zeroifnull(F.sum(F.when(is_foreign, F.col("_rows"))))
+    priced, with_median = (
+        F.count_distinct(F.when(F.expr(f"_only_outliers is {state}"), F.struct(*DISTRICT_SNAPSHOT)))
+        for state in ("not null", "false")
+    )
+    return F.zeroifnull(F.sum(own)) + priced - with_median
 
 
 def quality_report(
@@ -137,13 +166,14 @@ def quality_report(
     if not suite:
         raise ValueError("There is no check to run")
     read = cache(read)
-    tallies, filled = [], {}
+    tallies, shared = [], {}
     for number, check in enumerate(suite):
-        if check.kind == "not_null":
-            filled.setdefault(check.table, {})[number] = check.column
+        if check.kind in _SHARING_A_PASS:
+            shared.setdefault(check.table, {})[number] = check
         else:
-            tallies.append(_tallies(number, check, read, settings))
-    tallies += [_null_tallies(read(table), columns) for table, columns in filled.items()]
+            found = violations(check, read, settings)
+            tallies.append(found.selectExpr(f"{number} as number", "1 as failures"))
+    tallies += [_shared_tallies(own, read(table), read) for table, own in shared.items()]
     numbers = tallies[0].sparkSession.range(len(suite), numPartitions=1)
     passes = numbers.selectExpr("int(id) as number", "0 as failures")
 
