@@ -5,12 +5,14 @@ home. Closings and openings are sorted into blocks that share evidence. Within a
 paired off in order of time, like brackets, which proposes one partner per listing however
 crowded the block is. Proposals are then verified, and those best for both sides become links.
 
-Every link meets the rules of `match_relistings`, but the search is a heuristic: among several
-namesakes in one neighbourhood it may link the wrong two, or miss a pair.
+Blocks with a rejected or outbid proposal are paired off again. Once that stops paying, each closing
+left in them picks its best credible opening directly, so no credible pair stays with both ends
+free. Among several namesakes in one neighbourhood the wrong two may still be linked.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +24,12 @@ from staymart.operators.frames import union_all
 from staymart.operators.hosts import permit_number
 from staymart.operators.numbering import number_rows
 from staymart.operators.observations import identified
-from staymart.sources.scratch import materialize
+from staymart.sources.scratch import materialize, materialize_result, release
 
 MAX_DISTANCE_M = 250.0
 
 _METRES_PER_DEGREE = 111_195.0
+_CLOSED, _REOPENED = "closed_listing_id", "reopened_listing_id"
 _EVIDENCE = ("host_id", "title", "permit", "latitude", "longitude")
 
 
@@ -55,9 +58,13 @@ def _ends(listings: DataFrame) -> DataFrame:
     )
 
 
-def _with_prospects(ends: DataFrame) -> DataFrame:
-    """Each end once per `clue`, its title or permit, under which it could find a partner."""
-    clued = ends.withColumn("clue", F.explode(F.array("title", "permit"))).where("clue is not null")
+def _clued(ends: DataFrame) -> DataFrame:
+    """Each end once per `clue`: its title and its permit."""
+    return ends.withColumn("clue", F.explode(F.array("title", "permit"))).where("clue is not null")
+
+
+def _with_prospects(clued: DataFrame) -> DataFrame:
+    """The ends that could find a partner under their clue."""
     spans = clued.groupBy("clue").agg(
         F.expr("min(if(is_closing, day, null)) as first_closing"),
         F.expr("max(if(is_closing, null, day)) as last_opening"),
@@ -81,44 +88,60 @@ def _cells(reach_m: float) -> list[str]:
 def _in_blocks(clued: DataFrame, reach_m: float) -> DataFrame:
     """Each end once per `block`, with the block's `kind`, strictest first.
 
-    The ends that share a clue are split by host and place, by host alone, and by place alone.
+    A closing and a later opening of one block are credible unless they lie too far apart, and
+    every credible pair shares a block.
     """
-    cells = _cells(reach_m)
-    hosted, located = "host_id is not null", "latitude + longitude is not null"
-    splits = [
-        *((f"{hosted} and {located}", f"host_id, {cell}") for cell in cells),
+    titled, hosted, permitted = "clue = title", "host_id is not null", "permit is not null"
+    unlocated, sides = "latitude + longitude is null", ("is_closing", "not is_closing")
+    corroborated = [(f"{titled} and {hosted}", "host_id"), (f"{titled} and {permitted}", "permit")]
+    nearby = [
         (hosted, "host_id"),
-        *((located, cell) for cell in cells),
+        corroborated[1],
+        *((f"{titled} and ({side} or permit is null)", f"'{side}'") for side in sides),
+    ]
+    splits = [
+        (f"{known} and not {unlocated}", f"{by}, {cell}")
+        for (known, by), cell in product(nearby, _cells(reach_m))
+    ]
+    splits += [
+        (f"{known} and ({side} or {unlocated})", f"{by}, '{side}'")
+        for (known, by), side in product(corroborated, sides)
     ]
     blocks = F.array([F.expr(f"if({known}, xxhash64(clue, {by}), null)") for known, by in splits])
     return clued.select("*", F.posexplode(blocks).alias("kind", "block")).where("block is not null")
 
 
-def _proposals(members: DataFrame) -> DataFrame:
+def _end() -> Column:
+    return F.struct("listing_id", "day", *_EVIDENCE)
+
+
+def _bracket_pairs(members: DataFrame) -> DataFrame:
     """Pair each opening with the latest closing in its block that is still free.
 
     Closings stack up and openings take from the top. The height of the stack follows from counts
     per day, so every member knows its level without any task seeing the whole block.
     """
     lot = ["block", "day", "is_closing"]
+    members = number_rows(members, [*lot, "latitude", "longitude", "listing_id"], "place")
     step = F.when(F.col("is_closing"), F.col("size")).otherwise(-F.col("size"))
     height = F.sum(step).over(Window.partitionBy("block").orderBy("day", "is_closing"))
     lots = members.groupBy(lot).agg(F.count("*").alias("size"), F.min("place").alias("first"))
     floors = lots.select(*lot, (F.least(height, height - step) - F.col("first")).alias("floor"))
 
     levelled = members.join(floors, lot).withColumn("level", F.col("floor") + F.col("place"))
-    end = F.struct("listing_id", "day", *_EVIDENCE)
-    below = F.lag(end).over(Window.partitionBy("block", "level", "city").orderBy(*lot[1:]))
-    return (
-        levelled.withColumns({"old": below, "new": end})
-        .where("not is_closing and old is not null")
-        .groupBy("city", "old", "new")
-        .agg(F.min("kind").alias("kind"), F.array(F.min("clue"), F.max("clue")).alias("clues"))
-    )
+    below = F.lag(_end()).over(Window.partitionBy("block", "level", "city").orderBy(*lot[1:]))
+    paired = levelled.withColumns({"old": below, "new": _end()})
+    return paired.where("not is_closing and old is not null")
+
+
+def _possible_pairs(members: DataFrame) -> DataFrame:
+    closings = members.where("is_closing").withColumn("old", _end())
+    openings = members.where("not is_closing").select("block", "city", _end().alias("new"))
+    return closings.join(openings, ["block", "city"]).where("old.day < new.day")
 
 
 def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
-    """The credible proposals with their evidence and a `score` between 0 and 1."""
+    """Proposals with their evidence, whether that `is_credible`, and a `score` between 0 and 1."""
     old, new = F.col("old"), F.col("new")
     east = (new["longitude"] - old["longitude"]) * F.cos(F.radians(old["latitude"]))
     distance = F.hypot(new["latitude"] - old["latitude"], east) * _METRES_PER_DEGREE
@@ -132,7 +155,7 @@ def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
     )
     closeness = F.coalesce(1 - distance / max_distance_m, F.lit(0.0))
     agreements = host.cast("int") + title.cast("int") + permit.cast("int")
-    return proposals.where(is_credible).select(
+    return proposals.select(
         "city",
         old["listing_id"].alias("closed_listing_id"),
         new["listing_id"].alias("reopened_listing_id"),
@@ -144,13 +167,30 @@ def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
         permit.alias("same_permit"),
         ((agreements + closeness) / 4).alias("score"),
         F.struct(-agreements, "kind", F.datediff(new["day"], old["day"])).alias("preference"),
-        "clues",
+        F.coalesce(is_credible, F.lit(False)).alias("is_credible"),
+        "clue",
     )
 
 
-def _is_best_for(side: str, other: str) -> Column:
-    """Proposals from one kind of block never compete, so preferring a kind settles whole crowds."""
-    return F.row_number().over(Window.partitionBy(side, "city").orderBy("preference", other)) == 1
+def _links(credible: DataFrame) -> DataFrame:
+    """Each closing makes its best proposal, and each opening accepts the best that it gets.
+
+    Bracket pairs from one kind of block never compete, so preferring a kind settles whole crowds.
+    """
+    for side in (_CLOSED, _REOPENED):
+        order = ("preference", F.xxhash64(_CLOSED, _REOPENED), _CLOSED, _REOPENED)
+        rank = F.row_number().over(Window.partitionBy(side, "city").orderBy(*order))
+        credible = credible.withColumn("rank", rank).where("rank = 1")
+    return credible.drop("rank", "preference", "is_credible", "clue")
+
+
+def _still_free(free: DataFrame, links: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The unlinked ends under the clues that had proposals and could have more."""
+    sides = F.create_map(F.lit(True), _CLOSED, F.lit(False), _REOPENED)
+    taken = links.select("city", F.explode(sides).alias("is_closing", "listing_id"))
+    clues = materialize(proposals.select("clue").distinct(), "relistings")
+    left = free.join(clues, "clue", "left_semi").join(taken, taken.columns, "left_anti")
+    return _with_prospects(left)
 
 
 def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M) -> DataFrame:
@@ -158,25 +198,25 @@ def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M
 
     The new listing first appears after the old one was last seen, within `max_distance_m`, with
     the same title or the same host and permit. Without a position, the title and either the host
-    or the permit must agree. Listings that lose a contested partner are paired off again.
+    or the permit must agree. With only the title in common, permits must not differ.
     """
-    closed, reopened = "closed_listing_id", "reopened_listing_id"
-    order = ["block", "day", "is_closing", "latitude", "longitude", "listing_id"]
-    free, found = _with_prospects(materialize(_ends(listings), "relistings")), []
-    while True:
-        members = number_rows(_in_blocks(free, max_distance_m), order, "place")
-        is_link = _is_best_for(closed, reopened) & _is_best_for(reopened, closed)
-        decided = _scored(_proposals(members), max_distance_m).withColumn("is_link", is_link)
-        decided = materialize(decided, "relistings")
-        links, contested = decided.where("is_link"), decided.where("not is_link")
-        found.append(links.drop("is_link", "preference", "clues"))
-        if contested.isEmpty():
-            return union_all(found)
-
-        sides = F.create_map(F.lit(True), closed, F.lit(False), reopened)
-        taken = links.select("city", F.explode(sides).alias("is_closing", "listing_id"))
-        unresolved = free.join(contested.select(F.explode("clues").alias("clue")), "clue", "semi")
-        free = materialize(unresolved.join(taken, taken.columns, "left_anti"), "relistings")
+    stored = partial(materialize_result, listings.sparkSession, purpose="relistings")
+    free = stored(lambda: _with_prospects(_clued(materialize(_ends(listings), "relistings"))))
+    found, ends_left, by_brackets = [], free.count(), True
+    while ends_left or not found:
+        members = _in_blocks(free, max_distance_m)
+        if by_brackets:
+            proposals = stored(lambda: _scored(_bracket_pairs(members), max_distance_m))
+        else:
+            proposals = _scored(_possible_pairs(members), max_distance_m).where("is_credible")
+        found.append(materialize(_links(proposals.where("is_credible")), "relistings"))
+        before, free = free, stored(partial(_still_free, free, found[-1], proposals))
+        release(before)
+        if by_brackets:
+            release(proposals)
+        ends_before, ends_left = ends_left, free.count()
+        by_brackets = by_brackets and ends_left < 0.9 * ends_before
+    return union_all(found)
 
 
 def home_ids(links: DataFrame) -> DataFrame:

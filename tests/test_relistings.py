@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 from staymart.operators import relistings, supply
 from staymart.sources.inputs import read_input
@@ -57,6 +58,46 @@ def test_a_crowd_of_alike_listings_is_paired_off_completely(spark):
     assert sorted(reopened) == list(range(500, 900))
 
 
+def test_a_rejected_namesake_does_not_hide_the_true_predecessor(spark):
+    rows = [home(1, SPRING, "Den"), home(2, SUMMER, "Den", host=2, license="x2")]
+    rows.append(home(3, AUTUMN, "Den", host=3, license="x3"))
+    assert values(relistings.match_relistings(listings(spark, rows)), *LINK) == [(1, 3)]
+
+
+def is_credible(old, new):
+    host, title, permit = (
+        old[name] is not None and old[name] == new[name]
+        for name in ("host_id", "listing_name", "license")
+    )
+    if old["snapshot_date"] >= new["snapshot_date"]:
+        return False
+    if None in (old["latitude"], new["latitude"]):
+        return title and (host or permit)
+    agree = host + title + permit >= 2 or (title and None in (old["license"], new["license"]))
+    return agree and abs(old["latitude"] - new["latitude"]) * 111_195 <= 250
+
+
+def test_random_crowds_leave_no_credible_pair_with_both_ends_free(spark):
+    pick = random.Random(2).choice
+    rows = [
+        home(
+            number,
+            pick([SPRING, SUMMER, AUTUMN]),
+            pick(["Den", "Loft", "Room", None]),
+            host=pick([None, 1, 2, 3, 4]),
+            north_m=pick([None, *range(0, 1500, 70)]),
+            license=pick([None, "a1", "b2", "c3"]),
+        )
+        for number in range(200)
+    ]
+    links = values(relistings.match_relistings(listings(spark, rows)), *LINK)
+    closed, reopened = map(set, zip(*links))
+    assert len(closed) == len(reopened) == len(links)
+    assert all(is_credible(rows[old], rows[new]) for old, new in links)
+    free = product(set(range(200)) - closed, set(range(200)) - reopened)
+    assert not any(is_credible(rows[old], rows[new]) for old, new in free)
+
+
 def test_no_clear_relisting_in_the_sample_is_missed(spark, samples):
     data_dir = f"{samples}/sf0.01"
     by_brute_force = """
