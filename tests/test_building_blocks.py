@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from staymart.operators.components import connected_components
 from staymart.operators.medians import count_of, group_medians
-from staymart.operators.numbering import number_rows
+from staymart.operators.numbering import file_stretch, number_rows, number_wide_rows
+from staymart.sources.scratch import materialize
 from tests.rows import frame, values
 
 
@@ -65,6 +66,22 @@ def test_a_flood_of_equal_rows_is_numbered_by_several_tasks(spark):
     assert len(numbered.inputFiles()) >= 4
 
 
+def test_wide_rows_are_numbered_in_lots_that_split_a_hot_group_and_a_flood(spark, monkeypatch):
+    monkeypatch.setattr("staymart.operators.numbering.ROWS_PER_LOT", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    key = "case id % 4 when 0 then null when 1 then 7 else xxhash64(id) end as key"
+    rows = session.range(6000).selectExpr("if(id < 5900, 1, id % 3) as city", key, "id % 5 as load")
+    rows = materialize(rows, "test").withColumn("origin", file_stretch())
+
+    numbered = number_wide_rows(rows, ["city"], "key", ["load", "origin"], "n")
+    found = sorted(numbered.select("n", "city", "key", "load", F.spark_partition_id()).collect())
+    assert [row.n for row in found] == list(range(1, 6001))
+    order = [(row.city, row.key is None, row.key or 0, row.load) for row in found]
+    assert order == sorted(order)
+    assert len({row[-1] for row in found if row.key == 7}) >= 4
+
+
 def test_numbering_no_rows(spark):
     assert number_rows(spark.range(0), ["id"], "n").collect() == []
 
