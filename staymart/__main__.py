@@ -6,22 +6,23 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from staymart.operators.checks import check_freshness
-from staymart.plans import build, export, load, quality
+from staymart.plans import build, catalog, export, load, quality
 from staymart.plans.refresh import loaded_tables, refresh
+from staymart.plans.upkeep import tidy_warehouse
 from staymart.session import get_session
-from staymart.settings import DEFAULTS, Settings
+from staymart.settings import DEFAULTS, LoadMode, Settings
 from staymart.sources.feeds import load_lookup
 from staymart.sources.inputs import read_input
-from staymart.sources.warehouse import Warehouse
+from staymart.sources.scratch import materialize
+from staymart.sources.warehouse import TARGET_FILE_BYTES, Warehouse
 from staymart.streaming.landing import load_landed_files
 
-_SHOWN_ROWS = 100
-
 
 def _configured(warehouse: Warehouse, args: argparse.Namespace, name: str) -> DataFrame:
     if name == "room_types" and args.room_types:
@@ -34,12 +35,22 @@ def _raw(warehouse: Warehouse, args: argparse.Namespace) -> build.RawTables:
     return loaded_tables(warehouse, room_types, cities)
 
 
-def _verdict(report: DataFrame) -> int:
+def _show(rows: DataFrame, args: argparse.Namespace) -> None:
+    """Print the first rows, saying so if there are more, and write all to `--output` if given."""
+    if args.output:
+        rows.write.parquet(args.output)
+    first = rows.limit(args.rows + 1).toPandas()
+    print(first[: args.rows].to_string(index=False))
+    if len(first) > args.rows:
+        rest = f"all are in {args.output}" if args.output else "see --rows and --output"
+        print(f"Only the first {args.rows} rows are shown; {rest}.")
+
+
+def _verdict(report: DataFrame, args: argparse.Namespace) -> int:
     """Show a report with a `status` column, errors first; the exit code is 1 if there are any."""
-    worst = report.orderBy(report.status != "error", report.status != "warn").limit(_SHOWN_ROWS)
-    shown = worst.toPandas()
-    print(shown.to_string(index=False))
-    return int((shown.status == "error").any())
+    report = materialize(report, "report")
+    _show(report.orderBy(report.status != "error", report.status != "warn"), args)
+    return int(not report.where("status = 'error'").isEmpty())
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -47,14 +58,14 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
     cities = _configured(warehouse, args, "cities")
     manifest = _configured(warehouse, args, "archive_manifest")
     log = load.load_raw_layer(args.landing, warehouse, cities, manifest, datetime.now(UTC))
-    log.orderBy("city", "snapshot_date").show(_SHOWN_ROWS, truncate=False)
+    _show(log.orderBy("city", "snapshot_date"), args)
 
 
 def _load_detail(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace the raw detail table by the landed detail files."""
     cities = _configured(warehouse, args, "cities")
     log = load.load_detail(args.landing, warehouse, cities, datetime.now(UTC))
-    log.orderBy("city", "snapshot_date").show(_SHOWN_ROWS, truncate=False)
+    _show(log.orderBy("city", "snapshot_date"), args)
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -85,19 +96,33 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
     def read(name: str) -> DataFrame:
         return unstored[name] if name in unstored else warehouse.read(name)
 
-    return _verdict(quality.quality_report(suite, read, Settings(drift_limit=args.drift_limit)))
+    settings = Settings(drift_limit=args.drift_limit)
+    return _verdict(quality.quality_report(suite, read, settings), args)
 
 
 def _freshness(warehouse: Warehouse, _args: argparse.Namespace) -> int:
     """Tell how old the newest load is."""
-    return _verdict(check_freshness(warehouse.read(load.LOAD_LOG), datetime.now(UTC)))
+    return _verdict(check_freshness(warehouse.read(load.LOAD_LOG), datetime.now(UTC)), args)
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the built tables and the check results."""
     for name in filter(warehouse.has, (*build.TABLES, build.SOURCE_REPORT, build.MART_REPORT)):
         warehouse.expose(name, warehouse.read(name))
-    warehouse.spark.sql(args.query).show(_SHOWN_ROWS, truncate=False)
+    _show(warehouse.spark.sql(args.query), args)
+
+
+def _catalog(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Describe every column of the stored tables, and store that catalog."""
+    _show(catalog.store_catalog(warehouse).orderBy("table_name", "column_no"), args)
+
+
+def _upkeep(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge small files, and name the superseded folders that no reader needs any more."""
+    done = tidy_warehouse(warehouse, timedelta(days=args.retention_days), args.file_mb << 20)
+    _show(done.report, args)
+    for folder in done.left:
+        print(f"expired: {folder}")
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -129,26 +154,32 @@ _OPTIONS = {
     "room-types": {"help": "CSV file to take the room type lookup from instead"},
     "price-cap": {"type": float, "default": DEFAULTS.price_cap, "help": "highest valid price"},
     "drift-limit": {"type": float, "default": DEFAULTS.drift_limit, "help": "change to warn at"},
-    "load-mode": {"choices": ("missing", "high_water"), "default": DEFAULTS.load_mode},
+    "load-mode": {"choices": get_args(LoadMode), "default": DEFAULTS.load_mode},
     "select": {"nargs": "+", "metavar": "TABLE", "help": "only these tables"},
     "full-refresh": {"action": "store_true", "help": "rebuild fact and history from scratch"},
     "skip-after-error": {"action": "store_true", "help": "do not build on a table with an error"},
     "all": {"action": "store_true", "help": "all eight marts instead of the four report tables"},
     "cutoff": {"metavar": "yyyy-MM-dd", "help": "leave out the snapshots from this day on"},
     "query": {"required": True, "help": "the SQL text"},
+    "rows": {"type": int, "default": 100, "help": "how many rows to print"},
+    "output": {"metavar": "FOLDER", "help": "a new folder to write all rows to, as Parquet"},
+    "retention-days": {"type": float, "default": 7, "help": "how long superseded data is needed"},
+    "file-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "size to merge files to"},
     "every": {"metavar": "INTERVAL", "help": "keep running, e.g. every '5 minutes'"},
 }
 _COMMANDS = {
-    "load": (_load, "config landing"),
-    "load-detail": (_load_detail, "config landing"),
+    "load": (_load, "config landing rows output"),
+    "load-detail": (_load_detail, "config landing rows output"),
     "watch": (_watch, "config landing every"),
     "build": (
         _build,
         "config room-types price-cap drift-limit load-mode select full-refresh skip-after-error",
     ),
-    "check": (_check, "config room-types drift-limit select"),
-    "freshness": (_freshness, ""),
-    "sql": (_sql, "query"),
+    "check": (_check, "config room-types drift-limit select rows output"),
+    "freshness": (_freshness, "rows output"),
+    "sql": (_sql, "query rows output"),
+    "catalog": (_catalog, "rows output"),
+    "upkeep": (_upkeep, "retention-days file-mb rows output"),
     "export": (_export, "target all cutoff"),
     "refresh": (_refresh, "config landing target room-types price-cap drift-limit"),
 }

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 from uuid import uuid4
 
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from staymart.operators import dimensions, districts, report_tables, staging
 from staymart.operators.fact import listing_fact
 from staymart.operators.frames import union_all
-from staymart.operators.history import merge_history
-from staymart.operators.increments import new_snapshots
+from staymart.operators.increments import snapshot_loads
+from staymart.operators.numbering import file_stretch
 from staymart.plans import quality
-from staymart.plans.incremental import append_new_snapshots, merge_into_history
+from staymart.plans.intake import Intake
 from staymart.session import submit
 from staymart.settings import DEFAULTS, Settings
-from staymart.sources.scratch import releasing_scratch
+from staymart.sources.scratch import materialize, releasing_scratch
 from staymart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,8 +36,9 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "stage_listings": (),
     "stage_areas": (),
     "area_dimension": ("stage_areas", "stage_listings"),
-    "listing_fact": ("stage_listings",),
-    "listing_history": ("stage_listings",),
+    "_loads": (),
+    "listing_fact": ("stage_listings", "_loads"),
+    "listing_history": ("stage_listings", "_loads"),
     "_numbered_profile": ("listing_fact",),
     "_numbered_fact": ("listing_fact",),
     "snapshot_dimension": ("listing_fact",),
@@ -57,12 +58,16 @@ _SOURCE_OF = {"stage_listings": "listings_all", "stage_areas": "load_area_lists"
 
 @dataclass(frozen=True)
 class RawTables:
-    """What a build starts from: loaded listings, raw areas, the room lookup and the cities."""
+    """What a build starts from: loaded listings, raw areas, the room lookup and the cities.
+
+    `loads` are the listings' `snapshot_loads`, if a load log tells them without a scan.
+    """
 
     listings: DataFrame
     areas: DataFrame
     room_types: DataFrame
     cities: DataFrame
+    loads: DataFrame | None = None
 
     def for_checks(self) -> dict[str, DataFrame]:
         """The raw and staged tables under the names that the source checks use."""
@@ -77,10 +82,11 @@ class RawTables:
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The tables that were built, and those skipped because of a failed check upstream."""
+    """The tables built, those skipped after a failed check, and the rows an upsert found keyless."""
 
     built: list[str]
     skipped: list[str]
+    keyless_rows: int = 0
 
 
 def _steps_for(selection: Iterable[str], warehouse: Warehouse, is_checked: bool) -> list[str]:
@@ -106,6 +112,8 @@ class _Build:
         self._raw, self._warehouse, self._settings, self._full = raw, warehouse, settings, full
         self._unstored = raw.for_checks()
         self._id = uuid4().hex
+        self._stored = cache(lambda name: warehouse.table(name).read())
+        self.keyless_rows = 0
 
     def has(self, name: str) -> bool:
         return name in self._unstored or self._warehouse.has(name)
@@ -113,15 +121,18 @@ class _Build:
     def read(self, name: str) -> DataFrame:
         if name in self._unstored:
             return self._unstored[name]
-        return self._warehouse.table(name).read()
+        return self._stored(name)
 
     def make(self, name: str) -> None:
         if name in _SOURCE_OF:
             self._warehouse.expose(name, self.read(name))
+        elif name == "_loads":
+            loads = self._raw.loads or snapshot_loads(self._raw.listings)
+            self._unstored[name] = materialize(loads, "loads")
         elif name == "listing_fact":
-            self._extend_fact()
+            self.keyless_rows = self._intake().update_fact(self._warehouse.table(name), self._fact)
         elif name == "listing_history":
-            self._extend_history()
+            self._intake().update_history(self._warehouse.table(name))
         else:
             rows = _DEFINITIONS[name](*map(self.read, DEPENDENCIES[name]))
             if name in TABLES:
@@ -133,28 +144,18 @@ class _Build:
         runnable = [check for check in suite if not check.parent or self.has(check.parent)]
         return quality.quality_report(runnable, self.read, self._settings)
 
-    def _extend_fact(self) -> None:
-        table = self._warehouse.table("listing_fact")
-        fact = listing_fact(self._raw.listings, self._raw.room_types, self._settings.price_cap)
-        if self._full:
-            table.replace(fact)
-        else:
-            append_new_snapshots(table, fact, self._settings.load_mode)
+    def _intake(self) -> Intake:
+        return Intake(self._raw.listings, self.read("_loads"), self._settings.load_mode, self._full)
 
-    def _extend_history(self) -> None:
-        table, listings = self._warehouse.table("listing_history"), self._raw.listings
-        if self._full:
-            table.replace(merge_history(None, listings))
-        else:
-            fresh = new_snapshots(listings, table.read_if_any(), self._settings.load_mode)
-            merge_into_history(table, fresh)
+    def _fact(self, listings: DataFrame) -> DataFrame:
+        return listing_fact(listings, self._raw.room_types, self._settings.price_cap)
 
 
 # The steps that are recomputed in full, as functions of their `DEPENDENCIES` in that order.
 _DEFINITIONS: dict[str, Callable[..., DataFrame]] = {
     "area_dimension": dimensions.area_dimension,
     "_numbered_profile": districts.numbered_profile,
-    "_numbered_fact": report_tables.listing_snapshot_ids,
+    "_numbered_fact": lambda fact: report_tables.listing_snapshot_ids(fact, file_stretch()),
     "snapshot_dimension": dimensions.snapshot_dimension,
     "wide_listings": report_tables.wide_listings,
     "district_kpis": lambda profile: profile.select(*districts.KPI_COLUMNS),
@@ -182,7 +183,7 @@ def build_warehouse(
 ) -> BuildResult:
     """Build the warehouse. Each table starts as soon as those it reads are published.
 
-    Staging tables become views, fact and history take up new snapshots, and all other tables
+    Staging tables become views, fact and history take up what is new, and all other tables
     are replaced. A stopped build leaves every table whole and can simply be started again.
 
     Args:
@@ -191,7 +192,7 @@ def build_warehouse(
         settings: Price cap, drift limit and load mode.
         select: The tables to build; missing ones that they need are built too.
         full_refresh: Rebuild fact and history from scratch, as a changed price cap requires.
-        run_checks: Store the built tables' check results as `SOURCE_REPORT` and `MART_REPORT`.
+        run_checks: Replace the built tables' rows in `SOURCE_REPORT` and `MART_REPORT`.
         skip_after_error: Do not build on a table that fails a check of severity 'error'.
     """
     steps = _steps_for(select, warehouse, run_checks or skip_after_error)
@@ -217,8 +218,14 @@ def build_warehouse(
 
     def store_report(report: str, suite: Sequence[quality.Check]) -> None:
         checked = [name for name in steps if _checks_for([name], suite) and is_built[name].result()]
-        if checked:
-            warehouse.table(report).replace(build.report(_checks_for(checked, suite)))
+        if not checked:
+            return
+        table, ran = warehouse.table(report), _checks_for(checked, suite)
+        results = build.report(ran)
+        if table.exists():
+            is_renewed = F.col("table_name").isin({check.table for check in ran})
+            results = results.unionByName(table.read().where(~is_renewed))
+        table.replace(results)
 
     suites = {SOURCE_REPORT: quality.SOURCE_CHECKS, MART_REPORT: quality.MART_CHECKS}
     with releasing_scratch(), ThreadPoolExecutor(2 * len(steps) + len(suites)) as pool:
@@ -232,7 +239,7 @@ def build_warehouse(
 
     tables = [name for name in steps if name in TABLES]
     built = [name for name in tables if is_built[name].result()]
-    return BuildResult(built, skipped=[name for name in tables if name not in built])
+    return BuildResult(built, [name for name in tables if name not in built], build.keyless_rows)
 
 
 def describe_tables(warehouse: Warehouse, names: Iterable[str] = TABLES) -> DataFrame:

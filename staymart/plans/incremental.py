@@ -1,12 +1,14 @@
 """Keeping stored tables current without rebuilding them.
 
 Each step publishes once, so after a stop it has happened wholly or not at all, and running it
-again is harmless.
+again is harmless. The tables are partitioned by snapshot date, and a step rewrites only the dates
+on which something changes.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +16,12 @@ from pyspark.sql import functions as F
 from staymart.functions.keys import OBSERVATION, SNAPSHOT
 from staymart.operators.districts import district_kpis
 from staymart.operators.fact import LOADED_AT, fact_rows
-from staymart.operators.history import merge_history
+from staymart.operators.history import history_changes, scd2_history, versions_of
 from staymart.operators.increments import new_snapshots, upsert_by_key
 from staymart.operators.observations import identified, latest_rows
 from staymart.settings import DEFAULTS, LoadMode
 from staymart.sources.scope import Scope
-from staymart.sources.scratch import releasing_scratch
+from staymart.sources.scratch import materialize, releasing_scratch
 from staymart.sources.warehouse import SchemaChange, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -39,16 +41,41 @@ KPI_INPUTS = (
 )
 
 
+def by_date(table: StoredTable) -> StoredTable:
+    """The table, to be partitioned by snapshot date."""
+    return table.partitioned_by("snapshot_date")
+
+
 @releasing_scratch()
 def append_new_snapshots(
-    table: StoredTable, source: DataFrame, mode: LoadMode = DEFAULTS.load_mode
+    table: StoredTable, source: DataFrame, mode: LoadMode = "missing"
 ) -> SchemaChange:
     """Add the source's new snapshots to a table, after giving it the source's columns."""
     change = table.sync_columns(source.schema)
-    table.append(new_snapshots(source, table.read_if_any(), mode))
+    by_date(table).append(rows_lacking(table, source, mode))
     return change
 
 
+def rows_lacking(table: StoredTable, source: DataFrame, mode: LoadMode) -> DataFrame:
+    """`new_snapshots` for a stored table, whose partitions give the high-water mark unread."""
+    if mode == "high_water" and (dates := table.partitions()):
+        return source.where(F.col("snapshot_date") > max(map(date.fromisoformat, dates)))
+    return new_snapshots(source, table.read_if_any(), mode)
+
+
+@releasing_scratch()
+def replace_snapshots(
+    table: StoredTable, snapshots: DataFrame, rows: DataFrame, batch_id: int | None = None
+) -> None:
+    """Make `rows` all that the table holds of some city snapshots."""
+
+    def merge(stored: DataFrame | None) -> DataFrame:
+        others = stored and Scope(snapshots, SNAPSHOT).outside(stored)
+        return rows if others is None else rows.unionByName(others)
+
+    by_date(table).rewrite(snapshots, merge, batch_id)
+
+
 @releasing_scratch()
 def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     """Replace the stored fact rows whose key the batch holds by the batch's rows.
@@ -56,33 +83,59 @@ def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     Returns:
         The number of the batch's rows that were left out for having no listing id.
     """
-    keyless = batch.where(F.col("listing_id").isNull()).count()
-    if keyless:
+    per_date = batch.groupBy("snapshot_date").agg(
+        F.count("listing_id").alias("keyed"), F.count_if(F.isnull("listing_id")).alias("keyless")
+    )
+    tally = per_date.toArrow()
+    if keyless := sum(tally["keyless"].to_pylist()):
         logger.warning("%d rows without a listing id were left out of %s", keyless, table.location)
+    touched = table.spark.createDataFrame(tally, per_date.schema).where("keyed > 0")
     keyed = identified(batch)
-    touched = Scope(keyed, SNAPSHOT, narrow_by="listing_id")
-    table.rewrite(touched, lambda stored: upsert_by_key(stored, keyed, OBSERVATION))
+    by_date(table).rewrite(touched, lambda stored: upsert_by_key(stored, keyed, OBSERVATION))
     return keyless
 
 
-@releasing_scratch()
 def merge_latest_into_fact(table: StoredTable, batch: DataFrame) -> None:
     """Keep one fact row per listing and snapshot: the one loaded last, whenever it arrives."""
     keyed = identified(batch)
 
     def merge(stored: DataFrame | None) -> DataFrame:
         rivals = keyed if stored is None else keyed.unionByName(stored)
-        # Keeping a snapshot in few files keeps its next correction cheap; a huge one is split.
-        return latest_rows(rivals, OBSERVATION, LOADED_AT).hint("rebalance", *SNAPSHOT)
+        return latest_rows(rivals, OBSERVATION, LOADED_AT)
 
-    table.rewrite(Scope(keyed, SNAPSHOT, narrow_by="listing_id"), merge)
+    by_date(table).rewrite(keyed, merge)
 
 
 @releasing_scratch()
-def merge_into_history(table: StoredTable, listings: DataFrame, batch: int | None = None) -> None:
-    """Merge new, late and corrected rows into the stored history of their listings."""
-    touched = Scope(identified(listings), ["city"], narrow_by="listing_id")
-    table.rewrite(touched, lambda stored: merge_history(stored, listings, batch))
+def merge_into_history(
+    table: StoredTable,
+    listings: DataFrame,
+    batch: int | None = None,
+    replacing: DataFrame | None = None,
+) -> None:
+    """Merge new, late and corrected rows into the stored history of their listings.
+
+    The stored versions of the city snapshots in `replacing` are dropped first.
+    """
+    history = table.read_if_any()
+    if history is None:
+        by_date(table).append(scd2_history(listings, batch))
+        return
+
+    fresh = materialize(versions_of(listings, batch), "history")
+    concerned = fresh if replacing is None else replacing
+    remaining = (lambda rows: rows) if replacing is None else Scope(replacing, SNAPSHOT).outside
+    # A version that ended before the earliest of these dates cannot change.
+    earliest = concerned.agg(F.min("snapshot_date")).first()[0]
+    may_change = F.isnull("valid_to") | (F.col("valid_to") >= F.lit(earliest).cast("timestamp_ntz"))
+    neighbours = remaining(Scope(concerned, ["city"]).inside(history.where(may_change)))
+    changes = materialize(history_changes(neighbours, fresh), "history")
+
+    dates = changes.select("snapshot_date")
+    table.rewrite(
+        dates if replacing is None else dates.union(replacing.select("snapshot_date")),
+        lambda stored: upsert_by_key(stored and remaining(stored), changes, OBSERVATION),
+    )
 
 
 @releasing_scratch()
@@ -98,12 +151,7 @@ def refresh_district_kpis(
     Medians and distinct counts cannot be added up, so they are taken from all rows of those
     snapshots. `refreshed_in` records the batch.
     """
-    rows.append(listings.select(*KPI_INPUTS), batch_id)
-    touched = Scope(listings, SNAPSHOT)
-    metrics = district_kpis(fact_rows(touched.inside(rows.read()), price_cap))
-    stamped = metrics.withColumn("refreshed_in", F.lit(batch_id))
-    kpis.rewrite(
-        touched,
-        lambda stored: stamped if stored is None else stamped.unionByName(touched.outside(stored)),
-        batch_id,
-    )
+    by_date(rows).append(listings.select(*KPI_INPUTS), batch_id)
+    touched = materialize(listings.select(*SNAPSHOT).distinct(), "snapshots")
+    metrics = district_kpis(fact_rows(Scope(touched, SNAPSHOT).inside(rows.read()), price_cap))
+    replace_snapshots(kpis, touched, metrics.withColumn("refreshed_in", F.lit(batch_id)), batch_id)

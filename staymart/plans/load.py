@@ -6,14 +6,18 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staymart.functions.dates import utc_literal
+from staymart.functions.keys import SNAPSHOT
 from staymart.operators.audits import detail_audit, load_audit
 from staymart.operators.increments import new_snapshots
 from staymart.operators.staging import raw_areas
+from staymart.plans.incremental import by_date
 from staymart.session import side_by_side
 from staymart.sources import feeds
 from staymart.sources.csv_files import read_headers
+from staymart.sources.scope import Scope
 from staymart.sources.warehouse import Warehouse
 
 RAW_LISTINGS = "raw_listings"
@@ -23,6 +27,34 @@ LOAD_LOG = "load_log"
 DETAIL_LOAD_LOG = "detail_load_log"
 
 
+def _write_log(warehouse: Warehouse, entries: DataFrame) -> None:
+    warehouse.table(LOAD_LOG).replace(entries, str(warehouse.table(RAW_LISTINGS).version()))
+
+
+def current_log(warehouse: Warehouse) -> DataFrame:
+    """The load log; worked out anew if a stop has left it behind the raw listings."""
+    raw, log = warehouse.table(RAW_LISTINGS), warehouse.table(LOAD_LOG)
+    return log.read() if log.origin() == str(raw.version()) else load_audit(raw.read())
+
+
+def logged_loads(warehouse: Warehouse) -> DataFrame:
+    """The `snapshot_loads` of the raw listings, from their log."""
+    per_snapshot = current_log(warehouse).groupBy(*SNAPSHOT)
+    return per_snapshot.agg(
+        F.sum("row_count").alias("row_count"), F.max("loaded_at").alias("loaded_at")
+    )
+
+
+def append_listings(warehouse: Warehouse, rows: DataFrame, files: DataFrame) -> None:
+    """Add the rows of some files to the raw listings, and log them by reading only their dates."""
+    raw = by_date(warehouse.table(RAW_LISTINGS))
+    earlier = current_log(warehouse) if raw.exists() else None
+    raw.append(rows)
+    touched = Scope(files, SNAPSHOT)
+    entries = load_audit(touched.inside(raw.read()))
+    _write_log(warehouse, entries.unionByName(touched.outside(earlier)) if earlier else entries)
+
+
 def load_areas(
     landing: str, warehouse: Warehouse, cities: DataFrame | None = None, *, if_any: bool = False
 ) -> None:
@@ -51,17 +83,19 @@ def load_raw_layer(
         FileNotFoundError: The folder is missing, or a full load finds no snapshot file in it.
     """
     files = feeds.listing_files(landing, cities, manifest)
-    raw = warehouse.table(RAW_LISTINGS)
+    raw = by_date(warehouse.table(RAW_LISTINGS))
     if incremental:
-        files = new_snapshots(files, raw.read_if_any())
+        files = new_snapshots(files, current_log(warehouse) if raw.exists() else None)
     elif files.where("not optional").isEmpty() and read_headers(files, landing).isEmpty():
         raise FileNotFoundError(f"No snapshot file lies in {landing}")
 
     def load_listings() -> None:
         rows = feeds.read_listings(files, landing).withColumn("loaded_at", utc_literal(now))
-        store = raw.append if incremental else raw.replace
-        store(rows)
-        warehouse.table(LOAD_LOG).replace(load_audit(raw.read()))
+        if incremental:
+            append_listings(warehouse, rows, files)
+        else:
+            raw.replace(rows)
+            _write_log(warehouse, load_audit(raw.read()))
 
     load_area_lists = partial(load_areas, landing, warehouse, cities, if_any=incremental)
     side_by_side(warehouse.spark, load_listings, load_area_lists)
@@ -76,5 +110,5 @@ def log_detail(detail: DataFrame, warehouse: Warehouse, now: datetime) -> DataFr
 
 def load_detail(landing: str, warehouse: Warehouse, cities: DataFrame, now: datetime) -> DataFrame:
     """Replace the raw detail table by the landed detail feed, and return its load log."""
-    warehouse.table(RAW_DETAIL).replace(feeds.scan_detail(landing, cities))
+    by_date(warehouse.table(RAW_DETAIL)).replace(feeds.scan_detail(landing, cities))
     return log_detail(warehouse.read(RAW_DETAIL), warehouse, now)

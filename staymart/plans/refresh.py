@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 
 from staymart.plans.build import RawTables, build_warehouse
 from staymart.plans.export import Export, export_csv
-from staymart.plans.load import RAW_AREAS, RAW_LISTINGS, load_raw_layer
+from staymart.plans.load import RAW_AREAS, RAW_LISTINGS, load_raw_layer, logged_loads
 from staymart.settings import DEFAULTS, Settings
 from staymart.sources.warehouse import Warehouse
 
 
 def loaded_tables(warehouse: Warehouse, room_types: DataFrame, cities: DataFrame) -> RawTables:
     """The raw tables that the load has left in a warehouse."""
-    return RawTables(warehouse.read(RAW_LISTINGS), warehouse.read(RAW_AREAS), room_types, cities)
+    listings, areas = warehouse.read(RAW_LISTINGS), warehouse.read(RAW_AREAS)
+    return RawTables(listings, areas, room_types, cities, logged_loads(warehouse))
 
 
 def refresh(

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.operators import dimensions, districts, fact, report_tables, staging
+from staymart.operators.numbering import file_stretch
+from staymart.plans.incremental import by_date
 from staymart.queries.common import fresh_warehouse, loaded_areas, loaded_fact, loaded_listings
 from staymart.session import side_by_side
 from staymart.sources.inputs import read_input
+from staymart.sources.scratch import materialize
 
 
 def _labelled_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +32,7 @@ def stage_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing fact after a full refresh."""
     warehouse = fresh_warehouse(spark)
-    warehouse.table("listing_fact").replace(_labelled_fact(spark, data_dir))
+    by_date(warehouse.table("listing_fact")).replace(_labelled_fact(spark, data_dir))
     return warehouse.read("listing_fact")
 
 
@@ -79,11 +82,12 @@ def wide_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's fact table, with row ids and the key of the district dimension."""
-    rows = _labelled_fact(spark, data_dir)
-    grain = districts.district_snapshots(loaded_fact(spark, data_dir))
-    numbered, district_ids = side_by_side(
+    rows = loaded_fact(spark, data_dir).withColumnRenamed("loaded_at", fact.LOADED_AT)
+    numbered, district_ids, areas = side_by_side(
         spark,
-        lambda: report_tables.listing_snapshot_ids(rows),
-        lambda: districts.district_snapshot_ids(grain),
+        lambda: report_tables.listing_snapshot_ids(rows, file_stretch()),
+        lambda: districts.district_snapshot_ids(districts.district_snapshots(rows)),
+        lambda: materialize(area_dimension(spark, data_dir), "areas"),
     )
-    return report_tables.report_fact(numbered, district_ids, area_dimension(spark, data_dir))
+    labelled = staging.with_room_labels(numbered, read_input(spark, data_dir, "room_types"))
+    return report_tables.report_fact(labelled, district_ids, areas)

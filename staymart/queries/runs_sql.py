@@ -1,7 +1,7 @@
 """DuckDB specifications of the whole runs."""
 
 from staymart.queries import marts_sql
-from staymart.queries.common_sql import fact_of
+from staymart.queries.common_sql import BATCH, fact_of
 from staymart.queries.increments_sql import LISTING_HISTORY
 from staymart.queries.loading_sql import LANDED_ROWS
 
@@ -78,3 +78,43 @@ MART_EXPORT_RECORDS = " union all ".join(
     """
     for name, table in _MARTS.items()
 )
+
+REPUBLISHED_TABLES = " union all ".join(
+    f"""
+    select {run} as run_no, '{name}' as table_name, '{name}' as location, count(*) as record_count,
+        {"null::date" if name in _UNDATED else "max(snapshot_date)"} as last_snapshot_date
+    from ({table})
+    where {"snapshot_date < '2026-09-01'" if run == 2 and name in _REPORT_TABLES else "true"}
+    """
+    for run in (1, 2)
+    for name, table in _MARTS.items()
+)
+
+# The inner `listings_all` hides the input table from the dimension's specification.
+DISTRICTS_AFTER_UPSERTS = " union all ".join(
+    f"""(
+    with arrived as (select * from listings_all where {BATCH} <= {build}),
+    open as (
+        select city, coalesce(district, subdistrict) as district, snapshot_date from arrived
+        where listing_id is not null
+        qualify row_number() over (
+            partition by city, listing_id order by snapshot_date desc, loaded_at desc) = 1
+    )
+    select {build} as build_no, district_snapshot_id, city, district, snapshot_date,
+        district_listing_count, district_median_price_eur, district_price_change_eur,
+        district_listing_count as report_rows,
+        (
+            select count(*) from open where open.city = d.city
+                and open.snapshot_date = d.snapshot_date
+                and open.district is not distinct from d.district
+        ) as open_versions
+    from (
+        with listings_all as (
+            select * from arrived where listing_id is not null
+            qualify {BATCH} = max({BATCH}) over (partition by city, snapshot_date, listing_id)
+        )
+        from ({marts_sql.DISTRICT_SNAPSHOT_DIMENSION})
+    ) as d
+    )"""
+    for build in (1, 2, 3)
+)

@@ -18,6 +18,8 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build generates several hundred classes; the default cache of 100 would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred date partitions directly is faster than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 

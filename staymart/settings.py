@@ -13,7 +13,7 @@ PRIVATE_ROOM = "Private room"
 ROOM_TYPES = (ENTIRE_HOME, PRIVATE_ROOM, "Shared room", "Hotel room")
 ROOM_CATEGORIES = ("Ganze Unterkunft", "Zimmer")
 
-LoadMode = Literal["missing", "high_water"]
+LoadMode = Literal["changed", "upsert", "missing", "high_water"]
 
 
 @dataclass(frozen=True)
@@ -23,12 +23,12 @@ class Settings:
     Attributes:
         price_cap: Nightly prices above it are outliers: counted, but kept out of price levels.
         drift_limit: Relative change in a city's row count above which a snapshot is suspect.
-        load_mode: Which rows an incremental run adds; see `operators.increments.new_snapshots`.
+        load_mode: How fact and history take up new rows; see `plans.intake`.
     """
 
     price_cap: float = 1000.0
     drift_limit: float = 0.30
-    load_mode: LoadMode = "missing"
+    load_mode: LoadMode = "changed"
 
 
 DEFAULTS = Settings()

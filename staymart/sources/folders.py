@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from fnmatch import fnmatchcase
 from typing import Any
 from uuid import uuid4
 
@@ -20,10 +22,45 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files in a folder."""
+def usage(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files in a folder and their size in bytes."""
     filesystem, path = _locate(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+    summary = filesystem.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's direct entries that match a glob; none if it is absent."""
+    filesystem, path = _locate(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(path))
+    return sorted(name for name in names if fnmatchcase(name, pattern))
+
+
+def copy_file(spark: SparkSession, original: str, copy: str) -> None:
+    """Copy a small file to a new one on the same file system."""
+    (filesystem, source), (_, target) = _locate(spark, original), _locate(spark, copy)
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    files.copy(filesystem, source, filesystem, target, False, False, filesystem.getConf())
+
+
+def put_in_place(spark: SparkSession, draft: str, final: str) -> None:
+    """Make a finished file the content of `final` in one step, whether or not that exists."""
+    (filesystem, source), (_, target) = _locate(spark, draft), _locate(spark, final)
+    if filesystem.getUri().getScheme() == "file":
+        # Hadoop's checksum files stay behind, since other tools would not keep them current.
+        filesystem = filesystem.getRawFileSystem()
+    elif filesystem.exists(target):
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(filesystem.getUri(), filesystem.getConf())
+        context.rename(source, target, options)
+        return
+    if not (filesystem.mkdirs(target.getParent()) and filesystem.rename(source, target)):
+        raise OSError(f"Cannot write {final}")
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -32,19 +69,31 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-class TemporaryFolder:
-    """A folder with a new, random name under `parent`. It is all that this library ever removes."""
+class OwnFolder:
+    """A folder with a new, random name under `parent`.
+
+    Only through this object, and so only in the run that made it, does the library remove anything.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self._filesystem, self._path = _locate(spark, f"{parent}/{prefix}-{uuid4().hex}")
-        self._filesystem.mkdirs(self._path)
-        self._filesystem.deleteOnExit(self._path)
+        self.name = f"{prefix}-{uuid4().hex}"
+        self._filesystem, self._path = _locate(spark, f"{parent}/{self.name}")
         self.location = self._filesystem.makeQualified(self._path).toString()
 
-    def remove(self) -> None:
-        """Remove the folder now instead of when Spark exits."""
-        self._filesystem.delete(self._path, True)
-        self._filesystem.cancelDeleteOnExit(self._path)
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder, or one that was written into it."""
+        path = self._path.suffix(f"/{subfolder}") if subfolder else self._path
+        self._filesystem.delete(path, True)
+        self._filesystem.cancelDeleteOnExit(path)
+
+
+class TemporaryFolder(OwnFolder):
+    """An own folder that goes when Spark exits, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._filesystem.mkdirs(self._path)
+        self._filesystem.deleteOnExit(self._path)
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -61,22 +110,32 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self._filesystem, self._folder = _locate(spark, folder)
 
-    def latest(self) -> tuple[int, dict[str, Any] | None]:
-        """The number and content of the record in force; 0 and None before the first."""
-        records = self._filesystem.globStatus(self._folder.suffix("/[0-9]*.json"))
-        if not records:
-            return 0, None
-        path = records[len(records) - 1].getPath()
-        stream = self._filesystem.open(path)
+    def _record(self, number: int):
+        return self._folder.suffix(f"/{number:010d}.json")
+
+    def latest(self) -> int:
+        """The number in force; 0 before the first. Numbers have no gaps, so none are listed."""
+
+        def is_free(number: int) -> bool:
+            return not self._filesystem.exists(self._record(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
+
+    def read(self, number: int) -> dict[str, Any]:
+        """The content of a record."""
+        stream = self._filesystem.open(self._record(number))
         try:
-            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
     def publish(self, number: int, record: dict[str, Any]) -> None:
         """Put a record in force, unless its number is taken."""
         draft = self._folder.suffix(f"/draft-{uuid4().hex}")
-        final = self._folder.suffix(f"/{number:010d}.json")
+        final = self._record(number)
         stream = self._filesystem.create(draft, False)
         try:
             stream.write(json.dumps(record, indent=1).encode())

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from staymart.functions.literals import is_among, quoted
 from staymart.sources.scratch import materialize
 
-# A batch of more rows than this would touch most files of its cities or snapshots anyway.
-MAX_NARROWED_ROWS = 100_000
-
 
 class Scope:
     """The distinct values of some never-null columns, such as the city snapshots of a batch.
@@ -27,19 +24,10 @@ class Scope:
         columns: The columns that make up a key.
         max_listed: A column with up to this many values also goes into the scan as a list, which
             lets Parquet skip row groups.
-        narrow_by: A further key column for small batches, so that a few corrections concern their
-            own listings and not all of a huge city.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        columns: Sequence[str],
-        max_listed: int = 1000,
-        narrow_by: str | None = None,
-    ):
-        self._rows, self._columns = rows, list(columns)
-        self._max_listed, self._narrow_by = max_listed, narrow_by
+    def __init__(self, rows: DataFrame, columns: Sequence[str], max_listed: int = 1000):
+        self._rows, self._columns, self._max_listed = rows, list(columns), max_listed
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the scope."""
@@ -49,6 +37,11 @@ class Scope:
         """All other rows."""
         return self._join(rows, "left_anti")
 
+    def missing_from(self, rows: DataFrame) -> Scope:
+        """The keys that no row has."""
+        present = self.inside(rows).select(self._columns).distinct()
+        return Scope(self._keys[0].subtract(present), self._columns, self._max_listed)
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys, _ = self._keys
         equal = " and ".join(f"own.{name} = scope.{name}" for name in map(quoted, keys.columns))
@@ -61,10 +54,7 @@ class Scope:
     @cached_property
     def _keys(self) -> tuple[DataFrame, pa.Table | None]:
         """The keys, and a local copy of them if they are few."""
-        columns = self._columns
-        if self._narrow_by and self._rows.count() <= MAX_NARROWED_ROWS:
-            columns = [*columns, self._narrow_by]
-        keys = self._rows.select(columns).distinct()
+        keys = self._rows.select(self._columns).distinct()
         if (few := self._if_few(keys)) is None:
             return materialize(keys, "scope"), None
         return keys.sparkSession.createDataFrame(few, keys.schema), few

@@ -1,40 +1,48 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place loses rows when a job stops between delete and insert. Here every
-write goes to a new folder, and a version record then names the table's live paths::
+write goes to a new folder, and a version record then names the table's live folders::
 
-    <table>/data/<write>/part-*.parquet
+    <table>/data/_write=3-<random>/snapshot_date=2026-06-26/part-*.parquet
     <table>/versions/0000000003.json
 
-Nothing is ever deleted; `StoredTable.superseded_files` lists what a retention job may remove.
+A change rewrites only the partitions that it concerns. An unpartitioned table is one partition.
 """
 
 from __future__ import annotations
 
+import time
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate
-from uuid import uuid4
+from datetime import timedelta
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymart.sources.folders import Versions, size_in_bytes
-from staymart.sources.scope import Scope
+from staymart.functions.literals import array_of, quoted
+from staymart.sources import folders
+from staymart.sources.folders import OwnFolder, Versions
 
-# A table below the size of one well-filled file is rewritten whole, which also compacts it.
-SMALL_TABLE_BYTES = 32 << 20
+TARGET_FILE_BYTES = 128 << 20
+
+_WRITE, _MERGED = "_write", "-merged"
+# The data folders that this run has written, by location. No others are ever removed.
+_own_writes: dict[str, OwnFolder] = {}
 
 
 @dataclass(frozen=True)
 class _State:
     version: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     paths: list[str] = field(default_factory=list)
     dropped_columns: list[str] = field(default_factory=list)
     batch_id: int | None = None
     origin: str | None = None
+    published_at: float = 0.0
 
     def has_applied(self, batch_id: int | None) -> bool:
         return None not in (batch_id, self.batch_id) and batch_id <= self.batch_id
@@ -49,8 +57,12 @@ class SchemaChange:
     retyped: list[str]
 
 
-def _relative(path: str) -> Column:
-    return F.substring_index(path, "/", -2)
+def _partition_of(path: str) -> str:
+    return path.partition("/")[2].partition("=")[2]
+
+
+def _version_of(write: str) -> int:
+    return int(write.removeprefix(f"{_WRITE}=").partition("-")[0])
 
 
 class StoredTable:
@@ -58,17 +70,28 @@ class StoredTable:
 
     A write may carry a rising `batch_id`. It is published together with the rows, so a batch
     that is replayed after a stop is recognised and counts once.
+
+    `partition_by` names a never-null date or integer column. It takes effect when the table is
+    created or replaced, and is kept from then on.
     """
 
-    def __init__(self, spark: SparkSession, location: str, small_bytes: int = SMALL_TABLE_BYTES):
+    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
         self.spark = spark
         self.location = str(location)
-        self._small_bytes = small_bytes
+        self._data, self._partition_by = f"{location}/data", partition_by
         self._versions = Versions(spark, f"{location}/versions")
 
+    def partitioned_by(self, column: str) -> StoredTable:
+        """The same table, for a writer that wants it partitioned by this column."""
+        return StoredTable(self.spark, self.location, column)
+
     def exists(self) -> bool:
         """Whether a version has been published."""
-        return self._state().version > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of changes published so far."""
+        return self._versions.latest()
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned DataFrame."""
@@ -84,6 +107,10 @@ class StoredTable:
         """The label that the table was last replaced under, such as the id of a build."""
         return self._state().origin
 
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows, as sorted text."""
+        return sorted(set(map(_partition_of, self._state().paths)) - {""})
+
     def replace(self, rows: DataFrame, origin: str | None = None) -> None:
         """Make `rows` the whole table, whatever it held."""
         self._restart(self._state(), rows, origin=origin)
@@ -98,14 +125,13 @@ class StoredTable:
 
     def rewrite(
         self,
-        scope: Scope,
+        touched: DataFrame,
         merge: Callable[[DataFrame | None], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Replace stored rows by what `merge` makes of them.
+        """Replace the partitions that occur in `touched` by what `merge` makes of their rows.
 
-        `merge` gets at least the rows within `scope`, or None if there are none, and must keep any
-        others as they are. Only the files that hold rows within the scope are rewritten.
+        `merge` gets None if they have no rows yet. All other partitions keep their files.
         """
         state = self._state()
         if state.has_applied(batch_id):
@@ -114,20 +140,12 @@ class StoredTable:
             self._restart(state, merge(None), batch_id=batch_id)
             return
 
-        stored = self._scan(state, state.paths)
-        if self._is_small(state):
-            self._extend(state, [], merge(stored), batch_id)
-            return
-
-        hits = scope.inside(stored.withColumn("_file", _relative("_metadata.file_path")))
-        touched = {row["_file"] for row in hits.select("_file").distinct().collect()}
-        if not touched:
-            self._extend(state, state.paths, merge(None), batch_id)
-            return
-
-        affected = self._scan(state, sorted(touched))
-        rows = scope.outside(affected).unionByName(merge(scope.inside(affected)))
-        self._extend(state, sorted(self._files(stored) - touched), rows, batch_id)
+        values = {""}
+        if state.partition_by:
+            values = {str(row[0]) for row in touched.select(state.partition_by).distinct().collect()}
+        affected = [path for path in state.paths if _partition_of(path) in values]
+        rows = merge(self._scan(state, affected) if affected else None)
+        self._extend(state, sorted(set(state.paths) - set(affected)), rows, batch_id)
 
     def sync_columns(self, definition: StructType) -> SchemaChange:
         """Give the table the columns of `definition`; stored rows read null in added ones.
@@ -156,44 +174,90 @@ class StoredTable:
             self._publish(replace(state, schema=definition.jsonValue(), dropped_columns=dropped))
         return change
 
-    def compact(self, *cluster_by: str) -> None:
-        """Rewrite the small files of many appends as well-filled ones, keeping keys together."""
-        state = self._state()
-        rows = self._scan(state, state.paths).hint("rebalance", *cluster_by)
-        self._restart(state, rows, batch_id=state.batch_id, origin=state.origin)
+    def usage(self) -> tuple[int, int]:
+        """The number and bytes of the data files in storage, superseded ones included."""
+        return folders.usage(self.spark, self._data)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the files of each partition in which they have less than half the target size."""
+        state, wanted_files, small = self._state(), {}, []
+        for value, group in groupby(sorted(state.paths, key=_partition_of), _partition_of):
+            paths = list(group)
+            usages = (folders.usage(self.spark, f"{self._data}/{path}") for path in paths)
+            files, size = map(sum, zip(*usages))
+            if files > max(1, 2 * size / target_bytes) and not all(_MERGED in p for p in paths):
+                wanted_files[value] = max(1, round(size / target_bytes))
+                small += paths
+        if not small:
+            return
 
-    def superseded_files(self) -> DataFrame:
-        """Data files that the current version does not use, with their size and age."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = listing.load(f"{self.location}/data").drop("content")
-        live = self.spark.createDataFrame(list(zip(self._files(self.read()))), "_file string")
-        return files.join(live, _relative("path") == F.col("_file"), "left_anti")
+        value = F.col(state.partition_by).cast("string") if state.partition_by else F.lit("")
+        place = F.array_position(array_of(wanted_files), value).cast("int")
+        lot = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        file = F.pmod(lot, F.element_at(array_of(wanted_files.values(), "int"), place))
+        rows = self._scan(state, small).withColumn("_file", file)
+        rows = rows.repartition(sum(wanted_files.values()), value, "_file").drop("_file")
+        kept = sorted(set(state.paths) - set(small))
+        self._publish(replace(state, paths=kept + self._write(state, rows, _MERGED)))
 
-    def _state(self) -> _State:
-        _, record = self._versions.latest()
-        return _State(**record) if record else _State()
+    def expire(self, retention: timedelta) -> list[str]:
+        """Remove the data that this run wrote and that was superseded at least `retention` ago.
+
+        Returns:
+            The folders that have expired too but are from earlier runs, and are therefore left.
+        """
+        numbers = range(1, self.version() + 1)
+        moment = time.time() - retention.total_seconds()
+        then = self._state(bisect_right(numbers, moment, key=lambda n: self._state(n).published_at))
+        live, left = set(then.paths), []
+        live_writes = {path.partition("/")[0] for path in live}
+        for write in folders.names_in(self.spark, self._data, f"{_WRITE}=*"):
+            if _version_of(write) > then.version:
+                continue
+            expired = set(self._paths_of(write, then)) - live if write in live_writes else {write}
+            own = _own_writes.get(folders.qualified(self.spark, f"{self._data}/{write}"))
+            for path in sorted(expired):
+                if own:
+                    own.remove(path.partition("/")[2])
+                else:
+                    left.append(f"{self._data}/{path}")
+        return left
+
+    def _state(self, version: int | None = None) -> _State:
+        version = self.version() if version is None else version
+        return _State(**self._versions.read(version)) if version else _State()
 
     def _scan(self, state: _State, paths: Sequence[str]) -> DataFrame:
         if state.version == 0:
             raise FileNotFoundError(f"No table has been written at {self.location}")
-        reader = self.spark.read.schema(StructType.fromJson(state.schema))
-        return reader.parquet(*(f"{self.location}/data/{path}" for path in paths))
-
-    def _is_small(self, state: _State) -> bool:
-        sizes = (size_in_bytes(self.spark, f"{self.location}/data/{path}") for path in state.paths)
-        return all(so_far < self._small_bytes for so_far in accumulate(sizes))
-
-    @staticmethod
-    def _files(rows: DataFrame) -> set[str]:
-        return {"/".join(path.split("/")[-2:]) for path in rows.inputFiles()}
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.write.parquet(f"{self.location}/data/{folder}")
-        return folder
+        schema = StructType.fromJson(state.schema)
+        if not paths:
+            return self.spark.read.schema(schema).parquet()
+        columns = list(map(quoted, schema.names))
+        reader = self.spark.read.schema(schema.add(_WRITE, "string")).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{path}" for path in paths)).selectExpr(*columns)
+
+    def _paths_of(self, write: str, state: _State) -> list[str]:
+        if not state.partition_by:
+            return [write]
+        names = folders.names_in(self.spark, f"{self._data}/{write}", f"{state.partition_by}=*")
+        return [f"{write}/{name}" for name in names]
+
+    def _write(self, state: _State, rows: DataFrame, mark: str = "") -> list[str]:
+        folder = OwnFolder(self.spark, self._data, f"{_WRITE}={state.version + 1}{mark}")
+        _own_writes[folder.location] = folder
+        if state.partition_by and mark != _MERGED:
+            # This gives a small partition one file and splits a large one.
+            rows = rows.hint("rebalance", state.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(folder.location, partitionBy=state.partition_by)
+        return self._paths_of(folder.name, state)
 
     def _restart(self, state: _State, rows: DataFrame, **marks) -> None:
-        self._publish(_State(state.version, rows.schema.jsonValue(), [self._write(rows)], **marks))
+        column = self._partition_by or state.partition_by
+        column = column if column in rows.columns else None
+        fresh = _State(state.version, rows.schema.jsonValue(), column, **marks)
+        self._publish(replace(fresh, paths=self._write(fresh, rows)))
 
     def _extend(
         self, state: _State, kept: list[str], rows: DataFrame, batch_id: int | None
@@ -201,12 +265,11 @@ class StoredTable:
         stored = StructType.fromJson(state.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in stored}:
             raise ValueError(f"The rows do not fit {self.location}; call sync_columns first")
-        paths = [*kept, self._write(rows)]
         last_batch = state.batch_id if batch_id is None else batch_id
-        self._publish(replace(state, paths=paths, batch_id=last_batch))
+        self._publish(replace(state, paths=kept + self._write(state, rows), batch_id=last_batch))
 
     def _publish(self, changed: _State) -> None:
-        successor = replace(changed, version=changed.version + 1)
+        successor = replace(changed, version=changed.version + 1, published_at=time.time())
         self._versions.publish(successor.version, asdict(successor))
 
 
@@ -227,6 +290,11 @@ class Warehouse:
         """The stored table of that name; it need not exist yet."""
         return StoredTable(self.spark, f"{self.location}/{name}")
 
+    def stored_names(self) -> list[str]:
+        """The names of all tables that have been written."""
+        names = folders.names_in(self.spark, self.location)
+        return [name for name in names if self.table(name).exists()]
+
     def expose(self, name: str, rows: DataFrame) -> None:
         """Offer rows as a view, here and in Spark SQL, without storing them."""
         rows.createOrReplaceTempView(name)

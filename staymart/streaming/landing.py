@@ -7,16 +7,14 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staymart.functions.dates import utc_literal
 from staymart.functions.keys import SNAPSHOT
-from staymart.operators.audits import load_audit
-from staymart.plans.load import LOAD_LOG, RAW_LISTINGS
+from staymart.plans.incremental import by_date
+from staymart.plans.load import LOAD_LOG, RAW_LISTINGS, append_listings, current_log
 from staymart.sources import feeds
 from staymart.sources.file_tasks import no_files, watch_files
-from staymart.sources.scope import Scope
 from staymart.sources.warehouse import Warehouse
 from staymart.streaming.runner import start_job
 
@@ -28,30 +26,21 @@ def load_landed_files(
     every: str | None = None,
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
 ) -> StreamingQuery:
-    """Append each new summary file to the raw listings once, with a row in the load log.
+    """Append each new summary file to the raw listings once, and log it if it has a record.
 
-    Both tables are asked what they already hold. That covers a replayed batch as well as the files
-    that a batch load has taken before.
+    Files that the raw listings already hold are skipped. That covers a replayed batch as well as
+    the files that a batch load has taken before.
     """
-    raw, log = warehouse.table(RAW_LISTINGS), warehouse.table(LOAD_LOG)
-    file_key = ["source_file", *SNAPSHOT]
+    raw, log = by_date(warehouse.table(RAW_LISTINGS)), warehouse.table(LOAD_LOG)
 
     def rows_of(files: DataFrame, now: datetime) -> DataFrame:
         return feeds.read_listings(files, landing).withColumn("loaded_at", utc_literal(now))
 
     def load(files: DataFrame, _batch_id: int) -> None:
-        now, landed = clock(), Scope(files, file_key)
-        loaded_before = load_audit(landed.inside(raw.read()))
-        raw.append(rows_of(files.join(loaded_before, file_key, "left_anti"), now))
-
-        entries = files.select(file_key)
-        if log.exists():
-            entries = entries.join(log.read(), file_key, "left_anti")
-        counted = entries.join(load_audit(landed.inside(raw.read())), file_key, "left")
-        loaded_at = F.coalesce("loaded_at", utc_literal(now))
-        log.append(counted.fillna({"row_count": 0}).withColumn("loaded_at", loaded_at))
+        new = files.join(current_log(warehouse), ["source_file", *SNAPSHOT], "left_anti")
+        append_listings(warehouse, rows_of(new, clock()), files)
 
     if not raw.exists():
         raw.replace(rows_of(feeds.summary_files(no_files(warehouse.spark), cities), clock()))
     paths = watch_files(warehouse.spark, landing, feeds.SUMMARY_FOLDER)
-    return start_job(feeds.summary_files(paths, cities), raw, load, every)
+    return start_job(feeds.summary_files(paths, cities), raw, load, every, also=[log])

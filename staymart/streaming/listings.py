@@ -13,7 +13,7 @@ from staymart.operators.fact import listing_fact
 from staymart.operators.frames import union_tagged
 from staymart.operators.history import TRACKED
 from staymart.operators.observations import identified
-from staymart.plans.incremental import merge_into_history, merge_latest_into_fact
+from staymart.plans.incremental import by_date, merge_into_history, merge_latest_into_fact
 from staymart.settings import DEFAULTS
 from staymart.sources.scope import Scope
 from staymart.sources.warehouse import StoredTable, without_bookkeeping
@@ -22,6 +22,8 @@ from staymart.streaming.runner import start_job
 _STATE = ("host_id", "room_type", "price_eur", "availability_365")
 _FROM_SUMMARY = ("loaded_at", "room_type", "price_eur")
 _FROM_DETAIL = ("accommodates", "occupancy_l365d", "revenue_l365d", "last_scraped")
+# Loads come city by city, so the current listings are partitioned into groups of cities.
+_SHARD = "pmod(hash(city), 64) as _shard"
 
 # The columns that each job needs from its streams.
 HISTORY_INPUTS = (*OBSERVATION, "loaded_at", *TRACKED)
@@ -69,7 +71,7 @@ def _merge_current(stored: DataFrame | None, listings: DataFrame, batch_id: int)
         F.max("_last").alias("_last"),
         F.max("_priced").alias("_priced"),
     )
-    return merged.repartitionByRange("city", "listing_id").selectExpr(
+    return merged.selectExpr(
         "city",
         "listing_id",
         "_first.snapshot_date as first_date",
@@ -78,7 +80,7 @@ def _merge_current(stored: DataFrame | None, listings: DataFrame, batch_id: int)
         "_priced.price_eur as last_known_price",
         "_priced.snapshot_date as last_priced_date",
         "greatest(_first.batch_id, -_last.seniority, -_priced.seniority) as _changed_in",
-        *("_first", "_last", "_priced"),
+        *("_first", "_last", "_priced", _SHARD),
     )
 
 
@@ -88,8 +90,9 @@ def maintain_current_listings(
     """Keep every listing's newest state and last known price. Vanished listings stay."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        touched = Scope(batch, ["city"], narrow_by="listing_id")
-        table.rewrite(touched, lambda stored: _merge_current(stored, batch, batch_id), batch_id)
+        table.partitioned_by("_shard").rewrite(
+            batch.selectExpr(_SHARD), lambda stored: _merge_current(stored, batch, batch_id), batch_id
+        )
 
     return start_job(identified(listings).select(*CURRENT_INPUTS), table, publish, every)
 
@@ -127,8 +130,8 @@ def match_feeds(
     """
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        pairs.append(_new_pairs(seen.read_if_any(), batch), batch_id)
-        seen.append(batch, batch_id)
+        by_date(pairs).append(_new_pairs(seen.read_if_any(), batch), batch_id)
+        by_date(seen).append(batch, batch_id)
 
     feeds = {"summary": listings.select(*SUMMARY_INPUTS), "detail": detail.select(*DETAIL_INPUTS)}
-    return start_job(identified(union_tagged(feeds, "feed")), pairs, match, every)
+    return start_job(identified(union_tagged(feeds, "feed")), pairs, match, every, also=[seen])

@@ -12,7 +12,6 @@ from staymart.operators.audits import load_activity
 from staymart.operators.checks import snapshot_sizes, volume_drift
 from staymart.plans.incremental import KPI_INPUTS, refresh_district_kpis
 from staymart.settings import DEFAULTS
-from staymart.sources.scope import Scope
 from staymart.sources.warehouse import StoredTable
 from staymart.streaming.runner import start_job
 
@@ -29,7 +28,7 @@ def maintain_district_kpis(
     def update(batch: DataFrame, batch_id: int) -> None:
         refresh_district_kpis(rows, kpis, batch, batch_id, price_cap)
 
-    return start_job(listings.select(*KPI_INPUTS), kpis, update, every)
+    return start_job(listings.select(*KPI_INPUTS), kpis, update, every, also=[rows])
 
 
 def _publish_counts(
@@ -39,7 +38,7 @@ def _publish_counts(
     every: str | None,
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate, deriving columns per touched city."""
+    """Upsert the changed rows of a streaming aggregate into its table of a row per city and day."""
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
         def merge(stored: DataFrame | None) -> DataFrame:
@@ -51,7 +50,7 @@ def _publish_counts(
         # The state is saved as the batch is read, so it is read once, and again on every replay.
         changed.persist()
         try:
-            table.rewrite(Scope(changed, ["city"]), merge)
+            table.rewrite(changed, merge)
         finally:
             changed.unpersist()
 

@@ -28,17 +28,22 @@ def _dealt_out(rows: DataFrame, columns: Sequence[str], lanes: int) -> str:
 
 
 def replay_input(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str],
+    batches: int = 3,
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
-    """Some columns of a feed table as a stream of about `batches` batches.
+    """Some columns of a feed table as a stream of at most `batches` batches.
 
-    A batch is a set of files. A table with enough files is read where it lies; any other is first
-    copied to several.
+    Its loads are copied and dealt to the batches out of order. With `in_place` nothing is copied,
+    and a batch is a share of the table's own files.
     """
-    rows, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
-    schema, files = rows.select(*columns).schema, len(rows.inputFiles())
-    if files < max(batches, 2):
-        folder = _dealt_out(rows, columns, batches)
-        files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    rows = read_input(spark, data_dir, name)
+    folder = input_path(data_dir, name) if in_place else _dealt_out(rows, columns, batches)
+    schema = rows.select(*columns).schema
+    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
     reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
     return reader.option("maxFileAge", ANY_AGE).schema(schema).parquet(folder).select(*columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from staymart.sources.scratch import releasing_scratch
 from staymart.sources.warehouse import StoredTable
 
+BATCHES_PER_UPKEEP = 20
+# How long a reader may go on with a version that a stream has superseded.
+RETENTION = timedelta(days=1)
+
 
 def start_job(
     stream: DataFrame,
@@ -17,16 +22,27 @@ def start_job(
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
+    also: Sequence[StoredTable] = (),
 ) -> StreamingQuery:
     """Apply each batch of a stream, resuming from the checkpoint that lies with the table.
 
     The job stops once it has caught up, unless `every` names an interval such as '5 minutes'.
+    Now and then it compacts the table and those it `also` writes, and expires its own old data.
     """
+
+    @releasing_scratch()
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_UPKEEP == 0:
+            for written in (table, *also):
+                written.compact()
+                written.expire(RETENTION)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{table.location}/checkpoint")
         .trigger(**trigger)
-        .foreachBatch(releasing_scratch()(apply_batch))
+        .foreachBatch(apply_and_tidy)
         .start()
     )

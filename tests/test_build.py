@@ -1,11 +1,13 @@
-from pathlib import Path
+from datetime import timedelta
 
 import pytest
 
 from staymart.__main__ import main
-from staymart.plans import build, export
+from staymart.plans import build, catalog, export
+from staymart.plans.upkeep import tidy_warehouse
 from staymart.settings import Settings
-from staymart.sources.warehouse import StoredTable
+from staymart.sources.warehouse import StoredTable, Warehouse
+from tests.compare import assert_same_rows
 from tests.rows import cities, day, frame, listing, listings, room_types, values
 
 
@@ -36,6 +38,52 @@ def test_a_selection_builds_what_it_needs_and_a_full_refresh_applies_a_new_cap(s
         built("facts")
 
 
+def test_a_build_after_stragglers_and_corrections_equals_a_full_refresh(spark, warehouse, tmp_path):
+    def built(rows, place):
+        selection = ("listing_fact", "listing_history")
+        build.build_warehouse(raw_tables(spark, rows), place, select=selection, run_checks=False)
+        return [place.read(name).toArrow() for name in selection]
+
+    first = [listing(n, f"2026-0{month}-01", 50.0) for month in (1, 3, 5, 7) for n in (1, 2)]
+    built(first, warehouse)
+    untouched = [f for f in warehouse.read("listing_fact").inputFiles() if "=2026-07-01" in f]
+    correction = listing(1, "2026-01-01", 60.0, "2026-08-01")
+    straggler, late = listing(3, "2026-03-01"), listing(2, "2015-09-01", loaded="2026-08-01")
+    # The May snapshot has been withdrawn from the raw table.
+    later = [*first[:4], *first[6:], correction, straggler, late]
+
+    for again, at_once in zip(built(later, warehouse), built(later, Warehouse(spark, tmp_path))):
+        assert_same_rows(again, at_once)
+    assert untouched and set(untouched) <= set(warehouse.read("listing_fact").inputFiles())
+
+
+def test_a_partial_build_the_catalog_and_upkeep_leave_the_rest_as_it_is(spark, warehouse):
+    raw = raw_tables(spark, [listing(1, price=-1.0), listing(None)])
+    assert build.build_warehouse(raw, warehouse, Settings(load_mode="upsert")).keyless_rows == 1
+    report = warehouse.read(build.MART_REPORT).toArrow()
+    build.build_warehouse(raw, warehouse, select=["price_trend"])
+    assert_same_rows(warehouse.read(build.MART_REPORT).toArrow(), report)
+
+    entries = {(e.table_name, e.column_name): e for e in catalog.store_catalog(warehouse).collect()}
+    assert len(entries) == sum(len(warehouse.read(name).columns) for name in build.TABLES)
+    assert len({(e.table_name, e.description) for e in entries.values()}) == len(entries)
+    assert all(e.null_meaning for e in entries.values() if e.null_count)
+    assert all(e.description != "Undocumented" for e in entries.values())
+    assert entries["listing_fact", "listing_snapshot_key"][2:7] == (1, "string", 1, 0, 2)
+    assert entries["listing_history", "valid_to"][3:7] == ("timestamp_ntz", 1, 1, 0)
+
+    tidied = tidy_warehouse(warehouse, timedelta(0)).report
+    sizes = values(tidied, "table_name", "rows_before", "rows_after", "files_before", "files_after")
+    assert {("price_trend", 1, 1, 2, 1), ("listing_fact", 1, 1, 1, 1)} <= set(sizes)
+
+
+def test_cut_output_is_marked_and_can_be_written_whole(spark, tmp_path, capsys):
+    options = [f"--warehouse={tmp_path}", "--rows=2", f"--output={tmp_path}/all"]
+    assert main(["sql", "--query=select * from range(5)", *options]) == 0
+    assert "Only the first 2 rows" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/all").count() == 5
+
+
 def test_a_failed_check_can_hold_back_the_tables_that_depend_on_it(spark, warehouse):
     result = build.build_warehouse(
         raw_tables(spark, [listing(1, price=-1.0)]),
@@ -71,15 +119,15 @@ def test_a_stopped_refresh_is_completed_by_the_next(
     assert main(["load", *places, f"--landing={landing}"]) == 0
     (landing / "old.csv").write_text("neighbourhood,price,id\nNorth,100,1\n")
 
-    append = StoredTable.append
+    replace = StoredTable.replace
 
-    def stop_at_the_fact(table, *arguments):
-        if table.location.endswith("listing_fact"):
+    def stop_before_the_ledger(table, *arguments, **options):
+        if table.location.endswith("listing_fact/ledger"):
             raise InterruptedError
-        append(table, *arguments)
+        replace(table, *arguments, **options)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(StoredTable, "append", stop_at_the_fact)
+        patched.setattr(StoredTable, "replace", stop_before_the_ledger)
         main(refresh)
     assert main(refresh) == 0
 
@@ -89,8 +137,7 @@ def test_a_stopped_refresh_is_completed_by_the_next(
     assert trend == [(day("2015-09-01"), 1, None), (day("2026-06-26"), 1, 50.0)]
     assert warehouse.read("listing_history").count() == 2
     assert values(warehouse.read(build.MART_REPORT), "status") == ["pass"] * 33
-    exported = Path(export.current_export(spark, target).folder)
-    assert {folder.name for folder in exported.iterdir()} == set(export.REPORT_TABLES)
+    assert {folder.name for folder in target.iterdir()} == set(export.REPORT_TABLES)
 
     assert main(["freshness", places[0]]) == 0
     assert main(["check", *places, rooms, "--select", "price_trend"]) == 0

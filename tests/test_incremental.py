@@ -1,5 +1,6 @@
-"""Incremental steps on tables that count as large, so that only touched files are rewritten."""
+"""Incremental steps on stored tables."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -14,7 +15,7 @@ from tests.rows import listing, listings, priced, room_types, values
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, tmp_path / "table", small_bytes=0)
+    return StoredTable(spark, tmp_path / "table")
 
 
 @pytest.mark.parametrize(("mode", "loaded"), [("high_water", [1, 3]), ("missing", [1, 2, 3])])
@@ -71,6 +72,25 @@ def test_late_and_corrected_snapshots_are_slotted_into_the_history(spark, table)
     ]
 
 
+@pytest.mark.parametrize("step", ["fact", "history"])
+def test_a_new_round_for_all_cities_leaves_the_files_of_older_rounds(spark, table, step, capsys):
+    def load(*dates):
+        rows = listings(spark, [listing(1, day, city=c) for day in dates for c in ("Alby", "Birk")])
+        if step == "fact":
+            incremental.upsert_fact(table, listing_fact(rows, room_types(spark)))
+        else:
+            incremental.merge_into_history(table, rows)
+        return set(table.read().inputFiles())
+
+    kept = load("2025-09-01", "2025-12-01", "2026-03-01") & load("2026-06-01")
+    # The history has to close the versions of the round before.
+    dates = ["2025-09-01", "2025-12-01", "2026-03-01"][: 3 if step == "fact" else 2]
+    assert sorted(file.split("snapshot_date=")[1][:10] for file in kept) == dates
+
+    table.read().where("snapshot_date >= '2026-06-01'").explain("formatted")
+    assert re.search(r"PartitionFilters: .*snapshot_date#\d+ >= 2026", capsys.readouterr().out)
+
+
 def test_a_batch_that_stopped_between_rows_and_metrics_counts_once(spark, table, warehouse):
     rows = warehouse.table("rows")
     first = listings(spark, [listing(1, price=10.0), listing(1, price=99.0, city="Birk")])

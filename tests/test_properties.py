@@ -46,7 +46,7 @@ def test_loading_snapshot_by_snapshot_equals_a_full_refresh(spark, rows, warehou
 
 
 def test_a_history_merged_in_any_order_equals_one_built_at_once(spark, rows, tmp_path):
-    table = StoredTable(spark, tmp_path / "history", small_bytes=0)
+    table = StoredTable(spark, tmp_path / "history")
     for batch in (rows[120:], rows[:70], rows[50:150]):
         incremental.merge_into_history(table, listings(spark, batch))
     at_once = without_bookkeeping(history.scd2_history(listings(spark, rows)))

@@ -1,10 +1,12 @@
 """Every ready-made job with a SQL specification agrees with it, on sample data plus odd rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from staymart.queries import (
     estimates,
@@ -56,6 +58,8 @@ SPECIFICATIONS = {
     runs.refresh_from_landing: runs_sql.REFRESHED_PRICE_TREND,
     runs.export_report_csv: runs_sql.REPORT_EXPORT_LINES,
     runs.export_all_marts_csv: runs_sql.MART_EXPORT_RECORDS,
+    runs.republish_report: runs_sql.REPUBLISHED_TABLES,
+    runs.update_warehouse: runs_sql.DISTRICTS_AFTER_UPSERTS,
     increments.fact_high_water_load: increments_sql.HIGH_WATER_FACT,
     increments.fact_backfill_load: increments_sql.BACKFILLED_FACT,
     increments.fact_upsert: increments_sql.UPSERTED_FACT,
@@ -163,16 +167,27 @@ def data_dir(samples, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, data_dir):
-    """The rows and final plan of each selected job; a few jobs run at a time."""
+    """The rows of each selected job, and the plans of its result and of all that it writes."""
+    plans, write = ContextVar("plans"), DataFrameWriter.parquet
+
+    def note_plan(rows):
+        plans.get([]).append(rows._jdf.queryExecution().sparkPlan().toString())
+
+    def noting_write(writer, *arguments, **options):
+        note_plan(writer._df)
+        write(writer, *arguments, **options)
 
     def run(job):
+        plans.set([])
         result = job(spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        note_plan(result)
+        return result.toArrow(), "".join(plans.get())
 
     jobs = [
         item.callspec.params["job"] for item in request.session.items if item.path == request.path
     ]
-    with ThreadPoolExecutor(3) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(3) as pool:
+        patch.setattr(DataFrameWriter, "parquet", noting_write)
         yield {job: pool.submit(run, job) for job in jobs}
         pool.shutdown(cancel_futures=True)
 

@@ -1,9 +1,11 @@
+from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from staymart.sources.folders import ConcurrentWriteError
+from staymart.sources.folders import ConcurrentWriteError, Versions
 from staymart.sources.scope import Scope
 from staymart.sources.scratch import CHECKPOINT_DIR, materialize, scratch_folder
 from staymart.sources.warehouse import SchemaChange, StoredTable
@@ -12,8 +14,7 @@ from tests.rows import frame, values
 
 @pytest.fixture
 def table(spark, tmp_path):
-    """A table that is never small enough to be rewritten whole."""
-    return StoredTable(spark, tmp_path / "a table", small_bytes=0)
+    return StoredTable(spark, tmp_path / "a table")
 
 
 @pytest.fixture
@@ -45,35 +46,54 @@ def test_a_replayed_batch_counts_once(table, pairs):
 def test_compacting_keeps_the_rows_and_the_last_batch(table, pairs):
     for batch_id in range(3):
         table.append(pairs(("a", batch_id)), batch_id)
-    table.compact("city")
+    table.compact()
     table.append(pairs(("a", 2)), 2)
     assert values(table.read(), "n") == [0, 1, 2]
     assert len(table.read().inputFiles()) == 1
 
 
-@pytest.mark.parametrize("max_listed", [0, 1000])
-def test_a_rewrite_touches_only_the_files_in_its_scope(table, pairs, max_listed):
-    table.append(pairs(("a", 1), ("b", 2)))
-    (rewritten,) = table.read().inputFiles()
-    table.append(pairs(("c", 3)))
-    (untouched,) = set(table.read().inputFiles()) - {rewritten}
+def test_a_rewrite_touches_only_its_own_partitions(table, pairs):
+    table.partitioned_by("n").append(pairs(("a", 1), ("b", 1), ("c", 2)))
+    before = set(table.read().inputFiles())
+    table.rewrite(pairs(("x", 1)), lambda stored: stored.withColumn("city", F.upper("city")))
+    assert values(table.read(), "city", "n") == [("A", 1), ("B", 1), ("c", 2)]
+    (kept,) = before & set(table.read().inputFiles())
+    assert "/n=2/" in kept and table.partitions() == ["1", "2"]
+
+
+def test_upkeep_merges_small_files_and_expires_only_what_is_old_enough(table, pairs):
+    for city in "abc":
+        table.partitioned_by("n").append(pairs((city, 1), *[("z", 2)] * (city == "a")))
+    rows = values(table.read(), "city", "n")
+    table.compact()
+    assert table.expire(timedelta(hours=1)) == [] and table.usage()[0] == 5
+    assert table.expire(timedelta(0)) == [] and table.usage()[0] == 2
+
+    version = table.version()
+    table.compact()
+    assert (table.version(), values(table.read(), "city", "n")) == (version, rows)
 
-    scope = Scope(pairs(("a", 0)), ["city"], max_listed)
-    table.rewrite(scope, lambda stored: stored.withColumn("n", F.col("n") * 10))
 
-    assert values(table.read(), "city", "n") == [("a", 10), ("b", 2), ("c", 3)]
-    assert untouched in table.read().inputFiles()
-    (superseded,) = values(table.superseded_files(), "path")
-    assert superseded.rsplit("/", 1)[1] == rewritten.rsplit("/", 1)[1]
+def test_what_an_earlier_run_wrote_is_named_but_not_removed(table, pairs, monkeypatch):
+    table.replace(pairs(("a", 1)))
+    monkeypatch.setattr("staymart.sources.warehouse._own_writes", {})
+    table.replace(pairs(("b", 2)))
+    (left,) = table.expire(timedelta(0))
+    assert list(Path(left).glob("*.parquet")) and values(table.read(), "city") == ["b"]
+
 
+def test_the_newest_version_is_found_without_a_listing(spark, tmp_path):
+    versions = Versions(spark, tmp_path)
+    for number in range(10):
+        assert versions.latest() == number
+        versions.publish(number + 1, {})
 
-@pytest.mark.parametrize(("limit", "concerned"), [(0, [1, 2]), (10, [1])])
-def test_a_small_batch_concerns_only_its_own_rows_of_a_city(pairs, monkeypatch, limit, concerned):
-    monkeypatch.setattr("staymart.sources.scope.MAX_NARROWED_ROWS", limit)
+
+@pytest.mark.parametrize("max_listed", [0, 1000])
+def test_a_scope_divides_rows_by_its_keys(pairs, max_listed):
     stored = pairs(("a", 1), ("a", 2), ("b", 3))
-    scope = Scope(pairs(("a", 1)), ["city"], narrow_by="n")
-    assert values(scope.inside(stored), "n") == concerned
-    assert values(scope.outside(stored), "n") == [n for n in (1, 2, 3) if n not in concerned]
+    scope = Scope(pairs(("a", 1)), ["city"], max_listed)
+    assert (values(scope.inside(stored), "n"), values(scope.outside(stored), "n")) == ([1, 2], [3])
 
 
 def test_a_large_scope_still_prunes_by_its_columns_with_few_values(table, pairs, capsys):
@@ -92,7 +112,7 @@ def test_the_slower_of_two_writers_fails(table, pairs):
         return stored
 
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(Scope(pairs(("a", 0)), ["city"]), overtaken)
+        table.rewrite(pairs(("a", 0)), overtaken)
     assert values(table.read(), "n") == [1, 2]
 
 

@@ -12,7 +12,7 @@ from staymart.sources.inputs import SCHEMAS, input_path
 from staymart.streaming import landing, listings, metrics
 from staymart.streaming.replay import replay_input
 from staymart.streaming.runner import start_job
-from tests.rows import cities, day, frame, listing, priced, values
+from tests.rows import cities, day, frame, listing, priced, room_types, values
 
 
 class Feed:
@@ -57,7 +57,7 @@ def test_a_replay_brings_every_row_once_in_several_batches(spark, warehouse, tmp
         input_path(tmp_path, "listings_all")
     )
     table = warehouse.table("copy")
-    stream = replay_input(spark, tmp_path, "listings_all", ["listing_id"])
+    stream = replay_input(spark, tmp_path, "listings_all", ["listing_id"], in_place=files > 1)
     job = start_job(stream, table, table.append)
     job.awaitTermination()
     assert job.lastProgress["batchId"] == 2
@@ -88,7 +88,6 @@ def test_each_landed_file_is_loaded_and_logged_once(spark, warehouse, tmp_path,
     assert values(warehouse.read(LOAD_LOG), "snapshot_date", "row_count") == [
         (day("2014-01-01"), 1),
         (day("2026-12-01"), 1),
-        (day("2026-12-02"), 0),
     ]
 
 
@@ -117,6 +116,34 @@ def test_a_late_snapshot_withdraws_a_warning(feed, warehouse, stop_and_resume):
     assert warnings == [(10, False), (13, False), (16, False)]
 
 
+def test_a_replayed_correction_leaves_one_fact_row(spark, feed, warehouse, stop_and_resume):
+    table = warehouse.table("fact")
+    feed.deliver(priced("2026-06-26", [10.0, 20.0]))
+    listings.maintain_fact(feed.stream, room_types(spark), table).awaitTermination()
+    feed.deliver([listing(1, loaded="2026-08-01"), listing(3, price=30.0), listing(None)])
+    stop_and_resume(lambda: listings.maintain_fact(feed.stream, room_types(spark), table))
+    assert values(table.read(), "listing_id", "price_eur") == [(1, None), (2, 20.0), (3, 30.0)]
+
+
+def test_load_activity_counts_a_replayed_batch_once(feed, warehouse, stop_and_resume):
+    table = warehouse.table("activity")
+    feed.deliver(priced("2026-06-26", [None] * 2))
+    metrics.maintain_load_activity(feed.stream, table).awaitTermination()
+    feed.deliver([listing(3), listing(1, loaded="2026-08-01")])
+    stop_and_resume(lambda: metrics.maintain_load_activity(feed.stream, table))
+    loads = values(table.read(), "load_date", "row_count")
+    assert loads == [(day("2026-06-26"), 3), (day("2026-08-01"), 1)]
+
+
+def test_a_stream_merges_its_small_files(feed, warehouse, monkeypatch):
+    monkeypatch.setattr("staymart.streaming.runner.BATCHES_PER_UPKEEP", 2)
+    table = warehouse.table("copy")
+    for number in (1, 2):
+        feed.deliver([listing(number)])
+        start_job(feed.stream, table, table.append).awaitTermination()
+    assert (values(table.read(), "listing_id"), len(table.read().inputFiles())) == ([1, 2], 1)
+
+
 def test_metrics_count_a_replayed_batch_once(feed, warehouse, stop_and_resume):
     kpis, rows = warehouse.table("kpis"), warehouse.table("rows")
     feed.deliver(priced("2026-06-26", [10.0, 20.0]))
