@@ -37,7 +37,8 @@ def per_text(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            yield pa.concat_arrays([function(texts[part]) for part in portions(texts, portion_bytes)])
+            parts = portions(texts, portion_bytes)
+            yield pa.concat_arrays([function(texts[part]) for part in parts])
 
     return F.arrow_udf(compute, result_type)(text_bytes())
 

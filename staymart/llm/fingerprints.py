@@ -57,7 +57,7 @@ def _hash_table(lexicon: Sequence[int]) -> list[list[int]]:
 
 
 def _subset(number: int, share: float) -> Column:
-    """A term is in a subset if its hash, with the subset's random bits flipped, is below a limit."""
+    """A term is in a subset if its hash, with some random bits flipped, is below a limit."""
     flip = F.shiftrightunsigned(F.xxhash64(F.lit(number)), 2)
     return F.struct(flip.alias("flip"), F.lit(int(share * _TERM_VALUES)).alias("limit"))
 

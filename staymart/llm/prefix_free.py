@@ -72,7 +72,8 @@ class Parsing:
         texts = np.searchsorted(text_starts, triggers, "right") - 1
         starts = np.maximum(np.append(-1, triggers)[:-1] + 1, text_starts[texts])
         stops = np.minimum(triggers + self.window, text_starts[texts + 1])
-        return [column[stops - starts >= self.window] for column in (texts, starts, triggers, stops)]
+        has_window = stops - starts >= self.window
+        return [column[has_window] for column in (texts, starts, triggers, stops)]
 
 
 def suffix_ranks(strings: pa.Array) -> np.ndarray:

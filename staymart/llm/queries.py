@@ -69,7 +69,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes go, and a digest of the rest."""
+    """What each document loses when repeated 400-byte strings go, and a digest of the rest."""
     return remove_repeated_strings(read_table(spark, data_dir, "documents"), 400).select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),

@@ -79,7 +79,8 @@ def _evidence(vocabulary: Sequence[str], lexicon: Sequence[str] = ()) -> Column:
             offsets = np.searchsorted(found.text, np.arange(len(texts) + 1)).astype(np.int32)
             values = (found.term.astype(np.int32), found.hits.astype(np.int32))
             lists = [pa.ListArray.from_arrays(offsets, column) for column in values]
-            return pa.StructArray.from_arrays([found.votes @ _BITS, *lists], ["votes", "terms", "hits"])
+            votes = found.votes @ _BITS
+            return pa.StructArray.from_arrays([votes, *lists], ["votes", "terms", "hits"])
 
         return examine
 
@@ -101,20 +102,21 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's `uses` by distinct words of a text, those in toxic texts, and how many use it."""
     splitter = WordSplitter()
     for batch in batches:
         for part in portions(batch["text"], 1 << 22):
-            words, uses, support = splitter.split(batch["text"][part]), Counter(), Counter()
-            toxic_uses = Counter()
+            words = splitter.split(batch["text"][part])
+            uses, toxic_uses, support = counts = Counter(), Counter(), Counter()
             for text, is_toxic in enumerate(batch["toxic"][part].to_pylist()):
                 terms = terms_of(set(words.strings(text)))
                 uses.update(terms)
                 if is_toxic:
                     toxic_uses.update(terms)
                     support.update(set(terms))
-            counts = {"uses": uses, "toxic_uses": toxic_uses, "support": support}
-            columns = {n: np.fromiter(map(c.get, uses, repeat(0)), np.int64) for n, c in counts.items()}
-            yield pa.record_batch({"term": pa.array(list(uses), pa.string()), **columns})
+            columns = [np.fromiter(map(count.get, uses, repeat(0)), np.int64) for count in counts]
+            names = ["term", "uses", "toxic_uses", "support"]
+            yield pa.record_batch([pa.array(list(uses), pa.string()), *columns], names)
 
 
 def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
@@ -147,7 +149,7 @@ def _covering_terms(table: pa.Table, candidates: list[str]) -> list[str]:
     missing = toxic * _WANTED_HITS
     cost = _STRAY_COST * np.bincount(term, (1 - toxic[text]) * np.minimum(hits, _WANTED_HITS), size)
 
-    chosen = []
+    chosen, stems = [], [candidate.rstrip(STEM_MARK) for candidate in candidates]
     while size:
         gain = np.bincount(term, np.minimum(hits, missing[text]), size) - cost
         if gain[best := gain.argmax()] <= _MIN_GAIN:
@@ -155,8 +157,7 @@ def _covering_terms(table: pa.Table, candidates: list[str]) -> list[str]:
         chosen.append(candidates[best])
         missing[text[term == best]] -= np.minimum(hits, missing[text])[term == best]
         # Longer and shorter forms of the term would count the same words again.
-        stem = candidates[best].rstrip(STEM_MARK)
-        cost[[t.startswith(stem) or stem.startswith(t.rstrip(STEM_MARK)) for t in candidates]] = np.inf
+        cost[[s.startswith(stems[best]) or stems[best].startswith(s) for s in stems]] = np.inf
     return chosen
 
 

@@ -143,7 +143,7 @@ class Panel:
         learned = place[self._is_learned[term]]
         abuse = per_text(np.append(np.setdiff1d(listed, by_kind["courtesy"]), learned))
         length, patterns = np.diff(words.first_words), self._pattern_votes(texts)
-        ends_in_capital = words.characters.take(words.stops - 1) != words.folded.take(words.stops - 1)
+        ends_in_capital = (words.characters != words.folded).take(words.stops - 1)
 
         votes = patterns | {name: per_text(places) > 0 for name, places in by_kind.items()}
         votes |= {

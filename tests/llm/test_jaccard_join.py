@@ -41,7 +41,8 @@ def test_classes_and_links_of_copies_chains_and_odd_rows(spark):
         chain.append(edited(rng, chain[-1], 3))
     at_threshold, below = words(rng, 104), words(rng, 104)
     cut = [at_threshold, at_threshold[:84], below, below[:83]]
-    texts = [*chain, chain[4], chain[4].replace(" ", "\n "), *map(" ".join, cut), "a b", "A B", "a c"]
+    texts = [*chain, chain[4], chain[4].replace(" ", "\n "), *map(" ".join, cut)]
+    texts += ["a b", "A B", "a c"]
     assert_like_brute_force(spark, [*enumerate(texts), *odd_rows()], JoinSettings())
 
 
@@ -74,5 +75,5 @@ def test_overlaps_count_rare_and_common_tokens():
 
 
 def test_recall_rises_with_runs_and_falls_with_depth():
-    assert assured_recall(0.8, [8] * 3) < assured_recall(0.8, [8] * 12) < assured_recall(0.8, [1] * 12)
-    assert assured_recall(0.8, [1] * 12) > 0.99999
+    few, many, shallow = (assured_recall(0.8, depths) for depths in ([8] * 3, [8] * 12, [1] * 12))
+    assert few < many < 0.99999 < shallow

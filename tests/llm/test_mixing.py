@@ -41,7 +41,8 @@ def mix(docs):
 
 def test_what_a_source_cannot_supply_is_shared_by_weight(mix):
     # Of 7,500 tokens, 'B', null and then 'é' reach twice their size, and 'a' supplies the rest.
-    expected, rows = {"B": 800, "a": 3500, "é": 2000, None: 1200}, mixing.tokens_taken(mix).collect()
+    expected = {"B": 800, "a": 3500, "é": 2000, None: 1200}
+    rows = mixing.tokens_taken(mix).collect()
     assert {row.source: row.target for row in rows} == pytest.approx(expected)
     assert per_source(rows, "taken") == expected
     assert all(row.size <= row.taken <= 2 * row.size for row in rows)
@@ -84,8 +85,8 @@ def test_odd_and_repeated_rows_are_each_a_document(spark):
 
 
 def test_the_shuffle_is_a_permutation_of_any_size(spark):
-    places = spark.sql("select n, explode(sequence(0, n - 1)) as i from values 1, 2, 7, 100 as t(n)")
-    rows = places.select("n", mixing.permuted(F.col("i"), F.col("n"), F.lit(5)).alias("to")).collect()
+    places = spark.sql("select n, explode(sequence(0, n - 1)) i from values 1, 2, 7, 100 as t(n)")
+    rows = places.withColumn("to", mixing.permuted(F.col("i"), F.col("n"), F.lit(5))).collect()
     orders = {n: [row.to for row in rows if row.n == n] for n in (1, 2, 7, 100)}
     assert all(sorted(order) == list(range(n)) for n, order in orders.items())
     assert sum(abs(a - b) == 1 for a, b in zip(orders[100], orders[100][1:])) < 10

@@ -13,10 +13,11 @@ from tests.llm.corpora import DOCUMENTS, edited, odd_rows, prose
 
 
 def write_tables(spark, folder, rows, labels):
-    documents = [(n, text, None, "ab"[(n or 0) % 2], text and len(text) or 0) for n, text in rows]
+    documents = [(n, text, None, "ab"[(n or 0) % 2], len(text or "")) for n, text in rows]
     table = spark.createDataFrame(documents, DOCUMENTS).selectExpr("*", "0 as removed", "0 as doc")
     table.coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    known = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    known.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -64,7 +64,8 @@ def test_removed_bytes_equal_brute_force(spark, data_dir, texts):
 
 
 def test_exactly_the_documents_with_a_license_line_have_a_notice(spark, data_dir, texts):
-    found = {row.doc_id for row in queries.license_notices(spark, data_dir).collect() if row.licenses}
+    scanned = queries.license_notices(spark, data_dir).collect()
+    found = {row.doc_id for row in scanned if row.licenses}
     assert found == {i for i, text in texts.items() if re.search("(?i)license|rights reser", text)}
 
 

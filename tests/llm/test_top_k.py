@@ -1,4 +1,5 @@
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ def vectors(spark, rows, element="bigint"):
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scored = ((-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id)
+        scored = ((-sum(map(mul, query, v)), i) for i, v in candidates if i != query_id)
         for rank, (negated, vec_id) in enumerate(sorted(scored)[:k], 1):
             yield query_id, rank, vec_id, -negated
 

@@ -37,7 +37,8 @@ def model(spark):
 
 def test_unlabelled_documents_are_classified_by_fixed_and_learned_terms(spark, model):
     docs = corpus(spark, invented_corpus()[200:])
-    assert all(row.predicted == (row.doc_id % 10 < 2) for row in score_toxicity(docs, model).collect())
+    scored = score_toxicity(docs, model).collect()
+    assert all(row.predicted == (row.doc_id % 10 < 2) for row in scored)
     assert {row.doc_id % 10 for row in drop_toxic(docs, model).collect()} == set(range(2, 10))
     assert [term[:3] for term in model.lexicon if term.endswith("*")].count("zur") == 1
     assert model.voter_accuracies()["repeated_abuse"] > 0.95
@@ -50,8 +51,8 @@ def test_odd_rows_are_clean_and_abuse_at_the_end_of_a_long_text_counts(spark, mo
 
 
 def test_the_fixed_voters_suffice_without_labels(spark):
-    docs = corpus(spark, [*invented_corpus(), (602, "HEAR YE!! " * 20), (603, "Take the trash out.")])
-    scored = score_toxicity(docs.where("doc_id < 603"), fit_toxicity(docs, labelled(spark, [])))
+    docs = corpus(spark, [*invented_corpus(), (602, "HEAR YE!! " * 20)])
+    scored = score_toxicity(docs, fit_toxicity(docs, labelled(spark, [])))
     assert all(row.predicted == (row.doc_id % 10 == 0) for row in scored.collect())
 
 
