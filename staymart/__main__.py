@@ -100,7 +100,7 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return _verdict(quality.quality_report(suite, read, settings), args)
 
 
-def _freshness(warehouse: Warehouse, _args: argparse.Namespace) -> int:
+def _freshness(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Tell how old the newest load is."""
     return _verdict(check_freshness(warehouse.read(load.LOAD_LOG), datetime.now(UTC)), args)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.keys import DISTRICT, DISTRICT_SNAPSHOT, SNAPSHOT
@@ -112,11 +112,14 @@ def _hedonic_equations(cells: DataFrame) -> DataFrame:
         "city", "row", "column", "prices as weighted", "1D as plain", "logs as moment", "prices"
     )
 
-    sums = (F.sum("prices").alias("prices"), F.count("*").alias("cells"), F.sum("logs").alias("logs"))
-    margins = rows.groupBy(*DISTRICT, "row").agg(*sums)
-    others = margins.selectExpr(*DISTRICT, "row as column", "prices as of_prices", "cells of_cells")
-    totals = cells.groupBy(*DISTRICT).agg(*sums).toDF(*DISTRICT, "all_prices", "all_cells", "all_logs")
-    absorbed = join_null_safe(join_null_safe(margins, totals, DISTRICT), others, DISTRICT).selectExpr(
+    def summed(groups: GroupedData, prefix: str = "") -> DataFrame:
+        sums = {"prices": F.sum("prices"), "cells": F.count("*"), "logs": F.sum("logs")}
+        return groups.agg(*(total.alias(prefix + name) for name, total in sums.items()))
+
+    margins = summed(rows.groupBy(*DISTRICT, "row"))
+    others = summed(rows.groupBy(*DISTRICT, F.col("row").alias("column")), "of_")
+    shares = join_null_safe(margins, summed(cells.groupBy(*DISTRICT), "all_"), DISTRICT)
+    absorbed = join_null_safe(shares, others, DISTRICT).selectExpr(
         *("city", "row", "column"),
         "-prices * (of_prices / all_prices) as weighted",
         "-cells * (of_cells / all_cells) as plain",

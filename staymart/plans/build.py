@@ -82,7 +82,7 @@ class RawTables:
 
 @dataclass(frozen=True)
 class BuildResult:
-    """The tables built, those skipped after a failed check, and the rows an upsert found keyless."""
+    """The tables built, those skipped after a failed check, and an upsert's rows without a key."""
 
     built: list[str]
     skipped: list[str]

@@ -31,7 +31,7 @@ _UNLOCATED = f"{_UNLISTED}, or none of its listings has that coordinate"
 
 # Each column's meaning, and when it is null; None if it never is.
 MEANINGS: dict[str, tuple[str, str | None]] = {
-    "listing_id": ("The platform's number of the listing; it can recur in another city", _NOT_GIVEN),
+    "listing_id": ("The platform's number of the listing; unique only within a city", _NOT_GIVEN),
     "listing_key": ("Text key of a listing: city and id", None),
     "listing_snapshot_key": ("Text key of an observation: city, date and id", _NO_ID),
     "listing_snapshot_id": ("Row number by city, date and listing; it shifts between builds", None),
@@ -120,7 +120,8 @@ def _entries(name: str, rows: DataFrame) -> DataFrame:
     for column, data_type in rows.dtypes:
         if not (meaning := meaning_of(name, column)):
             logger.warning("%s.%s has no description", name, column)
-        declared.append([column, data_type, str(checks[column]), *(meaning or ["Undocumented"] * 2)])
+            meaning = "Undocumented", "Undocumented"
+        declared.append([column, data_type, str(checks[column]), *meaning])
 
     filled = ", ".join(f"count({quoted(column)})" for column in rows.columns)
     counted = rows.selectExpr("count(*) as row_count", f"array({filled}) as filled")
@@ -138,7 +139,7 @@ def _entries(name: str, rows: DataFrame) -> DataFrame:
 
 
 def store_catalog(warehouse: Warehouse, tables: Iterable[str] = build.TABLES) -> DataFrame:
-    """Describe each column of the tables that the warehouse has, in place of the earlier catalog."""
+    """Describe each column of the warehouse's tables, in place of the earlier catalog."""
     entries = [_entries(name, warehouse.read(name)) for name in tables if warehouse.has(name)]
     if not entries:
         raise FileNotFoundError(f"No table has been built in {warehouse.location}")

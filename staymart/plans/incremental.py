@@ -70,8 +70,9 @@ def replace_snapshots(
     """Make `rows` all that the table holds of some city snapshots."""
 
     def merge(stored: DataFrame | None) -> DataFrame:
-        others = stored and Scope(snapshots, SNAPSHOT).outside(stored)
-        return rows if others is None else rows.unionByName(others)
+        if stored is None:
+            return rows
+        return rows.unionByName(Scope(snapshots, SNAPSHOT).outside(stored))
 
     by_date(table).rewrite(snapshots, merge, batch_id)
 

@@ -142,7 +142,8 @@ class StoredTable:
 
         values = {""}
         if state.partition_by:
-            values = {str(row[0]) for row in touched.select(state.partition_by).distinct().collect()}
+            partitions = touched.select(state.partition_by).distinct()
+            values = {str(value) for (value,) in partitions.collect()}
         affected = [path for path in state.paths if _partition_of(path) in values]
         rows = merge(self._scan(state, affected) if affected else None)
         self._extend(state, sorted(set(state.paths) - set(affected)), rows, batch_id)

@@ -90,9 +90,8 @@ def maintain_current_listings(
     """Keep every listing's newest state and last known price. Vanished listings stay."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.partitioned_by("_shard").rewrite(
-            batch.selectExpr(_SHARD), lambda stored: _merge_current(stored, batch, batch_id), batch_id
-        )
+        merge = partial(_merge_current, listings=batch, batch_id=batch_id)
+        table.partitioned_by("_shard").rewrite(batch.selectExpr(_SHARD), merge, batch_id)
 
     return start_job(identified(listings).select(*CURRENT_INPUTS), table, publish, every)
 

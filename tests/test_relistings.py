@@ -59,8 +59,8 @@ def test_a_crowd_of_alike_listings_is_paired_off_completely(spark):
 
 
 def test_a_rejected_namesake_does_not_hide_the_true_predecessor(spark):
-    rows = [home(1, SPRING, "Den"), home(2, SUMMER, "Den", host=2, license="x2")]
-    rows.append(home(3, AUTUMN, "Den", host=3, license="x3"))
+    rows = [home(1, SPRING, "Den"), home(3, AUTUMN, "Den", host=3, license="x3")]
+    rows += [home(2, snapshot, "Den", host=2, license="x2") for snapshot in (SPRING, SUMMER)]
     assert values(relistings.match_relistings(listings(spark, rows)), *LINK) == [(1, 3)]
 
 
