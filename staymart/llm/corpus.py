@@ -49,6 +49,11 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return keyed(docs, text_bytes().alias("text"))
 
 
+def in_fixed_batches(texts: DataFrame) -> DataFrame:
+    """Keyed rows in an order that gives a retried task the same Arrow batches as the lost one."""
+    return texts.sortWithinPartitions(KEY)
+
+
 def spare_name() -> str:
     """A name that none of the caller's columns has."""
     return f"_{uuid4().hex}"

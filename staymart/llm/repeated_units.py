@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staymart.llm import spans
 from staymart.llm.batches import portions
-from staymart.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_bytes, stored
+from staymart.llm.corpus import KEY, KEY_SCHEMA, attach, in_fixed_batches, keyed_bytes, stored
 from staymart.llm.words import RangeHasher, Words, WordSplitter
 
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?。！？؟।"]
@@ -109,7 +109,8 @@ def _units(batches: Iterator[pa.RecordBatch], settings: UnitSettings) -> Iterato
 
 def repeated_spans(docs: DataFrame, settings: UnitSettings = UnitSettings()) -> DataFrame:
     """The `KEY` of each document with repeats, and the ranges of code points to be `removed`."""
-    units = keyed_bytes(docs).mapInArrow(lambda rows: _units(rows, settings), _UNIT_SCHEMA)
+    texts = in_fixed_batches(keyed_bytes(docs))
+    units = texts.mapInArrow(lambda batches: _units(batches, settings), _UNIT_SCHEMA)
     earliest_first = Window.partitionBy("digest", "check", "salt").orderBy(*KEY, "start")
     ranked = units.withColumn("rank", F.rank().over(earliest_first))
     repeats = ranked.where((F.col("salt") > 0) | (F.col("rank") > 1))
