@@ -88,17 +88,23 @@ def _evidence(vocabulary: Sequence[str], lexicon: Sequence[str] = ()) -> Column:
     return per_text(prepare, result_type, _PORTION_BYTES).alias("evidence")
 
 
+def _at_most(limit: int, rows: DataFrame, lot: Column) -> DataFrame:
+    """The rows with the lowest lots. A threshold first keeps all but about that many in place."""
+    rows = rows.withColumn("lot", F.shiftrightunsigned(lot, 1))
+    lucky = rows.where(F.col("lot") / 2.0**63 <= 1.1 * limit / max(1, rows.count()))
+    return lucky.distinct().orderBy("lot").limit(limit).drop("lot")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     toxic, clean = (
-        labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id")).limit(per_class)
+        _at_most(per_class, labels.where(F.col("toxic") == value), F.xxhash64("doc_id"))
         for value in (1, 0)
     )
-    chosen = docs.select("doc_id", text_bytes().alias("text")).join(
-        F.broadcast(toxic.union(clean)), "doc_id"
-    )
+    texts = docs.select("doc_id", text_bytes().alias("text"))
+    chosen = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
+    one_per_id = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    distinct = chosen.select("text", "toxic").distinct()
-    return stored(distinct.repartition(cores), "toxicity")
+    return stored(one_per_id.repartition(cores, "text").drop("doc_id").distinct(), "toxicity")
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +217,7 @@ def fit_toxicity(
         evidence = evidence.select("doc_id", "lot", "evidence.votes", "evidence.terms")
         evidence = stored(evidence, "toxicity")
         label_model = _fit_voters(evidence, labels)
-        sample = evidence.orderBy("lot").limit(settings.training_rows)
+        sample = _at_most(settings.training_rows, evidence, F.col("lot"))
         weights = _fit_classifier(sample, label_model, len(vocabulary))
     return ToxicityModel(vocabulary, lexicon, label_model, weights)
 
