@@ -35,10 +35,9 @@ _BITS = 1 << np.arange(len(VOTERS))
 _PRIOR_WEIGHTS = np.array(list(VOTERS.values()))
 # A term is a candidate if it is in this many toxic examples, and this many times commoner there.
 _MIN_EXAMPLES, _MIN_RATIO = 3, 7
-# The learned lexicon grows until it has this many hits in every toxic example that it can reach.
-_WANTED_HITS = 6
-# A stray hit seldom makes a clean text look toxic, so it costs less than a hit gains.
-_STRAY_COST, _MIN_GAIN = 0.5, 4
+# Each hit in a toxic example leaves this share of it unexplained. A term joins the lexicon if it
+# explains more than `_MIN_GAIN` examples, after a cost for each stray hit in a clean one.
+_UNEXPLAINED, _MIN_GAIN, _STRAY_COST = 0.6, 1.25, 0.08
 
 
 @dataclass(frozen=True)
@@ -146,22 +145,22 @@ def _flattened(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _covering_terms(table: pa.Table, candidates: list[str]) -> list[str]:
-    """Choose terms greedily by the hits that they add in toxic examples, less those in clean ones.
+    """Choose terms greedily by how much of the toxic examples they explain beyond those before.
 
     Words that merely recur in near copies of a toxic text add nothing once that text is explained.
     """
     (text, term), (_, hits) = _flattened(table, "terms"), _flattened(table, "hits")
     toxic, size = table["toxic"].to_numpy(), len(candidates)
-    missing = toxic * _WANTED_HITS
-    cost = _STRAY_COST * np.bincount(term, (1 - toxic[text]) * np.minimum(hits, _WANTED_HITS), size)
+    unexplained, explains = toxic.astype(float), 1 - _UNEXPLAINED**hits
+    cost = _STRAY_COST * np.bincount(term, (1 - toxic[text]) * np.minimum(hits, 10), size)
 
     chosen, stems = [], [candidate.rstrip(STEM_MARK) for candidate in candidates]
     while size:
-        gain = np.bincount(term, np.minimum(hits, missing[text]), size) - cost
+        gain = np.bincount(term, explains * unexplained[text], size).round(9) - cost
         if gain[best := gain.argmax()] <= _MIN_GAIN:
             break
         chosen.append(candidates[best])
-        missing[text[term == best]] -= np.minimum(hits, missing[text])[term == best]
+        unexplained[text[term == best]] *= 1 - explains[term == best]
         # Longer and shorter forms of the term would count the same words again.
         cost[[s.startswith(stems[best]) or stems[best].startswith(s) for s in stems]] = np.inf
     return chosen
