@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from staymart.models import price_indices
 from staymart.models.price_indices import hedonic_price_index, repeat_price_index
 from staymart.settings import ENTIRE_HOME
 from tests.rows import fact, listing, values
@@ -76,3 +77,22 @@ def test_hedonic_index(spark):
     index = [row[-1] for row in values(found, "city", "snapshot_date", "hedonic_index")]
     assert index[:4] == pytest.approx(index_by_least_squares(design, logs), rel=1e-10)
     assert index[4:] == [None, None, 100]
+
+
+def test_a_city_of_many_districts_brings_only_a_small_system_to_its_task(spark, monkeypatch):
+    fit = price_indices._fit_hedonic_index
+
+    def checked_fit(entries):
+        assert len(entries) <= (2 + 1) ** 2
+        return fit(entries)
+
+    monkeypatch.setattr(price_indices, "_fit_hedonic_index", checked_fit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [
+        listing(number, snapshot, (20 + number % 300) * factor, district=str(number))
+        for number in range(3000)
+        for snapshot, factor in zip(DATES, (1.0, 1.25))
+    ]
+    index = values(hedonic_price_index(fact(session, rows)), "hedonic_index")
+    assert index == pytest.approx([100, 125], rel=1e-10)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from staymart.operators import districts
+from staymart.plans.quality import checks_of, quality_report
 from staymart.queries import increments, market, marts, quality, report
+from staymart.queries.common import loaded_fact
 
 
 @pytest.fixture
@@ -30,6 +33,28 @@ def test_the_price_trend_reads_five_columns_and_shuffles_only_counts(plan_of):
     assert "ObjectHashAggregate" not in plan
 
 
+@pytest.mark.parametrize("metrics", [districts.district_kpis, districts.district_profile])
+def test_the_district_metrics_take_one_scan(plan_of, metrics):
+    plan = plan_of(lambda spark, folder: metrics(loaded_fact(spark, folder)))
+    assert plan.count("ReadSchema") == 1
+
+
+def test_all_checks_of_the_fact_take_two_scans_of_it(spark, samples, capsys):
+    tables = {
+        "listing_fact": loaded_fact(spark, f"{samples}/sf0.001"),
+        "area_dimension": spark.sql("select 'Alby|North' as district_key"),
+    }
+    quality_report(checks_of("listing_fact"), tables.get).explain("formatted")
+    assert capsys.readouterr().out.count("ReadSchema") == 2
+
+
+def test_uncapped_prices_are_ranked_in_bands(plan_of):
+    plan = plan_of(report.mean_median_diagnostics)
+    by_value = re.findall(r"windowspecdefinition\(([^()]*) _value#\d+ ASC", plan)
+    of_cities = [partitioning for partitioning in by_value if "district" not in partitioning]
+    assert of_cities and all("_band" in partitioning for partitioning in of_cities)
+
+
 def test_a_reporting_period_reaches_the_scan(plan_of):
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of(report.top_districts))
     assert "GreaterThanOrEqual(snapshot_date,2026-06-01)" in pushed
