@@ -37,8 +37,8 @@ def per_text(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in batches:
-            parts = portions(texts, portion_bytes)
-            yield pa.concat_arrays([function(texts[part]) for part in parts])
+            for part in portions(texts, portion_bytes):
+                yield function(texts[part])
 
     return F.arrow_udf(compute, result_type)(text_bytes())
 

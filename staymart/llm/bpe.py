@@ -28,6 +28,8 @@ from staymart.llm.vocabularies import byte_alphabet, token_bytes
 _REMEMBERED_CHUNKS = 600_000
 _PORTION_BYTES = 1 << 21
 _MERGED_AWAY = -1
+# Up to here, all recent Unicode versions agree on what is a letter.
+_END_OF_CYRILLIC = "\u0530"
 
 
 def _ends_a_word(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -48,12 +50,16 @@ class BytePairCodec:
         if not self._is_supported(config):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, merges = config["model"]["vocab"], config["model"]["merges"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        # Ranks count from 1, by left and right id. The last, empty entry is that of `_MERGED_AWAY`.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 2)]
+        self._merged = [_MERGED_AWAY]
+        for left, right in (m.split(" ") if isinstance(m, str) else m for m in merges):
+            self._ranks[ids[left]][ids[right]] = len(self._merged)
+            self._merged.append(ids[left + right])
 
         self._alphabet = byte_alphabet()
         self._byte_ids = {byte: ids[chr(character)] for character, byte in self._alphabet.items()}
-        # What counts as a letter depends on the Unicode version, so the file's own splitter decides.
+        # What counts as a letter depends on the Unicode version, so the format's splitter decides.
         self._splitter = ByteLevel(add_prefix_space=False)
 
         self._added = {token["content"].encode(): token["id"] for token in config["added_tokens"]}
@@ -72,7 +78,8 @@ class BytePairCodec:
         variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         conditions = ("single_word", "lstrip", "rstrip")
         return (
-            (model["type"], splitter.get("type"), config["normalizer"]) == ("BPE", "ByteLevel", None)
+            (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+            and not config["normalizer"]
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not any(model.get(variant) for variant in variants)
@@ -81,33 +88,33 @@ class BytePairCodec:
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: merges apply by rank, and from the left where ranks are equal."""
-        rule_for, end = self._merges.get, len(word)
+        ranks, size = self._ranks, len(word)
         # A sentinel after the last symbol also serves, at index -1, as the one before the first.
         symbols = [*map(self._byte_ids.__getitem__, word), _MERGED_AWAY]
-        previous, following = list(range(-1, end)), list(range(1, end + 2))
-        rules = map(rule_for, zip(symbols, symbols[1:]))
-        queue = [(rule[0], left) for left, rule in enumerate(rules) if rule]
+        previous, following = [*range(-1, size)], [*range(1, size + 2)]
+        queue = [r * size + n for n in range(size) if (r := ranks[symbols[n]].get(symbols[n + 1]))]
         heapify(queue)
         while queue:
-            rank, left = heappop(queue)
+            entry = heappop(queue)
+            rank, left = entry // size, entry % size
             right = following[left]
-            rule = rule_for((symbols[left], symbols[right]))
-            if not rule or rule[0] != rank:
+            if ranks[symbols[left]].get(symbols[right]) != rank:
                 continue
-            merged, before, after = rule[1], previous[left], following[right]
+            merged, before, after = self._merged[rank], previous[left], following[right]
             symbols[left], symbols[right] = merged, _MERGED_AWAY
             following[left], previous[after] = after, left
-            if rule := rule_for((symbols[before], merged)):
-                heappush(queue, (rule[0], before))
-            if rule := rule_for((merged, symbols[after])):
-                heappush(queue, (rule[0], left))
+            if rank := ranks[symbols[before]].get(merged):
+                heappush(queue, rank * size + before)
+            if rank := ranks[merged].get(symbols[after]):
+                heappush(queue, rank * size + left)
         return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        if chunk.removeprefix(b" ").isalpha():
+        text = chunk.decode(errors="replace")
+        if text.removeprefix(" ").isalpha() and max(text) < _END_OF_CYRILLIC:
             return array("i", self.merge(chunk)).tobytes()
         ids = array("i")
-        for word, _ in self._splitter.pre_tokenize_str(chunk.decode(errors="replace")):
+        for word, _ in self._splitter.pre_tokenize_str(text):
             ids.extend(self.merge(token_bytes(word, self._alphabet)))
         return ids.tobytes()
 
