@@ -51,7 +51,7 @@ class MixSettings:
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(*weights, self.budget) < 0:
-            raise ValueError("Weights are required, and neither they nor the budget may be negative")
+            raise ValueError("Needs weights, and neither they nor the budget may be negative")
         if min(self.max_passes, self.block_tokens, self.shard_blocks) <= 0:
             raise ValueError("max_passes, block_tokens and shard_blocks must be positive")
 
@@ -182,8 +182,8 @@ def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     )
 
     first_slot = _sum_before("count", Window.partitionBy("source").orderBy("shard"))
-    epoch, turn, full_blocks = _div(F.col("slot"), blocks), F.col("slot") % blocks, _div(size, length)
-    key = F.xxhash64(F.lit(settings.seed), "source", epoch)
+    epoch, turn = _div(F.col("slot"), blocks), F.col("slot") % blocks
+    key, full_blocks = F.xxhash64(F.lit(settings.seed), "source", epoch), _div(size, length)
     # A source's short block ends each pass, so the tokens before a slot follow from its number.
     block = F.when(turn < full_blocks, permuted(turn, full_blocks, key)).otherwise(turn)
     return (
@@ -219,8 +219,10 @@ def plan_mix(docs: DataFrame, settings: MixSettings) -> Mix:
     )
     first = F.greatest(start, F.col("block") * length)
     taken = F.least(stop, F.col("block") * length + F.col("length")) - first
+    # Spark would size the slots by the few sources that they come from, and broadcast them.
+    slots = _slots(sources, settings).hint("merge")
     pieces = (
-        join_null_safe(in_blocks, _slots(sources, settings), ["source", "block"])
+        join_null_safe(in_blocks, slots, ["source", "block"])
         .withColumns({"first_token": first - start, "n_tokens": taken})
         .where(F.col("n_tokens") > 0)
         .drop("length")
@@ -252,9 +254,9 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     A document that is taken whole keeps its text; of any other, the taken tokens remain, with
     their spacing.
     """
-    piece = F.struct("first_token", "n_tokens")
+    in_order = F.sort_array(F.collect_list(F.struct("first_token", "n_tokens")))
     takings = mix.pieces.groupBy(*KEY, "source", "offset", "size", "epoch").agg(
-        F.when(F.sum("n_tokens") < F.col("size"), F.sort_array(F.collect_list(piece))).alias("parts")
+        F.when(F.sum("n_tokens") < F.col("size"), in_order).alias("parts")
     )
     key, parts = spare_name(), spare_name()
     takings = takings.select(F.struct(*KEY, "source").alias(key), F.col("parts").alias(parts))
