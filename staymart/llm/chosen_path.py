@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from math import ceil, comb, prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.literals import array_of
@@ -22,6 +22,8 @@ from staymart.operators.frames import union_all
 SAMPLES = 64
 # The depth that the first runs are planned for.
 _USUAL_DEPTH = 8
+# The chance that sketches wrongly rule out a pair at the threshold.
+_SKETCH_MISS = 1e-6
 
 
 def _survival(similarity: float, threshold: float, depth: int) -> float:
@@ -34,12 +36,22 @@ def _survival(similarity: float, threshold: float, depth: int) -> float:
     return survives
 
 
+def _binomial(count: int, chance: float) -> float:
+    return comb(SAMPLES, count) * chance**count * (1 - chance) ** (SAMPLES - count)
+
+
+def _sketch_tolerance(threshold: float) -> int:
+    """How many bits the sketches of similar sets may differ in. Unequal samples do in half."""
+    chances = [_binomial(bits, (1 - threshold) / 2) for bits in range(SAMPLES + 1)]
+    return next(bits for bits in range(SAMPLES + 1) if sum(chances[bits + 1 :]) <= _SKETCH_MISS)
+
+
 def assured_recall(threshold: float, depths: list[int]) -> float:
     """The chance to find a pair at the threshold, had it to go to the full depth in every run."""
-    missed = 0.0
+    missed = _SKETCH_MISS
     for equal in range(SAMPLES + 1):
-        likelihood = comb(SAMPLES, equal) * threshold**equal * (1 - threshold) ** (SAMPLES - equal)
-        missed += likelihood * prod(1 - _survival(equal / SAMPLES, threshold, d) for d in depths)
+        in_all_runs = prod(1 - _survival(equal / SAMPLES, threshold, depth) for depth in depths)
+        missed += _binomial(equal, threshold) * in_all_runs
     return 1 - missed
 
 
@@ -83,7 +95,7 @@ def _descend(
             .where(F.col("similarity") < 0.6 * threshold)
         )
         crowded = stored(crowded.select("bucket"), "paths")
-        leaves.append(members.join(crowded, "bucket", "left_anti").select("set_id", "home"))
+        leaves.append(members.join(crowded, "bucket", "left_anti"))
         if crowded.isEmpty():
             return leaves, len(leaves)
         moving = members.join(crowded, "bucket").groupBy("set_id")
@@ -91,12 +103,21 @@ def _descend(
         sets = stored(sets.select("set_id", "sketch", "samples").join(moving, "set_id"), "paths")
 
 
+def _with_a_partner(members: DataFrame, threshold: float) -> DataFrame:
+    """The members of small buckets whose sketch is near that of another."""
+    bucket, tolerance = Window.partitionBy("bucket"), _sketch_tolerance(threshold)
+    near = F.filter("sketches", lambda s: F.bit_count(s.bitwiseXOR(F.col("sketch"))) <= tolerance)
+    compared = members.withColumn("sketches", F.collect_list("sketch").over(bucket))
+    home = F.min(F.xxhash64("set_id")).over(bucket).alias("home")
+    return compared.where(F.size(near) > 1).select("set_id", home)
+
+
 def final_buckets(sets: DataFrame, threshold: float, recall: float, small: int) -> DataFrame:
     """The `home` buckets in which each `set_id` has to be compared with all other members.
 
     `sets` has a `set_id`, its `samples`, and a `sketch` with one bit of each. A bucket is named
     after its first member, which merges the nearly equal buckets that a group of similar sets has
-    in different runs. Sets that are alone wherever they go are left out.
+    in different runs. Sets that meet no possible partner are left out.
     """
     leaves, depths = [], []
     while assured_recall(threshold, depths) < recall:
@@ -107,4 +128,6 @@ def final_buckets(sets: DataFrame, threshold: float, recall: float, small: int)
         found, depth = _descend(sets, range(len(depths), len(depths) + count), threshold, small)
         leaves += found
         depths += [depth] * count
-    return stored(union_all(leaves).distinct(), "paths")
+    members, is_small = union_all(leaves), F.col("members") <= small
+    homes = _with_a_partner(members.where(is_small), threshold)
+    return stored(homes.union(members.where(~is_small).select(homes.columns)).distinct(), "paths")

@@ -56,8 +56,8 @@ class JoinSettings:
     tile_shingles: int = 600_000
 
     def __post_init__(self):
-        if not (self.words >= 1 and 0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("Needs words >= 1, 0 < threshold <= 1 and 0 < recall < 1")
+        if not (self.words >= 1 and 0 < self.threshold <= 1 and 0 < self.recall <= 0.9999):
+            raise ValueError("Needs words >= 1, 0 < threshold <= 1 and 0 < recall <= 0.9999")
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -176,7 +176,8 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         F.min("first").alias("leader"), F.sum("copies").alias("class_size")
     )
     per_set = labelled.join(stored(classes, "join"), "component")
-    return described.join(per_set, "set_id").select(*KEY, "leader", "class_size", "n_links").distinct()
+    per_row = described.join(per_set, "set_id")
+    return per_row.select(*KEY, "leader", "class_size", "n_links").distinct()
 
 
 def _stored_classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
