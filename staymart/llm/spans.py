@@ -13,18 +13,29 @@ from staymart.llm.corpus import KEY, bound
 SPANS_TYPE = "array<struct<start: int, stop: int>>"
 
 
-def union_of(groups: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
-    """Merge the ranges of each group that touch. Groups, starts and stops all come ascending."""
+def run_borders(groups: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
+    """Which ranges begin and which end a run of touching ones. All inputs are ascending."""
     begins = np.ones(len(groups), bool)
     begins[1:] = (groups[1:] != groups[:-1]) | (starts[1:] > stops[:-1])
-    return [groups[begins], starts[begins], stops[np.roll(begins, -1)]]
+    return [begins, np.roll(begins, -1)]
 
 
-def runs_per_document(ranges: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
-    """Each document's ranges as `runs`: arrays of ranges that touch or overlap, in text order.
+def union_per_document(ranges: DataFrame) -> DataFrame:
+    """What each document's ranges cover, as `spans` that are ordered and do not touch.
 
-    No range may lie strictly inside another.
+    With starts and stops sorted separately, a gap lies before each start that exceeds the stop
+    before it, however the ranges nest.
     """
+    distinct = F.collect_set(F.struct("start", "stop"))
+    ordered = [F.sort_array(distinct[name]).alias(f"{name}s") for name in ("start", "stop")]
+    starts = "filter(starts, (start, n) -> n = 0 or start > stops[n - 1])"
+    stops = "filter(stops, (stop, n) -> (get(starts, n + 1) <= stop) is not true)"
+    spans = F.expr(f"zip_with({starts}, {stops}, (a, b) -> struct(a as start, b as stop))")
+    return ranges.groupBy(KEY).agg(*ordered).select(*KEY, spans.alias("spans"))
+
+
+def runs_per_document(ranges: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
+    """Each document's disjoint ranges as `runs`: arrays of adjacent ones, in text order."""
 
     def runs(ordered: Column) -> Column:
         def is_border(place: Column) -> Column:
@@ -33,7 +44,7 @@ def runs_per_document(ranges: DataFrame, carried: Iterable[str] = ()) -> DataFra
 
         def between(borders: Column) -> Column:
             later = F.slice(borders, 2, F.size(borders))
-            return F.transform(later, lambda to, n: F.slice(ordered, borders[n] + 1, to - borders[n]))
+            return F.transform(later, lambda b, n: F.slice(ordered, borders[n] + 1, b - borders[n]))
 
         return bound(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_border), between)
 
@@ -57,7 +68,7 @@ def total_length(spans: Column | str) -> Column:
 
 
 def without(text: Column, spans: Column) -> Column:
-    """What is left of a string or of bytes when ordered, disjoint ranges are cut out, as a string."""
+    """The string that is left when ordered, disjoint ranges are cut out of a string or bytes."""
 
     def remains(whole: Column) -> Column:
         def before(span: Column, place: Column) -> Column:

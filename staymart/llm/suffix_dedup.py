@@ -27,14 +27,22 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from staymart.llm import spans
 from staymart.llm.batches import flat_bytes, portions
-from staymart.llm.corpus import KEY, KEY_SCHEMA, attach, keyed_bytes, stored, text_bytes
+from staymart.llm.corpus import (
+    KEY,
+    KEY_SCHEMA,
+    attach,
+    in_fixed_batches,
+    keyed_bytes,
+    stored,
+    text_bytes,
+)
 from staymart.llm.prefix_free import Parsing, sort_windows
 from staymart.sources.scratch import materialize_result
 
 _RANGE = [*KEY, "start", "stop"]
 _FINGERPRINTS = ["core", "whole"]
-_ENTRY_SCHEMA = f"""{KEY_SCHEMA}, start int, head int, length int, core bigint, whole bigint,
-    salt int, copies int"""
+_ENTRY_SCHEMA = f"""{KEY_SCHEMA}, core bigint, whole bigint, start int, head int, length int,
+    copies int, company int, salt int"""
 _MATCH_SCHEMA = f"{KEY_SCHEMA}, start int, stop int, digest binary"
 
 
@@ -43,6 +51,23 @@ def _fingerprints(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndar
     return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
 
 
+def _merged_within_batch(entries: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Keep one of equal entries, with their number of `copies`.
+
+    Of the others only the ranges matter. They are joined where they touch, and count no copies.
+    """
+    _, first, group = np.unique(entries["whole"], return_index=True, return_inverse=True)
+    place = np.arange(len(group))
+    twin = np.where(entries["core"][first[group]] == entries["core"], first[group], place)
+    entries["copies"] = np.bincount(twin, minlength=len(twin))
+
+    others = place[twin != place]
+    starts, stops = entries["start"][others], (entries["start"] + entries["length"])[others]
+    begins, ends = spans.run_borders(entries["row"][others], starts, stops)
+    entries["length"][others[begins]] = stops[ends] - starts[begins]
+    return {name: np.delete(column, others[~begins]) for name, column in entries.items()}
+
+
 def _parse(batches: Iterator[pa.RecordBatch], parsing: Parsing) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -53,26 +78,27 @@ def _parse(batches: Iterator[pa.RecordBatch], parsing: Parsing) -> Iterator[pa.R
             whole = _fingerprints(data.tobytes(), starts, stops)
             places = starts - text_starts[texts], triggers - starts, stops - starts
             found.append([texts + part.start, core, whole, *places])
-        rows, core, whole, *places = map(np.concatenate, zip(*found))
+        names = ("row", "core", "whole", "start", "head", "length")
+        entries = _merged_within_batch(dict(zip(names, map(np.concatenate, zip(*found)))))
 
         # One occurrence of a core speaks for the batch. The others are known to have company, and
         # are salted so that a passage in every document does not gather in one task.
-        _, first, group, copies = np.unique(core, True, True, True)
-        salt = np.arange(1, len(core) + 1)
-        salt[first] = 0
+        _, first, group, count = np.unique(entries["core"], True, True, True)
+        entries["company"] = (count[group] > 1) | (entries["copies"] != 1)
+        entries["salt"] = np.arange(1, len(group) + 1)
+        entries["salt"][first] = 0
 
-        columns = {name: batch[name].take(rows) for name in KEY}
-        columns |= {n: c.astype(np.int32) for n, c in zip(("start", "head", "length"), places)}
-        columns |= {"core": core, "whole": whole, "salt": salt.astype(np.int32)}
-        yield pa.record_batch(columns | {"copies": copies[group].astype(np.int32)})
+        keys = batch.select(KEY).take(entries.pop("row"))
+        columns = {n: c if n in _FINGERPRINTS else c.astype(np.int32) for n, c in entries.items()}
+        yield pa.record_batch(dict(zip(KEY, keys.columns)) | columns)
 
 
 def _shared_entries(texts: DataFrame, parsing: Parsing) -> DataFrame:
     """The entries whose core, the bytes that all their windows have, occurs more than once."""
-    entries = texts.mapInArrow(lambda batches: _parse(batches, parsing), _ENTRY_SCHEMA)
-    occurrences = F.sum("copies").over(Window.partitionBy("core", "salt"))
-    shared = entries.withColumn("copies", occurrences).where(F.col("copies") > 1)
-    return stored(shared.drop("salt", "copies"), "suffixes")
+    entries = in_fixed_batches(texts).mapInArrow(lambda rows: _parse(rows, parsing), _ENTRY_SCHEMA)
+    at_least = F.sum(F.col("company") + 1).over(Window.partitionBy("core", "salt"))
+    shared = entries.withColumn("company", at_least - 1).where(F.col("company") > 0)
+    return stored(shared.drop("salt", "company"), "suffixes")
 
 
 def _parse_suffix_array(texts: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -112,8 +138,8 @@ def _match_block(block: pa.RecordBatch, parsing: Parsing) -> Iterator[pa.RecordB
 
     repeated = windows.equals_previous | np.roll(windows.equals_previous, -1)
     entry, offset = np.divmod(np.sort((windows.entry * size + windows.offset)[repeated]), size)
-    entry, starts, stops = spans.union_of(entry, offset, offset + size)
-    yield _ranges(block, entry, starts, stops, [None] * len(entry))
+    begins, ends = spans.run_borders(entry, offset, offset + size)
+    yield _ranges(block, entry[begins], offset[begins], offset[ends] + size, [None] * begins.sum())
 
     open_ones = windows.is_open & ~windows.equals_previous
     entry, offset = windows.entry[open_ones], windows.offset[open_ones]
@@ -126,9 +152,10 @@ def _repeated_ranges(docs: DataFrame, parsing: Parsing, block_entries: int) -> D
     texts = keyed_bytes(docs)
     entries = _shared_entries(texts, parsing)
     example = F.min(F.struct(*KEY, "start", "head", "length")).alias("example")
-    merged = entries.groupBy(_FINGERPRINTS).agg(F.count("*").alias("copies"), example)
+    counted, further_copies = entries.where("copies > 0"), entries.where("copies = 0")
+    merged = counted.groupBy(_FINGERPRINTS).agg(F.sum("copies").alias("copies"), example)
     distinct = stored(merged.select(*_FINGERPRINTS, "copies", "example.*"), "suffixes")
-    in_full = entries.join(distinct.where(F.col("copies") > 1), _FINGERPRINTS, "left_semi")
+    in_full = counted.join(distinct.where("copies > 1"), _FINGERPRINTS, "left_semi")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +170,8 @@ def _repeated_ranges(docs: DataFrame, parsing: Parsing, block_entries: int) -> D
         .where(F.col("blocks") > 1)
     )
     return (
-        in_full.withColumn("stop", F.col("start") + F.col("length"))
+        in_full.unionByName(further_copies)
+        .withColumn("stop", F.col("start") + F.col("length"))
         .select(_RANGE)
         .union(matches.where(F.col("digest").isNull()).select(_RANGE))
         .union(across_blocks.select(_RANGE))
@@ -167,8 +195,8 @@ def remove_repeated_strings(
     parsing = Parsing(min_bytes)
 
     def removed_per_document() -> DataFrame:
-        runs = spans.runs_per_document(_repeated_ranges(docs, parsing, block_entries))
-        return runs.select(*KEY, F.transform("runs", spans.extent).alias("removed"))
+        ranges = _repeated_ranges(docs, parsing, block_entries)
+        return spans.union_per_document(ranges).withColumnRenamed("spans", "removed")
 
     rows = attach(docs, materialize_result(docs.sparkSession, removed_per_document, "suffixes"))
     rows = rows.withColumn("removed", F.coalesce("removed", spans.no_spans()))
