@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from staymart.functions.literals import array_of
 from staymart.llm.corpus import KEY, bound, keyed, spare_name, stored, whole_text
 from staymart.operators.frames import join_null_safe
+from staymart.sources.scratch import release
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
 _SPACED_TOKEN = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
@@ -134,7 +135,9 @@ def _pack(docs: DataFrame, seed: int) -> DataFrame:
     placed = placed.withColumn("start", F.col("start") + _sum_before(tokens, in_lane))
     offset = F.col("start") + F.col("copy") * F.col("size")
     rows = placed.withColumn("copy", _each(F.lit(0), F.col("copies")))
-    return stored(rows.select(*KEY, "doc_id", "source", "size", offset.alias("offset")), "mix")
+    packed = stored(rows.select(*KEY, "doc_id", "source", "size", offset.alias("offset")), "mix")
+    release(counted)
+    return packed
 
 
 def _targets(packed: DataFrame, settings: MixSettings) -> DataFrame:
