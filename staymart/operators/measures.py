@@ -15,18 +15,10 @@ from pyspark.sql import functions as F
 from staymart.functions.dates import month_key, month_label
 from staymart.functions.keys import DISTRICT_SNAPSHOT, SNAPSHOT
 from staymart.functions.prices import comparable_price, has_valid_price, is_comparable, valid_price
+from staymart.operators.levels import AREA, aggregate_levels
 from staymart.operators.medians import count_of, group_medians, sum_of
 from staymart.settings import ENTIRE_HOME
 
-# The grouping columns of `at_both_levels`.
-AREA = ("level", "city", "district")
-
-
-def at_both_levels(fact: DataFrame) -> DataFrame:
-    """Each row once for its city (`level` 'city', no district) and once for its district."""
-    levelled = fact.selectExpr("*", "explode(array('city', 'district')) as level")
-    return levelled.withColumn("district", F.expr("if(level = 'district', district, null)"))
-
 
 def median_price(fact: DataFrame, by: Sequence[str], name: str = "median_price") -> DataFrame:
     """The median valid price over all room types."""
@@ -57,7 +49,7 @@ def price_coverage(fact: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def city_median(fact: DataFrame) -> DataFrame:
     """Each district snapshot's median beside its city's, which comes from the listing rows."""
-    medians = median_price(at_both_levels(fact), [*AREA, "snapshot_date"], "district_median")
+    medians = median_price(fact, [*AREA, "snapshot_date"], "district_median")
     is_city = F.col("level") == "city"
     of_city = F.max(F.when(is_city, F.col("district_median"))).over(Window.partitionBy(*SNAPSHOT))
     districts = medians.withColumn("city_median", of_city).where(~is_city)
@@ -111,12 +103,17 @@ def latest_snapshot_cards(fact: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Pass the fact without a date filter. Here outliers count as not covered.
     """
-    per_date = fact.groupBy(*by, "snapshot_date").agg(
-        F.count_if(has_valid_price()).alias("valid_price_count"),
-        F.count_if("is_entire_home").alias("entire_home_count"),
-        F.count_if(is_comparable()).alias("comparable_count"),
+    counts = {
+        "valid_price_count": has_valid_price(),
+        "entire_home_count": F.col("is_entire_home"),
+        "comparable_count": is_comparable(),
+    }
+    per_date = aggregate_levels(
+        fact,
+        [*by, "snapshot_date"],
+        [F.count_if(condition).alias(name) for name, condition in counts.items()],
+        [F.sum(name).alias(name) for name in counts],
     )
-    counts = per_date.columns[len(by) + 1 :]
     latest = per_date.groupBy(*by).agg(
         F.max("snapshot_date").alias("latest_date"),
         *(F.max_by(name, "snapshot_date").alias(name) for name in counts),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.literals import quoted
 from staymart.operators.frames import union_all
+from staymart.operators.levels import aggregate_levels
 
 # The columns of a ranked histogram: a value, its rows, the rows up to and including it, all rows.
 VALUE, FREQUENCY, THROUGH, SIZE = "_value", "_frequency", "_through", "_size"
@@ -117,7 +118,7 @@ def group_medians(
 
     Args:
         rows: The rows to summarise.
-        keys: The grouping columns; null is a group of its own.
+        keys: The grouping columns, or those of `levels.AREA`; null is a group of its own.
         medians: The values to take the median of, by output name. Nulls are skipped.
         totals: Further aggregates to compute in the same pass, by output name.
         weight: For pre-aggregated rows, the column that tells how many rows each stands for.
@@ -133,20 +134,15 @@ def group_medians(
     frequency = F.col(weight) if weight else F.lit(1)
     carries_totals = f"{_MEASURE} = 0"
 
-    histogram = (
-        rows.select(
-            *keys,
-            *measured,
-            frequency.alias(FREQUENCY),
-            *(total.value.alias(name) for name, total in totals.items()),
-        )
-        .where(f"{carries_totals} or {VALUE} is not null")
-        .groupBy(*keys, _MEASURE, VALUE)
-        .agg(
-            F.sum(FREQUENCY).alias(FREQUENCY),
-            *(total.merge(name).alias(name) for name, total in totals.items()),
-        )
-    )
+    counted = rows.select(
+        *(key for key in keys if key in rows.columns),
+        *measured,
+        frequency.alias(FREQUENCY),
+        *(total.value.alias(name) for name, total in totals.items()),
+    ).where(f"{carries_totals} or {VALUE} is not null")
+    merges = [F.sum(FREQUENCY).alias(FREQUENCY)]
+    merges += [total.merge(name).alias(name) for name, total in totals.items()]
+    histogram = aggregate_levels(counted, [*keys, _MEASURE, VALUE], merges, merges)
     if open_ended:
         ranked = _ranked_in_bands(histogram, [*keys, _MEASURE])
     else:

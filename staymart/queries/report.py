@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staymart.functions.dates import in_period, month_key
 from staymart.functions.keys import DISTRICT, DISTRICT_SNAPSHOT, SNAPSHOT
 from staymart.operators import diagnostics, dimensions, measures, rankings, trends
-from staymart.operators.measures import AREA
+from staymart.operators.levels import AREA
 from staymart.queries.common import REPORTING_MONTH, loaded_fact
 from staymart.settings import Period
 from staymart.sources.inputs import read_input
@@ -18,33 +18,30 @@ from staymart.sources.inputs import read_input
 PEAK_MONTH = Period.month(2026, 9)
 
 
-def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.at_both_levels(loaded_fact(spark, data_dir))
-
-
 def change_vs_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's and district's median price against the snapshot just before."""
-    return trends.change_vs_previous(_areas(spark, data_dir), AREA)
+    return trends.change_vs_previous(loaded_fact(spark, data_dir), AREA)
 
 
 def first_to_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in entire-home prices from each area's first snapshot to its last."""
-    return trends.first_to_last_change(_areas(spark, data_dir), AREA)
+    return trends.first_to_last_change(loaded_fact(spark, data_dir), AREA)
 
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's entire-home price index, from its first price and from its city's base date."""
-    return trends.price_index(_areas(spark, data_dir), AREA, read_input(spark, data_dir, "cities"))
+    cities = read_input(spark, data_dir, "cities")
+    return trends.price_index(loaded_fact(spark, data_dir), AREA, cities)
 
 
 def annual_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's entire-home price index per year since its first price."""
-    return trends.annual_index(_areas(spark, data_dir), AREA)
+    return trends.annual_index(loaded_fact(spark, data_dir), AREA)
 
 
 def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's total and yearly growth in entire-home prices."""
-    return trends.annual_growth(_areas(spark, data_dir), AREA)
+    return trends.annual_growth(loaded_fact(spark, data_dir), AREA)
 
 
 def growth_to_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +54,14 @@ def change_to_period(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_MONTH
 ) -> DataFrame:
     """The change in entire-home prices from each area's first snapshot to the reporting month."""
-    return trends.change_to_period(_areas(spark, data_dir), AREA, period)
+    return trends.change_to_period(loaded_fact(spark, data_dir), AREA, period)
 
 
 def period_gap(
     spark: SparkSession, data_dir: str, a: Period = REPORTING_MONTH, b: Period = PEAK_MONTH
 ) -> DataFrame:
     """Each area's entire-home price in the peak month against the reporting month."""
-    return trends.period_gap(_areas(spark, data_dir), AREA, a, b)
+    return trends.period_gap(loaded_fact(spark, data_dir), AREA, a, b)
 
 
 def latest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +71,14 @@ def latest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_price_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each area's price stands out from those of the snapshots on either side."""
-    return trends.seasonal_peaks(_areas(spark, data_dir), AREA)
+    return trends.seasonal_peaks(loaded_fact(spark, data_dir), AREA)
 
 
 def district_price_forecast(
     spark: SparkSession, data_dir: str, target: date = date(2027, 6, 30)
 ) -> DataFrame:
     """Each area's entire-home price on the target date, if its past growth rate holds."""
-    return trends.price_forecast(_areas(spark, data_dir), AREA, target)
+    return trends.price_forecast(loaded_fact(spark, data_dir), AREA, target)
 
 
 def price_measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +102,7 @@ def slice_by_month_label(spark: SparkSession, data_dir: str, label: str = "Juni
 
 def latest_snapshot_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's counts, price coverage and caption at its newest snapshot."""
-    return measures.latest_snapshot_cards(_areas(spark, data_dir), AREA)
+    return measures.latest_snapshot_cards(loaded_fact(spark, data_dir), AREA)
 
 
 def extreme_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +126,7 @@ def report_price_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_availability_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entire homes' free days and median price, per area and month."""
-    monthly = _areas(spark, data_dir).withColumn("snapshot_month", month_key())
+    monthly = loaded_fact(spark, data_dir).withColumn("snapshot_month", month_key())
     return measures.availability_measures(monthly, [*AREA, "snapshot_month"])
 
 
