@@ -84,15 +84,11 @@ def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     Returns:
         The number of the batch's rows that were left out for having no listing id.
     """
-    per_date = batch.groupBy("snapshot_date").agg(
-        F.count("listing_id").alias("keyed"), F.count_if(F.isnull("listing_id")).alias("keyless")
-    )
-    tally = per_date.toArrow()
-    if keyless := sum(tally["keyless"].to_pylist()):
+    batch = materialize(batch, "batch")
+    if keyless := batch.where(F.isnull("listing_id")).count():
         logger.warning("%d rows without a listing id were left out of %s", keyless, table.location)
-    touched = table.spark.createDataFrame(tally, per_date.schema).where("keyed > 0")
     keyed = identified(batch)
-    by_date(table).rewrite(touched, lambda stored: upsert_by_key(stored, keyed, OBSERVATION))
+    by_date(table).rewrite(keyed, lambda stored: upsert_by_key(stored, keyed, OBSERVATION))
     return keyless
 
 
@@ -124,19 +120,24 @@ def merge_into_history(
         return
 
     fresh = materialize(versions_of(listings, batch), "history")
-    concerned = fresh if replacing is None else replacing
-    remaining = (lambda rows: rows) if replacing is None else Scope(replacing, SNAPSHOT).outside
+    snapshots = Scope(fresh if replacing is None else replacing, SNAPSHOT)
+
+    def remaining(versions: DataFrame) -> DataFrame:
+        return versions if replacing is None else snapshots.outside(versions)
+
     # A version that ended before the earliest of these dates cannot change.
-    earliest = concerned.agg(F.min("snapshot_date")).first()[0]
+    earliest = snapshots.keys.agg(F.min("snapshot_date")).first()[0]
     may_change = F.isnull("valid_to") | (F.col("valid_to") >= F.lit(earliest).cast("timestamp_ntz"))
-    neighbours = remaining(Scope(concerned, ["city"]).inside(history.where(may_change)))
+    neighbours = remaining(Scope(snapshots.keys, ["city"]).inside(history.where(may_change)))
     changes = materialize(history_changes(neighbours, fresh), "history")
 
-    dates = changes.select("snapshot_date")
-    table.rewrite(
-        dates if replacing is None else dates.union(replacing.select("snapshot_date")),
-        lambda stored: upsert_by_key(stored and remaining(stored), changes, OBSERVATION),
-    )
+    def merge(stored: DataFrame | None) -> DataFrame:
+        if stored is None:
+            return changes
+        return changes.unionByName(remaining(stored).join(changes, list(OBSERVATION), "left_anti"))
+
+    dates = changes.select(*SNAPSHOT)
+    table.rewrite(dates if replacing is None else dates.union(snapshots.keys), merge)
 
 
 @releasing_scratch()

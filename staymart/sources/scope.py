@@ -29,6 +29,11 @@ class Scope:
     def __init__(self, rows: DataFrame, columns: Sequence[str], max_listed: int = 1000):
         self._rows, self._columns, self._max_listed = rows, list(columns), max_listed
 
+    @property
+    def keys(self) -> DataFrame:
+        """The distinct keys."""
+        return self._keys[0]
+
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the scope."""
         return self._join(rows.where(self._listed), "left_semi")
@@ -40,10 +45,10 @@ class Scope:
     def missing_from(self, rows: DataFrame) -> Scope:
         """The keys that no row has."""
         present = self.inside(rows).select(self._columns).distinct()
-        return Scope(self._keys[0].subtract(present), self._columns, self._max_listed)
+        return Scope(self.keys.subtract(present), self._columns, self._max_listed)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys, _ = self._keys
+        keys = self.keys
         equal = " and ".join(f"own.{name} = scope.{name}" for name in map(quoted, keys.columns))
         return rows.alias("own").join(keys.alias("scope"), F.expr(equal), how)
 
