@@ -81,13 +81,15 @@ def distinct_chunks(
 
 
 class Memo(dict):
-    """Results of a function by argument. It keeps the first `capacity`, among them the frequent."""
+    """Results of a function by chunk. It keeps the first short ones, among them the frequent."""
 
-    def __init__(self, function: Callable, capacity: int):
-        self._function, self._capacity = function, capacity
+    CHUNKS, CHUNK_BYTES = 600_000, 48
 
-    def __missing__(self, argument):
-        result = self._function(argument)
-        if len(self) < self._capacity:
-            self[argument] = result
+    def __init__(self, function: Callable[[bytes], object]):
+        self._function = function
+
+    def __missing__(self, chunk: bytes):
+        result = self._function(chunk)
+        if len(self) < self.CHUNKS and len(chunk) <= self.CHUNK_BYTES:
+            self[chunk] = result
         return result

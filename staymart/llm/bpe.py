@@ -25,7 +25,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 from staymart.llm.batches import Memo, cut_bytes, distinct_chunks, flat_bytes, offsets_of, per_text
 from staymart.llm.vocabularies import byte_alphabet, token_bytes
 
-_REMEMBERED_CHUNKS = 600_000
 _PORTION_BYTES = 1 << 21
 _MERGED_AWAY = -1
 # Up to here, all recent Unicode versions agree on what is a letter.
@@ -121,7 +120,7 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, given as UTF-8 bytes."""
         if self._known is None:
-            self._known = Memo(self._encode_chunk, _REMEMBERED_CHUNKS)
+            self._known = Memo(self._encode_chunk)
         # Each text alternates between ordinary stretches and added tokens.
         parts = [self._added_pattern.split(text) for text in texts.to_pylist()]
         stretches = pa.array([stretch for part in parts for stretch in part[::2]], pa.binary())

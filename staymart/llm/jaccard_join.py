@@ -123,8 +123,9 @@ def _links(texts: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFra
     """For each set and cell: its `links` there, in documents, and the `hub` of its group."""
     members = final_buckets(sets, settings.threshold, settings.recall, settings.small_bucket)
     members = stored(members.join(sets.select("set_id", "size", "copies", *KEY), "set_id"), "join")
-    tiles = F.greatest(F.count("*") / settings.tile_sets, F.sum("size") / settings.tile_shingles)
-    tiling = stored(members.groupBy("home").agg(F.ceil(tiles).alias("tiles")), "join")
+    by_shingles = F.sum(F.least(F.col("size") / settings.tile_shingles, F.lit(1)))
+    tiles = F.ceil(F.greatest(F.count("*") / settings.tile_sets, by_shingles))
+    tiling = stored(members.groupBy("home").agg(tiles.alias("tiles")), "join")
     itineraries = (
         members.join(tiling, "home")
         .groupBy(KEY)

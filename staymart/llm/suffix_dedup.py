@@ -39,6 +39,7 @@ from staymart.llm.corpus import (
 from staymart.llm.prefix_free import Parsing, sort_windows
 from staymart.sources.scratch import materialize_result
 
+_BATCH_ENTRIES = 600_000
 _RANGE = [*KEY, "start", "stop"]
 _FINGERPRINTS = ["core", "whole"]
 _ENTRY_SCHEMA = f"""{KEY_SCHEMA}, core bigint, whole bigint, start int, head int, length int,
@@ -68,29 +69,41 @@ def _merged_within_batch(entries: dict[str, np.ndarray]) -> dict[str, np.ndarray
     return {name: np.delete(column, others[~begins]) for name, column in entries.items()}
 
 
+def _entries(texts: pa.Array, parsing: Parsing) -> Iterator[dict[str, np.ndarray]]:
+    """The entries of texts, in batches of bounded size even where every byte starts a phrase."""
+    names, found, count = ("row", "core", "whole", "start", "head", "length"), [], 0
+    for part in portions(texts):
+        data, text_starts = flat_bytes(texts[part])
+        rows, starts, triggers, stops = parsing.entries(data, text_starts)
+        core = _fingerprints(data.tobytes(), triggers, triggers + parsing.core)
+        whole = _fingerprints(data.tobytes(), starts, stops)
+        places = starts - text_starts[rows], triggers - starts, stops - starts
+        found.append([rows + part.start, core, whole, *places])
+        count += len(rows)
+        if count >= _BATCH_ENTRIES or part.stop == len(texts):
+            yield dict(zip(names, map(np.concatenate, zip(*found))))
+            found, count = [], 0
+
+
+def _salted(entries: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Let one occurrence of each core speak for the batch.
+
+    The others are known to have `company`, and get a `salt` so that a passage in every document
+    does not gather in one task.
+    """
+    _, first, group, count = np.unique_all(entries["core"])
+    salt = np.arange(1, len(group) + 1)
+    salt[first] = 0
+    return entries | {"company": (count[group] > 1) | (entries["copies"] != 1), "salt": salt}
+
+
 def _parse(batches: Iterator[pa.RecordBatch], parsing: Parsing) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for part in portions(batch["text"]):
-            data, text_starts = flat_bytes(batch["text"][part])
-            texts, starts, triggers, stops = parsing.entries(data, text_starts)
-            core = _fingerprints(data.tobytes(), triggers, triggers + parsing.core)
-            whole = _fingerprints(data.tobytes(), starts, stops)
-            places = starts - text_starts[texts], triggers - starts, stops - starts
-            found.append([texts + part.start, core, whole, *places])
-        names = ("row", "core", "whole", "start", "head", "length")
-        entries = _merged_within_batch(dict(zip(names, map(np.concatenate, zip(*found)))))
-
-        # One occurrence of a core speaks for the batch. The others are known to have company, and
-        # are salted so that a passage in every document does not gather in one task.
-        _, first, group, count = np.unique(entries["core"], True, True, True)
-        entries["company"] = (count[group] > 1) | (entries["copies"] != 1)
-        entries["salt"] = np.arange(1, len(group) + 1)
-        entries["salt"][first] = 0
-
-        keys = batch.select(KEY).take(entries.pop("row"))
-        columns = {n: c if n in _FINGERPRINTS else c.astype(np.int32) for n, c in entries.items()}
-        yield pa.record_batch(dict(zip(KEY, keys.columns)) | columns)
+        for found in _entries(batch["text"], parsing):
+            entries = _salted(_merged_within_batch(found))
+            keys = batch.select(KEY).take(entries.pop("row"))
+            narrow = {n: c.astype(np.int32) for n, c in entries.items() if n not in _FINGERPRINTS}
+            yield pa.record_batch(dict(zip(KEY, keys.columns)) | entries | narrow)
 
 
 def _shared_entries(texts: DataFrame, parsing: Parsing) -> DataFrame:

@@ -23,25 +23,22 @@ from staymart.llm.vocabularies import CONTINUATION
 COUNTS = ("n_words", "n_tokens", "n_unknown")
 
 _WORD_START, _WORD_MIDDLE, _DEAD_END = 0, 1, -1
-_REMEMBERED_CHUNKS = 600_000
 _PORTION_BYTES = 1 << 21
 # Python counts these control characters as white space; Unicode does not.
 _NOT_SPACES = "\x1c\x1d\x1e\x1f"
 
 
+def _spaced(character: str) -> str:
+    if character in string.punctuation or unicodedata.category(character).startswith("P"):
+        return f" {character} "
+    return " " if character.isspace() and character not in _NOT_SPACES else character
+
+
 def _words(text: str) -> list[str]:
     """Split at white space, and make each punctuation mark a word."""
     if text.isalnum():
         return [text]
-    words = [""]
-    for character in text:
-        if character in string.punctuation or unicodedata.category(character).startswith("P"):
-            words += [character, ""]
-        elif character.isspace() and character not in _NOT_SPACES:
-            words.append("")
-        else:
-            words[-1] += character
-    return [word for word in words if word]
+    return [word for word in "".join(map(_spaced, text)).split(" ") if word]
 
 
 def _starts_a_chunk(_before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -107,7 +104,7 @@ class PieceCounter:
     def count_texts(self, texts: pa.Array) -> pa.StructArray:
         """The `COUNTS` of each text, given as UTF-8 bytes."""
         if self._known is None:
-            self._known = Memo(self._count_chunk, _REMEMBERED_CHUNKS)
+            self._known = Memo(self._count_chunk)
         chunks, sequence, text_starts = distinct_chunks(texts, _starts_a_chunk)
         counts = np.array(list(map(self._known.__getitem__, chunks)), np.int64)
         columns = counts.reshape(-1, len(COUNTS)).T
