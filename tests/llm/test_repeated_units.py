@@ -64,5 +64,15 @@ def test_odd_rows_without_repeats_stay_as_they_are(spark):
     assert sorted(str(row.text) for row in result) == sorted(str(text) for _, text in rows)
 
 
+def test_the_result_outlasts_the_loss_of_all_shuffle_output(spark):
+    rows = [(n, f"Line {n}\nLine {n // 2}") for n in range(50)]
+    result = remove_repeated_units(corpus(spark, rows).repartition(3), WHOLE_LINES)
+    before = sorted(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+    assert [row.text for row in before] == [f"Line {n}\n" for n in range(50)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_units(corpus(spark, [])).collect() == []
