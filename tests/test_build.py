@@ -77,6 +77,14 @@ def test_a_partial_build_the_catalog_and_upkeep_leave_the_rest_as_it_is(spark, w
     assert {("price_trend", 1, 1, 2, 1), ("listing_fact", 1, 1, 1, 1)} <= set(sizes)
 
 
+def test_a_build_after_upserts_takes_up_the_rows_that_they_left_out(spark, warehouse):
+    raw = raw_tables(spark, [listing(1), listing(None)])
+    for mode, expected in (("upsert", [1]), ("changed", [None, 1])):
+        settings = Settings(load_mode=mode)
+        build.build_warehouse(raw, warehouse, settings, select=["listing_fact"], run_checks=False)
+        assert values(warehouse.read("listing_fact"), "listing_id") == expected
+
+
 def test_cut_output_is_marked_and_can_be_written_whole(spark, tmp_path, capsys):
     options = [f"--warehouse={tmp_path}", "--rows=2", f"--output={tmp_path}/all"]
     assert main(["sql", "--query=select * from range(5)", *options]) == 0
