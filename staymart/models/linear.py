@@ -62,12 +62,12 @@ class LinearModel:
     def save(self, spark: SparkSession, location: str) -> None:
         """Publish the model as the location's current one."""
         versions = Versions(spark, f"{location}/model")
-        versions.publish(versions.latest()[0] + 1, asdict(self))
+        versions.publish(versions.latest() + 1, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> LinearModel:
         """The location's current model."""
-        _, record = Versions(spark, f"{location}/model").latest()
-        if record is None:
+        versions = Versions(spark, f"{location}/model")
+        if not (number := versions.latest()):
             raise FileNotFoundError(f"No model has been saved at {location}")
-        return cls(**record)
+        return cls(**versions.read(number))
