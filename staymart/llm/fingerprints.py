@@ -12,48 +12,80 @@ thus has subsets with just a few of its terms, and likeness falls gradually as i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from math import ceil, exp, floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.literals import array_of
-from staymart.llm.corpus import bound, whole_text
+from staymart.llm.corpus import KEY, attach, bound, keyed, spare_name, stored, whole_text
+from staymart.sources.scratch import release
 
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 _TERM_VALUES = 2**62
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """The terms of a band of frequencies, as hashes.
+
+    frequent: a bounded number of the corpus's most frequent terms, which every task is given.
+    listed:   those of them that lie in the band.
+    rest:     a table of every further `term` in the band, or None if there is none.
+    """
+
+    frequent: list[int]
+    listed: list[int]
+    rest: DataFrame | None
+
+
 def _terms(text: Column) -> Column:
     """The distinct lower-cased words of a text, each as a hash below `_TERM_VALUES`."""
     words = F.array_remove(F.split(F.lower(text), _SEPARATORS), "")
     return F.array_distinct(F.transform(words, lambda w: F.shiftrightunsigned(F.xxhash64(w), 2)))
 
 
+def _membership(terms: Collection[int]) -> Callable[[Column], Column]:
+    """A test for being one of the terms, by a constant hash table."""
+    table = [[] for _ in range(len(terms) // 2 + 1)]
+    for term in terms:
+        table[term % len(table)].append(term)
+    buckets = array_of(table, "array<bigint>")
+    return lambda term: F.array_contains(F.get(buckets, (term % len(table)).cast("int")), term)
+
+
 def build_lexicon(
-    docs: DataFrame, min_idf: float = 0.69, max_idf: float = 6.9, max_terms: int = 500_000
-) -> list[int]:
-    """The hashes of the terms whose ln(rows / rows with the term) lies in the band, over all rows.
+    docs: DataFrame, min_idf: float = 0.69, max_idf: float = 6.9, frequent_terms: int = 500_000
+) -> Lexicon:
+    """All terms whose ln(rows / rows with the term) lies in the band, counted over all rows.
 
-    By default these occur in between a thousandth and a half of the rows. There are at most
-    exp(`max_idf`) times as many as an average text has terms, however large the corpus. Should
-    that exceed `max_terms`, the band ends at the `max_terms` most frequent.
+    By default these occur in between a thousandth and a half of the rows. `frequent_terms` bounds
+    how many are held in memory, and has no effect on any fingerprint.
     """
     rows = docs.count()
-    band = ceil(rows * exp(-max_idf)), floor(rows * exp(-min_idf))
+    fewest, most = max(1, ceil(rows * exp(-max_idf))), floor(rows * exp(-min_idf))
     terms = docs.select(F.explode_outer(_terms(whole_text())).alias("term"))
     counts = terms.groupBy("term").agg(F.count("term").alias("texts"))
-    in_band = counts.where(F.col("texts").between(max(1, band[0]), band[1]))
-    chosen = in_band.orderBy(F.desc("texts"), "term").limit(max_terms)
-    return sorted(row.term for row in chosen.collect())
+    counts = stored(counts.where(F.col("texts") >= fewest), "lexicon")
+
+    commonest = counts.orderBy(F.desc("texts"), "term").limit(frequent_terms + 1).collect()
+    frequent = [term for term, _ in commonest[:frequent_terms]]
+    listed = [term for term, texts in commonest[:frequent_terms] if texts <= most]
+    if len(commonest) == len(frequent):
+        release(counts)
+        return Lexicon(frequent, listed, None)
+    rest = counts.where((F.col("texts") <= most) & ~_membership(frequent)(F.col("term")))
+    return Lexicon(frequent, listed, rest.select("term"))
 
 
-def _hash_table(lexicon: Sequence[int]) -> list[list[int]]:
-    buckets = [[] for _ in range(len(lexicon) // 2 + 1)]
-    for term in lexicon:
-        buckets[term % len(buckets)].append(term)
-    return buckets
+def _terms_in_rest(docs: DataFrame, lexicon: Lexicon, name: str) -> DataFrame:
+    """For each `KEY`, its terms in the lexicon's table. No frequent term, so no hot key, moves."""
+    is_frequent = _membership(lexicon.frequent)
+    rare = keyed(docs, F.filter(_terms(whole_text()), lambda t: ~is_frequent(t)).alias("terms"))
+    found = rare.select(*KEY, F.explode_outer("terms").alias("term")).join(lexicon.rest, "term")
+    return stored(found.groupBy(KEY).agg(F.collect_set("term").alias(name)), "lexicon")
 
 
 def _subset(number: int, share: float) -> Column:
@@ -62,22 +94,10 @@ def _subset(number: int, share: float) -> Column:
     return F.struct(flip.alias("flip"), F.lit(int(share * _TERM_VALUES)).alias("limit"))
 
 
-def fingerprint(
-    text: Column, lexicon: Sequence[int], subsets: int = 40, smallest_share: float = 0.001
-) -> Column:
-    """The signatures of a text in hexadecimal, joined by '-'; empty for a subset with no term.
-
-    The first alone is the classic I-Match signature. A text without any term of the lexicon has
-    the hash of its whole text there, so that it matches only its copies. Null counts as empty.
-    """
-    text, table = F.coalesce(text, F.lit("")), _hash_table(lexicon)
-    buckets = array_of(table, "array<bigint>")
+def _fingerprint(in_lexicon: Column, subsets: int, smallest_share: float) -> Column:
     shares = [smallest_share ** (n / max(1, subsets - 1)) for n in range(subsets)]
     rules = F.array(*(_subset(number, share) for number, share in enumerate(shares)))
 
-    def is_listed(term: Column) -> Column:
-        return F.array_contains(F.get(buckets, (term % len(table)).cast("int")), term)
-
     def signatures(terms: Column) -> Column:
         def within(rule: Column) -> Column:
             return F.filter(terms, lambda term: term.bitwiseXOR(rule["flip"]) < rule["limit"])
@@ -86,10 +106,10 @@ def fingerprint(
             return F.when(F.size(chosen) > 0, F.hex(F.xxhash64(chosen))).otherwise("")
 
         by_subset = F.array_join(F.transform(F.transform(rules, within), signature), "-")
-        by_text = F.concat(F.hex(F.xxhash64(text)), F.lit("-" * (subsets - 1)))
+        by_text = F.concat(F.hex(F.xxhash64(whole_text())), F.lit("-" * (subsets - 1)))
         return F.when(F.size(terms) > 0, by_subset).otherwise(by_text)
 
-    return bound(F.sort_array(F.filter(_terms(text), is_listed)), signatures)
+    return bound(F.sort_array(in_lexicon), signatures)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -100,11 +120,26 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.size(F.filter(pairs, lambda equal: equal)) / F.size(F.array_compact(pairs))
 
 
-def add_fingerprints(docs: DataFrame, lexicon: Sequence[int] | None = None) -> DataFrame:
+def add_fingerprints(
+    docs: DataFrame,
+    lexicon: Lexicon | None = None,
+    subsets: int = 40,
+    smallest_share: float = 0.001,
+) -> DataFrame:
     """Add, or replace, each text's `fingerprint`, by default under the lexicon of these rows.
 
-    Only counting the terms shuffles. Equal texts have equal fingerprints, null and empty ones too,
-    and repeated rows each count towards the frequencies. An empty table stays empty.
+    It holds the signatures in hexadecimal, joined by '-'; empty for a subset with no term. The
+    first alone is the classic I-Match signature. A text without any term of the lexicon has the
+    hash of its whole text there, so that it matches only its copies.
+
+    Frequent terms are looked up where the texts lie; only a lexicon's `rest` takes a join. Equal
+    texts have equal fingerprints, null and empty ones too, and repeated rows each count towards the
+    frequencies. An empty table stays empty.
     """
-    lexicon = build_lexicon(docs) if lexicon is None else lexicon
-    return docs.withColumn("fingerprint", fingerprint(whole_text(), lexicon))
+    lexicon, further = lexicon or build_lexicon(docs), spare_name()
+    terms = F.filter(_terms(whole_text()), _membership(lexicon.listed))
+    if lexicon.rest is not None:
+        docs = attach(docs, _terms_in_rest(docs, lexicon, further))
+        terms = F.concat(terms, F.coalesce(further, F.array()))
+    fingerprint = _fingerprint(terms, subsets, smallest_share)
+    return docs.withColumn("fingerprint", fingerprint).drop(further)

@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from staymart.llm.fingerprints import add_fingerprints, build_lexicon, fingerprint, likeness
+from staymart.llm.fingerprints import add_fingerprints, build_lexicon, likeness
 from tests.llm.corpora import collected, corpus, edited, odd_rows, plan_of, prose
 
 
@@ -19,7 +20,7 @@ def test_texts_match_exactly_if_their_terms_in_the_band_do(spark):
     band = {term for term, count in frequency.items() if 3 <= count <= 54}
     docs = corpus(spark, enumerate(texts))
     lexicon = build_lexicon(docs, min_idf=0.1, max_idf=3)
-    assert len(lexicon) == len(band) == 6
+    assert len(lexicon.listed) == len(band) == 6
 
     result = add_fingerprints(docs, lexicon)
     pairs = {(row.fingerprint, frozenset(terms(row.text) & band)) for row in result.collect()}
@@ -32,9 +33,11 @@ def test_likeness_falls_as_a_text_is_edited(spark):
     texts = [prose(rng, 300) for _ in range(40)]
     lexicon = build_lexicon(corpus(spark, enumerate(texts)))
     pairs = [(edits, text, edited(rng, text, edits)) for text in texts for edits in (0, 3, 75, 300)]
-    both = (fingerprint(F.col(name), lexicon) for name in "ab")
     table = spark.createDataFrame(pairs, "edits int, a string, b string")
-    mean = dict(table.groupBy("edits").agg(F.avg(likeness(*both))).collect())
+    for name in "ab":
+        table = add_fingerprints(table.withColumn("text", F.col(name)), lexicon)
+        table = table.withColumn(name, F.col("fingerprint"))
+    mean = dict(table.groupBy("edits").agg(F.avg(likeness("a", "b"))).collect())
     assert 1 == mean[0] > mean[3] > 0.5 > mean[75] > 0.1 > 0.02 > mean[300] >= 0
 
 
@@ -45,5 +48,19 @@ def test_odd_rows_have_equal_fingerprints_only_for_equal_texts(spark):
     assert len(pairs) == len(dict(pairs)) == len({found for _, found in pairs})
 
 
+@pytest.mark.parametrize("frequent_terms", [0, 200])
+def test_a_lexicon_beyond_the_memory_bound_gives_the_same_fingerprints(spark, frequent_terms):
+    rng = random.Random(12)
+    rows = [*((n, f"The {prose(rng, 80)}") for n in range(30)), *odd_rows()]
+    docs = corpus(spark, rows, "fingerprint", "term", "terms")
+    whole, divided = build_lexicon(docs), build_lexicon(docs, frequent_terms=frequent_terms)
+    assert whole.rest is None and len(divided.frequent) == frequent_terms
+    assert len(divided.listed) + divided.rest.count() == len(whole.listed) < len(whole.frequent)
+
+    expected, found = (add_fingerprints(docs, lexicon) for lexicon in (whole, divided))
+    assert Counter(collected(found, rows)) == Counter(expected.collect())
+    assert "Python" not in plan_of(found)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert add_fingerprints(corpus(spark, [])).collect() == []
