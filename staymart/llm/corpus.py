@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.sources.scratch import materialize
@@ -79,16 +80,22 @@ def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.dropDuplicates(names).join(wanted, names, "left_semi").drop(*names)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Give one of Spark's settings another value for the actions within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to shared working space, and free their shuffle files at once.
 
     Spark would keep those until its next garbage collection, and they can be as large as the
     corpus.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, True):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)

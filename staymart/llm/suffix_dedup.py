@@ -18,10 +18,11 @@ No step puts all occurrences of a frequent passage in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -33,6 +34,7 @@ from staymart.llm.corpus import (
     attach,
     in_fixed_batches,
     keyed_bytes,
+    session_setting,
     stored,
     text_bytes,
 )
@@ -40,6 +42,8 @@ from staymart.llm.prefix_free import Parsing, sort_windows
 from staymart.sources.scratch import materialize_result
 
 _BATCH_ENTRIES = 600_000
+_SAMPLED_ENTRIES = 30_000
+_SAMPLE_PER_RANGE = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
 _RANGE = [*KEY, "start", "stop"]
 _FINGERPRINTS = ["core", "whole"]
 _ENTRY_SCHEMA = f"""{KEY_SCHEMA}, core bigint, whole bigint, start int, head int, length int,
@@ -137,6 +141,16 @@ def _parse_suffix_array(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return stored(entries, "suffixes").orderBy("tail", "head")
 
 
+def bounded_sort_sample(spark: SparkSession) -> AbstractContextManager:
+    """Keep the sample from which a sort chooses its ranges small, down to one entry a range.
+
+    Spark gathers it in one process, by default a hundred entries a range, each with all its bytes.
+    """
+    affordable = max(1, _SAMPLED_ENTRIES // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    usual = int(spark.conf.get(_SAMPLE_PER_RANGE))
+    return session_setting(spark, _SAMPLE_PER_RANGE, min(usual, affordable))
+
+
 def _ranges(block: pa.RecordBatch, entry, starts, stops, digests) -> pa.RecordBatch:
     origins = block["start"].to_numpy()[entry]
     bounds = [(origins + offsets).astype(np.int32) for offsets in (starts, stops)]
@@ -176,7 +190,8 @@ def _repeated_ranges(docs: DataFrame, parsing: Parsing, block_entries: int) -> D
                 yield from _match_block(batch.slice(start, block_entries), parsing)
 
     ordered = _parse_suffix_array(texts, distinct)
-    matches = stored(ordered.mapInArrow(match, _MATCH_SCHEMA), "suffixes")
+    with bounded_sort_sample(docs.sparkSession):
+        matches = stored(ordered.mapInArrow(match, _MATCH_SCHEMA), "suffixes")
     across_blocks = (
         matches.where(F.col("digest").isNotNull())
         .withColumn("blocks", F.count("*").over(Window.partitionBy("digest")))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from staymart.llm.batches import flat_bytes
 from staymart.llm.prefix_free import Parsing, sort_windows, suffix_ranks
-from staymart.llm.suffix_dedup import remove_repeated_strings
+from staymart.llm.suffix_dedup import bounded_sort_sample, remove_repeated_strings
 from tests.llm.corpora import collected, corpus, edited, odd_rows, prose
 
 RUNS = st.lists(st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"\xffxyz"]), st.integers(1, 20)))
@@ -75,3 +75,13 @@ def test_removal_equals_brute_force(spark, size, block_entries):
 def test_a_corpus_without_any_window_is_kept(spark, rows):
     result = collected(remove_repeated_strings(corpus(spark, rows)), rows)
     assert all((row.removed, row.kept) == ([], (row.text or "").encode()) for row in result)
+
+
+@pytest.mark.parametrize("ranges, per_range", [(8, "100"), (10_000, "3"), (100_000, "1")])
+def test_the_sort_samples_less_per_range_as_ranges_multiply(spark, ranges, per_range):
+    session = spark.newSession()
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    session.conf.set("spark.sql.shuffle.partitions", ranges)
+    with bounded_sort_sample(session):
+        assert session.conf.get(setting) == per_range
+    assert session.conf.get(setting) == "100"
