@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.llm import bpe, jaccard_join, mixing, repeated_units, toxicity
+from staymart.llm.corpus import whole_text
 from staymart.llm.queries import BPE_FILE, TRAINING_MIX, read_table, training_labels
 from staymart.llm.vocabularies import tokenizer_file
 from staymart.sources.scratch import materialize_result, release
@@ -47,10 +48,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, none for a null or empty one, and count them."""
-    encoded = bpe.encode(docs, bpe.BytePairCodec(tokenizer_file(BPE_FILE)))
+    """Replace each text by its `token_ids`, none for a null or empty one, and count them.
+
+    The ids are decoded again before the text goes, and `is_lossless` tells if that restores it.
+    """
+    encoded = bpe.encode_and_decode(docs, bpe.BytePairCodec(tokenizer_file(BPE_FILE)))
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
+    is_lossless = (F.col("decoded") == whole_text()).alias("is_lossless")
+    return encoded.select("doc_id", "lang", "source", n_tokens, is_lossless, "token_ids")
 
 
 STAGES = [
