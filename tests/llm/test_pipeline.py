@@ -46,6 +46,15 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert all(row.n_chars == len(row.text) for row in results[3])
     decoded = bpe.decode(docs, bpe.BytePairCodec(tokenizer_file(BPE_FILE))).collect()
     assert sorted(row.decoded for row in decoded) == sorted(row.text for row in results[3])
+    assert all(row.is_lossless for row in results[4])
+
+
+def test_only_a_text_that_is_not_utf8_fails_to_decode_to_itself(spark):
+    # The last text is deliberately corrupted.
+    texts = "array(null, '', 'é <|endoftext|>', string(x'61ff'))"
+    docs = spark.sql(f"select posexplode({texts}) as (doc_id, text), 'en' lang, 'a' source")
+    encoded = corpus_pipeline.encode_tokens(spark, docs, "unused").orderBy("doc_id").collect()
+    assert [row.is_lossless for row in encoded] == [True, True, True, False]
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
