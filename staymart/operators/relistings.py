@@ -5,9 +5,10 @@ home. Closings and openings are sorted into blocks that share evidence. Within a
 paired off in order of time, like brackets, which proposes one partner per listing however
 crowded the block is. Proposals are then verified, and those best for both sides become links.
 
-Blocks with a rejected or outbid proposal are paired off again. Once that stops paying, each closing
-left in them picks its best credible opening directly, so no credible pair stays with both ends
-free. Among several namesakes in one neighbourhood the wrong two may still be linked.
+Blocks with a rejected or outbid proposal are paired off again. Once that stops paying, they are
+divided by place (see `crowds`) into blocks in which no proposal can fail, and blocks with so few on
+one side that each closing can pick its best opening. So no credible pair stays with both ends free.
+Among several namesakes in one neighbourhood the wrong two may still be linked.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.keys import LISTING, listing_key
 from staymart.operators.components import connected_components
+from staymart.operators.crowds import CLOSE, METRES_PER_DEGREE, SPARSE, divide_crowds, metres
 from staymart.operators.frames import union_all
 from staymart.operators.hosts import permit_number
 from staymart.operators.numbering import number_rows
@@ -28,7 +30,6 @@ from staymart.sources.scratch import materialize, materialize_result, release
 
 MAX_DISTANCE_M = 250.0
 
-_METRES_PER_DEGREE = 111_195.0
 _CLOSED, _REOPENED = "closed_listing_id", "reopened_listing_id"
 _EVIDENCE = ("host_id", "title", "permit", "latitude", "longitude")
 
@@ -76,7 +77,7 @@ def _with_prospects(clued: DataFrame) -> DataFrame:
 
 def _cells(reach_m: float) -> list[str]:
     """A point's cell in four grids, shifted so that two points within reach share one of them."""
-    height = 2 * reach_m / _METRES_PER_DEGREE
+    height = 2 * reach_m / METRES_PER_DEGREE
     cells = []
     for north, east in product((0.0, 0.5), repeat=2):
         row = f"floor(latitude / {height} + {north})"
@@ -143,8 +144,8 @@ def _possible_pairs(members: DataFrame) -> DataFrame:
 def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
     """Proposals with their evidence, whether that `is_credible`, and a `score` between 0 and 1."""
     old, new = F.col("old"), F.col("new")
-    east = (new["longitude"] - old["longitude"]) * F.cos(F.radians(old["latitude"]))
-    distance = F.hypot(new["latitude"] - old["latitude"], east) * _METRES_PER_DEGREE
+    north, east = (new[axis] - old[axis] for axis in ("latitude", "longitude"))
+    distance = metres(north, east, F.cos(F.radians(old["latitude"])))
     host, title, permit = (
         F.coalesce(old[name] == new[name], F.lit(False)) for name in ("host_id", "title", "permit")
     )
@@ -172,6 +173,17 @@ def _scored(proposals: DataFrame, max_distance_m: float) -> DataFrame:
     )
 
 
+def _proposals(free: DataFrame, reach_m: float, in_whole_blocks: bool) -> DataFrame:
+    """Scored pairs of free ends. Divided blocks give one for each clue with a credible pair."""
+    members = _in_blocks(free, reach_m)
+    if in_whole_blocks:
+        return _scored(_bracket_pairs(members), reach_m)
+    pair_off = {CLOSE: _bracket_pairs, SPARSE: _possible_pairs}
+    divided = divide_crowds(members, reach_m)
+    pairs = union_all(pair_off[state](blocks) for state, blocks in divided.items())
+    return _scored(pairs, reach_m).where("is_credible")
+
+
 def _links(credible: DataFrame) -> DataFrame:
     """Each closing makes its best proposal, and each opening accepts the best that it gets.
 
@@ -202,20 +214,14 @@ def match_relistings(listings: DataFrame, max_distance_m: float = MAX_DISTANCE_M
     """
     stored = partial(materialize_result, listings.sparkSession, purpose="relistings")
     free = stored(lambda: _with_prospects(_clued(materialize(_ends(listings), "relistings"))))
-    found, ends_left, by_brackets = [], free.count(), True
+    found, ends_left, in_whole_blocks = [], free.count(), True
     while ends_left or not found:
-        members = _in_blocks(free, max_distance_m)
-        if by_brackets:
-            proposals = stored(lambda: _scored(_bracket_pairs(members), max_distance_m))
-        else:
-            proposals = _scored(_possible_pairs(members), max_distance_m).where("is_credible")
+        proposals = stored(partial(_proposals, free, max_distance_m, in_whole_blocks))
         found.append(materialize(_links(proposals.where("is_credible")), "relistings"))
         before, free = free, stored(partial(_still_free, free, found[-1], proposals))
-        release(before)
-        if by_brackets:
-            release(proposals)
+        release(before, proposals)
         ends_before, ends_left = ends_left, free.count()
-        by_brackets = by_brackets and ends_left < 0.9 * ends_before
+        in_whole_blocks = in_whole_blocks and ends_left < 0.9 * ends_before
     return union_all(found)
 
 

@@ -58,6 +58,16 @@ def test_a_crowd_of_alike_listings_is_paired_off_completely(spark):
     assert sorted(reopened) == list(range(500, 900))
 
 
+def test_a_crowd_out_of_reach_does_not_hide_the_few_within_it(spark):
+    # Paired off from south to north, each closing would meet an opening 255 m or more away.
+    closings = [0] * 300 + [10] * 40
+    openings = [255] * 40 + [270] * 300
+    rows = [home(n, SPRING, "Room", north_m=north) for n, north in enumerate(closings)]
+    rows += [home(n, SUMMER, "Room", north_m=north) for n, north in enumerate(openings, 1000)]
+    closed, reopened = zip(*values(relistings.match_relistings(listings(spark, rows)), *LINK))
+    assert (sorted(closed), sorted(reopened)) == ([*range(300, 340)], [*range(1000, 1040)])
+
+
 def test_a_rejected_namesake_does_not_hide_the_true_predecessor(spark):
     rows = [home(1, SPRING, "Den"), home(3, AUTUMN, "Den", host=3, license="x3")]
     rows += [home(2, snapshot, "Den", host=2, license="x2") for snapshot in (SPRING, SUMMER)]
