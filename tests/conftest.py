@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from staymart.session import get_session
+from staymart.session import RECOMMENDED_CONFIG, get_session
 from staymart.sources.warehouse import Warehouse
 
 
@@ -27,6 +27,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def plain_spark(spark):
+    """A session without the recommended settings, in which nothing splits or merges partitions."""
+    session = spark.newSession()
+    for name in filter(session.conf.isModifiable, RECOMMENDED_CONFIG):
+        session.conf.unset(name)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample tables in three sizes."""

@@ -69,14 +69,14 @@ def test_a_stray_quote_fails_the_load_at_any_size(spark, landing, monkeypatch, p
         feeds.scan_snapshots(landing, cities(spark)).collect()
 
 
-def test_a_large_archive_is_shared_among_tasks(spark, landing, monkeypatch):
+def test_a_large_archive_is_shared_among_tasks(plain_spark, landing, monkeypatch):
     monkeypatch.setattr(csv_files, "_PIECE_BYTES", 200)
     (landing / "old.csv").write_text("id,name\n" + "".join(f"{n},Loft\n" for n in range(500)))
-    manifest = frame(spark, [("old.csv", "Alby", day("2014-01-01"))], "archive_manifest")
+    manifest = frame(plain_spark, [("old.csv", "Alby", day("2014-01-01"))], "archive_manifest")
     rows = feeds.scan_manifest(landing, manifest).selectExpr("*", "spark_partition_id() as task")
     ids, tasks = zip(*values(rows, "listing_id", "task"))
     assert ids == tuple(range(500))
-    assert len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+    assert len(set(tasks)) >= min(2, plain_spark.sparkContext.defaultParallelism)
 
 
 def test_loads_fail_without_files(spark, landing, warehouse):

@@ -79,7 +79,7 @@ def test_hedonic_index(spark):
     assert index[4:] == [None, None, 100]
 
 
-def test_a_city_of_many_districts_brings_only_a_small_system_to_its_task(spark, monkeypatch):
+def test_a_city_of_many_districts_brings_only_a_small_system_to_its_task(plain_spark, monkeypatch):
     fit = price_indices._fit_hedonic_index
 
     def checked_fit(entries):
@@ -87,12 +87,10 @@ def test_a_city_of_many_districts_brings_only_a_small_system_to_its_task(spark,
         return fit(entries)
 
     monkeypatch.setattr(price_indices, "_fit_hedonic_index", checked_fit)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = [
         listing(number, snapshot, (20 + number % 300) * factor, district=str(number))
         for number in range(3000)
         for snapshot, factor in zip(DATES, (1.0, 1.25))
     ]
-    index = values(hedonic_price_index(fact(session, rows)), "hedonic_index")
+    index = values(hedonic_price_index(fact(plain_spark, rows)), "hedonic_index")
     assert index == pytest.approx([100, 125], rel=1e-10)

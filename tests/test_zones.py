@@ -51,10 +51,8 @@ def test_every_city_settles_the_same_way_however_its_rows_are_split(spark, cloud
         assert_settled(city, 12)
 
 
-def test_a_large_city_spans_tasks_without_adaptive_execution(spark, cloud):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = listings(session, [*placed("Alby", cloud), *placed("Birk", cloud[:5])])
+def test_a_large_city_spans_tasks_without_adaptive_execution(plain_spark, cloud):
+    rows = listings(plain_spark, [*placed("Alby", cloud), *placed("Birk", cloud[:5])])
     zoned = zones.location_zones(rows, zones=3).selectExpr("*", "spark_partition_id() as task")
     cities = dict(list(zoned.toPandas().groupby("city")))
     assert cities["Alby"].task.value_counts().max() < len(cloud) / 3
