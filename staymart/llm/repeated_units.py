@@ -7,39 +7,61 @@ Only digests and offsets are shuffled to decide this.
 A passage that was pasted into the middle of a line shares no whole line with its source. Lines can
 therefore also be cut after each sentence. Short sentences and stock phrases recur in texts that
 have nothing to do with each other, so repeats are removed only in stretches of a minimum length.
+A whole line that several documents share is boilerplate, and goes whatever its length.
+
+A passage can also start and end inside a sentence, or hold no whole one. Its extent is found to
+the word, from the digests of all windows of the minimum length. Equal windows have the same anchor,
+their run of a few words with the lowest hash, and neighbouring windows mostly share it. Anchors are
+therefore grouped first, and only the windows of those that recur are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.llm import spans
 from staymart.llm.batches import portions
 from staymart.llm.corpus import KEY, KEY_SCHEMA, attach, in_fixed_batches, keyed_bytes, stored
-from staymart.llm.words import RangeHasher, Words, WordSplitter
+from staymart.llm.words import RangeHash, RangeHasher, Words, WordSplitter
+from staymart.sources.scratch import release
 
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?。！？؟।"]
 # A shorter sentence joins the next one.
 _SENTENCE_WORDS = 5
+# Fewer words than this are no passage unless they fill whole units.
+_PASSAGE_WORDS = 20
+_ANCHOR_WORDS = 7
+_GROUP_BYTES = 1 << 22
 _SECOND_BASE = 0xD6E8FEB86659FD93
-_UNIT_SCHEMA = f"""{KEY_SCHEMA}, start int, stop int, words int, digest bigint, check int,
-    salt int"""
+_PIECE_SCHEMA = f"""{KEY_SCHEMA}, start int, stop int, words int, digest bigint, check int,
+    salt int, copies int, documents int"""
+
+# From some rows, their words and the hash of word ranges, to pieces of the texts: each one's first
+# word, the word after its last, and its two offsets.
+_Cutter = Callable[[pa.RecordBatch, Words, RangeHash], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
 class UnitSettings:
-    """A `paragraph` ends at a blank line. Adjacent repeats go if together they have `min_words`."""
+    """A `paragraph` ends at a blank line. Adjacent repeats go if together they have `min_words`.
+
+    A whole line or paragraph that is in `min_documents` needs no such length. `split_sentences`
+    also looks inside them: for sentences, and for any passage of `min_words`, but 20 at least.
+    """
 
     unit: Literal["line", "paragraph"] = "line"
     split_sentences: bool = True
     min_words: int = 20
+    min_documents: int = 3
 
     def __post_init__(self):
         if self.unit not in ("line", "paragraph"):
@@ -81,46 +103,136 @@ def _distinct_in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.take(np.unique(keys, axis=0, return_index=True)[1])
 
 
-def _units(batches: Iterator[pa.RecordBatch], settings: UnitSettings) -> Iterator[pa.RecordBatch]:
-    splitter, hashers = WordSplitter(), (RangeHasher(), RangeHasher(_SECOND_BASE))
-    for batch in batches:
-        batch, found = _distinct_in_order(batch), []
-        for part in portions(batch["text"]):
-            words = splitter.split(batch["text"][part])
-            borders = _unit_borders(words, settings)
-            texts = words.text_of(borders[:-1])
-            ranges = _unit_ranges(words, borders, texts)
-            digests = [hasher.over(words.hashes)(borders[:-1], borders[1:]) for hasher in hashers]
-            found.append([texts + part.start, *ranges, np.diff(borders), *digests])
-        rows, start, stop, sizes, digest, check = map(np.concatenate, zip(*found))
-
-        # Only a batch's first occurrence can be the first of all. The others are known repeats,
-        # and are salted so that a line in every document does not gather in one task.
-        order = np.argsort(digest, kind="stable")
-        known = order[1:][(np.diff(digest[order]) == 0) & (np.diff(check[order]) == 0)]
-        salt = np.zeros(len(rows), np.int32)
-        salt[known] = known + 1
-
-        narrow = [column.astype(np.int32) for column in (start, stop, sizes)]
-        columns = [*narrow, digest.view(np.int64), check.astype(np.int32), salt]
-        names = [*KEY, "start", "stop", "words", "digest", "check", "salt"]
-        yield pa.record_batch([*batch.select(KEY).take(rows).columns, *columns], names)
+def _units(
+    settings: UnitSettings, rows: pa.RecordBatch, words: Words, digest: RangeHash
+) -> list[np.ndarray]:
+    borders = _unit_borders(words, settings)
+    return [borders[:-1], borders[1:], *_unit_ranges(words, borders, words.text_of(borders[:-1]))]
 
 
-def repeated_spans(docs: DataFrame, settings: UnitSettings = UnitSettings()) -> DataFrame:
-    """The `KEY` of each document with repeats, and the ranges of code points to be `removed`."""
-    texts = in_fixed_batches(keyed_bytes(docs))
-    units = texts.mapInArrow(lambda batches: _units(batches, settings), _UNIT_SCHEMA)
-    earliest_first = Window.partitionBy("digest", "check", "salt").orderBy(*KEY, "start")
-    ranked = units.withColumn("rank", F.rank().over(earliest_first))
-    repeats = ranked.where((F.col("salt") > 0) | (F.col("rank") > 1))
+def _anchored_windows(size: int, words: Words, digest: RangeHash) -> list[np.ndarray]:
+    """The first word of each window of `size` words within a text, and that of its anchor."""
+    places = np.arange(len(words.starts))
+    first = places[places + size <= np.repeat(words.first_words[1:], np.diff(words.first_words))]
+    if not len(first):
+        return [first, first]
+    runs = places[: len(places) - _ANCHOR_WORDS + 1]
+    hashes = sliding_window_view(digest(runs, runs + _ANCHOR_WORDS), size - _ANCHOR_WORDS + 1)
+    return [first, first + hashes.argmin(axis=1)[first]]
+
+
+def _anchors(size: int, rows: pa.RecordBatch, words: Words, digest: RangeHash) -> list[np.ndarray]:
+    _, anchors = _anchored_windows(size, words, digest)
+    first = anchors[np.diff(anchors, prepend=-1) > 0]
+    end, origin = first + _ANCHOR_WORDS, words.text_starts[words.text_of(first)]
+    return [first, end, words.starts[first] - origin, words.stops[end - 1] - origin]
+
+
+def _windows(size: int, rows: pa.RecordBatch, words: Words, digest: RangeHash) -> list[np.ndarray]:
+    """The windows whose anchor is among the `anchors` of the rows."""
+    first, anchors = _anchored_windows(size, words, digest)
+    recurring = rows["anchors"].flatten().to_numpy().view(np.uint64)
+    first = first[np.isin(digest(anchors, anchors + _ANCHOR_WORDS), recurring)]
+    borders = np.arange(len(words.starts) + 1)
+    starts, stops = _unit_ranges(words, borders, words.text_of(borders[:-1]))
+    return [first, first + size, starts[first], stops[first + size - 1]]
+
 
+def _tallies(
+    rows: np.ndarray, digest: np.ndarray, check: np.ndarray, min_documents: int
+) -> list[np.ndarray]:
+    """Each piece's `salt`, and its `copies` and their `documents` among these pieces.
+
+    Only the first occurrence here can be the first of all. Given enough documents, the others are
+    known repeats, and are salted so that a line in every document does not gather in one task.
+    """
+    order = np.argsort(digest, kind="stable")
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (np.diff(digest[order]) != 0) | (np.diff(check[order]) != 0)
+    group = np.cumsum(is_first) - 1
+    documents = np.bincount(group, is_first | (np.diff(rows[order], prepend=-1) != 0))[group]
+    salt = np.where(is_first | (documents < min_documents), 0, order + 1)
+    tallies = np.empty((3, len(order)), np.int32)
+    tallies[:, order] = salt, np.bincount(group)[group], documents
+    return list(tallies)
+
+
+def _pieces(texts: DataFrame, cut: _Cutter, min_documents: int = 1) -> DataFrame:
+    """The offsets, digests and tallies of the pieces that `cut` finds in keyed texts."""
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, hashers = WordSplitter(), (RangeHasher(), RangeHasher(_SECOND_BASE))
+        distinct = map(_distinct_in_order, batches)
+        for batch in (b[group] for b in distinct for group in portions(b["text"], _GROUP_BYTES)):
+            found = []
+            for part in portions(batch["text"]):
+                words = splitter.split(batch["text"][part])
+                hashes = [hasher.over(words.hashes) for hasher in hashers]
+                first, end, *ranges = cut(batch[part], words, hashes[0])
+                digests = [range_hash(first, end) for range_hash in hashes]
+                found.append([words.text_of(first) + part.start, *ranges, end - first, *digests])
+            rows, start, stop, sizes, digest, check = map(np.concatenate, zip(*found))
+
+            narrow = [column.astype(np.int32) for column in (start, stop, sizes)]
+            columns = [*narrow, digest.view(np.int64), check.astype(np.int32)]
+            columns += _tallies(rows, digest, check, min_documents)
+            names = [field.split()[0] for field in _PIECE_SCHEMA.split(",")]
+            yield pa.record_batch([*batch.select(KEY).take(rows).columns, *columns], names)
+
+    return in_fixed_batches(texts).mapInArrow(digested, _PIECE_SCHEMA)
+
+
+def _repeats(texts: DataFrame, cut: _Cutter, min_documents: int = 1) -> DataFrame:
+    """All occurrences but the first of each piece that is in `min_documents` or more."""
+    equal = Window.partitionBy("digest", "check", "salt")
+    pieces = _pieces(texts, cut, min_documents)
+    ranked = pieces.withColumn("rank", F.rank().over(equal.orderBy(*KEY, "start")))
+    if min_documents > 1:
+        known = F.greatest("documents", F.dense_rank().over(equal.orderBy(*KEY)))
+        ranked = ranked.withColumn("known", known).withColumn("most", F.max("known").over(equal))
+        ranked = ranked.where(F.col("most") >= min_documents)
+    return ranked.where((F.col("salt") > 0) | (F.col("rank") > 1))
+
+
+def _long_runs(texts: DataFrame, settings: UnitSettings) -> DataFrame:
     def is_long(run: Column) -> Column:
         return F.aggregate(run["words"], F.lit(0), lambda a, b: a + b) >= settings.min_words
 
-    removed = F.transform(F.filter("runs", is_long), spans.extent).alias("removed")
-    found = spans.runs_per_document(repeats, ["words"]).select(*KEY, removed)
-    return stored(found, "repeats")
+    runs = spans.runs_per_document(_repeats(texts, partial(_units, settings)), ["words"])
+    long_ones = F.transform(F.filter("runs", is_long), spans.extent).alias("spans")
+    return stored(runs.select(*KEY, long_ones), "repeats")
+
+
+def _boilerplate(texts: DataFrame, settings: UnitSettings) -> DataFrame:
+    whole_units = partial(_units, replace(settings, split_sentences=False))
+    repeats = _repeats(texts, whole_units, settings.min_documents)
+    return stored(spans.union_per_document(repeats), "repeats")
+
+
+def _passages(texts: DataFrame, size: int) -> DataFrame:
+    copies = F.sum("copies").over(Window.partitionBy("digest", "salt"))
+    anchors = _pieces(texts, partial(_anchors, size)).select(*KEY, "digest", copies.alias("total"))
+    recurring = anchors.where(F.col("total") > 1).groupBy(KEY)
+    recurring = stored(recurring.agg(F.collect_set("digest").alias("anchors")), "repeats")
+    # The lists of anchors compress so well that Spark would broadcast more than fits its memory.
+    suspects = texts.join(recurring.hint("merge"), KEY)
+    found = stored(spans.union_per_document(_repeats(suspects, partial(_windows, size))), "repeats")
+    release(recurring)
+    return found
+
+
+def repeated_spans(docs: DataFrame, settings: UnitSettings = UnitSettings()) -> DataFrame:
+    """The `KEY` of each document with repeats, and the ranges of code points to be `removed`."""
+    texts = keyed_bytes(docs)
+    found = [_long_runs(texts, settings)]
+    if settings.min_words > 1:
+        found.append(_boilerplate(texts, settings))
+    if settings.split_sentences:
+        found.append(_passages(texts, max(settings.min_words, _PASSAGE_WORDS)))
+    ranges = reduce(DataFrame.unionByName, found).select(*KEY, F.inline("spans"))
+    removed = stored(spans.union_per_document(ranges), "repeats")
+    release(*found)
+    return removed.withColumnRenamed("spans", "removed")
 
 
 def remove_repeated_units(docs: DataFrame, settings: UnitSettings = UnitSettings()) -> DataFrame:

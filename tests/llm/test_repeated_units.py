@@ -2,7 +2,7 @@ import random
 import re
 
 from staymart.llm.repeated_units import UnitSettings, remove_repeated_units
-from tests.llm.corpora import collected, corpus, odd_rows, prose
+from tests.llm.corpora import collected, corpus, odd_rows, prose, words
 
 WHOLE_LINES = UnitSettings(split_sentences=False, min_words=1)
 
@@ -52,12 +52,38 @@ def test_passages_go_even_inside_lines_and_stock_phrases_stay(spark):
         (3, passage.replace(". ", ".\n") + f"\n{own[4]}"),
         (4, f"{own[5]}\n{stock}"),
     ]
-    found, first_sentence = cleaned(spark, rows), passage[: passage.index(".") + 1]
+    found = cleaned(spark, rows)
     assert [found[1].text, found[4].text] == [rows[1][1], rows[4][1]]
-    assert found[2].text == f"{own[2]} {first_sentence} {own[3]}"
+    assert found[2].text == f"{own[2]} {own[3]}"
     assert [found[3].text, found[None].text] == [own[4], ""]
 
 
+def test_passages_that_start_and_end_mid_sentence_go_to_the_word(spark):
+    rng, rows, expected = random.Random(9), [], {}
+    for n, sentence_ends in enumerate([(), (30,), (18, 36), (2, 32)] * 10):
+        parts = enumerate(words(rng, 51 + n // 4))
+        passage = " ".join(word + "." * (place in sentence_ends) for place, word in parts)
+        for doc_id in (n, 100 + n):
+            before, after = f"{prose(rng, 11)} a{doc_id}", f"z{doc_id} {prose(rng, 11)}"
+            rows.append((doc_id, f"{before} {passage} {after}"))
+            expected[doc_id] = rows[-1][1] if doc_id == n else f"{before} {after}"
+    found = cleaned(spark, rng.sample(rows, len(rows)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == expected
+
+
+def test_a_phrase_said_over_and_over_stays_once(spark):
+    found = cleaned(spark, [(n, f"a{n} b{n} " * 30) for n in range(40)])
+    assert [found[n].text for n in range(40)] == [f"a{n} b{n} " for n in range(40)]
+
+
+def test_a_short_line_goes_if_several_documents_have_it(spark):
+    rng = random.Random(10)
+    own = {n: f"{prose(rng, 30)}\n" + "See below\n" * 2 * (n in (5, 50)) for n in range(60)}
+    rows = [(n, own[n] + "Subscribe now!\n" + "Back to top" * (n % 25 == 0)) for n in own]
+    found = cleaned(spark, [*rows, rows[5]])
+    assert {doc_id: row.text for doc_id, row in found.items()} == own | {0: rows[0][1]}
+
+
 def test_odd_rows_without_repeats_stay_as_they_are(spark):
     rows = odd_rows()
     result = collected(remove_repeated_units(corpus(spark, rows).repartition(3)), rows)
