@@ -12,7 +12,7 @@ A score depends on the text alone, and scoring does not shuffle.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
@@ -38,18 +38,25 @@ _MIN_EXAMPLES, _MIN_RATIO = 3, 7
 # Each hit in a toxic example leaves this share of it unexplained. A term joins the lexicon if it
 # explains more than `_MIN_GAIN` examples, after a cost for each stray hit in a clean one.
 _UNEXPLAINED, _MIN_GAIN, _STRAY_COST = 0.6, 1.25, 0.08
+_FOUND = pa.list_(pa.struct({"example": pa.int64(), "hits": pa.int32()}))
+_COUNTS_SCHEMA = """term string, uses long, toxic_uses long, strays long,
+    found array<struct<example: long, hits: int>>"""
+# Of terms that explain equally much, that with the most of these is taken, then the first by name.
+_MERITS = ["support", "ratio", "letters"]
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """Bounds of the samples that classifiers are fitted to. Votes are counted over all rows.
 
-    At most `vocabulary` terms are learned from at most `examples_per_class` labelled rows of each
-    class. The classifier is trained on at most `training_rows` rows with posterior labels.
+    Terms are learned from at most `examples_per_class` labelled rows of each class. Candidates are
+    fetched `terms_per_fetch` at a time until none explains more; the lexicon is the same for any
+    such number. The classifier weighs all fetched terms, and is trained on at most `training_rows`
+    rows with posterior labels.
     """
 
     examples_per_class: int = 5_000
-    vocabulary: int = 2_000
+    terms_per_fetch: int = 2_000
     training_rows: int = 100_000
 
 
@@ -107,36 +114,47 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term's `uses` by distinct words of a text, those in toxic texts, and how many use it."""
+    """Each term's `uses` by distinct words of a text, and those in toxic texts.
+
+    Its hits in clean texts are counted as `strays`, and those in toxic ones are listed as `found`.
+    """
     splitter = WordSplitter()
     for batch in batches:
-        for part in portions(batch["text"], 1 << 22):
-            words = splitter.split(batch["text"][part])
-            uses, toxic_uses, support = counts = Counter(), Counter(), Counter()
-            for text, is_toxic in enumerate(batch["toxic"][part].to_pylist()):
-                terms = terms_of(set(words.strings(text)))
+        for part in portions(batch["text"], 1 << 20):
+            words, found = splitter.split(batch["text"][part]), defaultdict(list)
+            uses, toxic_uses, strays = counts = Counter(), Counter(), Counter()
+            for text, row in enumerate(batch.select(["example", "toxic"])[part].to_pylist()):
+                strings = words.strings(text)
+                terms, hits = terms_of(set(strings)), Counter(terms_of(strings))
                 uses.update(terms)
-                if is_toxic:
+                if row["toxic"]:
                     toxic_uses.update(terms)
-                    support.update(set(terms))
+                    for term, count in hits.items():
+                        found[term].append((row["example"], count))
+                else:
+                    strays.update({term: min(count, 10) for term, count in hits.items()})
             columns = [np.fromiter(map(count.get, uses, repeat(0)), np.int64) for count in counts]
-            names = ["term", "uses", "toxic_uses", "support"]
+            columns.append(pa.array([found.get(term, []) for term in uses], _FOUND))
+            names = ["term", "uses", "toxic_uses", "strays", "found"]
             yield pa.record_batch([pa.array(list(uses), pa.string()), *columns], names)
 
 
-def _candidate_terms(examples: DataFrame, limit: int) -> list[str]:
+def _candidate_terms(examples: DataFrame) -> DataFrame:
     totals = Counter(dict(examples.groupBy("toxic").count().collect()))
     toxic, clean = F.sum("toxic_uses"), F.sum("uses") - F.sum("toxic_uses")
     ratio = (toxic / (totals[1] + 1)) / ((clean + 0.5) / (totals[0] + 1))
+    found = F.flatten(F.collect_list("found"))
     candidates = (
-        examples.mapInArrow(_count_terms, "term string, uses long, toxic_uses long, support long")
+        examples.mapInArrow(_count_terms, _COUNTS_SCHEMA)
         .groupBy("term")
-        .agg(F.sum("support").alias("support"), ratio.alias("ratio"))
+        .agg(found.alias("found"), ratio.alias("ratio"), F.sum("strays").alias("strays"))
+        .withColumn("support", F.size("found"))
         .where((F.col("support") >= _MIN_EXAMPLES) & (F.col("ratio") >= _MIN_RATIO))
+        .withColumn("found", F.sort_array("found"))
     )
-    narrowest_first = F.length(F.rtrim("term", F.lit(STEM_MARK))).desc(), "term"
-    best = candidates.orderBy(F.desc("support"), F.desc("ratio"), *narrowest_first).limit(limit)
-    return [row.term for row in best.collect()]
+    letters = F.length(F.rtrim("term", F.lit(STEM_MARK))).alias("letters")
+    columns = "term", "support", "ratio", letters, "strays", "found.example", "found.hits"
+    return stored(candidates.select(*columns), "toxicity")
 
 
 def _flattened(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -144,26 +162,75 @@ def _flattened(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 
 
-def _covering_terms(table: pa.Table, candidates: list[str]) -> list[str]:
-    """Choose terms greedily by how much of the toxic examples they explain beyond those before.
+class _Candidates:
+    """Some candidate terms with their hits in the toxic examples, whose `ids` are ascending."""
+
+    def __init__(self, table: pa.Table, ids: np.ndarray, lexicon: list[str]):
+        self.terms = table["term"].to_pylist()
+        self._term, example = _flattened(table, "example")
+        self._text = np.searchsorted(ids, example)
+        self._explains = 1 - _UNEXPLAINED ** _flattened(table, "hits")[1]
+        self._cost = _STRAY_COST * table["strays"].to_numpy()
+        self._rule_out_forms(lexicon)
+
+    def _rule_out_forms(self, chosen: list[str]) -> None:
+        """Longer and shorter forms of a chosen term would count the same words again."""
+        taken = tuple(term.rstrip(STEM_MARK) for term in chosen)
+        shorter = {stem[:n] for stem in taken for n in range(1, len(stem))}
+        stems = (term.rstrip(STEM_MARK) for term in self.terms)
+        self._cost[np.array([s.startswith(taken) or s in shorter for s in stems], bool)] = np.inf
+
+    def gains(self, unexplained: np.ndarray) -> np.ndarray:
+        """How much each term explains of what is left of the examples, less its cost."""
+        shares = self._explains * unexplained[self._text]
+        return np.bincount(self._term, shares, len(self.terms)).round(9) - self._cost
+
+    def choose(self, number: int, unexplained: np.ndarray) -> str:
+        """Take what a term explains out of `unexplained`, and return the term."""
+        own = self._term == number
+        unexplained[self._text[own]] *= 1 - self._explains[own]
+        self._rule_out_forms([self.terms[number]])
+        return self.terms[number]
+
+
+def _by_gain(
+    candidates: DataFrame, ids: np.ndarray, unexplained: np.ndarray, lexicon: list[str]
+) -> DataFrame:
+    """All candidates with their `gain` over the lexicon so far, the best first."""
+
+    def with_gain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gains = _Candidates(pa.table(batch), ids, lexicon).gains(unexplained)
+            yield batch.append_column("gain", pa.array(gains))
+
+    schema = candidates.withColumn("gain", F.lit(None).cast("double")).schema
+    order = map(F.desc, ["gain", *_MERITS])
+    return candidates.mapInArrow(with_gain, schema).orderBy(*order, "term")
+
+
+def _learn_terms(examples: DataFrame, per_fetch: int) -> tuple[list[str], list[str]]:
+    """The fetched candidates, and the lexicon among them.
 
+    Terms are chosen greedily by how much of the toxic examples they explain beyond those before.
     Words that merely recur in near copies of a toxic text add nothing once that text is explained.
+    Gains only fall, so the best fetched term is the best of all while it beats the lowest gain that
+    was fetched. After that, Spark ranks all candidates anew.
     """
-    (text, term), (_, hits) = _flattened(table, "terms"), _flattened(table, "hits")
-    toxic, size = table["toxic"].to_numpy(), len(candidates)
-    unexplained, explains = toxic.astype(float), 1 - _UNEXPLAINED**hits
-    cost = _STRAY_COST * np.bincount(term, (1 - toxic[text]) * np.minimum(hits, 10), size)
-
-    chosen, stems = [], [candidate.rstrip(STEM_MARK) for candidate in candidates]
-    while size:
-        gain = np.bincount(term, explains * unexplained[text], size).round(9) - cost
-        if gain[best := gain.argmax()] <= _MIN_GAIN:
-            break
-        chosen.append(candidates[best])
-        unexplained[text[term == best]] *= 1 - explains[term == best]
-        # Longer and shorter forms of the term would count the same words again.
-        cost[[s.startswith(stems[best]) or stems[best].startswith(s) for s in stems]] = np.inf
-    return chosen
+    examples = examples.withColumn("example", F.xxhash64("text"))
+    candidates = _candidate_terms(examples)
+    ids = np.unique(examples.where(F.col("toxic") == 1).select("example").toArrow()[0].to_numpy())
+    by_merit = [*((name, "descending") for name in _MERITS), ("term", "ascending")]
+
+    vocabulary, lexicon, unexplained, best_left = set(), [], np.ones(len(ids)), np.inf
+    while best_left > _MIN_GAIN:
+        table = _by_gain(candidates, ids, unexplained, lexicon).limit(per_fetch).toArrow()
+        best_left = pc.min(table["gain"]).as_py() if len(table) == per_fetch else -np.inf
+        fetched, to_beat = _Candidates(table.sort_by(by_merit), ids, lexicon), _MIN_GAIN
+        vocabulary.update(fetched.terms)
+        while (gains := fetched.gains(unexplained)).max(initial=-np.inf) > to_beat:
+            lexicon.append(fetched.choose(gains.argmax(), unexplained))
+            to_beat = max(_MIN_GAIN, best_left)
+    return sorted(vocabulary), lexicon
 
 
 def _as_votes(table: pa.Table) -> np.ndarray:
@@ -207,9 +274,7 @@ def fit_toxicity(
     with releasing_scratch():
         labels = stored(usable.groupBy("doc_id").agg(F.max(label).alias("toxic")), "toxicity")
         examples = _examples(docs, labels, settings.examples_per_class)
-        vocabulary = _candidate_terms(examples, settings.vocabulary)
-        found = examples.select("toxic", _evidence(vocabulary)).select("toxic", "evidence.*")
-        lexicon = _covering_terms(found.toArrow(), vocabulary)
+        vocabulary, lexicon = _learn_terms(examples, settings.terms_per_fetch)
 
         lot = F.xxhash64("doc_id", whole_text()).alias("lot")
         evidence = docs.select("doc_id", lot, _evidence(vocabulary, lexicon))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,7 +56,7 @@ _STEM_LENGTHS = range(3, 9)
 _FILTER_BITS = 18
 
 
-def terms_of(words: set[str]) -> list[str]:
+def terms_of(words: Collection[str]) -> list[str]:
     """Each word and its stems, which stand for all words that begin with them."""
     return [*words, *(w[:n] + STEM_MARK for n in _STEM_LENGTHS for w in words if len(w) >= n)]
 

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from staymart.llm.label_model import fit_label_model, sigmoid
-from staymart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpora import collected, corpus, odd_rows, prose, words
+from staymart.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
+from tests.llm.corpora import collected, corpus, edited, odd_rows, prose, words
 
 
 def labelled(spark, rows):
@@ -50,6 +50,20 @@ def test_odd_rows_are_clean_and_abuse_at_the_end_of_a_long_text_counts(spark, mo
         assert 0 <= row.score <= 1 and row.predicted == (row.doc_id == 1)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_terms(spark):
+    rng = random.Random(15)
+    rare = ["".join(rng.choices("bcfgjqwxy", k=9)) for _ in range(1_500)]
+    copies = [(1_000 + n, edited(rng, " ".join(rare + ["idiot"] * 30), 3)) for n in range(60)]
+    known = [(n, int(n % 10 < 2)) for n in range(200)] + [(n, 1) for n, _ in copies]
+    docs, labels = corpus(spark, invented_corpus() + copies), labelled(spark, known)
+
+    model = fit_toxicity(docs, labels)
+    scored = score_toxicity(corpus(spark, invented_corpus()[200:]), model).collect()
+    assert sum(row.predicted != (row.doc_id % 10 < 2) for row in scored) == 0
+    at_once = fit_toxicity(docs, labels, ToxicitySettings(terms_per_fetch=100_000))
+    assert model.lexicon == at_once.lexicon
+
+
 def test_the_fixed_voters_suffice_without_labels(spark):
     docs = corpus(spark, [*invented_corpus(), (602, "HEAR YE!! " * 20)])
     scored = score_toxicity(docs, fit_toxicity(docs, labelled(spark, [])))
