@@ -2,8 +2,10 @@
 
 The stretches of a text around legal cue words are its candidate blocks. A block is compressed once
 alone and once with each template as a raw Zstandard dictionary, which shortens it as far as it
-contains that template. Templates are ranked by that reduction. Since one word can separate two
-licenses, each winner is confirmed by the exact differences in wording. Nothing is shuffled.
+contains that template. Templates are ranked by that reduction, but none is ruled out by it, since
+what a short one saves is within the coding noise. One word can separate two licenses, so every
+template whose required words occur is judged by the exact differences in wording. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -48,8 +50,6 @@ _DECISIVE = frozenset(
     nc nd noderivatives noncommercial not sa sharealike under""".split()
 )
 _CUE_REACH = 300
-# Text around a notice lets Zstandard code letters more cheaply, which halves what a match saves.
-_MIN_SHARE_SAVED = 0.25
 _LEVEL = 9
 
 
@@ -89,9 +89,13 @@ class _Reference:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(_LEVEL, dictionary)
 
+    def can_be_in(self, block: set[str]) -> bool:
+        """Whether these words include all that the wording cannot do without."""
+        return self._required <= block
+
     def differences(self, block: list[str]) -> tuple[range, list[str], list[str]] | None:
         """Where the wording stands in a block and what it lacks and adds, if nothing decisive."""
-        if not self._required.issubset(block):
+        if not self.can_be_in(set(block)):
             return None
         anchor = SequenceMatcher(None, self.words, block, False).find_longest_match()
         slack = 4 + len(self.words) // 4
@@ -118,7 +122,6 @@ class LicenseScanner:
         self._cues, self._min_similarity = cues, min_similarity
         self._alone = zstandard.ZstdCompressor(_LEVEL)
         self._references = [_Reference(template) for template in templates]
-        self._best_saving = [self._savings(r.words, [r])[0] for r in self._references]
         self._stride = 2 * max(len(reference.words) for reference in self._references)
 
     def _savings(self, words: list[str], references: list[_Reference]) -> list[int]:
@@ -138,14 +141,14 @@ class LicenseScanner:
             for first in range(0, max(1, len(words) - self._stride), self._stride):
                 yield words[first : first + 2 * self._stride]
 
-    def _winners(self, words: list[str]) -> list[tuple[_Reference, int]]:
-        savings = zip(self._references, self._savings(words, self._references), self._best_saving)
-        winners = [(r, saved) for r, saved, best in savings if saved >= _MIN_SHARE_SAVED * best]
-        return sorted(winners, key=lambda winner: -winner[1])
+    def _ranked(self, words: list[str]) -> list[tuple[_Reference, int]]:
+        distinct = set(words)
+        possible = [reference for reference in self._references if reference.can_be_in(distinct)]
+        return sorted(zip(possible, self._savings(words, possible)), key=lambda pair: -pair[1])
 
     def _confirmed(self, block: list[re.Match]) -> Iterator[Match]:
         words = [_normal(word[0]) for word in block]
-        for reference, saved in self._winners(words):
+        for reference, saved in self._ranked(words):
             unclaimed = list(words)
             while differences := reference.differences(unclaimed):
                 span, missing, added = differences

@@ -1,6 +1,7 @@
 import random
 import textwrap
 
+import pyarrow.parquet as pq
 import pytest
 
 from staymart.llm.license_templates import Template, common_templates
@@ -42,6 +43,20 @@ def test_single_words_decide(scanner, text, expected):
     assert [match.license for match in scanner.scan(text)] == expected
 
 
+@pytest.mark.parametrize(
+    "notice, license",
+    [
+        ("Released under the MIT License.", "MIT"),
+        ("All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+    ],
+)
+def test_a_short_notice_is_found_however_little_it_saves(scanner, samples, notice, license):
+    texts = pq.read_table(f"{samples}/sf0.1/documents.parquet")["text"].drop_null()[:2_500]
+    for text in texts.to_pylist():
+        found = scanner.scan(f"{text[-400:]}\n{notice}")
+        assert [match.license for match in found][-1:] == [license], text[-400:]
+
+
 def test_changed_wording_is_reported(scanner):
     # A made-up variant of the license.
     text = wording("MIT").replace("sublicense, ", "").replace("any person", "any friendly person")
