@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.rows import values
+from staymart.operators import districts, sizing
+from tests.compare import assert_same_rows
+from tests.rows import fact, listing, values
 
 
 def shuffled(rows):
@@ -37,3 +39,25 @@ def test_a_plain_table_is_compacted_without_a_shuffle(spark, warehouse, written)
     (file,) = table.read().inputFiles()
     assert shuffled(written[-1]) == [] and file.endswith(".zstd.parquet")
     assert values(table.read(), "id") == list(range(60))
+
+
+def varied(count, **others):
+    """Listings that differ in price, host and free days."""
+    return [
+        listing(n, price=n % 7 * 200.0 or None, host_id=n % 5, availability_365=n % 4, **others)
+        for n in range(count)
+    ]
+
+
+def test_small_districts_take_one_shuffle_and_crowded_ones_agree(spark, written, monkeypatch):
+    rows = fact(spark, [*varied(40), *varied(9, district=None), *varied(12, city="Birk")])
+    expected = districts.district_snapshot_ids(districts.district_profile(rows)).toArrow()
+
+    written.clear()
+    assert_same_rows(districts.numbered_profile(rows).toArrow(), expected)
+    assert len(shuffled(written[0])) == 1
+
+    written.clear()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 20)
+    assert_same_rows(districts.numbered_profile(rows).toArrow(), expected)
+    assert len(shuffled(written[0])) == 1 + 3
