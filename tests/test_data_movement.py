@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from staymart.operators import districts, sizing
+from staymart.operators.fact import listing_fact
+from staymart.plans import build
 from tests.compare import assert_same_rows
-from tests.rows import fact, listing, values
+from tests.rows import fact, listing, listings, room_types, values
+from tests.test_build import raw_tables
 
 
 def shuffled(rows):
@@ -61,3 +64,21 @@ def test_small_districts_take_one_shuffle_and_crowded_ones_agree(spark, written,
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 20)
     assert_same_rows(districts.numbered_profile(rows).toArrow(), expected)
     assert len(shuffled(written[0])) == 1 + 3
+
+
+def stored_fact(spark, rows):
+    return listing_fact(listings(spark, rows), room_types(spark))
+
+
+def built(warehouse, name, rows):
+    raw = raw_tables(warehouse.spark, rows)
+    build.build_warehouse(raw, warehouse, select=[name], run_checks=False)
+    return warehouse.table(name).read()
+
+
+def test_a_build_adds_a_city_beside_the_files_of_its_date(spark, warehouse):
+    rows = [listing(1), listing(1, city="Birk"), listing(2, loaded="2026-07-01")]
+    before = built(warehouse, "listing_fact", rows[:1]).inputFiles()
+    assert set(before) < set(built(warehouse, "listing_fact", rows[:2]).inputFiles())
+    with_straggler = built(warehouse, "listing_fact", rows)
+    assert_same_rows(with_straggler.toArrow(), stored_fact(spark, rows).toArrow())
