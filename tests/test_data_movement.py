@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from staymart.operators import districts, sizing
+from staymart.operators import districts, report_tables, sizing
 from staymart.operators.fact import listing_fact
 from staymart.plans import build
 from tests.compare import assert_same_rows
-from tests.rows import fact, listing, listings, room_types, values
+from tests.rows import fact, frame, listing, listings, room_types, values
 from tests.test_build import raw_tables
 
 
@@ -82,3 +82,25 @@ def test_a_build_adds_a_city_beside_the_files_of_its_date(spark, warehouse):
     assert set(before) < set(built(warehouse, "listing_fact", rows[:2]).inputFiles())
     with_straggler = built(warehouse, "listing_fact", rows)
     assert_same_rows(with_straggler.toArrow(), stored_fact(spark, rows).toArrow())
+
+
+def test_numbered_rows_meet_large_dimensions_where_they_lie(plain_spark, monkeypatch):
+    monkeypatch.setattr("staymart.operators.numbering.ROWS_PER_LOT", 10)
+    plain_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    names = ["", "North", None]
+    rows = stored_fact(plain_spark, [listing(n, district=names[n % 3]) for n in range(45)])
+    areas = frame(
+        plain_spark,
+        [("Alby|North", "Alby", 4, 1.5, 2.5)],
+        """district_key string, city string, subdistrict_count long, centroid_latitude double,
+        centroid_longitude double""",
+    )
+    numbered = report_tables.listing_snapshot_ids(rows)
+    ids = districts.district_snapshot_ids(districts.district_snapshots(rows))
+    report = report_tables.report_fact(numbered, ids, areas)
+
+    before, after = (sum("latitude" in c for c in shuffled(step)) for step in (numbered, report))
+    assert 0 < after == before
+    assert values(report, "listing_snapshot_id", "district_snapshot_id", "subdistrict_count") == [
+        (n + 1, n % 3 + 1, 4 if n % 3 == 1 else None) for n in range(45)
+    ]
