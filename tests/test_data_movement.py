@@ -104,3 +104,10 @@ def test_numbered_rows_meet_large_dimensions_where_they_lie(plain_spark, monkeyp
     assert values(report, "listing_snapshot_id", "district_snapshot_id", "subdistrict_count") == [
         (n + 1, n % 3 + 1, 4 if n % 3 == 1 else None) for n in range(45)
     ]
+
+
+def test_the_facts_files_are_sorted_by_place(warehouse):
+    rows = [listing(n, city=f"City {n % 3}", district=f"Area {n % 5}") for n in range(60)]
+    stored = built(warehouse, "listing_fact", rows)
+    places = stored.select("city", "district").collect()
+    assert len(stored.inputFiles()) == 1 and places == sorted(places)
