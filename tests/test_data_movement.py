@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from staymart.operators import districts, report_tables, sizing
 from staymart.operators.fact import listing_fact
-from staymart.plans import build
+from staymart.plans import build, export
 from tests.compare import assert_same_rows
 from tests.rows import fact, frame, listing, listings, room_types, values
 from tests.test_build import raw_tables
@@ -111,3 +111,10 @@ def test_the_facts_files_are_sorted_by_place(warehouse):
     stored = built(warehouse, "listing_fact", rows)
     places = stored.select("city", "district").collect()
     assert len(stored.inputFiles()) == 1 and places == sorted(places)
+
+
+def test_exported_lines_are_numbered_without_a_copy_of_them(spark, warehouse, tmp_path, written):
+    warehouse.table("mart").replace(spark.range(3))
+    lines = export.exported_lines(spark, export.export_csv(warehouse, tmp_path / "out", ["mart"]))
+    assert values(lines, "line_no", "line") == list(enumerate(["id", "0", "1", "2"]))
+    assert not any("line" in rows.columns for rows in written)
