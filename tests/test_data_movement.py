@@ -118,3 +118,12 @@ def test_exported_lines_are_numbered_without_a_copy_of_them(spark, warehouse, tm
     lines = export.exported_lines(spark, export.export_csv(warehouse, tmp_path / "out", ["mart"]))
     assert values(lines, "line_no", "line") == list(enumerate(["id", "0", "1", "2"]))
     assert not any("line" in rows.columns for rows in written)
+
+
+def test_a_first_build_shuffles_the_fact_once_and_without_its_text_keys(warehouse, written):
+    stored = built(warehouse, "listing_fact", [listing(1)])
+    (rows,) = (rows for rows in written if "listing_snapshot_key" in rows.columns)
+    (columns,) = shuffled(rows)
+    keys = ("listing_snapshot_key", "district_key")
+    assert columns.isdisjoint(keys)
+    assert values(stored, *keys) == [("Alby|2026-06-26|1", "Alby|North")]
