@@ -7,7 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from staymart.operators import districts, report_tables, sizing
 from staymart.operators.fact import listing_fact
-from staymart.plans import build, export
+from staymart.operators.history import history_changes, scd2_history
+from staymart.plans import build, export, incremental
 from tests.compare import assert_same_rows
 from tests.rows import fact, frame, listing, listings, room_types, values
 from tests.test_build import raw_tables
@@ -127,3 +128,20 @@ def test_a_first_build_shuffles_the_fact_once_and_without_its_text_keys(warehous
     keys = ("listing_snapshot_key", "district_key")
     assert columns.isdisjoint(keys)
     assert values(stored, *keys) == [("Alby|2026-06-26|1", "Alby|North")]
+
+
+def test_a_late_snapshot_reopens_only_the_history_of_its_own_city(spark, warehouse, monkeypatch):
+    table, compared = warehouse.table("history"), []
+
+    def noted(history, fresh):
+        compared.extend(values(history, "city"))
+        return history_changes(history, fresh)
+
+    monkeypatch.setattr(incremental, "history_changes", noted)
+    first = [listing(1, f"2026-0{n}-01", city=city) for n in (1, 2, 3) for city in ("Alby", "Birk")]
+    second = [listing(1, "2015-09-01"), listing(1, "2026-04-01", city="Birk")]
+    for rows in (first, second):
+        incremental.merge_into_history(table, listings(spark, rows))
+    assert compared == ["Alby", "Alby", "Alby", "Birk"]
+    at_once = scd2_history(listings(spark, first + second))
+    assert_same_rows(table.read().toArrow(), at_once.toArrow())
