@@ -146,6 +146,7 @@ def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     return keyless
 
 
+@releasing_scratch()
 def merge_latest_into_fact(table: StoredTable, batch: DataFrame) -> None:
     """Keep one fact row per listing and snapshot: the one loaded last, whenever it arrives."""
     keyed = identified(batch)
@@ -154,7 +155,7 @@ def merge_latest_into_fact(table: StoredTable, batch: DataFrame) -> None:
         rivals = keyed if stored is None else keyed.unionByName(stored)
         return latest_rows(rivals, OBSERVATION, LOADED_AT)
 
-    by_date(table).rewrite(keyed, merge)
+    _merge_snapshots(table, keyed, merge, gather_fact)
 
 
 def _open_to_change(history: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -145,3 +145,22 @@ def test_a_late_snapshot_reopens_only_the_history_of_its_own_city(spark, warehou
     assert compared == ["Alby", "Alby", "Alby", "Birk"]
     at_once = scd2_history(listings(spark, first + second))
     assert_same_rows(table.read().toArrow(), at_once.toArrow())
+
+
+def assert_other_cities_are_spared(spark, table, apply_batch):
+    apply_batch(table, stored_fact(spark, [listing(1, price=10.0), listing(2, price=20.0)]))
+    before = table.read().inputFiles()
+    apply_batch(table, stored_fact(spark, [listing(1, price=30.0, city="Birk")]))
+    assert set(before) < set(table.read().inputFiles())
+
+    apply_batch(table, stored_fact(spark, [listing(1, loaded="2026-08-01")]))
+    assert values(table.read(), "listing_snapshot_key", "price_eur") == [
+        ("Alby|2026-06-26|1", None),
+        ("Alby|2026-06-26|2", 20.0),
+        ("Birk|2026-06-26|1", 30.0),
+    ]
+
+
+def test_a_streamed_batch_is_merged_with_its_own_snapshots_only(spark, warehouse):
+    table = warehouse.table("fact")
+    assert_other_cities_are_spared(spark, table, incremental.merge_latest_into_fact)
