@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staymart.functions.dates import month_key, month_label
 from staymart.functions.keys import DISTRICT_SNAPSHOT, SNAPSHOT
 from staymart.functions.prices import comparable_price, has_valid_price, is_comparable, valid_price
+from staymart.operators import sizing
 from staymart.operators.levels import AREA, aggregate_levels
 from staymart.operators.medians import count_of, group_medians, sum_of
 from staymart.settings import ENTIRE_HOME
@@ -61,12 +62,15 @@ def price_measures_by_slice(fact: DataFrame) -> DataFrame:
     """Counts and medians per city for every way of splitting by month, district and room type.
 
     The rows are counted per price once, and only those counts are copied to the eight slices.
-    They are spread by price first, so the copies merge where they arise.
+    They are spread by price first, so the copies merge where they arise. The number of tasks grows
+    with the rows, which bounds the copies that one of them holds.
     """
     splits = {"by_month": "snapshot_month", "by_district": "district", "by_room_type": "room_type"}
     counts = ("listing_count", "priced_count", "outlier_count")
     rows = fact.withColumns({"snapshot_month": month_key(), "price": valid_price()})
-    finest = price_coverage(rows, ["city", *splits.values(), "price"]).repartition("city", "price")
+    tasks = sizing.tasks_for(fact)
+    per_price = price_coverage(rows, ["city", *splits.values(), "price"])
+    finest = per_price.repartition(tasks, "city", "price")
 
     slices = [
         F.struct(*(F.lit(is_split).alias(flag) for flag, is_split in zip(splits, choice)))
@@ -84,6 +88,7 @@ def price_measures_by_slice(fact: DataFrame) -> DataFrame:
         {name: sum_of(F.col(name)) for name in counts},
         weight="listing_count",
         colocate=place_and_time,
+        tasks=tasks,
     )
 
     # A slice that pools room types finds its entire homes in the slice that splits them off.

@@ -112,6 +112,7 @@ def group_medians(
     *,
     weight: str | None = None,
     colocate: Sequence[str] = (),
+    tasks: int | None = None,
     open_ended: bool = False,
 ) -> DataFrame:
     """One row per group with exact, interpolated medians; null where a group has no value.
@@ -123,6 +124,7 @@ def group_medians(
         totals: Further aggregates to compute in the same pass, by output name.
         weight: For pre-aggregated rows, the column that tells how many rows each stands for.
         colocate: A subset of the keys to partition by, which saves a later window its shuffle.
+        tasks: How many tasks rank the counts, if not in bands; by default Spark decides.
         open_ended: Set this if a group may hold any number of distinct values.
     """
     totals = totals or {}
@@ -146,7 +148,8 @@ def group_medians(
     if open_ended:
         ranked = _ranked_in_bands(histogram, [*keys, _MEASURE])
     else:
-        spread = histogram.repartition(*(colocate or keys or [_MEASURE]))
+        by = colocate or keys or [_MEASURE]
+        spread = histogram.repartition(tasks, *by) if tasks else histogram.repartition(*by)
         ranked = ranked_histogram(spread, [*keys, _MEASURE])
     return ranked.groupBy(*keys).agg(
         *(

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from staymart.operators import districts, report_tables, sizing
+from staymart.operators import districts, measures, report_tables, sizing
 from staymart.operators.fact import listing_fact
 from staymart.operators.history import history_changes, scd2_history
 from staymart.plans import build, export, incremental
@@ -164,3 +164,13 @@ def assert_other_cities_are_spared(spark, table, apply_batch):
 def test_a_streamed_batch_is_merged_with_its_own_snapshots_only(spark, warehouse):
     table = warehouse.table("fact")
     assert_other_cities_are_spared(spark, table, incremental.merge_latest_into_fact)
+
+
+def test_the_slices_take_more_tasks_as_the_rows_grow(spark, monkeypatch):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    rows = fact(spark, varied(5 * tasks))
+    expected = measures.price_measures_by_slice(rows).toArrow()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 5)
+    sliced = measures.price_measures_by_slice(rows)
+    assert sliced.rdd.getNumPartitions() == tasks
+    assert_same_rows(sliced.toArrow(), expected)
