@@ -174,3 +174,11 @@ def test_the_slices_take_more_tasks_as_the_rows_grow(spark, monkeypatch):
     sliced = measures.price_measures_by_slice(rows)
     assert sliced.rdd.getNumPartitions() == tasks
     assert_same_rows(sliced.toArrow(), expected)
+
+
+def test_a_first_build_shuffles_no_derived_column_of_the_history(spark, warehouse, written):
+    loaded = [listing(1, "2026-03-01"), listing(1)]
+    stored = built(warehouse, "listing_history", loaded)
+    (rows,) = (rows for rows in written if "listing_key" in rows.columns)
+    assert set.union(*shuffled(rows)).isdisjoint({"listing_key", "updated_at", "valid_from"})
+    assert_same_rows(stored.toArrow(), scd2_history(listings(spark, loaded)).toArrow())
