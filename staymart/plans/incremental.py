@@ -135,14 +135,15 @@ def replace_fact_snapshots(table: StoredTable, snapshots: DataFrame, rows: DataF
 def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     """Replace the stored fact rows whose key the batch holds by the batch's rows.
 
+    The batch is not copied: its keys are read several times, and its whole rows once.
+
     Returns:
         The number of the batch's rows that were left out for having no listing id.
     """
-    batch = materialize(batch, "batch")
     if keyless := batch.where(F.isnull("listing_id")).count():
         logger.warning("%d rows without a listing id were left out of %s", keyless, table.location)
     keyed = identified(batch)
-    by_date(table).rewrite(keyed, lambda stored: upsert_by_key(stored, keyed, OBSERVATION))
+    _merge_snapshots(table, keyed, lambda old: upsert_by_key(old, keyed, OBSERVATION), gather_fact)
     return keyless
 
 

@@ -182,3 +182,8 @@ def test_a_first_build_shuffles_no_derived_column_of_the_history(spark, warehous
     (rows,) = (rows for rows in written if "listing_key" in rows.columns)
     assert set.union(*shuffled(rows)).isdisjoint({"listing_key", "updated_at", "valid_from"})
     assert_same_rows(stored.toArrow(), scd2_history(listings(spark, loaded)).toArrow())
+
+
+def test_an_upsert_writes_its_batch_once_and_spares_other_cities(spark, warehouse, written):
+    assert_other_cities_are_spared(spark, warehouse.table("fact"), incremental.upsert_fact)
+    assert sum("price_eur" in rows.columns for rows in written) == 3
