@@ -1,6 +1,7 @@
 import random
 import re
 
+from staymart.llm import repeated_units
 from staymart.llm.repeated_units import UnitSettings, remove_repeated_units
 from tests.llm.corpora import collected, corpus, odd_rows, prose, words
 
@@ -71,6 +72,22 @@ def test_passages_that_start_and_end_mid_sentence_go_to_the_word(spark):
     assert {doc_id: row.text for doc_id, row in found.items()} == expected
 
 
+def test_every_window_is_compared_once_but_not_all_at_a_time(spark, monkeypatch):
+    counts, pieces = [], repeated_units._pieces
+
+    def counted(texts, cut, *others):
+        found = pieces(texts, cut, *others)
+        if cut.func is repeated_units._windows:
+            counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(repeated_units, "_pieces", counted)
+    texts = [" ".join(f"w{n}x{place}" for place in range(119)) for n in range(20)]
+    found = cleaned(spark, list(enumerate(texts * 2)))
+    assert [found[n].text for n in range(40)] == texts + [""] * 20
+    assert sum(counts) == 40 * 100 and max(counts) < 0.65 * sum(counts)
+
+
 def test_a_phrase_said_over_and_over_stays_once(spark):
     found = cleaned(spark, [(n, f"a{n} b{n} " * 30) for n in range(40)])
     assert [found[n].text for n in range(40)] == [f"a{n} b{n} " for n in range(40)]
