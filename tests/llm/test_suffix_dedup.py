@@ -7,7 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from staymart.llm import suffix_dedup
 from staymart.llm.batches import flat_bytes
+from staymart.llm.corpus import stored
 from staymart.llm.prefix_free import Parsing, sort_windows, suffix_ranks
 from staymart.llm.suffix_dedup import bounded_sort_sample, remove_repeated_strings
 from tests.llm.corpora import collected, corpus, edited, odd_rows, prose
@@ -71,6 +73,37 @@ def test_removal_equals_brute_force(spark, size, block_entries):
         assert (list(map(tuple, row.removed)), row.kept) == expected[(row.text or "").encode()]
 
 
+def test_a_passage_in_every_text_takes_few_rows_per_text(spark, monkeypatch):
+    rng, row_counts = random.Random(3), []
+    passage = prose(rng, 70)
+    rows = [(n, f"{prose(rng, 20)} {passage} {prose(rng, 20)}") for n in range(2000)]
+
+    def stored_and_counted(step, purpose):
+        result = stored(step, purpose)
+        row_counts.append(result.count())
+        return result
+
+    monkeypatch.setattr(suffix_dedup, "stored", stored_and_counted)
+    expected = brute_force([text.encode() for _, text in rows], 400)
+    for row in collected(remove_repeated_strings(corpus(spark, rows)), rows):
+        assert (list(map(tuple, row.removed)), row.kept) == expected[row.text.encode()]
+    assert max(row_counts) < 10 * len(rows)
+
+
+@pytest.mark.parametrize("block_entries", [1, 5, 60])
+def test_repeats_that_reach_out_of_a_frequent_passage_on_both_sides(spark, block_entries):
+    rng = random.Random(block_entries)
+    passages = [rng.randbytes(length).hex() for length in (15, 17, 19, 22)]
+
+    def margin():
+        return "".join(rng.choices("xé", k=rng.randint(0, 12)))
+
+    rows = [(n, f"{margin()}{rng.choice(passages)}{margin()}") for n in range(600)]
+    expected = brute_force([text.encode() for _, text in rows], 42)
+    for row in collected(remove_repeated_strings(corpus(spark, rows), 42, block_entries), rows):
+        assert (list(map(tuple, row.removed)), row.kept) == expected[row.text.encode()]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, None)]])
 def test_a_corpus_without_any_window_is_kept(spark, rows):
     result = collected(remove_repeated_strings(corpus(spark, rows)), rows)
