update_warehouse: read an upsert's batch twice instead of four times

Symptom: Every upserting build scanned the raw listings four times just to update the fact.
Evidence: The event log shows one scan each for the rows without an id, the touched snapshots, the keys to replace and the rows themselves.
Fix: Store the batch's keys once with their row counts and take the first three from there. The keys were stored already, and the batch is still not copied.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 6606 -> 5974 s, shuffle 13.85 -> 13.70 GB, spill 0.05 -> 0.01 GB, read 12.95 -> 11.98 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 29868 -> 19554 s, shuffle 83.34 -> 82.35 GB, spill 8.19 -> 8.39 GB, read 74.90 -> 70.41 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 7270 -> 4750 s, shuffle 13.79 -> 13.64 GB, spill 0.01 -> 0.02 GB, read 12.82 -> 11.84 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -135,15 +135,23 @@ def replace_fact_snapshots(table: StoredTable, snapshots: DataFrame, rows: DataF
 def upsert_fact(table: StoredTable, batch: DataFrame) -> int:
     """Replace the stored fact rows whose key the batch holds by the batch's rows.
 
-    The batch is not copied: its keys are read several times, and its whole rows once.
+    The batch is not copied. It is read twice: for its keys, which tell the rows without an id, the
+    snapshots to merge and the rows to replace, and for its whole rows.
 
     Returns:
         The number of the batch's rows that were left out for having no listing id.
     """
-    if keyless := batch.where(F.isnull("listing_id")).count():
+    per_key = batch.groupBy(*OBSERVATION).count()
+    if table.exists():
+        per_key = materialize(per_key, "keys")
+    if keyless := per_key.where(F.isnull("listing_id")).agg(F.sum("count")).first()[0] or 0:
         logger.warning("%d rows without a listing id were left out of %s", keyless, table.location)
-    keyed = identified(batch)
-    _merge_snapshots(table, keyed, lambda old: upsert_by_key(old, keyed, OBSERVATION), gather_fact)
+    keys = identified(per_key)
+
+    def merge(stored: DataFrame | None) -> DataFrame:
+        return upsert_by_key(stored, identified(batch), OBSERVATION, keys)
+
+    _merge_snapshots(table, keys, merge, gather_fact)
     return keyless
 
 
