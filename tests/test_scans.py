@@ -1,10 +1,15 @@
 """How often the warehouse's steps read their input, and that odd rows still count."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from staymart.plans import incremental
-from tests.rows import listing, values
-from tests.test_data_movement import stored_fact
+from staymart.operators import dimensions, districts, numbering, report_tables, sizing
+from staymart.plans import build, incremental, quality
+from staymart.sources.warehouse import StoredTable, Warehouse
+from tests.compare import assert_same_rows
+from tests.rows import listing, listings, priced, values
+from tests.test_build import raw_tables
+from tests.test_data_movement import shuffled, stored_fact
 
 
 def metered(rows):
@@ -40,3 +45,82 @@ def test_an_upsert_keeps_repeats_and_counts_every_row_without_an_id(spark, wareh
     assert upsert() == 0
     assert table.read().inputFiles() == files
     assert values(table.read(), "listing_id", "price_eur") == 2 * [(1, 30.0)] + 2 * [(2, None)]
+
+
+def build_report_tables(warehouse, rows):
+    raw, tables = raw_tables(warehouse.spark, rows), ["snapshot_dimension", "report_fact"]
+    build.build_warehouse(raw, warehouse, select=tables, run_checks=False)
+
+
+def test_the_report_tables_read_the_fact_for_sizes_metrics_and_rows(warehouse, monkeypatch):
+    counters, read = [], StoredTable.read
+
+    def read_metered(table):
+        if not table.location.endswith("listing_fact"):
+            return read(table)
+        rows, counter = metered(read(table))
+        counters.append(counter)
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", read_metered)
+    build_report_tables(warehouse, [listing(1), listing(2)])
+    assert sum(counter.value for counter in counters) == 3 * 2
+
+
+def test_the_stored_lots_cost_the_report_fact_no_further_shuffle(plain_spark, tmp_path):
+    plain_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    warehouse = Warehouse(plain_spark, tmp_path)
+    build_report_tables(warehouse, [listing(1)])
+    fact, origin = warehouse.table("listing_fact").read(), numbering.file_stretch()
+    lots = report_tables.listing_lots(fact, districts.district_sizes(fact), origin)
+    numbered = report_tables.listing_snapshot_ids(fact, origin, lots)
+    lookups = map(warehouse.read, ("district_snapshot_dimension", "area_dimension"))
+    report = report_tables.report_fact(numbered, *lookups, lots)
+    before, after = (sum("latitude" in c for c in shuffled(step)) for step in (numbered, report))
+    assert 0 < after == before
+
+
+UNEVEN_SNAPSHOTS = [
+    *priced("2026-06-26", range(24)),
+    *8 * [listing(7, price=6.0)],
+    *2 * [listing(None), listing(3, city="Birk", district=None, room_type="Tent")],
+    listing(1, "2026-03-01", district="", room_type=None),
+]
+
+
+@pytest.mark.parametrize("rows", [UNEVEN_SNAPSHOTS, []], ids=["uneven", "empty"])
+def test_shared_sizes_give_the_same_tables_as_own_scans(warehouse, monkeypatch, rows):
+    monkeypatch.setattr(numbering, "ROWS_PER_LOT", 10)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    build_report_tables(warehouse, rows)
+
+    fact = warehouse.table("listing_fact").read()
+    dimension = districts.district_snapshot_dimension(districts.numbered_profile(fact))
+    numbered, areas = report_tables.listing_snapshot_ids(fact), warehouse.read("area_dimension")
+    for name, expected in {
+        "snapshot_dimension": dimensions.snapshot_dimension(fact),
+        "district_snapshot_dimension": dimension,
+        "report_fact": report_tables.report_fact(numbered, dimension, areas),
+    }.items():
+        assert_same_rows(warehouse.read(name).toArrow(), expected.toArrow())
+
+
+def test_grouped_rows_get_as_many_tasks_as_the_rows_they_stand_for(spark):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    sizes = spark.range(3).withColumn("count", F.lit(tasks // 3 * sizing.ROWS_PER_TASK))
+    assert sizing.tasks_for(sizes, "count") == tasks
+
+
+def test_the_drift_check_shares_its_pass_over_the_staged_rows(spark):
+    staged, suite = listings(spark, UNEVEN_SNAPSHOTS), quality.checks_of("stage_listings")
+    rows, read = metered(staged)
+    report = quality.quality_report(suite, lambda _: rows)
+    assert values(report, "check_kind", "column_name", "failures") == [
+        ("accepted_values", "room_type", 1),
+        ("grain", "listing_id", 3),
+        ("not_null", "city", 0),
+        ("not_null", "listing_id", 2),
+        ("not_null", "snapshot_date", 0),
+        ("volume_drift", "snapshot_date", 1),
+    ]
+    assert read.value == 2 * len(UNEVEN_SNAPSHOTS)
