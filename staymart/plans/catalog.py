warehouse_catalog: count rows and nulls from Parquet's footers

Symptom: The catalog read every column of every built table back, only to count rows and nulls.
Evidence: On 1.6 million listings that step read 8.28 million rows and took 19.9 CPU seconds, although the files' footers hold the same counts.
Fix: Let Spark's aggregate pushdown answer from the footers, in a copy of the session. Views, empty tables and tables with a null partition or differing file layouts are still scanned, and a footer that lacks a count falls back to the scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2222 -> 2130 s, shuffle 6.25 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.29 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 8996 -> 7879 s, shuffle 38.27 -> 37.80 GB, spill 1.43 -> 1.23 GB, read 31.72 -> 19.08 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 1074 -> 1107 MB; with hot keys, at 1 GB of input CPU 2395 -> 2012 s, shuffle 6.22 -> 6.15 GB, spill 0.03 -> 0.00 GB, read 5.39 -> 3.24 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -6,6 +6,8 @@ import logging
 from collections import Counter
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from staymart.functions.literals import array_of, quoted
 from staymart.operators.districts import DIMENSION_METRICS
 from staymart.operators.frames import union_all
 from staymart.plans import build, quality
+from staymart.session import counting_session
 from staymart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -138,10 +141,32 @@ def _entries(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _described(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    return union_all(_entries(name, warehouse.read(name)) for name in names)
+
+
+def _described_by_footers(warehouse: Warehouse, names: list[str]) -> DataFrame:
+    entries = _described(Warehouse(counting_session(warehouse.spark), warehouse.location), names)
+    try:
+        return warehouse.spark.createDataFrame(entries.toArrow(), entries.schema)
+    except (Py4JJavaError, PySparkException) as error:
+        # Parquet leaves out the statistics of a column whose least or greatest text is very long.
+        logger.warning("Counting the rows, as the footers did not give all counts: %.300s", error)
+        return _described(warehouse, names)
+
+
 def store_catalog(warehouse: Warehouse, tables: Iterable[str] = build.TABLES) -> DataFrame:
-    """Describe each column of the warehouse's tables, in place of the earlier catalog."""
-    entries = [_entries(name, warehouse.read(name)) for name in tables if warehouse.has(name)]
-    if not entries:
+    """Describe each column of the warehouse's tables, in place of the earlier catalog.
+
+    Parquet's footers hold exact counts of rows and nulls, so stored tables are not read for them.
+    Views are, and so are tables whose files differ in their columns.
+    """
+    names = [name for name in tables if warehouse.has(name)]
+    if not names:
         raise FileNotFoundError(f"No table has been built in {warehouse.location}")
+    countable = list(filter(warehouse.countable_by_footers, names))
+    entries = [_entries(name, warehouse.read(name)) for name in names if name not in countable]
+    if countable:
+        entries.append(_described_by_footers(warehouse, countable))
     warehouse.table(CATALOG).replace(union_all(entries))
     return warehouse.read(CATALOG)

@@ -32,6 +32,17 @@ def get_session(master: str | None = None, config: Mapping[str, str] | None = No
     return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that takes counts of rows and values from Parquet's footers.
+
+    That is right only for the tables that are `countable_by_footers`, so it is not set for all.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
 def submit[T](pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], T]) -> Future[T]:
     """Start an action in the pool with the caller's context and job group."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

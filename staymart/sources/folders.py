@@ -38,6 +38,15 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(name for name in names if fnmatchcase(name, pattern))
 
 
+def parquet_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The leaf columns of the last Parquet file in a folder, in order; none if it has no rows."""
+    filesystem, path = _locate(spark, f"{folder}/{names_in(spark, folder, 'part-*')[-1]}")
+    files = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    row_groups = files.readFooter(filesystem.getConf(), path).getBlocks()
+    columns = row_groups[0].getColumns() if row_groups else []
+    return [column.getPath().toDotString() for column in columns]
+
+
 def copy_file(spark: SparkSession, original: str, copy: str) -> None:
     """Copy a small file to a new one on the same file system."""
     (filesystem, source), (_, target) = _locate(spark, original), _locate(spark, copy)

@@ -29,6 +29,7 @@ from staymart.sources.folders import OwnFolder, Versions
 TARGET_FILE_BYTES = 128 << 20
 
 _WRITE, _MERGED = "_write", "-merged"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The data folders that this run has written, by location. No others are ever removed.
 _own_writes: dict[str, OwnFolder] = {}
 
@@ -139,6 +140,20 @@ class StoredTable:
         """The values of the partition column that have rows, as sorted text."""
         return sorted(set(map(_partition_of, self._state().paths)) - {""})
 
+    def countable_by_footers(self) -> bool:
+        """Whether Spark's counts from the files' footers equal those from the rows.
+
+        It finds a footer's columns by position, takes every partition value to be filled, and
+        gives null for a table without rows. The files of one write all have the same columns.
+        """
+        state = self._state()
+        if not state.paths or _NULL_PARTITION in map(_partition_of, state.paths):
+            return False
+        names = StructType.fromJson(state.schema).names
+        in_files = [name for name in names if name != state.partition_by]
+        writes = {path.partition("/")[0]: f"{self._data}/{path}" for path in state.paths}
+        return all(folders.parquet_columns(self.spark, one) == in_files for one in writes.values())
+
     def replace(self, rows: DataFrame, origin: str | None = None) -> None:
         """Make `rows` the whole table, whatever it held."""
         self._restart(self._state(), rows, origin=origin)
@@ -330,6 +345,10 @@ class Warehouse:
         """Whether there is a view or table of that name."""
         return name in self._views or self.table(name).exists()
 
+    def countable_by_footers(self, name: str) -> bool:
+        """Whether the name stands for no view but a table that is `countable_by_footers`."""
+        return name not in self._views and self.table(name).countable_by_footers()
+
     def read(self, name: str) -> DataFrame:
         """A view or table as its consumers see it."""
         if name in self._views:
