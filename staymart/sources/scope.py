update_warehouse: join a batch with its pending snapshots once

Symptom: Every read of an upsert's batch broadcast the pending snapshots twice and joined them twice.
Evidence: The plan had a semi join on city and date right below an inner join on the same keys, which drops the same rows.
Fix: Keep the filters that reach the scan and the inner join, and leave the semi join out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 6606 -> 5974 s, shuffle 13.85 -> 13.70 GB, spill 0.05 -> 0.01 GB, read 12.95 -> 11.98 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 29868 -> 19554 s, shuffle 83.34 -> 82.35 GB, spill 8.19 -> 8.39 GB, read 74.90 -> 70.41 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 7270 -> 4750 s, shuffle 13.79 -> 13.64 GB, spill 0.01 -> 0.02 GB, read 12.82 -> 11.84 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -38,6 +38,10 @@ class Scope:
         """The rows whose key is in the scope."""
         return self._join(rows.where(self._listed), "left_semi")
 
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The rows inside and perhaps others, by filters alone, for a caller that joins anyway."""
+        return rows.where(self._listed)
+
     def outside(self, rows: DataFrame) -> DataFrame:
         """All other rows."""
         return self._join(rows, "left_anti")

@@ -9,6 +9,7 @@ from staymart.operators import districts, measures, report_tables, sizing
 from staymart.operators.fact import listing_fact
 from staymart.operators.history import history_changes, scd2_history
 from staymart.plans import build, export, incremental
+from staymart.settings import Settings
 from tests.compare import assert_same_rows
 from tests.rows import fact, frame, listing, listings, room_types, values
 from tests.test_build import raw_tables
@@ -187,3 +188,15 @@ def test_a_first_build_shuffles_no_derived_column_of_the_history(spark, warehous
 def test_an_upsert_writes_its_batch_once_and_spares_other_cities(spark, warehouse, written):
     assert_other_cities_are_spared(spark, warehouse.table("fact"), incremental.upsert_fact)
     assert sum("price_eur" in rows.columns for rows in written) == 3
+
+
+def test_an_upserting_build_joins_the_loaded_rows_with_their_snapshots_once(warehouse, written):
+    first = [listing(1), listing(1, "2026-03-01"), listing(1, city="Birk")]
+    later = [listing(2, "2026-03-01", loaded="2026-08-01"), listing(2, city="Cove")]
+    for rows in (first, first + later):
+        raw, settings = raw_tables(warehouse.spark, rows), Settings(load_mode="upsert")
+        build.build_warehouse(raw, warehouse, settings, select=["listing_fact"], run_checks=False)
+    (keys,) = (rows for rows in written if {"listing_id", "count"} <= set(rows.columns))
+    assert "LeftSemi" not in keys._jdf.queryExecution().optimizedPlan().toString()
+    expected = stored_fact(warehouse.spark, first + later)
+    assert_same_rows(warehouse.table("listing_fact").read().toArrow(), expected.toArrow())
